@@ -18,9 +18,12 @@ _WITHOUT_LOAD_TIME = "-- without the load time"
 def sql_for(query: Callable) -> str | None:
     """The complete statement for a query function, or None if it has none."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    text, shared = path.read_text(encoding="utf-8"), {}
+    return complete(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def complete(text: str) -> str:
+    """A statement together with the definitions of all those that it uses."""
+    shared: dict[str, str] = {}
     _gather(text, shared)
     if not shared:
         return text

@@ -1 +1 @@
-"""Batch jobs that carry data from one layer of the lake to the next. Each is safe to run again."""
+"""Batch jobs that carry data from one layer of the lake to the next."""

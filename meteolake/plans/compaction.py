@@ -13,7 +13,7 @@ from meteolake.sources import filesystem
 from meteolake.sources.raw import write_lines
 from meteolake.sources.scratch import materialize
 from meteolake.sources.silver import FILE_SLOT, by_folder
-from meteolake.sources.tables import MergeTable
+from meteolake.sources.tables import MergeTable, finish_rewrite
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -41,16 +41,17 @@ def compact_raw(files: DataFrame, compacted: str, unreadable: str) -> DataFrame:
 
 
 def compact_partitions(
-    spark: SparkSession, silver: str, schema: T.StructType = schemas.SILVER, file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, silver: str, schema: T.StructType | None = None, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrite each city-day that has more files than its size calls for; leave the others alone.
 
-    Returns a row per city-day, with its rows, its time span and its files before and after.
+    Returns a row per city-day, with its rows, its time span and its files before and after. A
+    ``schema`` saves reading every file's own, but must name all the stored columns.
     """
     if filesystem.exists(spark, f"{silver}/_spark_metadata"):
         raise ValueError(f"{silver} is written by a stream, whose log would go on listing the old files.")
-    table = MergeTable(spark, silver, schema, c.CITY_DAY)
-    table.recover()
+    finish_rewrite(spark, silver, c.CITY_DAY)
+    table = MergeTable(spark, silver, schema or _stored_schema(spark, silver), c.CITY_DAY)
     stored = table.read()
     before = materialize(_inventory(stored), "inventory")
 
@@ -67,10 +68,16 @@ def compact_partitions(
     )
 
 
+def _stored_schema(spark: SparkSession, silver: str) -> T.StructType:
+    in_files = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(silver).schema
+    return schemas.concat(in_files, T.StructType([schemas.SILVER[name] for name in c.CITY_DAY]))
+
+
 def _inventory(stored: DataFrame) -> DataFrame:
-    files = stored.select(*c.CITY_DAY, c.MEASURED_AT, "_metadata.file_name", "_metadata.file_size")
+    time = c.MEASURED_AT if c.MEASURED_AT in stored.columns else c.HISTORY_TIME
+    files = stored.select(*c.CITY_DAY, time, "_metadata.file_name", "_metadata.file_size")
     per_file = files.groupBy(*c.CITY_DAY, "file_name", "file_size").agg(
-        F.count("*").alias("rows"), F.min(c.MEASURED_AT).alias("first"), F.max(c.MEASURED_AT).alias("last")
+        F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")
     )
     return per_file.groupBy(*c.CITY_DAY).agg(
         F.sum("rows").alias("row_count"),

@@ -13,7 +13,7 @@ from meteolake.operators.normalize import normalize_current
 from meteolake.plans import compaction, gold, landing, merges, silver
 from meteolake.sources.lake import read_table, split_by_time
 from meteolake.sources.scratch import scratch_path
-from meteolake.sources.silver import append_silver, read_silver, read_silver_days, write_silver
+from meteolake.sources.silver import read_silver, read_silver_days, write_silver
 
 UTC = timezone.utc
 
@@ -104,8 +104,8 @@ def compact_silver(
     """Append the current feed to silver load by load, compact it, and account for each city-day's files."""
     table = scratch_path(spark, "silver")
     for load in split_by_time(read_table(spark, data_dir, "current_docs"), "landed_at", cuts):
-        append_silver(normalize_current(load), table)
-    return compaction.compact_partitions(spark, table)
+        merges.append_current(load, table)
+    return compaction.compact_partitions(spark, table, schemas.SILVER)
 
 
 def report_best_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a single file."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly under a folder; none if it does not exist."""
     filesystem, location = _resolve(spark, path)

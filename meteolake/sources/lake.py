@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from meteolake import schemas
+from meteolake.sources import filesystem
 
 TABLES = {
     "api_responses": schemas.RESPONSE,
@@ -22,8 +23,32 @@ FILES_PER_BATCH = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the input tables in ``data_dir``."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet at ``path``, with the declared types and column order of the table ``name``."""
+    return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables in ``data_dir``, as a stream."""
+    return stream_as(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """As ``read_as``, as a stream in which each file arrives once."""
+    if filesystem.is_file(spark, path):
+        # A stream accepts a single file only as the match of a pattern.
+        folder, slash, file = path.rpartition("/")
+        path = f"{folder}{slash}{{{file}}}"
+    return new_files(spark, files_per_batch).schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
+
+
+def new_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for files not seen before, however old. By default Spark skips those a week late."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -36,16 +61,3 @@ def split_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[
         loads.append(rows.where(F.col(time) < cut))
         rows = rows.where(F.col(time) >= cut)
     return [*loads, rows]
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """An input table as a stream, in which each of its files arrives once."""
-    # The braces make the path a pattern, the only form in which a stream accepts a single file.
-    return new_files(spark, files_per_batch).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def new_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader for files not seen before, however old. By default Spark skips those a week late."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -7,20 +7,33 @@ the planner a true size.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.sources.filesystem import WorkFolder
 
-_run_folders: dict[tuple[str, str], WorkFolder] = {}
+_scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach. It lasts until ``release_scratch``."""
-    run = (spark.sparkContext.applicationId, _shared_folder(spark))
-    folder = _run_folders.setdefault(run, WorkFolder(spark, run[1], "meteolake"))
-    return f"{folder.path}/{label}-{uuid4().hex[:12]}"
+    """A new path that every executor can reach. What is written there stays, unless in a ``scratch_scope``."""
+    scope = _scope.get()
+    parent = scope.path if scope else f"{_shared_folder(spark)}/meteolake"
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in a ``with`` block at its end. Use or save results before that."""
+    folder = WorkFolder(spark, _shared_folder(spark), "meteolake")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -44,18 +57,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the intermediate tables of this application. Results that rest on them stop working."""
-    application = spark.sparkContext.applicationId
-    for run in [run for run in _run_folders if run[0] == application]:
-        _run_folders.pop(run).remove()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meteolake-"))

@@ -63,34 +63,28 @@ class MergeTable:
 
         A ``change`` whose name was seen before is skipped, which makes it safe to replay sums.
         """
-        self.recover()
-        if change and self._is_applied(change):
+        finish_rewrite(self.spark, self.path, self.partition_by)
+        if change and _is_applied(self.spark, self.path, change):
             return
         with touched_rows(self, incoming) as stored:
             self.rewrite(combine(stored.unionByName(incoming)), change)
 
     def rewrite(self, rows: DataFrame, change: str | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in. Call ``recover`` before deriving them."""
+        """Replace the partitions that ``rows`` fall in. Call ``finish_rewrite`` before deriving them."""
         change = _checked_name(change or uuid4().hex)
         folder = filesystem.WorkFolder(self.spark, f"{self.path}/_staged", change)
         staged = store(rows, folder.path)
         filesystem.touch(self.spark, f"{folder.path}/_READY")
-        self._apply(staged, change)
+        _apply(staged, self.path, self.partition_by, change)
         folder.remove()
 
-    def recover(self) -> None:
-        """Finish a change that an earlier run staged but did not get to the end of."""
-        for name in filesystem.children(self.spark, f"{self.path}/_staged"):
-            folder, change = f"{self.path}/_staged/{name}", name.rpartition(".")[0]
-            if filesystem.exists(self.spark, f"{folder}/_READY") and not self._is_applied(change):
-                self._apply(self.spark.read.parquet(folder), change)
 
-    def _apply(self, staged: DataFrame, change: str) -> None:
-        replace_partitions(staged, self.path, self.partition_by)
-        filesystem.touch(self.spark, f"{self.path}/_applied/{change}")
-
-    def _is_applied(self, change: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/_applied/{change}")
+def finish_rewrite(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Finish a rewrite that an earlier run staged but did not get to the end of, if there is one."""
+    for name in filesystem.children(spark, f"{path}/_staged"):
+        folder, change = f"{path}/_staged/{name}", name.rpartition(".")[0]
+        if filesystem.exists(spark, f"{folder}/_READY") and not _is_applied(spark, path, change):
+            _apply(spark.read.parquet(folder), path, partition_by, change)
 
 
 @contextmanager
@@ -110,6 +104,15 @@ def touched_rows(table: AppendTable | MergeTable, incoming: DataFrame) -> Iterat
         yield table.read().where(touched | column.isNull() if None in values else touched)
 
 
+def _apply(staged: DataFrame, path: str, partition_by: Sequence[str], change: str) -> None:
+    replace_partitions(staged, path, partition_by)
+    filesystem.touch(staged.sparkSession, f"{path}/_applied/{change}")
+
+
+def _is_applied(spark: SparkSession, path: str, change: str) -> bool:
+    return filesystem.exists(spark, f"{path}/_applied/{change}")
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if filesystem.exists(spark, path):
         return read_silver(spark, path, schema)
