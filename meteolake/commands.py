@@ -102,9 +102,9 @@ def publish_history(spark: SparkSession, documents: str, readings: str, root: st
     gold.publish_history_reports(read_as(spark, documents, "history_docs"), read_silver(spark, readings), root)
 
 
-def refresh_gold(spark: SparkSession, readings: str, batch: str, totals: str, root: str) -> None:
+def refresh_gold(spark: SparkSession, readings: str, batch: str, state: str, root: str) -> None:
     """Take a named batch of new readings into the best and worst days report, without rereading the old."""
-    gold.refresh_best_worst_days(read_silver(spark, readings), batch, totals, root)
+    gold.refresh_best_worst_days(read_silver(spark, readings), batch, state, root)
 
 
 def run_lake(

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.session import broadcast_threshold, shuffle_partitions
-from meteolake.sources import filesystem
-from meteolake.sources.scratch import scratch_path, store
+from meteolake.sources.scratch import measure
 
 SALT = "_salt"
 
@@ -49,9 +48,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is stored and measured. Within the session's broadcast threshold it is broadcast, and
     ``rows`` are not shuffled at all; beyond it the join is salted.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "lookup")
-    stored = store(table, path)
-    if filesystem.size_in_bytes(spark, path) <= broadcast_threshold(spark):
+    stored, size = measure(table, "lookup")
+    if size <= broadcast_threshold(rows.sparkSession):
         return null_safe_join(rows, F.broadcast(stored), keys, how)
     return null_safe_join(*salt_hot_keys(rows, stored, keys), [*keys, SALT], how).drop(SALT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteolake import columns as c
 from meteolake.functions.measures import nine_decimals
+from meteolake.operators.joins import null_safe_join
 from meteolake.operators.potential import CONDITION_DAY, daily_potential, source_daily_potential, with_potential
 from meteolake.operators.ranking import rank_overall, rank_within
 
@@ -31,24 +32,43 @@ def prediction_comparison(
     return compare_sources(source_daily_potential(with_potential(readings)), observed, predicted)
 
 
-def extreme_days(daily: DataFrame) -> DataFrame:
+def extreme_days(daily: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The rows that ``rank_days`` puts first in either order, labelled. One that is both is the best.
 
-    Both ends are found by one aggregate, so no place's days are gathered and sorted.
+    Both ends are found by one aggregate, so no place's days are gathered and sorted. With ``within``, a
+    place has its extremes for each value of those columns.
     """
     entry = F.struct(c.DAY, c.DAILY_MEAN, c.CONDITION)
-    ends = daily.groupBy(*c.PLACE).agg(
+    ends = daily.groupBy(*within, *c.PLACE).agg(
         F.min_by(entry, F.struct(_best_first(), c.DAY, c.CONDITION)).alias("best"),
         F.min_by(entry, F.struct(_worst_first(), c.DAY, c.CONDITION)).alias("worst"),
     )
     entries = F.when(F.col("best") == F.col("worst"), F.array("best")).otherwise(F.array("best", "worst"))
     return (
-        ends.select(*c.PLACE, F.posexplode(entries).alias("position", "entry"))
-        .select(*c.PLACE, "entry.*", _day_type(F.col("position") == 0))
-        .select(*EXTREME_DAY_COLUMNS)
+        ends.select(*within, *c.PLACE, F.posexplode(entries).alias("position", "entry"))
+        .select("*", "entry.*", _day_type(F.col("position") == 0))
+        .select(*within, *EXTREME_DAY_COLUMNS)
     )
 
 
+def report_changes(report: DataFrame, previous: DataFrame) -> DataFrame:
+    """Each entry of a best and worst days report beside that of a ``previous`` one.
+
+    Its ``change`` is ``new`` if there was none, ``kept`` if day and condition are the same, else ``moved``.
+    """
+    entry = [*c.PLACE, c.DAY_TYPE]
+    before = previous.select(
+        *entry,
+        F.col(c.DAY).alias("previous_day"),
+        F.col(c.CONDITION).alias("previous_condition"),
+        F.col(c.DAILY_MEAN).alias("previous_potential"),
+        F.lit(True).alias("existed"),
+    )
+    same = F.col(c.DAY).eqNullSafe(F.col("previous_day")) & F.col(c.CONDITION).eqNullSafe(F.col("previous_condition"))
+    change = F.when(F.col("existed").isNull(), "new").when(same, "kept").otherwise("moved")
+    return null_safe_join(report, before, entry, "left").withColumn("change", change).drop("existed")
+
+
 def rank_days(daily: DataFrame) -> DataFrame:
     """Number each place's days from the best, ``rank_best``, and from the worst, ``rank_worst``.
 

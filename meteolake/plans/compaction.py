@@ -9,11 +9,12 @@ from meteolake import schemas
 from meteolake.functions.json_text import envelope, is_json_object, is_json_object_array, json_documents
 from meteolake.functions.times import utc_date
 from meteolake.operators.joins import lookup, null_safe_join
+from meteolake.session import listing_in_bulk
 from meteolake.sources import filesystem
 from meteolake.sources.raw import write_lines
 from meteolake.sources.scratch import materialize
 from meteolake.sources.silver import FILE_SLOT, by_folder
-from meteolake.sources.tables import MergeTable, finish_rewrite
+from meteolake.sources.tables import MergeTable, Partitions, finish_rewrite
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -21,6 +22,11 @@ COMPACTED_RAW = schemas.struct(
     file_id=schemas.LONG, doc_position=schemas.INT, landed_date=schemas.DATE, document=schemas.STRING
 )
 
+_PARTITION_COLUMNS = T.StructType([schemas.SILVER[name] for name in c.CITY_DAY])
+_BINARY_FILE = schemas.struct(
+    path=schemas.STRING, modificationTime=schemas.TIMESTAMP, length=schemas.LONG, content=T.BinaryType()
+)
+
 
 def compact_raw(files: DataFrame, compacted: str, unreadable: str) -> DataFrame:
     """Replace ``compacted`` with the documents of archived ``files`` as JSON Lines, and return them.
@@ -52,37 +58,42 @@ def compact_partitions(
         raise ValueError(f"{silver} is written by a stream, whose log would go on listing the old files.")
     finish_rewrite(spark, silver, c.CITY_DAY)
     table = MergeTable(spark, silver, schema or _stored_schema(spark, silver), c.CITY_DAY)
-    stored = table.read()
-    before = materialize(_inventory(stored), "inventory")
+    before = materialize(_folder_sizes(spark, silver), "folder-sizes")
 
     needed = F.ceil(F.col("bytes") / file_bytes)
-    fragmented = before.where(F.col("files") > needed).select(*c.CITY_DAY, needed.alias("needed"))
+    fragmented = before.where(F.col("files_before") > needed).select(*c.CITY_DAY, needed.alias("needed"))
+    rows = table.read().where(Partitions.of(fragmented, c.DAY).holds_row())
     # Where a row is stored now spreads even identical rows evenly, and in the same way on a retry.
-    rows = stored.withColumn(FILE_SLOT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    rows = rows.withColumn(FILE_SLOT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     rows = lookup(rows, fragmented, c.CITY_DAY, "inner")
     table.rewrite(rows.withColumn(FILE_SLOT, F.pmod(FILE_SLOT, "needed")).drop("needed"))
 
-    files_before = before.select(*c.CITY_DAY, F.col("files").alias("files_before"))
-    return null_safe_join(_inventory(table.read()), files_before, c.CITY_DAY).select(
-        *c.CITY_DAY, "row_count", "first_reading", "last_reading", "files_before", F.col("files").alias("files_after")
+    return null_safe_join(_inventory(table.read()), before, c.CITY_DAY).select(
+        *c.CITY_DAY, "row_count", "first_reading", "last_reading", "files_before", "files_after"
     )
 
 
+def _folder_sizes(spark: SparkSession, silver: str) -> DataFrame:
+    """The number and size of each city-day's files, none of which is opened."""
+    with listing_in_bulk(spark):
+        files = spark.read.load(silver, "binaryFile", schemas.concat(_BINARY_FILE, _PARTITION_COLUMNS))
+    return files.groupBy(*c.CITY_DAY).agg(F.count("*").alias("files_before"), F.sum("length").alias("bytes"))
+
+
 def _stored_schema(spark: SparkSession, silver: str) -> T.StructType:
     in_files = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(silver).schema
-    return schemas.concat(in_files, T.StructType([schemas.SILVER[name] for name in c.CITY_DAY]))
+    return schemas.concat(in_files, _PARTITION_COLUMNS)
 
 
 def _inventory(stored: DataFrame) -> DataFrame:
     time = c.MEASURED_AT if c.MEASURED_AT in stored.columns else c.HISTORY_TIME
-    files = stored.select(*c.CITY_DAY, time, "_metadata.file_name", "_metadata.file_size")
-    per_file = files.groupBy(*c.CITY_DAY, "file_name", "file_size").agg(
+    files = stored.select(*c.CITY_DAY, time, "_metadata.file_name")
+    per_file = files.groupBy(*c.CITY_DAY, "file_name").agg(
         F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")
     )
     return per_file.groupBy(*c.CITY_DAY).agg(
         F.sum("rows").alias("row_count"),
         F.min("first").alias("first_reading"),
         F.max("last").alias("last_reading"),
-        F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
+        F.count("*").alias("files_after"),
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from meteolake import columns as c
 from meteolake import schemas
-from meteolake.operators.joins import null_safe_join
 from meteolake.operators.normalize import history_readings, tag_source
 from meteolake.operators.places import with_country
 from meteolake.operators.potential import (
@@ -20,12 +19,12 @@ from meteolake.operators.potential import (
     source_daily_potential,
     with_potential,
 )
-from meteolake.operators.reports import climate_report, compare_sources, extreme_days
+from meteolake.operators.reports import climate_report, compare_sources, extreme_days, report_changes
 from meteolake.plans.silver import store_current
 from meteolake.sources.gold import read_report, write_report
 from meteolake.sources.scratch import materialize
 from meteolake.sources.silver import read_silver
-from meteolake.sources.tables import LOAD, AppendTable
+from meteolake.sources.tables import LOAD, AppendTable, MergeTable, Partitions, finish_rewrite
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +39,8 @@ REPORT_SCHEMAS = {
     COMPARISON_REPORT: schemas.PREDICTION_COMPARISON,
 }
 
+_MONTH = "month"
+
 
 def publish_reports(
     readings: DataFrame, root: str, observed: str = c.OBSERVED, predicted: str = c.PREDICTED
@@ -132,33 +133,36 @@ def publish_history_reports(history: DataFrame, readings: DataFrame, root: str)
     return reports
 
 
-def refresh_best_worst_days(batch: DataFrame, name: str, totals_path: str, root: str) -> DataFrame:
+def refresh_best_worst_days(batch: DataFrame, name: str, state: str, root: str) -> DataFrame:
     """Take a batch of new or late readings into the best and worst days report, and show what moved.
 
-    Earlier batches count through their daily totals, kept at ``totals_path``; their readings are not
-    needed again. A batch is known by its ``name``, so taking it in twice changes nothing. Each returned
-    entry comes with what it would be without this batch, and whether it is new, kept or moved.
+    The folder ``state`` holds every batch's daily totals, and each place's best and worst day of each
+    month. Only the months that the batch falls in are worked out again, from their totals, and the report
+    follows from the months' extremes. So no earlier reading is read, nor any total of another month.
+
+    A batch is known by its ``name``, so taking it in twice changes nothing. Each returned entry comes
+    with what it would be without this batch, and whether it is new, kept or moved.
     """
-    totals = potential_totals(with_potential(batch), CONDITION_DAY)
-    table = AppendTable(batch.sparkSession, totals_path, totals.schema)
-    table.append(totals, name)
-    stored = table.read()
-    report = publish_report(extreme_days(mean_of_totals(stored, CONDITION_DAY)), root, BEST_WORST_REPORT)
-
-    entry = [*c.PLACE, c.DAY_TYPE]
-    before = extreme_days(mean_of_totals(stored.where(F.col(LOAD) != name), CONDITION_DAY)).select(
-        *entry,
-        F.col(c.DAY).alias("previous_day"),
-        F.col(c.CONDITION).alias("previous_condition"),
-        F.col(c.DAILY_MEAN).alias("previous_potential"),
-        F.lit(True).alias("existed"),
-    )
-    same = F.col(c.DAY).eqNullSafe(F.col("previous_day")) & F.col(c.CONDITION).eqNullSafe(F.col("previous_condition"))
-    change = F.when(F.col("existed").isNull(), "new").when(same, "kept").otherwise("moved")
-    return null_safe_join(report, before, entry, "left").withColumn("change", change).drop("existed")
+    spark, month_day = batch.sparkSession, [_MONTH, *CONDITION_DAY]
+    new = potential_totals(with_potential(batch), CONDITION_DAY).withColumn(_MONTH, F.trunc(c.DAY, "month"))
+    totals = AppendTable(spark, f"{state}/totals", new.schema, [_MONTH])
+    totals.append(new, name)
+    months = Partitions.of(totals.read().where(F.col(LOAD) == name), _MONTH)
+    touched = totals.read(only=months)
+
+    month_ends = extreme_days(mean_of_totals(touched, month_day), within=[_MONTH]).drop(c.DAY_TYPE)
+    extremes = MergeTable(spark, f"{state}/extremes", month_ends.schema, [_MONTH])
+    finish_rewrite(spark, extremes.path, extremes.partition_by)
+    extremes.rewrite(month_ends)
+    report = extreme_days(extremes.read())
+    write_reports({BEST_WORST_REPORT: report}, root)
+
+    earlier_days = mean_of_totals(touched.where(F.col(LOAD) != name), month_day)
+    other_months = extremes.read().where(~months.holds_row())
+    return report_changes(report, extreme_days(earlier_days.unionByName(other_months)))
 
 
 def _warn_of_absent_sources(rows: DataFrame, *sources: str) -> None:
     for source in sources:
-        if rows.where(F.col(c.SOURCE) == source).isEmpty():
+        if not rows.where(F.col(c.SOURCE) == source).select().take(1):
             log.warning("No reading has the source %r, so the comparison has no differences.", source)

@@ -149,7 +149,7 @@ def refresh_gold(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (datetime(2024, 3, 25, tzinfo=UTC),)
 ) -> DataFrame:
     """Keep up the best and worst days report load by load, and show what the last load moved."""
-    totals, root = scratch_path(spark, "totals"), scratch_path(spark, "gold")
+    state, root = scratch_path(spark, "state"), scratch_path(spark, "gold")
     for number, batch in enumerate(split_by_time(read_table(spark, data_dir, "readings"), c.LOADED_AT, cuts)):
-        changes = gold.refresh_best_worst_days(batch, f"batch-{number}", totals, root)
+        changes = gold.refresh_best_worst_days(batch, f"batch-{number}", state, root)
     return changes

@@ -1,7 +1,8 @@
 """Spark sessions. The library works with any session; this one suits its own command line."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_threshold(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a table; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 @contextmanager
@@ -47,3 +50,13 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many files or folders per task. By default Spark starts a task for each, up to 10,000."""
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions(spark)))
+
+
+def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from merging a small write into one task: its cost is per folder, not per byte."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from meteolake import schemas
 from meteolake.sources import filesystem
+from meteolake.sources.silver import read_silver
 
 TABLES = {
     "api_responses": schemas.RESPONSE,
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet at ``path``, with the declared types and column order of the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
+    return read_silver(spark, path, TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

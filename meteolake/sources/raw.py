@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.functions.json_text import STRICT_JSON, json_documents
+from meteolake.session import listing_in_bulk
 from meteolake.sources.lake import FILES_PER_BATCH, new_files
 
 _MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 _BYTE_ORDER_MARK = "\ufeff"
 
+# The file endings that Spark's text reader decompresses.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 class EmptyInputError(ValueError):
     """A job's input has no rows, so writing would replace a table with nothing."""
@@ -19,7 +23,8 @@ class EmptyInputError(ValueError):
 
 def require_rows(rows: DataFrame, what: str = "the input") -> DataFrame:
     """Return ``rows``, or fail if there are none. Counting stops at the first row."""
-    if rows.isEmpty():
+    # Unlike isEmpty, take does not start a task for every input split.
+    if not rows.select().take(1):
         raise EmptyInputError(f"No rows in {what}; nothing was written.")
     return rows
 
@@ -39,13 +44,22 @@ def read_json(
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {', '.join(_MODES)}, not {mode!r}")
-    reader = spark.read.options(recursiveFileLookup=True)
     if not multi_line:
-        return reader.options(**STRICT_JSON).json(path, schema=schema, mode=mode)
-    files = _whole_files(reader.text(path, wholetext=True))
+        return spark.read.options(recursiveFileLookup=True, **STRICT_JSON).json(path, schema=schema, mode=mode)
+    files = read_files(spark, path)
     return decode_files(files, infer_schema(files) if schema is None else schema, mode=mode)
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and whole ``content`` of each UTF-8 file at or under ``path``, decompressed if need be."""
+    with listing_in_bulk(spark):
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        # The text reader takes twice as long over a small file, so it is used only to decompress.
+        if files.where(F.col("_metadata.file_name").rlike(_COMPRESSED)).select().take(1):
+            return _whole_files(spark.read.text(path, wholetext=True, recursiveFileLookup=True), "value")
+    return _whole_files(files, "content")
+
+
 def stream_json(
     spark: SparkSession,
     path: str,
@@ -57,7 +71,7 @@ def stream_json(
     reader = new_files(spark, files_per_batch).options(recursiveFileLookup=True)
     if not multi_line:
         return reader.options(**STRICT_JSON).json(path, schema=schema).select("_metadata.file_name", "*")
-    return decode_files(_whole_files(reader.text(path, wholetext=True)), schema, keep=["file_name"])
+    return decode_files(_whole_files(reader.text(path, wholetext=True), "value"), schema, keep=["file_name"])
 
 
 def decode_files(
@@ -100,6 +114,6 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     lines.write.mode("overwrite").partitionBy(*partition_by).text(path)
 
 
-def _whole_files(text: DataFrame) -> DataFrame:
-    content = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
-    return text.select("_metadata.file_name", content.alias("content"))
+def _whole_files(files: DataFrame, column: str) -> DataFrame:
+    content = F.ltrim(F.col(column).cast("string"), F.lit(_BYTE_ORDER_MARK))
+    return files.select("_metadata.file_name", content.alias("content"))

@@ -5,14 +5,14 @@ the planner a true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.sources.filesystem import WorkFolder
+from meteolake.sources.filesystem import WorkFolder, size_in_bytes
 
 _scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,9 +41,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, label))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def measure(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """As ``materialize``, with the bytes that the rows' values take.
+
+    The table has neither compression nor dictionaries, so it cannot be far larger in memory than on disk.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    stored = store(rows, path, {"compression": "none", "parquet.enable.dictionary": "false"})
+    return stored, size_in_bytes(rows.sparkSession, path)
+
+
+def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,6 @@
 """The silver layer: typed Snappy Parquet, by default in a folder per city and day."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,26 @@ from pyspark.sql import types as T
 
 from meteolake import schemas
 from meteolake.columns import CITY_DAY, DAY
-from meteolake.session import setting
+from meteolake.session import listing_in_bulk, setting, writing_on_all_cores
 
 # Rows may carry this column to say which of its folder's files each belongs in. It is not stored.
 FILE_SLOT = "_file_slot"
 
+_OPEN_FILES_PER_TASK = 8
 
-def read_silver(spark: SparkSession, path: str, schema: T.StructType = schemas.SILVER) -> DataFrame:
-    """A stored table with the types and column order of ``schema``.
 
-    Without one Spark would guess the types of the folder names, and turn a city ``007`` into 7.
+def read_silver(
+    spark: SparkSession, path: str, schema: T.StructType = schemas.SILVER, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """A stored table, or only the named ``folders`` of it, with the types and column order of ``schema``.
+
+    Without a schema Spark would guess the types of the folder names, and turn a city ``007`` into 7.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    reader, paths = spark.read.schema(schema), [path]
+    if folders is not None:
+        reader, paths = reader.option("basePath", path), [f"{path}/{folder}" for folder in folders]
+    with listing_in_bulk(spark):
+        return reader.parquet(*paths).select(*schema.names)
 
 
 def read_silver_days(
@@ -47,8 +54,12 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str] =
 
 
 def write_split(rows: DataFrame, path: str, column: str) -> None:
-    """Replace ``path`` with a table per value of ``column``, in one pass and one commit, without a shuffle."""
-    rows.write.options(partitionOverwriteMode="static").parquet(path, mode="overwrite", partitionBy=column)
+    """Replace ``path`` with a table for each of the few values of ``column``, in one pass and one commit.
+
+    Each task keeps a file open per value, so the rows are neither shuffled nor sorted.
+    """
+    with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK)):
+        rows.write.options(partitionOverwriteMode="static").parquet(path, mode="overwrite", partitionBy=column)
 
 
 def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -58,11 +69,6 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep Spark from merging a small write into one task: its cost is per folder, not per byte."""
-    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-
-
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
     writer = by_folder(rows, partition_by).write.options(**options).partitionBy(*partition_by)
     with writing_on_all_cores(rows.sparkSession):

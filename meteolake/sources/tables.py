@@ -4,9 +4,10 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,25 +18,54 @@ from meteolake.sources.silver import read_silver, replace_partitions, write_silv
 
 LOAD = "load"
 
+# What Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """Some values of a partition column, as the text that names their folders."""
+
+    column: str
+    values: frozenset[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Partitions":
+        """Those that ``rows`` have. They are collected, so they must be few, as days and hash buckets are."""
+        values = rows.select(column).distinct().select(_partition_text(column)).collect()
+        return cls(column, frozenset(value for (value,) in values))
+
+    def holds_row(self) -> Column:
+        """Whether a row is in one of these partitions. As a filter, it keeps the others from being read."""
+        return _partition_text(self.column).isin(*self.values)
+
+    def holds_folder(self, name: str) -> bool:
+        """Whether a folder directly under a table is one of these partitions."""
+        column, _, value = name.partition("=")
+        return column == self.column and unquote(value) in self.values
+
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by named loads. Each has its own folder, so repeating a load repeats no row."""
+    """A table that grows by named loads. Each has folders of its own, so repeating a load repeats no row."""
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """All rows, each with the name of its ``load``."""
+    def read(self, only: Partitions | None = None) -> DataFrame:
+        """All rows, or those of some top-level partitions, each with the name of its ``load``."""
         schema = schemas.concat(self.schema, schemas.struct(load=schemas.STRING))
-        return _read_or_empty(self.spark, self.path, schema)
+        return _read_or_empty(self.spark, self.path, schema, only)
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Store ``rows`` as the load of that name, in place of any earlier attempt at it."""
-        folder = f"{self.path}/{LOAD}={_checked_name(load)}"
-        write_silver(rows.select(*self.schema.names), folder, self.partition_by)
+        """Store ``rows`` as the load of that name, in place of any earlier attempt at storing them."""
+        rows, load = rows.select(*self.schema.names), _checked_name(load)
+        if self.partition_by:
+            replace_partitions(rows.withColumn(LOAD, F.lit(load)), self.path, [*self.partition_by, LOAD])
+        else:
+            write_silver(rows, f"{self.path}/{LOAD}={load}", partition_by=())
 
 
 @dataclass(frozen=True)
@@ -52,19 +82,23 @@ class MergeTable:
     schema: T.StructType
     partition_by: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first change."""
-        return _read_or_empty(self.spark, self.path, self.schema)
+    def read(self, only: Partitions | None = None) -> DataFrame:
+        """All rows, or those of some top-level partitions; none before the first change."""
+        return _read_or_empty(self.spark, self.path, self.schema, only)
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str | None = None
     ) -> None:
         """Replace the partitions that ``incoming`` touches with ``combine`` of their old and new rows.
 
-        A ``change`` whose name was seen before is skipped, which makes it safe to replay sums.
+        A ``change`` whose name was seen before is skipped, which makes it safe to replay sums. Without a
+        name, ``combine`` itself must be indifferent to repeated rows.
         """
         finish_rewrite(self.spark, self.path, self.partition_by)
-        if change and _is_applied(self.spark, self.path, change):
+        if change and _is_applied(self.spark, self.path, _checked_name(change)):
+            return
+        if self._begin_as_first(change):
+            _apply(combine(incoming), self.path, self.partition_by, change or uuid4().hex)
             return
         with touched_rows(self, incoming) as stored:
             self.rewrite(combine(stored.unionByName(incoming)), change)
@@ -78,6 +112,22 @@ class MergeTable:
         _apply(staged, self.path, self.partition_by, change)
         folder.remove()
 
+    def _begin_as_first(self, change: str | None) -> bool:
+        """Whether the change creates the table. That one is often the largest, and needs no staging.
+
+        Its name is noted, so that after a stop its replay writes over what it left and does not add to it.
+        """
+        if not filesystem.exists(self.spark, self.path):
+            if change:
+                filesystem.touch(self.spark, f"{self.path}/_first/{change}")
+            return True
+        first = next(iter(filesystem.children(self.spark, f"{self.path}/_first")), None)
+        if first is None or _is_applied(self.spark, self.path, first):
+            return False
+        if first != change:
+            raise RuntimeError(f"The first change to {self.path}, {first!r}, was cut short. Run it again first.")
+        return True
+
 
 def finish_rewrite(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Finish a rewrite that an earlier run staged but did not get to the end of, if there is one."""
@@ -89,37 +139,39 @@ def finish_rewrite(spark: SparkSession, path: str, partition_by: Sequence[str])
 
 @contextmanager
 def touched_rows(table: AppendTable | MergeTable, incoming: DataFrame) -> Iterator[DataFrame]:
-    """The table's rows in the partitions that ``incoming`` touches, which stays cached meanwhile.
+    """The table's rows in the top-level partitions that ``incoming`` touches, which stays cached meanwhile.
 
-    No other partition is read. The values of the first partition column are collected, so they must be
-    bounded in number, as days and hash buckets are.
+    No other partition is read or even listed, so the cost does not grow with the table's past.
     """
     if not filesystem.exists(table.spark, table.path):
         yield table.read()
         return
-    column = F.col(table.partition_by[0])
     with cached(incoming):
-        values = [row[0] for row in incoming.select(column).distinct().collect()]
-        touched = column.isin([value for value in values if value is not None])
-        yield table.read().where(touched | column.isNull() if None in values else touched)
+        yield table.read(only=Partitions.of(incoming, table.partition_by[0]))
 
 
-def _apply(staged: DataFrame, path: str, partition_by: Sequence[str], change: str) -> None:
-    replace_partitions(staged, path, partition_by)
-    filesystem.touch(staged.sparkSession, f"{path}/_applied/{change}")
+def _apply(rows: DataFrame, path: str, partition_by: Sequence[str], change: str) -> None:
+    replace_partitions(rows, path, partition_by)
+    filesystem.touch(rows.sparkSession, f"{path}/_applied/{change}")
 
 
 def _is_applied(spark: SparkSession, path: str, change: str) -> bool:
     return filesystem.exists(spark, f"{path}/_applied/{change}")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if filesystem.exists(spark, path):
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, only: Partitions | None) -> DataFrame:
+    if only is None and filesystem.exists(spark, path):
         return read_silver(spark, path, schema)
+    if only is not None and (folders := list(filter(only.holds_folder, filesystem.children(spark, path)))):
+        return read_silver(spark, path, schema, folders)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).limit(0).select(*nulls)
 
 
+def _partition_text(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+
+
 def _checked_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
         raise ValueError(f"{name!r} cannot name a folder: use letters, digits, '-' and '_'.")

@@ -11,7 +11,7 @@ from meteolake.operators.normalize import current_readings, normalize_current, n
 from meteolake.operators.responses import ACCEPTED, decode_responses
 from meteolake.sources.raw import stream_json
 from meteolake.sources.scratch import cached
-from meteolake.sources.silver import by_folder, writing_on_all_cores
+from meteolake.sources.silver import by_folder
 from meteolake.sources.tables import LOAD, AppendTable, touched_rows
 from meteolake.streaming.runner import for_each_batch, run
 
@@ -46,7 +46,7 @@ def ingest_response_stream(
 ) -> DataFrame:
     """Append each response to silver or, with its ``outcome``, to the quarantine. Returns silver.
 
-    Silver has a folder per batch and day; one per city as well would make every batch a heap of files.
+    Silver has a folder per day and batch; one per city as well would make every batch a heap of files.
     """
     spark = responses.sparkSession
     decoded = decode_responses(responses)
@@ -90,5 +90,4 @@ def append_distinct_readings(documents: DataFrame, path: str, checkpoint: str, e
 
 def _append_by_city_day(rows: DataFrame, silver: str, checkpoint: str, every: str | None) -> None:
     writer = by_folder(rows, c.CITY_DAY).writeStream.format("parquet").partitionBy(*c.CITY_DAY)
-    with writing_on_all_cores(rows.sparkSession):
-        run(writer.options(path=silver, compression="snappy"), checkpoint, every)
+    run(rows.sparkSession, writer.options(path=silver, compression="snappy"), checkpoint, every)

@@ -2,18 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from meteolake.session import listing_in_bulk, writing_on_all_cores
 from meteolake.sources.tables import MergeTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
+def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
     """Run a stream until what has arrived is done or, with an interval ``every``, until it is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
+    # A stream keeps the settings that it was started with.
+    with listing_in_bulk(spark), writing_on_all_cores(spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    query.awaitTermination()
 
 
 def for_each_batch(
@@ -25,7 +29,7 @@ def for_each_batch(
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query}-{number}")
 
-    run(stream.writeStream.outputMode("update").foreachBatch(with_name), checkpoint, every)
+    run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(with_name), checkpoint, every)
 
 
 def fold_into_table(

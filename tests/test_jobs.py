@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -265,3 +266,15 @@ def test_a_refresh_equals_a_full_run_and_can_be_repeated(spark, table, aside):
         assert_rows(changes.select(c.CITY, c.DAY_TYPE, "previous_potential", "change"), expected)
         published = read_report(spark, f"{table}/{gold.BEST_WORST_REPORT}", schemas.BEST_WORST_DAYS)
         assert_rows(published, best_worst_days(frame(spark, "readings", first + late)))
+
+
+def test_a_refresh_reads_no_totals_of_months_that_its_batch_is_not_in(spark, table, aside):
+    first = [reading("Alba", "2024-01-10 10:00", 30.0), reading("Alba", "2024-02-10 10:00", 40.0)]
+    gold.refresh_best_worst_days(frame(spark, "readings", first), "first", aside, table)
+    (january,) = Path(aside).glob("totals/month=2024-01-01/*/*.parquet")
+    january.write_text("not Parquet")
+
+    late = frame(spark, "readings", [reading("Alba", "2024-02-10 11:00", 0.0)])
+    changes = gold.refresh_best_worst_days(late, "late", aside, table)
+    expected = [(c.BEST_DAY, 25.0, 35.0, "moved"), (c.WORST_DAY, 15.0, 25.0, "moved")]
+    assert_rows(changes.select(c.DAY_TYPE, c.DAILY_MEAN, "previous_potential", "change"), expected)

@@ -1,6 +1,7 @@
 """Readers, writers and stored tables. The corrupt files here are made up for the tests."""
 
 import csv
+import gzip
 import json
 import shutil
 from datetime import date
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from meteolake import columns as c
 from meteolake import schemas
-from meteolake.session import setting
+from meteolake.session import broadcast_threshold, setting
 from meteolake.sources import tables
 from meteolake.sources.gold import read_report, write_report
 from meteolake.sources.raw import EmptyInputError, read_json, require_rows
-from meteolake.sources.scratch import materialize, scratch_scope
+from meteolake.sources.scratch import materialize, measure, scratch_scope
 from meteolake.sources.silver import read_silver, read_silver_days, replace_partitions, write_silver
-from meteolake.sources.tables import AppendTable, MergeTable
+from meteolake.sources.tables import AppendTable, MergeTable, Partitions
 from tests.support import assert_rows, current_document, data_files, frame, reading, records, write_files
 
 GOOD = json.dumps(current_document())
@@ -53,6 +54,17 @@ def test_a_mistyped_number_is_null_and_spoils_nothing_else(spark, tmp_path):
     assert read_current(spark, folder) == [current_document(temperature=None, humidity=None), current_document()]
 
 
+def test_compressed_and_plain_files_are_read_together(spark, tmp_path):
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(GOOD.encode()))
+    assert read_current(spark, write_files(tmp_path, plain=GOOD)) == [current_document()] * 2
+
+
+def test_a_file_that_is_not_text_is_malformed(spark, tmp_path):
+    (tmp_path / "noise.json").write_bytes(bytes(range(255, 0, -1)))
+    (tmp_path / "cut.json").write_bytes(b"\xef\xbb")
+    assert read_current(spark, str(tmp_path)) == [NULL_ROW] * 2
+
+
 def test_json_lines_are_read_line_by_line(spark, tmp_path):
     assert len(read_current(spark, write_files(tmp_path, file=f"{GOOD}\n{GOOD}"), multi_line=False)) == 2
 
@@ -122,6 +134,18 @@ def test_scratch_tables_are_in_the_checkpoint_folder_and_go_with_their_scope(spa
     assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
 
 
+def test_a_table_that_would_compress_well_is_measured_at_its_full_size(spark):
+    stored, size = measure(spark.range(1000).select(F.lit("x" * 1000).alias("text")), "texts")
+    assert stored.count() == 1000
+    assert size > 1000 * 1000
+
+
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("512", 512), ("512b", 512), ("2k", 2048), ("3MB", 3 * 2**20)])
+def test_the_broadcast_threshold_is_read_in_any_unit(spark, text, size):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", text):
+        assert broadcast_threshold(spark) == size
+
+
 COUNTS = schemas.struct(part=schemas.STRING, total=schemas.LONG)
 
 
@@ -168,6 +192,34 @@ def test_a_merge_that_is_stopped_loses_and_repeats_nothing(spark, counters, monk
     assert_rows(counters.read(), [("a", 11), ("b", 11), (None, 1)])
 
 
+def test_a_stopped_first_change_must_be_repeated_and_then_counts_once(spark, tmp_path, monkeypatch):
+    def stopped_overwrite(rows, path, partition_by):
+        replace_partitions(rows.where("part = 'a'"), path, partition_by)
+        raise InterruptedError
+
+    table = MergeTable(spark, str(tmp_path / "table"), COUNTS, ["part"])
+    batch = spark.createDataFrame([("a", 1), ("b", 1)], COUNTS)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "replace_partitions", stopped_overwrite)
+        table.merge(batch, add_up, "first")
+    with pytest.raises(RuntimeError, match="was cut short"):
+        table.merge(batch, add_up, "second")
+    for change in ("first", "second", "first"):
+        table.merge(batch, add_up, change)
+    assert_rows(table.read(), [("a", 2), ("b", 2)])
+
+
+def test_partitions_are_picked_alike_by_folder_and_by_row(spark, tmp_path):
+    days = ["0000-01-01", "1582-10-10", "2024-03-05", "+10000-01-01", None, "2024-03-06"]
+    rows = spark.createDataFrame(enumerate(days), "id int, day string").withColumn("day", F.col("day").cast("date"))
+    table = AppendTable(spark, str(tmp_path), rows.schema, ["day"])
+    table.append(rows, "all")
+    wanted = Partitions.of(rows.where("id < 5"), "day")
+    for picked in (table.read(only=wanted), table.read().where(wanted.holds_row())):
+        assert_rows(picked.select("id"), [(number,) for number in range(5)])
+    assert len(table.read(only=wanted).inputFiles()) == 5
+
+
 def test_repeating_a_load_replaces_it(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), COUNTS, ["part"])
     assert table.read().isEmpty()
