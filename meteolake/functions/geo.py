@@ -24,3 +24,8 @@ def cartesian_km(latitude: Column, longitude: Column) -> tuple[Column, Column, C
     lat, lon = F.radians(latitude), F.radians(longitude)
     ring = EARTH_RADIUS_KM * F.cos(lat)
     return ring * F.cos(lon), ring * F.sin(lon), EARTH_RADIUS_KM * F.sin(lat)
+
+
+def arc_km(chord_km: Column) -> Column:
+    """The great-circle distance between two positions that are ``chord_km`` apart in a straight line."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord_km / (2 * EARTH_RADIUS_KM), F.lit(1.0)))

@@ -12,19 +12,29 @@ Its matrix is the Laplacian of a graph of days, in which two days are tied by th
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake import columns as c
+from meteolake.operators.components import with_component
 from meteolake.operators.joins import lookup
 from meteolake.operators.observations import MEAN, daily_means
 from meteolake.sources.scratch import materialize
 
+# One task solves the equations of a country with up to this many days: a matrix of 32 MB.
+DIRECT_DAYS = 2000
 
-def adjusted_potential(readings: DataFrame) -> DataFrame:
+# The iterative solution is final once no day's places are off by more than this on average.
+_TOLERANCE = 1e-11
+
+_COUNTRY_DAY = [c.COUNTRY, "day"]
+
+
+def adjusted_potential(readings: DataFrame, direct_days: int = DIRECT_DAYS) -> DataFrame:
     """Each place's plain mean of daily potential, and its level with the weather of its days taken out.
 
     Among places that share days, directly or through others, the effects of those days average zero.
+    If a country has more than ``direct_days`` days, the equations are solved across the cluster.
     """
     series = materialize(
         daily_means(readings)
@@ -35,9 +45,12 @@ def adjusted_potential(readings: DataFrame) -> DataFrame:
         ),
         "place-series",
     )
-    place_days = series.select(*c.PLACE, "plain_potential", F.explode("days.day").alias("day"))
+    place_days = series.select(*c.PLACE, "plain_potential", F.inline("days"))
+    calendars = place_days.groupBy(c.COUNTRY).agg(F.count_distinct("day").alias("days"))
+    longest = calendars.agg(F.max("days")).first()[0] or 0
+    effects = _solve_directly(series) if longest <= direct_days else _solve_iteratively(place_days, longest)
     return (
-        lookup(place_days, _solve_directly(series), [c.COUNTRY, "day"])
+        lookup(place_days, effects, _COUNTRY_DAY)
         .groupBy(*c.PLACE)
         .agg(
             F.count("*").alias("observed_days"),
@@ -89,3 +102,57 @@ def _solve_directly(series: DataFrame) -> DataFrame:
         .applyInPandas(solve, "country string, day int, effect double")
         .withColumnRenamed("country", c.COUNTRY)
     )
+
+
+def _solve_iteratively(place_days: DataFrame, days: int) -> DataFrame:
+    """The same effects by conjugate gradients, for all countries at once and without forming any matrix.
+
+    Each step is one pass over the place-days. Every equation is scaled by its number of places, so where
+    places overlap well a dozen or two steps are enough; in exact arithmetic ``days`` steps always are.
+    """
+    equations = place_days.groupBy(*_COUNTRY_DAY).agg(
+        F.count("*").alias("places"), F.sum(F.col(MEAN) - F.col("plain_potential")).alias("residual")
+    )
+    state = materialize(equations.withColumns({"effect": F.lit(0.0), "direction": _scaled_residual()}), "effects")
+    for _ in range(2 * days + 1):
+        if state.where(F.abs(_scaled_residual()) > _TOLERANCE).isEmpty():
+            return _centred(state, place_days)
+        state = materialize(_conjugate_step(state, place_days), "effects")
+    raise ArithmeticError("The effects of the days did not converge.")
+
+
+def _conjugate_step(state: DataFrame, place_days: DataFrame) -> DataFrame:
+    """The next ``effect``, ``residual`` and ``direction`` of each day. A country that is solved stays put."""
+    direction, residual = F.col("direction"), F.col("residual")
+    # A place has one row per day here, and so has a country in the state.
+    place, country = Window.partitionBy(*c.PLACE), Window.partitionBy(c.COUNTRY)
+    images = (
+        lookup(place_days, state.select(*_COUNTRY_DAY, direction), _COUNTRY_DAY)
+        .withColumn("excess", direction - F.avg(direction).over(place))
+        .groupBy(*_COUNTRY_DAY)
+        .agg(F.sum("excess").alias("image"))
+    )
+    norm = F.sum(residual * _scaled_residual()).over(country)
+    is_open = F.max(F.abs(_scaled_residual())).over(country) > _TOLERANCE
+    length = F.when(is_open, norm / F.sum(direction * F.col("image")).over(country)).otherwise(0.0)
+    return (
+        state.join(images, _COUNTRY_DAY)
+        .withColumns({"length": length, "last_norm": F.when(is_open, norm)})
+        .withColumn("effect", F.col("effect") + F.col("length") * direction)
+        .withColumn("residual", residual - F.col("length") * F.col("image"))
+        .withColumn("direction", _scaled_residual() + F.coalesce(norm / F.col("last_norm"), F.lit(0.0)) * direction)
+        .select(*state.columns)
+    )
+
+
+def _centred(effects: DataFrame, place_days: DataFrame) -> DataFrame:
+    """The effects shifted to average zero over each set of days that places connect."""
+    days = materialize(effects.withColumn("node", F.monotonically_increasing_id()), "days")
+    following = F.lead("node").over(Window.partitionBy(*c.PLACE).orderBy("day"))
+    ties = lookup(place_days, days.select(*_COUNTRY_DAY, "node"), _COUNTRY_DAY).select("node", following)
+    centred = F.col("effect") - F.avg("effect").over(Window.partitionBy("component"))
+    return with_component(days, "node", ties).select(*_COUNTRY_DAY, centred.alias("effect"))
+
+
+def _scaled_residual() -> Column:
+    return F.col("residual") / F.col("places")

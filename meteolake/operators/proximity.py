@@ -11,8 +11,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.geo import cartesian_km, distance_km
-from meteolake.operators.joins import SALT, salt_hot_keys
+from meteolake.functions.geo import arc_km, cartesian_km, distance_km
+from meteolake.operators.joins import SALT, lookup, salt_hot_keys
 from meteolake.session import shuffle_partitions
 from meteolake.sources.scratch import materialize
 
@@ -21,12 +21,16 @@ DISTANCE = "distance_km"
 # The names of a latitude and a longitude column.
 Position = tuple[str, str]
 
-# With more candidates than this in one cube, a search for the nearest starts at a smaller radius.
+# With more positions than this in one cube, searches take care not to pair the whole crowd.
 CROWDED_CUBE = 500
 
 _CUBES_PER_AXIS = 2**21
 _SMALLEST_RADIUS_KM = 0.005
 _RADIUS_STEP = 4
+_CELLS_PER_RADIUS = 8
+
+# More than rounding can change a distance by.
+_SLACK_KM = 1e-6
 
 
 def cube_of(at: Position, side_km: float, shift_km: float = 0.0) -> Column:
@@ -78,10 +82,7 @@ def nearest_within(
     """
     candidates = materialize(candidates, "candidates")
     radii = [km]
-    while radii[0] / _RADIUS_STEP >= _SMALLEST_RADIUS_KM:
-        cubes = candidates.groupBy(cube_of(candidate_at, 2 * radii[0])).count()
-        if cubes.where(F.col("count") > crowded).isEmpty():
-            break
+    while radii[0] / _RADIUS_STEP >= _SMALLEST_RADIUS_KM and _has_crowd(candidates, candidate_at, radii[0], crowded):
         radii.insert(0, radii[0] / _RADIUS_STEP)
 
     def search(pending: DataFrame, radius: float) -> DataFrame:
@@ -98,5 +99,55 @@ def nearest_within(
     return reduce(DataFrame.unionByName, [*found, search(pending, km)])
 
 
+def neighbourhoods(
+    rows: DataFrame, at: Position, hub_at: Position, km: float, crowded: int = CROWDED_CUBE
+) -> tuple[DataFrame, DataFrame]:
+    """Each distinct position with its hub, and each hub with all positions within ``km``, its own included.
+
+    A position's hub has exactly the same positions around it, so what is worked out for the hub holds
+    for both. Where nothing is crowded, every position is its own hub. In a tight crowd all share one,
+    and the second table grows with the crowd, not with its pairs.
+    """
+    positions = materialize(rows.select(*at).distinct(), "positions")
+    if _has_crowd(positions, at, km, crowded):
+        alike = materialize(_with_fingerprint(positions, at, km), "fingerprints")
+        first = alike.groupBy("_fingerprint").agg(F.min(F.struct(*at)).alias("_hub"))
+        hubs = lookup(alike, first, ["_fingerprint"]).select(*at, "_hub.*").toDF(*at, *hub_at)
+    else:
+        hubs = positions.select(*at, *at).toDF(*at, *hub_at)
+    return hubs, pairs_within(hubs.select(*hub_at).distinct(), hub_at, positions, at, km).drop(DISTANCE)
+
+
+def _with_fingerprint(positions: DataFrame, at: Position, km: float) -> DataFrame:
+    """Add a 128-bit hash of the set of positions within ``km`` of each.
+
+    Positions are summed up in small cubes. A cube that is wholly in reach counts as one row, so only
+    the cubes that a circle's rim passes through are looked at position by position.
+    """
+    other_at, marks = ("_other_lat", "_other_lon"), ("_mark_0", "_mark_1")
+    others = positions.toDF(*other_at).select(
+        "*",
+        cube_of(other_at, max(km / _CELLS_PER_RADIUS, _SMALLEST_RADIUS_KM * 2)).alias("_cell"),
+        *(F.xxhash64(F.lit(mark), *other_at).alias(mark) for mark in marks),
+    )
+    combined = [F.bit_xor(mark).alias(mark) for mark in marks]
+    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in cartesian_km(*map(F.col, other_at))))
+    cells = others.groupBy("_cell").agg(
+        F.min(F.struct(*other_at)).alias("_anchor"), (arc_km(diagonal) + _SLACK_KM).alias("_spread"), *combined
+    )
+    cells = materialize(cells.select("_cell", "_anchor.*", "_spread", *marks), "cells")
+
+    near = pairs_within(positions, at, cells, other_at, km + cells.agg(F.max("_spread")).first()[0])
+    inside = F.col(DISTANCE) + F.col("_spread") <= km
+    on_rim = near.where(~inside & (F.col(DISTANCE) - F.col("_spread") <= km)).select(*at, "_cell")
+    singly = lookup(on_rim, others, ["_cell"], "inner").where(distance_km(*map(F.col, (*at, *other_at))) <= km)
+    reached = near.where(inside).select(*at, *marks).unionByName(singly.select(*at, *marks))
+    return reached.groupBy(*at).agg(F.struct(*combined).alias("_fingerprint"))
+
+
+def _has_crowd(positions: DataFrame, at: Position, km: float, crowded: int) -> bool:
+    return not positions.groupBy(cube_of(at, 2 * km)).count().where(F.col("count") > crowded).isEmpty()
+
+
 def _cube_number(x, y, z):
     return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z

@@ -1,15 +1,16 @@
 """Finding sensors whose values look plausible alone but are wrong."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake import columns as c
 from meteolake.functions.geo import is_position
 from meteolake.functions.measures import TEMPERATURE_RANGE, is_finite, nine_decimals
 from meteolake.functions.times import HOUR_SECONDS, parse_export_time, parse_timestamp, period_number
-from meteolake.operators.observations import MEAN, all_present, located_daily_means
+from meteolake.operators.joins import lookup
+from meteolake.operators.observations import MEAN, all_present, located_daily_means, observations
 from meteolake.operators.places import NEIGHBOUR_KM, SITE_RADIUS_KM
-from meteolake.operators.proximity import pairs_within
+from meteolake.operators.proximity import neighbourhoods, pairs_within
 from meteolake.operators.ranking import latest
 from meteolake.operators.runs import collapse_runs
 from meteolake.sources.scratch import materialize
@@ -21,9 +22,10 @@ def stuck_runs(readings: DataFrame, min_readings: int = 4, min_hours: int = 3) -
     The last row loaded for a time speaks for it. Gaps in time do not end a stretch.
     """
     values = [c.TEMPERATURE, c.HUMIDITY]
-    usable = all_present(*c.PLACE, c.MEASURED_AT, c.HUMIDITY) & is_finite(F.col(c.TEMPERATURE))
-    rows = readings.where((F.col(c.SOURCE) == c.OBSERVED) & usable).select(*c.PLACE, c.MEASURED_AT, c.LOADED_AT, *values)
-    series = latest(rows, [*c.PLACE, c.MEASURED_AT], by=[c.LOADED_AT, *values])
+    place_time = [*c.PLACE, c.MEASURED_AT]
+    usable = all_present(*place_time, c.HUMIDITY) & is_finite(F.col(c.TEMPERATURE))
+    rows = readings.where((F.col(c.SOURCE) == c.OBSERVED) & usable).select(*place_time, c.LOADED_AT, *values)
+    series = latest(rows, place_time, by=[c.LOADED_AT, *values])
     return (
         collapse_runs(series, c.PLACE, c.MEASURED_AT, values, min_readings)
         .where(F.col("run_end") >= F.col("run_start") + F.make_dt_interval(hours=F.lit(min_hours)))
@@ -31,6 +33,43 @@ def stuck_runs(readings: DataFrame, min_readings: int = 4, min_hours: int = 3) -
     )
 
 
+def temperature_jumps(readings: DataFrame, degrees: float = 10.0, max_hours: int = 3) -> DataFrame:
+    """Changes of more than ``degrees`` between a station's successive hourly means, ``max_hours`` apart at most.
+
+    Weather rarely moves that fast, so a jump up and a later one down bracket a time of reading too warm.
+    """
+    station = [*c.PLACE, *c.POSITION]
+    in_time = Window.partitionBy(*station).orderBy("hour")
+    steps = _station_hours(readings).select(
+        *station,
+        F.timestamp_seconds(F.col("hour") * HOUR_SECONDS).alias("hour_start"),
+        (F.col("hour") - F.lag("hour").over(in_time)).alias("hours_since_last"),
+        "mean_temperature",
+        (F.col("mean_temperature") - F.lag("mean_temperature").over(in_time)).alias("jump"),
+    )
+    return steps.where((F.col("hours_since_last") <= max_hours) & (nine_decimals(F.abs("jump")) > degrees))
+
+
+def station_offsets(readings: DataFrame) -> DataFrame:
+    """How much warmer each station reads than the mean of its place's other stations, in the hours they share.
+
+    The others' mean is the hour's sum less the station's own, so stations are never paired.
+    """
+    place_hour, own = [*c.PLACE, "hour"], F.col("mean_temperature")
+    hours = materialize(_station_hours(readings), "station-hours")
+    shared = hours.groupBy(*place_hour).agg(F.count("*").alias("stations"), F.sum(own).alias("total"))
+    offset = own - (F.col("total") - own) / (F.col("stations") - 1)
+    return (
+        lookup(hours, shared.where("stations > 1"), place_hour, "inner")
+        .groupBy(*c.PLACE, *c.POSITION)
+        .agg(
+            F.count("*").alias("shared_hours"),
+            F.avg(offset).alias("mean_offset"),
+            F.avg(F.abs(offset)).alias("mean_abs_offset"),
+        )
+    )
+
+
 def neighbour_check(
     readings: DataFrame, km: float = NEIGHBOUR_KM, tolerance: float = 8.0, min_neighbours: int = 2
 ) -> DataFrame:
@@ -38,31 +77,33 @@ def neighbour_check(
 
     A day is ``suspect`` if it is more than ``tolerance`` off and has ``min_neighbours`` to say so.
 
-    A neighbourhood is sorted once per position and day, the places at its centre included, and only its
-    three middle values are kept. Each place's median of the others follows from those, so places that
-    share a position are never paired with each other.
+    Distances are measured once, not day by day. Each distinct neighbourhood is then sorted once per day,
+    the places at its centre included, and only its three middle values are kept. A place's median of the
+    others follows from those, so places that share a neighbourhood are never paired with each other.
     """
     daily = materialize(located_daily_means(readings), "daily")
-    located = daily.where(F.col(c.LATITUDE).isNotNull())
-    centre = [*c.POSITION, c.DAY]
-    others = located.select(*centre, MEAN).toDF("other_lat", "other_lon", c.DAY, "value")
-    nearby = pairs_within(located.select(*centre).distinct(), c.POSITION, others, ("other_lat", "other_lon"), km, [c.DAY])
+    located = daily.where(F.col(c.LATITUDE).isNotNull()).select(*c.POSITION, c.DAY, MEAN)
+    hub_at = ("hub_lat", "hub_lon")
+    hubs, members = neighbourhoods(located, c.POSITION, hub_at, km)
 
-    ascending = Window.partitionBy(*centre).orderBy("value")
+    hub_day = [*hub_at, c.DAY]
+    ascending = Window.partitionBy(*hub_day).orderBy(MEAN)
     size = F.count("*").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     step = F.row_number().over(ascending) - F.floor(size / 2)
     middles = (
-        nearby.select(*centre, "value", (size - 1).alias("neighbours"), step.alias("step"))
+        lookup(located, members, c.POSITION, "inner")
+        .select(*hub_day, MEAN, (size - 1).alias("neighbours"), step.alias("step"))
         .where(F.col("step").between(0, 2))
-        .groupBy(*centre, "neighbours")
-        .agg(F.array(*(F.max(F.when(F.col("step") == at, F.col("value"))) for at in range(3))).alias("middle"))
+        .groupBy(*hub_day, "neighbours")
+        .agg(F.array(*(F.max(F.when(F.col("step") == at, F.col(MEAN))) for at in range(3))).alias("middle"))
     )
 
     own, middle, neighbours = F.col(MEAN), F.col("middle"), F.coalesce("neighbours", F.lit(0))
     # Taking out a place's own value moves every value from there on down by one.
     lower, upper = (F.when(middle[at] < own, middle[at]).otherwise(middle[at + 1]) for at in range(2))
     median = F.when(neighbours % 2 == 1, lower).when(neighbours > 0, (lower + upper) / 2)
-    return daily.join(middles, centre, "left").select(
+    surrounded = lookup(daily, hubs, c.POSITION).join(middles, hub_day, "left")
+    return surrounded.select(
         *c.PLACE_DAY,
         MEAN,
         neighbours.alias("neighbours"),
@@ -93,6 +134,16 @@ def feed_agreement(current: DataFrame, history: DataFrame, km: float = SITE_RADI
     )
 
 
+def _station_hours(readings: DataFrame) -> DataFrame:
+    """The mean observed temperature per UTC hour and station, which is a place at one valid position."""
+    return (
+        observations(readings, c.MEASURED_AT)
+        .where(is_position(*map(F.col, c.POSITION)))
+        .groupBy(*c.PLACE, *c.POSITION, period_number(F.col(c.MEASURED_AT), HOUR_SECONDS).alias("hour"))
+        .agg(F.avg(c.TEMPERATURE).alias("mean_temperature"))
+    )
+
+
 def _site_hours(measurements: DataFrame) -> DataFrame:
     """The mean plausible temperature per site and UTC hour, from name, position, time and temperature."""
     usable = (

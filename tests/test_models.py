@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteolake import columns as c
-from meteolake.models import forecasting, imputation, queries, zones
+from meteolake.models import forecasting, imputation, place_effects, queries, zones
 from meteolake.models.queries import CUTOFF
 from meteolake.sources.lake import read_table
 from tests.support import assert_rows, at, connected_sets, frame, reading, run_sql, write_lake
@@ -188,3 +188,10 @@ def chained_lake(tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_adjusted_potential_of_loosely_connected_places(spark, chained_lake):
     assert_rows(queries.adjusted_place_potential(spark, chained_lake), levels_by_least_squares(chained_lake))
+
+
+@pytest.mark.parametrize("name", ["sample_lake", "chained_lake"])
+def test_a_calendar_too_long_for_one_task_gives_the_same_levels(spark, request, name):
+    lake = request.getfixturevalue(name)
+    levels = place_effects.adjusted_potential(read_table(spark, lake, "readings"), direct_days=5)
+    assert_rows(levels, levels_by_least_squares(lake))
