@@ -2,12 +2,13 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meteolake import columns as c
 from meteolake import schemas
 from meteolake.catalog import named_queries
-from meteolake.plans import compaction, gold, landing, merges
+from meteolake.operators.units import in_celsius
+from meteolake.plans import compaction, curation, gold, landing, merges
 from meteolake.plans import silver as loads
 from meteolake.quality import validation
 from meteolake.sources.lake import read_as, stream_as
@@ -60,9 +61,11 @@ def upsert(spark: SparkSession, documents: str, batch: str, table: str, quaranti
     merges.upsert_current(read_as(spark, documents, "current_docs"), batch, table, quarantine)
 
 
-def merge_history(spark: SparkSession, documents: str, batch: str, table: str, quarantine: str) -> None:
+def merge_history(
+    spark: SparkSession, documents: str, batch: str, table: str, quarantine: str, convert_kelvin: bool = False
+) -> None:
     """Merge a named batch of history documents into a table, re-exported hours replacing earlier ones."""
-    merges.merge_exports(read_as(spark, documents, "history_docs"), batch, table, quarantine)
+    merges.merge_exports(_read_history(spark, documents, convert_kelvin), batch, table, quarantine)
 
 
 def unify(spark: SparkSession, table: str, current: str | None = None, history: str | None = None) -> None:
@@ -90,6 +93,11 @@ def validate(spark: SparkSession, readings: str, root: str) -> None:
     validation.validate(read_silver(spark, readings), root)
 
 
+def curate(spark: SparkSession, readings: str, root: str) -> None:
+    """Store each sound reading once, in its usual spellings, as the table 'readings' under the root."""
+    curation.curate(read_silver(spark, readings), root)
+
+
 def publish_gold(
     spark: SparkSession, readings: str, root: str, observed: str = c.OBSERVED, predicted: str = c.PREDICTED
 ) -> None:
@@ -97,9 +105,11 @@ def publish_gold(
     gold.publish_reports(read_silver(spark, readings), root, observed, predicted)
 
 
-def publish_history(spark: SparkSession, documents: str, readings: str, root: str) -> None:
+def publish_history(
+    spark: SparkSession, documents: str, readings: str, root: str, convert_kelvin: bool = False
+) -> None:
     """Replace the day and climate reports from history documents, taking countries from stored readings."""
-    gold.publish_history_reports(read_as(spark, documents, "history_docs"), read_silver(spark, readings), root)
+    gold.publish_history_reports(_read_history(spark, documents, convert_kelvin), read_silver(spark, readings), root)
 
 
 def refresh_gold(spark: SparkSession, readings: str, batch: str, state: str, root: str) -> None:
@@ -179,6 +189,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         result.show(truncate=40)
 
 
+def _read_history(spark: SparkSession, path: str, convert_kelvin: bool) -> DataFrame:
+    documents = read_as(spark, path, "history_docs")
+    return in_celsius(documents).select(*documents.columns) if convert_kelvin else documents
+
+
 COMMANDS = (
     load_current,
     load_history,
@@ -193,6 +208,7 @@ COMMANDS = (
     compact_raw,
     compact_silver,
     validate,
+    curate,
     publish_gold,
     publish_history,
     refresh_gold,

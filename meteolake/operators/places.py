@@ -1,7 +1,6 @@
-"""Keeping track of places: their spellings, their past positions, and the history sites near them."""
+"""Keeping track of places: their past positions, and the history sites near them."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake import columns as c
@@ -9,7 +8,7 @@ from meteolake.functions.geo import is_position
 from meteolake.operators.joins import lookup
 from meteolake.operators.normalize import current_readings, has_reading_key
 from meteolake.operators.proximity import DISTANCE, Position, nearest_within
-from meteolake.operators.ranking import latest, most_frequent, rank_within
+from meteolake.operators.ranking import latest, rank_within
 from meteolake.operators.runs import collapse_runs
 from meteolake.sources.scratch import materialize
 
@@ -66,27 +65,3 @@ def place_versions(documents: DataFrame) -> DataFrame:
     )
     numbered = rank_within(versions, c.PLACE, {"version": ["valid_from"]})
     return numbered.select(*c.PLACE, "version", *described, "valid_from", "valid_to")
-
-
-def place_spellings(readings: DataFrame) -> DataFrame:
-    """Each spelling of a city with the usual spelling of its place, which is the one with most rows.
-
-    Spellings name one place if they differ only in case, outer spaces or the encoding of accents.
-    """
-    counted = readings.where(F.trim(c.CITY) != "").groupBy(*c.PLACE).agg(F.count("*").alias("row_count"))
-    spellings = materialize(counted.withColumn("folded", _fold(F.trim(c.CITY))), "spellings")
-    same_place = ["folded", c.COUNTRY]
-    places = spellings.groupBy(*same_place).agg(
-        most_frequent(F.col(c.CITY), F.col("row_count")).alias("usual_ciudad"), F.count("*").alias("spellings")
-    )
-    return lookup(spellings, places, same_place).drop("folded")
-
-
-def _fold(name: Column) -> Column:
-    """Composed and lower-cased text. Spark has no Unicode normalization, so this runs in Python."""
-
-    @F.pandas_udf("string")
-    def fold(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.lower()
-
-    return fold(name)

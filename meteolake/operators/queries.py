@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteolake import columns as c
 from meteolake.functions import measures, times
-from meteolake.operators import normalize, places, potential, reports
+from meteolake.operators import normalize, places, potential, reports, spellings, units
 from meteolake.sources.lake import read_table
 
 
@@ -147,4 +147,15 @@ def place_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city names that split one place across partitions, each with its usual spelling."""
-    return places.place_spellings(read_table(spark, data_dir, "readings"))
+    return spellings.place_spellings(read_table(spark, data_dir, "readings"))
+
+
+def condition_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that split one weather condition across report rows, each with its usual spelling."""
+    return spellings.condition_spellings(read_table(spark, data_dir, "readings"))
+
+
+def repair_history_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History silver with the exports that came in kelvin converted to Celsius."""
+    documents = units.in_celsius(read_table(spark, data_dir, "history_docs"))
+    return normalize.history_readings(documents, keep=["doc_id", "condition_position", "was_kelvin"])

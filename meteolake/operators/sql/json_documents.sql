@@ -14,4 +14,4 @@ WITH files AS (
     END AS documents
     FROM parsed
 )
-SELECT feed, file_id, unnest(coalesce(documents, [NULL])) AS document FROM listed
+SELECT feed, file_id, landed_at, unnest(coalesce(documents, [NULL])) AS document FROM listed

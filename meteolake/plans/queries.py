@@ -10,7 +10,7 @@ from meteolake import columns as c
 from meteolake import schemas
 from meteolake.operators import reports
 from meteolake.operators.normalize import normalize_current
-from meteolake.plans import compaction, gold, landing, merges, silver
+from meteolake.plans import compaction, curation, gold, landing, merges, silver
 from meteolake.sources.lake import read_table, split_by_time
 from meteolake.sources.scratch import scratch_path
 from meteolake.sources.silver import read_silver, read_silver_days, write_silver
@@ -153,3 +153,14 @@ def refresh_gold(
     for number, batch in enumerate(split_by_time(read_table(spark, data_dir, "readings"), c.LOADED_AT, cuts)):
         changes = gold.refresh_best_worst_days(batch, f"batch-{number}", state, root)
     return changes
+
+
+def curate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each sound reading once, with its city and condition in their usual spelling."""
+    return curation.curate(read_table(spark, data_dir, "readings"), scratch_path(spark, "curated"))
+
+
+def publish_curated_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports on curated readings, and show which best and worst days were due to faulty rows."""
+    readings = read_table(spark, data_dir, "readings")
+    return curation.publish_curated_reports(readings, scratch_path(spark, "curated"), scratch_path(spark, "gold"))

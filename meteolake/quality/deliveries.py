@@ -1,9 +1,10 @@
-"""Whether the feeds deliver: failed fetches, late documents, missing days and dropped readings."""
+"""Whether the feeds deliver: failed fetches, late and revised documents, missing days and dropped readings."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake import columns as c
+from meteolake.functions.measures import TEMPERATURE_RANGE
 from meteolake.functions.times import (
     HOUR_SECONDS,
     parse_date,
@@ -13,7 +14,7 @@ from meteolake.functions.times import (
     periods_between,
     utc_date,
 )
-from meteolake.operators.normalize import city_name
+from meteolake.operators.normalize import city_name, current_readings, has_reading_key, history_readings
 from meteolake.operators.observations import all_present
 from meteolake.operators.quantiles import GROUP_SIZE, order_statistics
 from meteolake.operators.responses import ACCEPTED, outcome
@@ -102,6 +103,51 @@ def ingest_lag(documents: DataFrame, late_seconds: int = HOUR_SECONDS) -> DataFr
     return lags.drop(GROUP_SIZE)
 
 
+def reading_revisions(documents: DataFrame) -> DataFrame:
+    """Per country and UTC day of measuring, how often and by how much later documents corrected a temperature.
+
+    A reading is ``revised`` if its last plausible temperature to land is not its first. The longest wait
+    between those two tells how long a day's reports stay provisional.
+    """
+    usable = has_reading_key() & F.col(c.TEMPERATURE).between(*TEMPERATURE_RANGE)
+    arrival = F.struct("landed_at", "doc_id", c.TEMPERATURE)
+    readings = (
+        current_readings(documents, keep=["landed_at", "doc_id"])
+        .where(usable)
+        .groupBy(*c.PLACE, *c.POSITION, c.MEASURED_AT)
+        .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    )
+    first, last = F.col("first"), F.col("last")
+    revision = F.nullif(F.abs(last[c.TEMPERATURE] - first[c.TEMPERATURE]), F.lit(0.0))
+    wait = F.when(revision.isNotNull(), periods_between(first["landed_at"], last["landed_at"], 1))
+    return readings.groupBy(c.COUNTRY, utc_date(F.col(c.MEASURED_AT)).alias("measured_date")).agg(
+        F.count("*").alias("readings"),
+        F.count(revision).alias("revised"),
+        F.avg(revision).alias("mean_abs_revision"),
+        F.max(revision).alias("max_abs_revision"),
+        F.max(wait).alias("longest_wait_s"),
+    )
+
+
+def history_gaps(history: DataFrame) -> DataFrame:
+    """The ranges of hours to export again: those that silver lacks between a site's first hour and its last."""
+    site, hour, resumed = [c.CITY, *c.POSITION], F.col("hour"), F.col("resumed")
+    return (
+        history_readings(history)
+        .where(all_present(c.HISTORY_TIME))
+        .select(*site, period_number(F.col(c.HISTORY_TIME), HOUR_SECONDS).alias("hour"))
+        .distinct()
+        .withColumn("resumed", F.lead(hour).over(Window.partitionBy(*site).orderBy(hour)))
+        .where(resumed > hour + 1)
+        .select(
+            *site,
+            F.timestamp_seconds((hour + 1) * HOUR_SECONDS).alias("gap_start"),
+            F.timestamp_seconds((resumed - 1) * HOUR_SECONDS).alias("gap_end"),
+            (resumed - hour - 1).alias("missing_hours"),
+        )
+    )
+
+
 def reconcile_history(history: DataFrame) -> DataFrame:
     """Per city and day, the documents that the split by weather condition drops or multiplies.
 

@@ -12,6 +12,11 @@ def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.audit_files(read_table(spark, data_dir, "current_files"))
 
 
+def silver_value_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the current feed delivers but silver makes null, per column and day."""
+    return raw_files.lost_values(read_table(spark, data_dir, "current_files"))
+
+
 def history_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history feed's fields as found in its files, and when each appeared or changed type."""
     return raw_files.schema_drift(read_table(spark, data_dir, "history_files"))
@@ -32,6 +37,16 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.ingest_lag(read_table(spark, data_dir, "current_docs"))
 
 
+def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, by how much and how late the provider corrects its temperatures, per country and day."""
+    return deliveries.reading_revisions(read_table(spark, data_dir, "current_docs"))
+
+
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of hours to export again for each history site."""
+    return deliveries.history_gaps(read_table(spark, data_dir, "history_docs"))
+
+
 def reconcile_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history readings that the split by weather condition drops or multiplies."""
     return deliveries.reconcile_history(read_table(spark, data_dir, "history_docs"))
@@ -64,6 +79,16 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.stuck_runs(read_table(spark, data_dir, "readings"))
 
 
+def temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a station's temperature moved faster than weather does."""
+    return sensors.temperature_jumps(read_table(spark, data_dir, "readings"))
+
+
+def station_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each station reads than the other stations of its place."""
+    return sensors.station_offsets(read_table(spark, data_dir, "readings"))
+
+
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's daily potential tested against that of the places nearby."""
     return sensors.neighbour_check(read_table(spark, data_dir, "readings"))

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake import schemas
-from meteolake.functions.json_text import json_documents
+from meteolake.functions.json_text import STRICT_JSON, json_documents
+from meteolake.functions.nested import with_text_leaves
+from meteolake.functions.times import utc_date
 from meteolake.operators.joins import lookup
+from meteolake.operators.normalize import CURRENT_FIELDS, current_readings
 from meteolake.sources.scratch import materialize
 
 
@@ -52,6 +55,39 @@ def audit_files(files: DataFrame) -> DataFrame:
     return lookup(audited, originals, ["digest"]).select(*audited.drop("digest").columns, copy_of.alias("copy_of"))
 
 
+def lost_values(files: DataFrame) -> DataFrame:
+    """Per day of landing and silver column, the values that current-feed files hold but silver makes null.
+
+    The load turns a mistyped number or an invalid time into null without a word. A rise in ``lost`` shows
+    that the provider has changed a format, and ``example`` shows to what.
+    """
+    texts = files.select(
+        utc_date(F.col("landed_at")).alias("landed_date"),
+        F.explode(json_documents(F.col("content"), schemas.STRING)).alias("text"),
+    )
+    decoded = texts.select(
+        "landed_date",
+        F.from_json("text", with_text_leaves(schemas.CURRENT_DOCUMENT), STRICT_JSON).alias("sent"),
+        F.from_json("text", schemas.CURRENT_DOCUMENT, STRICT_JSON).alias("typed"),
+    )
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), F.col(f"sent.{path}").alias("sent"), F.isnull(name).alias("is_null"))
+        for name, path in CURRENT_FIELDS.items()
+    ]
+    lost = F.when(F.col("is_null"), F.col("sent"))
+    return (
+        current_readings(decoded.select("landed_date", "sent", "typed.*"), keep=["landed_date", "sent"])
+        .select("landed_date", F.inline(F.array(*cells)))
+        .groupBy("landed_date", "column_name")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count("sent").alias("delivered"),
+            F.count(lost).alias("lost"),
+            F.min(lost).alias("example"),
+        )
+    )
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """Every path and kind of value in the well-formed files, with how often and when it was seen.
 

@@ -23,11 +23,12 @@ INVOCATIONS = [
     "ingest-new-history HISTORY_RAW OUT CHECKPOINT",
     "reload CURRENT_DOCS 2024-03-31 OUT",
     "upsert CURRENT_DOCS monday OUT OTHER",
-    "merge-history HISTORY_DOCS monday OUT OTHER",
+    "merge-history HISTORY_DOCS monday OUT OTHER; merge-history HISTORY_DOCS tuesday OUT OTHER --convert-kelvin",
     "unify OUT --current CURRENT_DOCS --history HISTORY_DOCS",
     "compact-raw CURRENT_FILES OUT OTHER",
     "load-history HISTORY_RAW OUT; compact-silver OUT",
     "validate READINGS OUT",
+    "curate READINGS OUT",
     "publish-gold READINGS OUT",
     "publish-history HISTORY_DOCS READINGS OUT",
     "refresh-gold READINGS monday OTHER OUT",
