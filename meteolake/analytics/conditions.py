@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meteolake import columns as c
 from meteolake.functions.measures import energy_potential, is_plausible, nine_decimals
 from meteolake.operators.joins import lookup
-from meteolake.operators.observations import observations
+from meteolake.operators.observations import MEAN, observations
 from meteolake.sources.scratch import materialize
 
 SHARP_DROP = 5.0
@@ -59,10 +59,10 @@ def condition_combinations(history: DataFrame) -> DataFrame:
     pairs = (
         members.withColumn("condition_b", F.explode(later))
         .groupBy("condition_a", "condition_b")
-        .agg(F.sum("documents").alias("documents"), F.try_divide(F.sum("total"), F.sum("scored")).alias("mean_potential"))
+        .agg(F.sum("documents").alias("documents"), F.try_divide(F.sum("total"), F.sum("scored")).alias(MEAN))
     )
     singles = members.groupBy("condition_a").agg(F.sum("documents"))
     for side in "ab":
         pairs = lookup(pairs, singles.toDF(f"condition_{side}", f"with_{side}"), [f"condition_{side}"])
     lift = F.col("documents") / F.col("with_a") * sets.agg(F.sum("documents")).scalar() / F.col("with_b")
-    return pairs.select("condition_a", "condition_b", "documents", lift.alias("lift"), "mean_potential")
+    return pairs.select("condition_a", "condition_b", "documents", lift.alias("lift"), MEAN)

@@ -97,7 +97,8 @@ def condition_confusion(readings: DataFrame) -> DataFrame:
             )
         )
     )
-    cells = materialize(hours.dropna(subset=list(sides)).groupBy(*sides).agg(F.count("*").alias("place_hours")), "cells")
+    paired = hours.where(all_present(*sides))
+    cells = materialize(paired.groupBy(*sides).agg(F.count("*").alias("place_hours")), "cells")
     totals = cells.groupBy("observed_condition").agg(F.sum("place_hours").alias("total"))
     share = F.col("place_hours") / F.col("total")
     return lookup(cells, totals, ["observed_condition"]).select(*cells.columns, share.alias("share"))

@@ -39,8 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meteolake", description="Load and report on a weather data lake.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        summary = inspect.getdoc(command)
-        subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        name, description = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        subcommand = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         subcommand.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             option = f"--{parameter.name.replace('_', '-')}"
@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.default is False:
                 subcommand.add_argument(option, action="store_true")
             else:
-                subcommand.add_argument(option, default=parameter.default, help="default: %(default)s")
+                hint = "default: %(default)s" if parameter.default else None
+                subcommand.add_argument(option, default=parameter.default, help=hint)
     subcommands.add_parser("list", help="Name the queries and say what each returns.")
     return parser

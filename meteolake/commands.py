@@ -1,18 +1,19 @@
 """The jobs that the command line offers. Each takes a session and paths; its docstring is its help."""
 
-from datetime import datetime, timezone
+import inspect
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake import columns as c
 from meteolake import schemas
-from meteolake.catalog import named_queries
+from meteolake.catalog import Query, named_queries
 from meteolake.operators.units import in_celsius
 from meteolake.plans import compaction, curation, gold, landing, merges
 from meteolake.plans import silver as loads
 from meteolake.quality import validation
 from meteolake.sources.lake import read_as, stream_as
-from meteolake.sources.raw import read_json
+from meteolake.sources.raw import read_files, read_json
 from meteolake.sources.silver import read_silver
 from meteolake.streaming import ingest, monitoring, potential
 
@@ -22,6 +23,11 @@ def load_current(spark: SparkSession, raw: str, silver: str, json_lines: bool =
     loads.load_current(spark, raw, silver, multi_line=not json_lines)
 
 
+def load_compacted(spark: SparkSession, compacted: str, silver: str) -> None:
+    """Replace silver with the current-feed documents that compact-raw wrote."""
+    loads.store_current(compaction.read_compacted(spark, compacted, schemas.CURRENT_DOCUMENT), silver)
+
+
 def load_history(spark: SparkSession, raw: str, silver: str, skip_inference: bool = False) -> None:
     """Replace history silver with the history feed's exports: a row per reading and weather condition."""
     loads.load_history(spark, raw, silver, infer=not skip_inference)
@@ -51,9 +57,7 @@ def ingest_new_history(spark: SparkSession, raw: str, silver: str, checkpoint: s
 
 def reload(spark: SparkSession, documents: str, since: str, silver: str) -> None:
     """Rebuild the city-days of silver in which a document has landed since an ISO time, by default in UTC."""
-    start = datetime.fromisoformat(since)
-    start = start if start.tzinfo else start.replace(tzinfo=timezone.utc)
-    merges.reload_touched(read_as(spark, documents, "current_docs"), start, silver)
+    merges.reload_touched(read_as(spark, documents, "current_docs"), _instant(since), silver)
 
 
 def upsert(spark: SparkSession, documents: str, batch: str, table: str, quarantine: str) -> None:
@@ -78,6 +82,11 @@ def unify(spark: SparkSession, table: str, current: str | None = None, history:
         loads.unify_history(read_as(spark, history, "history_docs"), table)
 
 
+def archive(spark: SparkSession, raw: str, files: str) -> None:
+    """Copy a raw folder to a new table with a row per file, which the audits and compact-raw read."""
+    read_files(spark, raw).hint("rebalance").write.parquet(files)
+
+
 def compact_raw(spark: SparkSession, files: str, compacted: str, unreadable: str) -> None:
     """Rewrite a table of small raw files as a few JSON Lines files, and set the unreadable ones aside."""
     compaction.compact_raw(read_as(spark, files, "current_files"), compacted, unreadable)
@@ -177,18 +186,42 @@ def watch_fetches(spark: SparkSession, responses: str, table: str, checkpoint: s
     monitoring.watch_fetch_health(stream_as(spark, responses, "api_responses"), table, checkpoint, every)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a named query on a folder of lake tables. Writes a new Parquet table, or shows the first rows."""
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, using: str = "") -> None:
+    """Run a named query on a folder of lake tables. Writes a new Parquet table, or shows the first rows.
+
+    The dates and times that a query takes are given as in --using 'first=2025-01-01 last=2025-01-31'.
+    """
     queries = named_queries()
     if name not in queries:
         raise ValueError(f"There is no query {name!r}; the command 'list' names them all.")
-    result = queries[name](spark, data_dir)
+    result = queries[name](spark, data_dir, **_query_arguments(queries[name], using))
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
+def _query_arguments(query: Query, using: str) -> dict[str, object]:
+    """Pairs of ``name=value``, each value as the day, the time or the comma-separated times that is expected."""
+    parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    arguments = {}
+    for name, _, text in (pair.partition("=") for pair in using.split()):
+        if name not in parameters:
+            raise ValueError(f"{query.__name__} takes {', '.join(parameters) or 'nothing'}, not {name!r}.")
+        if parameters[name].annotation is date:
+            arguments[name] = date.fromisoformat(text)
+        elif isinstance(parameters[name].default, tuple):
+            arguments[name] = [_instant(part) for part in text.split(",")]
+        else:
+            arguments[name] = _instant(text)
+    return arguments
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _read_history(spark: SparkSession, path: str, convert_kelvin: bool) -> DataFrame:
     documents = read_as(spark, path, "history_docs")
     return in_celsius(documents).select(*documents.columns) if convert_kelvin else documents
@@ -196,6 +229,7 @@ def _read_history(spark: SparkSession, path: str, convert_kelvin: bool) -> DataF
 
 COMMANDS = (
     load_current,
+    load_compacted,
     load_history,
     ingest_responses,
     snapshot,
@@ -205,6 +239,7 @@ COMMANDS = (
     upsert,
     merge_history,
     unify,
+    archive,
     compact_raw,
     compact_silver,
     validate,

@@ -23,18 +23,17 @@ def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
         return F.try_to_timestamp(text, F.lit(fmt))
     # A bare cast would take "2024" for a time, and refuse an offset that follows the minutes.
     spelt_out = (
-        F.when(text.rlike(rf"{_TO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"{_TO_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        F.when(text.rlike(rf"{_TO_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_TO_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
         .when(text.rlike(rf"{_TO_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, _TO_MINUTE, "$0:00"))
     )
-    return spelt_out.try_cast("timestamp")
+    is_plain = text.rlike(rf"{_TO_MINUTE}(?::\d{{2}})?\z")
+    return F.when(is_plain, _from_utc_clock(text)).otherwise(spelt_out.try_cast("timestamp"))
 
 
 def parse_export_time(text: Column) -> Column:
     """A history export's time, ``2024-03-18 10:00:00`` with an optional ``+0000 UTC``, or null."""
-    clock = F.regexp_extract(text, rf"^({_DATE} \d{{2}}:\d{{2}}:\d{{2}})(?: ?\+0000 UTC)?\z", 1)
-    return F.concat(clock, F.lit("Z")).try_cast("timestamp")
+    return _from_utc_clock(F.regexp_extract(text, rf"^({_DATE} \d{{2}}:\d{{2}}:\d{{2}})(?: ?\+0000 UTC)?\z", 1))
 
 
 def parse_date(text: Column) -> Column:
@@ -67,5 +66,11 @@ def utc_date(time: Column) -> Column:
     return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int"))
 
 
+def _from_utc_clock(text: Column) -> Column:
+    """A UTC time in whole seconds, without an offset. Casting it with one would look up the zone for every row."""
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("timestamp_ntz'1970-01-01'")
+    return F.timestamp_seconds(since_epoch.cast("long"))
+
+
 def _floor_divide(amount: Column, unit: int) -> Column:
     return F.call_function("div", amount - F.pmod(amount, F.lit(unit)), F.lit(unit))

@@ -37,7 +37,8 @@ def forecast_next_day(readings: DataFrame, cutoff: date) -> DataFrame:
     )
     features = [F.col("last_week") - previous, F.col("last_month") - previous, *map(F.col, sun_phase())]
     change = fit_linear(days.where((F.col(c.DAY) < cutoff) & actual.isNotNull()), features, actual - previous)
-    return days.where(F.col(c.DAY) >= cutoff).select(*c.PLACE_DAY, previous, actual, (previous + change).alias("forecast"))
+    forecast = (previous + change).alias("forecast")
+    return days.where(F.col(c.DAY) >= cutoff).select(*c.PLACE_DAY, previous, actual, forecast)
 
 
 def correct_predictions(readings: DataFrame, cutoff: date) -> DataFrame:

@@ -24,6 +24,8 @@ def fit_linear(training: DataFrame, features: Sequence[Column], target: Column,
     return sum(float(weight) * feature for weight, feature in zip(weights, features))
 
 
-def group_effects(training: DataFrame, keys: Sequence[str], residual: Column, name: str, prior_rows: float) -> DataFrame:
+def group_effects(
+    training: DataFrame, keys: Sequence[str], residual: Column, name: str, prior_rows: float
+) -> DataFrame:
     """The mean ``residual`` per key, drawn towards zero as if by ``prior_rows`` more rows without error."""
     return training.groupBy(*keys).agg((F.sum(residual) / (F.count("*") + prior_rows)).alias(name))

@@ -15,14 +15,15 @@ WINDOW_ROWS = 200_000
 Order = Sequence[Column | str]
 
 
-def latest(rows: DataFrame, keys: Sequence[str], by: Order) -> DataFrame:
-    """Per key, the whole row that is greatest in ``by``.
+def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that is greatest in the columns ``by``.
 
-    This is an aggregate and not a window, so each task sends on only its own best row of a hot key.
+    Spark applies the limit of one row before the shuffle as well, so of a hot key each task sends on
+    only its own best row.
     """
-    rest = F.struct(*(name for name in rows.columns if name not in keys))
-    winners = rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*by)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    # With the hash in front, the sort rarely has to compare the keys themselves.
+    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, by))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def most_frequent(value: Column, count: Column) -> Column:

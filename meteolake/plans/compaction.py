@@ -10,10 +10,9 @@ from meteolake.functions.json_text import envelope, is_json_object, is_json_obje
 from meteolake.functions.times import utc_date
 from meteolake.operators.joins import lookup, null_safe_join
 from meteolake.session import listing_in_bulk
-from meteolake.sources import filesystem
-from meteolake.sources.raw import write_lines
+from meteolake.sources.raw import read_json, write_lines
 from meteolake.sources.scratch import materialize
-from meteolake.sources.silver import FILE_SLOT, by_folder
+from meteolake.sources.silver import FILE_SLOT, by_folder, is_stream_sink
 from meteolake.sources.tables import MergeTable, Partitions, finish_rewrite
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -46,6 +45,11 @@ def compact_raw(files: DataFrame, compacted: str, unreadable: str) -> DataFrame:
     return files.sparkSession.read.json(compacted, COMPACTED_RAW).select(*COMPACTED_RAW.names)
 
 
+def read_compacted(spark: SparkSession, compacted: str, schema: T.StructType) -> DataFrame:
+    """The documents that ``compact_raw`` wrote, decoded under ``schema``."""
+    return read_json(spark, compacted, schemas.struct(document=schema), multi_line=False).select("document.*")
+
+
 def compact_partitions(
     spark: SparkSession, silver: str, schema: T.StructType | None = None, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -54,7 +58,7 @@ def compact_partitions(
     Returns a row per city-day, with its rows, its time span and its files before and after. A
     ``schema`` saves reading every file's own, but must name all the stored columns.
     """
-    if filesystem.exists(spark, f"{silver}/_spark_metadata"):
+    if is_stream_sink(spark, silver):
         raise ValueError(f"{silver} is written by a stream, whose log would go on listing the old files.")
     finish_rewrite(spark, silver, c.CITY_DAY)
     table = MergeTable(spark, silver, schema or _stored_schema(spark, silver), c.CITY_DAY)

@@ -74,17 +74,17 @@ def lost_values(files: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("column_name"), F.col(f"sent.{path}").alias("sent"), F.isnull(name).alias("is_null"))
         for name, path in CURRENT_FIELDS.items()
     ]
-    lost = F.when(F.col("is_null"), F.col("sent"))
-    return (
+    by_lost_value = (
         current_readings(decoded.select("landed_date", "sent", "typed.*"), keep=["landed_date", "sent"])
         .select("landed_date", F.inline(F.array(*cells)))
-        .groupBy("landed_date", "column_name")
-        .agg(
-            F.count("*").alias("documents"),
-            F.count("sent").alias("delivered"),
-            F.count(lost).alias("lost"),
-            F.min(lost).alias("example"),
-        )
+        .groupBy("landed_date", "column_name", F.when(F.col("is_null"), F.col("sent")).alias("lost_value"))
+        .agg(F.count("*").alias("rows"), F.count("sent").alias("sent"))
+    )
+    return by_lost_value.groupBy("landed_date", "column_name").agg(
+        F.sum("rows").alias("documents"),
+        F.sum("sent").alias("delivered"),
+        F.sum(F.when(F.isnull("lost_value"), 0).otherwise(F.col("rows"))).alias("lost"),
+        F.min("lost_value").alias("example"),
     )
 
 

@@ -37,7 +37,8 @@ def validate(readings: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
 
     One write fills the two, so each reading ends in exactly one of them.
     """
-    judged = with_reasons(readings).withColumn("verdict", F.when(F.col("reasons") == "", "clean").otherwise("quarantine"))
+    is_sound = F.col("reasons") == ""
+    judged = with_reasons(readings).withColumn("verdict", F.when(is_sound, "clean").otherwise("quarantine"))
     write_split(judged, root, "verdict")
     stored = read_silver(readings.sparkSession, root, judged.schema)
     clean, quarantine = (stored.where(F.col("verdict") == verdict) for verdict in ("clean", "quarantine"))

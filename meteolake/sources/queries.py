@@ -40,6 +40,7 @@ def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily means after being published as CSV."""
-    daily, path = daily_potential(with_potential(read_table(spark, data_dir, "readings"))), scratch_path(spark, "report")
+    daily = daily_potential(with_potential(read_table(spark, data_dir, "readings")))
+    path = scratch_path(spark, "report")
     write_report(daily, path)
     return read_report(spark, path, daily.schema)

@@ -51,7 +51,11 @@ def read_json(
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and whole ``content`` of each UTF-8 file at or under ``path``, decompressed if need be."""
+    """The UTF-8 files at or under ``path`` as rows of ``schemas.ARCHIVED_FILE``, decompressed if need be.
+
+    ``file_id`` is a hash of the file's path, and ``landed_at`` the time it was last changed. Spark passes
+    over files of no bytes at all.
+    """
     with listing_in_bulk(spark):
         files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         # The text reader takes twice as long over a small file, so it is used only to decompress.
@@ -116,4 +120,9 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 def _whole_files(files: DataFrame, column: str) -> DataFrame:
     content = F.ltrim(F.col(column).cast("string"), F.lit(_BYTE_ORDER_MARK))
-    return files.select("_metadata.file_name", content.alias("content"))
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        content.alias("content"),
+    )

@@ -1,26 +1,29 @@
 """The silver layer: typed Snappy Parquet, by default in a folder per city and day."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake import schemas
-from meteolake.columns import CITY_DAY, DAY
+from meteolake.columns import CITY, CITY_DAY, DAY
 from meteolake.session import listing_in_bulk, setting, writing_on_all_cores
+from meteolake.sources import filesystem
 
 # Rows may carry this column to say which of its folder's files each belongs in. It is not stored.
 FILE_SLOT = "_file_slot"
 
 _OPEN_FILES_PER_TASK = 8
+_MOST_DAYS_IN_A_PATTERN = 366
 
 
 def read_silver(
     spark: SparkSession, path: str, schema: T.StructType = schemas.SILVER, folders: Sequence[str] | None = None
 ) -> DataFrame:
-    """A stored table, or only the named ``folders`` of it, with the types and column order of ``schema``.
+    """A stored table, or only matching ``folders`` of it, with the types and column order of ``schema``.
 
     Without a schema Spark would guess the types of the folder names, and turn a city ``007`` into 7.
     """
@@ -34,8 +37,26 @@ def read_silver(
 def read_silver_days(
     spark: SparkSession, path: str, first: date, last: date, schema: T.StructType = schemas.SILVER
 ) -> DataFrame:
-    """The rows from day ``first`` to day ``last``. No file of another day is opened."""
-    return read_silver(spark, path, schema).where(F.col(DAY).between(first, last))
+    """The rows from day ``first`` to day ``last``. No file of another day is opened.
+
+    For a range of up to a year the other days' files are not even listed, which with a folder per city
+    and day is most of the cost of a short scan.
+    """
+    in_range, days = F.col(DAY).between(first, last), (last - first).days + 1
+    if 0 < days <= _MOST_DAYS_IN_A_PATTERN and not is_stream_sink(spark, path):
+        names = ",".join(str(first + timedelta(day)) for day in range(days))
+        try:
+            return read_silver(spark, path, schema, [f"{CITY}=*/{DAY}={{{names}}}"]).where(in_range)
+        except AnalysisException as error:
+            # No folder matches if the table has no such day, or another layout.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return read_silver(spark, path, schema).where(in_range)
+
+
+def is_stream_sink(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes the table. Its log then says which files count, not its folders."""
+    return filesystem.exists(spark, f"{path}/_spark_metadata")
 
 
 def write_silver(rows: DataFrame, path: str, partition_by: Sequence[str] = CITY_DAY) -> None:

@@ -42,13 +42,14 @@ def watch_fetch_health(responses: DataFrame, path: str, checkpoint: str, every:
     day = utc_date(F.col("hour_start"))
     table = MergeTable(responses.sparkSession, path, hours.withColumn(c.UTC_DAY, day).schema, [c.UTC_DAY])
 
+    def newest(rows: DataFrame) -> DataFrame:
+        # An hour's count only grows, so the row with the most responses is the newest.
+        return latest(rows, ["hour_start"], by=["responses"])
+
     def store(changed: DataFrame, name: str) -> None:
         with cached(changed):
-            for hour in changed.where("alert").collect():
-                start = hour.hour_start.astimezone(timezone.utc)
-                log.warning("Only %d of %d responses accepted in the hour from %s", hour.accepted, hour.responses, start)
-            # An hour's count only grows, so the row with the most responses is the newest.
-            table.merge(changed.withColumn(c.UTC_DAY, day), lambda rows: latest(rows, ["hour_start"], ["responses"]), name)
+            _log_alerts(changed)
+            table.merge(changed.withColumn(c.UTC_DAY, day), newest, name)
 
     for_each_batch(hours, store, checkpoint, every)
     return table.read().drop(c.UTC_DAY)
@@ -87,6 +88,12 @@ def track_reporting_sessions(
     return _join_spans(pieces, c.PLACE, silence)
 
 
+def _log_alerts(hours: DataFrame) -> None:
+    for hour in hours.where("alert").collect():
+        start = hour.hour_start.astimezone(timezone.utc)
+        log.warning("Only %d of %d responses accepted in the hour from %s", hour.accepted, hour.responses, start)
+
+
 def _join_spans(spans: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
     """Join each key's spans that overlap or are at most ``seconds`` apart."""
     in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")

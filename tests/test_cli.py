@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -26,6 +27,7 @@ INVOCATIONS = [
     "merge-history HISTORY_DOCS monday OUT OTHER; merge-history HISTORY_DOCS tuesday OUT OTHER --convert-kelvin",
     "unify OUT --current CURRENT_DOCS --history HISTORY_DOCS",
     "compact-raw CURRENT_FILES OUT OTHER",
+    "archive CURRENT_RAW FILES; compact-raw FILES LINES OTHER; load-compacted LINES OUT",
     "load-history HISTORY_RAW OUT; compact-silver OUT",
     "validate READINGS OUT",
     "curate READINGS OUT",
@@ -42,6 +44,7 @@ INVOCATIONS = [
     "track-sessions CURRENT_DOCS OUT CHECKPOINT",
     "watch-fetches API_RESPONSES OUT CHECKPOINT",
     "query rank_days LAKE --output OUT",
+    "query upsert_silver LAKE --output OUT --using cuts=2024-03-27,2024-03-28T12:00+01:00",
 ]
 
 
@@ -54,7 +57,8 @@ def test_every_command_is_tried():
 @pytest.mark.parametrize("invocation", INVOCATIONS)
 def test_command_fills_its_output(data_root, tmp_path, invocation):
     paths = {path.stem.upper(): path for path in (data_root / "sf0.001").glob("*.parquet")}
-    paths |= {name: tmp_path / name for name in ("OUT", "OTHER", "CHECKPOINT")} | {"LAKE": data_root / "sf0.001"}
+    paths |= {name: tmp_path / name for name in ("OUT", "OTHER", "FILES", "LINES", "CHECKPOINT")}
+    paths["LAKE"] = data_root / "sf0.001"
     paths["CURRENT_RAW"] = write_files(tmp_path / "current", file=current_document())
     paths["HISTORY_RAW"] = write_files(tmp_path / "history", file=history_document())
     for line in invocation.split(";"):
@@ -69,8 +73,16 @@ def test_raw_files_reach_gold_through_two_commands(spark, tmp_path):
     assert_rows(gold.read_reports(spark, str(root)).select(c.CITY, c.OBSERVED_POTENTIAL).dropna(), [("007", 15.0)])
 
 
+def test_a_query_takes_its_own_dates_and_no_others(spark, sample_lake, tmp_path):
+    command = ["query", "scan_silver_range", sample_lake, "--output", str(tmp_path / "day"), "--using"]
+    assert main([*command, "cutoff=2024-03-25"]) == 1
+    assert main([*command, "first=2024-03-25 last=2024-03-25"]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "day")).select(c.DAY).distinct(), [(date(2024, 3, 25),)])
+
+
 def test_a_failed_job_ends_its_process_with_status_one(tmp_path):
-    command = [sys.executable, "-m", "meteolake", "load-current", write_files(tmp_path / "raw", none="[]"), tmp_path / "s"]
+    raw = write_files(tmp_path / "raw", none="[]")
+    command = [sys.executable, "-m", "meteolake", "load-current", raw, tmp_path / "s"]
     process = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
     assert process.returncode == 1
     assert "No rows in the current feed" in process.stderr

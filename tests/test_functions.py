@@ -33,10 +33,18 @@ def test_iso_times_are_utc_unless_they_carry_an_offset(spark):
         "2024-03-05 4:05-05",
         "2024-03-05T14:35:00.000+0530",
     ]
-    invalid = ["2024-03-05 25:00", "2024-02-30 10:00", "05/03/2024 09:05", "2024-03-05", "2024", "9:05", "now", "", None]
+    invalid = ["2024-03-05 25:00", "2024-02-30 10:00", "05/03/2024 09:05", "2024-03-05", "2024", "9:05", "now", ""]
+    invalid += ["2024-03-05 24:00", "2024-03-05 09:60", "2024-03-05 09:05:60", None]
     assert_maps(spark, times.parse_timestamp, dict.fromkeys(valid, at("2024-03-05 09:05")) | dict.fromkeys(invalid))
 
 
+def test_times_that_the_session_zone_skips_or_repeats_are_still_utc(spark):
+    texts = ["2024-03-10 02:30:00", "2024-11-03 01:30:00", "1969-12-31 23:59:59", "1582-10-10 00:00:00"]
+    for parse in (times.parse_timestamp, times.parse_export_time):
+        assert_maps(spark, parse, {text: at(text) for text in texts})
+    assert_maps(spark, times.parse_timestamp, {f"{text}.250": at(f"{text}.250") for text in texts})
+
+
 def test_a_time_format_can_be_given(spark):
     cases = {"2024-03-05 11:00:00 +0100 UTC": at("2024-03-05 10:00"), "junk": None}
     assert_maps(spark, lambda text: times.parse_timestamp(text, "yyyy-MM-dd HH:mm:ss Z 'UTC'"), cases)

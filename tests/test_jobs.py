@@ -16,7 +16,7 @@ from meteolake.operators.responses import parse_responses
 from meteolake.plans import compaction, gold, landing, merges, queries, silver
 from meteolake.sources import tables
 from meteolake.sources.gold import read_report
-from meteolake.sources.raw import EmptyInputError
+from meteolake.sources.raw import EmptyInputError, read_files, read_json
 from meteolake.sources.silver import append_silver, read_silver
 from tests.support import (
     assert_rows,
@@ -195,6 +195,14 @@ def test_compacted_raw_files_decode_to_the_same_documents(spark, lake, table, as
     assert_rows(spark.read.parquet(aside), unreadable)
 
 
+def test_a_raw_folder_gives_the_same_documents_once_compacted(spark, tmp_path, table, aside):
+    raw = write_files(tmp_path / "raw", a=current_document(humidity=61.5), b=[current_document("Brea")] * 2)
+    write_files(tmp_path / "raw" / "later", a=current_document("007", temperature="n/a"))
+    assert compaction.compact_raw(read_files(spark, raw), table, aside).select("file_id").distinct().count() == 3
+    schema = schemas.CURRENT_DOCUMENT
+    assert_rows(compaction.read_compacted(spark, table, schema), read_json(spark, raw, schema))
+
+
 def test_compaction_accounts_for_every_row_and_file(spark, lake):
     expected = """
         SELECT
@@ -260,9 +268,13 @@ def test_a_refresh_equals_a_full_run_and_can_be_repeated(spark, table, aside):
     first = [reading("Alba", f"2024-03-0{day} 10:00", 10.0 * day) for day in (1, 2, 3)]
     late = [reading("Alba", "2024-03-03 11:00", 0.0), reading("Brea")]
     gold.refresh_best_worst_days(frame(spark, "readings", first), "first", aside, table)
+    expected = [
+        ("Alba", c.BEST_DAY, 25.0, "moved"),
+        ("Alba", c.WORST_DAY, 5.0, "kept"),
+        ("Brea", c.BEST_DAY, None, "new"),
+    ]
     for _ in range(2):
         changes = gold.refresh_best_worst_days(frame(spark, "readings", late), "late", aside, table)
-        expected = [("Alba", c.BEST_DAY, 25.0, "moved"), ("Alba", c.WORST_DAY, 5.0, "kept"), ("Brea", c.BEST_DAY, None, "new")]
         assert_rows(changes.select(c.CITY, c.DAY_TYPE, "previous_potential", "change"), expected)
         published = read_report(spark, f"{table}/{gold.BEST_WORST_REPORT}", schemas.BEST_WORST_DAYS)
         assert_rows(published, best_worst_days(frame(spark, "readings", first + late)))

@@ -107,7 +107,26 @@ def test_a_range_scan_opens_no_file_of_another_day(spark, tmp_path):
     rows = [reading(time=f"2024-03-0{day} 10:00") for day in (4, 5, 6)]
     write_silver(frame(spark, "readings", rows), str(tmp_path))
     next(tmp_path.glob("*/*2024-03-04/*.parquet")).write_text("not Parquet")
-    assert_rows(read_silver_days(spark, str(tmp_path), date(2024, 3, 5), date(2024, 3, 6)), rows[1:])
+    scanned = read_silver_days(spark, str(tmp_path), date(2024, 3, 5), date(2024, 3, 6))
+    assert_rows(scanned, rows[1:])
+    assert len(scanned.inputFiles()) == 2
+
+
+@pytest.mark.parametrize("layout", [c.CITY_DAY, [c.DAY]])
+@pytest.mark.parametrize(
+    ("first", "last"),
+    [
+        (date(2024, 3, 5), date(2024, 3, 5)),
+        (date(2024, 3, 6), date(2024, 3, 5)),
+        (date(2025, 1, 1), date(2025, 1, 2)),
+        (date(1990, 1, 1), date(2030, 1, 1)),
+    ],
+)
+def test_a_range_scan_takes_any_range_city_and_layout(spark, tmp_path, layout, first, last):
+    rows = [reading(city, f"2024-03-0{day} 10:00") for city in ("007", "{a,b}*", "a:b\\", None) for day in (5, 6)]
+    write_silver(frame(spark, "readings", rows), str(tmp_path), layout)
+    expected = [row for row in rows if first <= row[c.DAY] <= last]
+    assert_rows(read_silver_days(spark, str(tmp_path), first, last), expected)
 
 
 def test_a_large_folder_is_written_by_several_tasks(spark, tmp_path):
