@@ -56,10 +56,11 @@ def condition_combinations(history: DataFrame) -> DataFrame:
 
     members = sets.select("*", F.posexplode("conditions").alias("position", "condition_a"))
     later = F.slice("conditions", F.col("position") + 2, F.array_size("conditions"))
-    pairs = (
+    pairs = materialize(
         members.withColumn("condition_b", F.explode(later))
         .groupBy("condition_a", "condition_b")
-        .agg(F.sum("documents").alias("documents"), F.try_divide(F.sum("total"), F.sum("scored")).alias(MEAN))
+        .agg(F.sum("documents").alias("documents"), F.try_divide(F.sum("total"), F.sum("scored")).alias(MEAN)),
+        "condition-pairs",
     )
     singles = members.groupBy("condition_a").agg(F.sum("documents"))
     for side in "ab":

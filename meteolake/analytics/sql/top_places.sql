@@ -9,7 +9,9 @@ WITH months AS (
 ), ranked AS (
     SELECT
         pais, month,
-        row_number() OVER (PARTITION BY pais, month ORDER BY round(mean_potential, 9) DESC, ciudad)::INTEGER AS place_rank,
+        row_number() OVER (
+            PARTITION BY pais, month ORDER BY round(mean_potential, 9) DESC, ciudad
+        )::INTEGER AS place_rank,
         ciudad, observed_days, mean_potential
     FROM months
 )

@@ -1,6 +1,6 @@
 """Zones of similar climate."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from meteolake.sources.scratch import materialize
 
 FEATURES = ("mean_temperature", "sd_temperature", "mean_humidity")
 
+_STARTS = 5
+
 
 def climate_zones(readings: DataFrame, zones: int = 5, min_observations: int = 30, seed: int = 1) -> DataFrame:
     """Group places by k-means on their standardised warmth, its variation and their humidity.
@@ -42,7 +44,16 @@ def climate_zones(readings: DataFrame, zones: int = 5, min_observations: int = 3
     scaled = [(feature - mean) / (deviation or 1.0) for feature, mean, deviation in zip(features, means, deviations)]
     points = places.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    model = KMeans(k=zones, seed=seed, initSteps=zones, maxIter=300, tol=1e-4).fit(points)
+    model = _fit(points, zones, seed)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     zone_of = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
     return model.transform(points).select(*places.columns, zone_of[F.col("prediction")].alias("zone"))
+
+
+def _fit(points: DataFrame, zones: int, seed: int) -> KMeansModel:
+    """Fit k-means. Now and then a centre ends up without places, and another start is tried."""
+    for start in range(_STARTS):
+        model = KMeans(k=zones, seed=seed + start, initSteps=zones, maxIter=300, tol=1e-4).fit(points)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
+    return model

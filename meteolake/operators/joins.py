@@ -26,6 +26,9 @@ def salt_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tup
 
     Only the rows of ``right`` with a hot key are copied. A key is hot by its share of the rows, so
     there are fewer hot keys than pieces, whatever the data, and their list can be broadcast.
+
+    A row's salt follows from its values, so a task that is run again must give the same ones. Sums of
+    doubles may not: store ``left`` first if it has any.
     """
     pieces = _PIECES_PER_TASK * shuffle_partitions(left.sparkSession)
     sizes = left.groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -12,6 +12,8 @@ from meteolake.functions.measures import energy_potential
 CONDITION_DAY = (*c.PLACE_DAY, c.CONDITION)
 SOURCE_DAY = (*c.PLACE_DAY, c.SOURCE)
 
+SIDES = ("observed", "predicted")
+
 
 def with_potential(readings: DataFrame) -> DataFrame:
     """Add each reading's energy potential."""
@@ -28,6 +30,25 @@ def source_daily_potential(scored: DataFrame) -> DataFrame:
     return scored.groupBy(*SOURCE_DAY).agg(F.avg(c.POTENTIAL).alias(c.DAILY_MEAN))
 
 
+def side_totals(scored: DataFrame, keys: Sequence[str], observed: str, predicted: str) -> DataFrame:
+    """Per key, the mean potential of all sources, and its sum and count for each of the two ``SIDES``.
+
+    A side's count is null where it has no reading, and 0 where none of its readings could be scored.
+    """
+    potential, totals = F.col(c.POTENTIAL), []
+    for side, source in zip(SIDES, (observed, predicted)):
+        on_side = F.col(c.SOURCE) == source
+        totals.append(F.sum(F.when(on_side, potential)).alias(f"{side}_sum"))
+        totals.append(F.sum(F.when(on_side, potential.isNotNull().cast("int"))).alias(f"{side}_count"))
+    return scored.groupBy(*keys).agg(F.avg(potential).alias(c.DAILY_MEAN), *totals)
+
+
+def add_side_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums and counts of finer ``side_totals``, added up to one row per key."""
+    names = [f"{side}_{total}" for side in SIDES for total in ("sum", "count")]
+    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
+
+
 def potential_totals(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts and the sum of potential per key. Unlike means, these add up across keys and batches."""
     return scored.groupBy(*keys).agg(

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,11 +61,10 @@ def rank_overall(rows: DataFrame, name: str, order: Order) -> DataFrame:
     sliced = _sorted_slices(rows, order)
     # One row per sorting task.
     parts = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.max("_id")).collect())
-    shifts = [0] * (parts[-1][0] + 1 if parts else 1)
+    shifts = np.zeros(parts[-1][0] + 1 if parts else 1, dtype=np.int64)
     for (number, _, last_id), rows_so_far in zip(parts, accumulate(part[1] for part in parts)):
         shifts[number] = rows_so_far - last_id
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
-    return sliced.select((F.col("_id") + shift).alias(name), *rows.columns)
+    return sliced.select((F.col("_id") + F.lit(shifts)[F.col("_slice")]).alias(name), *rows.columns)
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteolake import columns as c
 from meteolake.functions.measures import nine_decimals
 from meteolake.operators.joins import null_safe_join
-from meteolake.operators.potential import CONDITION_DAY, daily_potential, source_daily_potential, with_potential
+from meteolake.operators.potential import CONDITION_DAY, SIDES, daily_potential, side_totals, with_potential
 from meteolake.operators.ranking import rank_overall, rank_within
 
 EXTREME_DAY_COLUMNS = (*c.PLACE_DAY, c.DAILY_MEAN, c.DAY_TYPE, c.CONDITION)
@@ -28,8 +28,8 @@ def climate_potential(readings: DataFrame) -> DataFrame:
 def prediction_comparison(
     readings: DataFrame, observed: str = c.OBSERVED, predicted: str = c.PREDICTED
 ) -> DataFrame:
-    """Observed against predicted potential per place and day."""
-    return compare_sources(source_daily_potential(with_potential(readings)), observed, predicted)
+    """Observed against predicted potential per place and day. An absent source gives nulls."""
+    return compare_sides(side_totals(with_potential(readings), c.PLACE_DAY, observed, predicted))
 
 
 def extreme_days(daily: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -114,16 +114,15 @@ def climate_report(daily: DataFrame) -> DataFrame:
     return condition_stats(daily).select(*CLIMATE_COLUMNS)
 
 
-def compare_sources(by_source: DataFrame, observed: str = c.OBSERVED, predicted: str = c.PREDICTED) -> DataFrame:
-    """Two sources' daily means side by side, with their difference. An absent source gives nulls."""
-    sides = {c.OBSERVED_POTENTIAL: observed, c.PREDICTED_POTENTIAL: predicted}
-    wide = by_source.groupBy(*c.PLACE_DAY).agg(
-        *(
-            F.max(F.when(F.col(c.SOURCE) == source, F.col(c.DAILY_MEAN))).alias(name)
-            for name, source in sides.items()
-        )
+def compare_sides(totals: DataFrame) -> DataFrame:
+    """Both sides' mean potential and their difference, from ``side_totals`` with one row per place and day."""
+    observed, predicted = (F.try_divide(f"{side}_sum", f"{side}_count") for side in SIDES)
+    return totals.select(
+        *c.PLACE_DAY,
+        observed.alias(c.OBSERVED_POTENTIAL),
+        predicted.alias(c.PREDICTED_POTENTIAL),
+        (observed - predicted).alias(c.DIFFERENCE),
     )
-    return with_difference(wide, *sides)
 
 
 def pivot_sources(by_source: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:

@@ -13,13 +13,14 @@ from meteolake.operators.normalize import history_readings, tag_source
 from meteolake.operators.places import with_country
 from meteolake.operators.potential import (
     CONDITION_DAY,
-    SOURCE_DAY,
+    SIDES,
+    add_side_totals,
     mean_of_totals,
     potential_totals,
-    source_daily_potential,
+    side_totals,
     with_potential,
 )
-from meteolake.operators.reports import climate_report, compare_sources, extreme_days, report_changes
+from meteolake.operators.reports import climate_report, compare_sides, extreme_days, report_changes
 from meteolake.plans.silver import store_current
 from meteolake.sources.gold import read_report, write_report
 from meteolake.sources.scratch import materialize
@@ -52,14 +53,17 @@ def publish_reports(
 def build_reports(
     readings: DataFrame, observed: str = c.OBSERVED, predicted: str = c.PREDICTED
 ) -> dict[str, DataFrame]:
-    """The three reports by name. The readings are scanned once, into totals that all three share."""
-    totals = materialize(potential_totals(with_potential(readings), [*CONDITION_DAY, c.SOURCE]), "totals")
-    _warn_of_absent_sources(totals, observed, predicted)
-    daily = mean_of_totals(totals, CONDITION_DAY)
+    """The three reports by name.
+
+    The readings are scanned once, into one row per place, day and condition. Each report is a single
+    aggregate over those rows.
+    """
+    daily = materialize(side_totals(with_potential(readings), CONDITION_DAY, observed, predicted), "daily")
+    _warn_of_absent_sides(daily, observed, predicted)
     return {
         BEST_WORST_REPORT: extreme_days(daily),
         CLIMATE_REPORT: climate_report(daily),
-        COMPARISON_REPORT: compare_sources(mean_of_totals(totals, SOURCE_DAY), observed, predicted),
+        COMPARISON_REPORT: compare_sides(add_side_totals(daily, c.PLACE_DAY)),
     }
 
 
@@ -83,9 +87,10 @@ def publish_comparison(
     readings: DataFrame, root: str, observed: str = c.OBSERVED, predicted: str = c.PREDICTED
 ) -> DataFrame:
     """Replace the comparison report alone, and return its rows. Warns if a side has no reading at all."""
-    by_source = materialize(source_daily_potential(with_potential(readings)), "by-source")
-    _warn_of_absent_sources(by_source, observed, predicted)
-    report = compare_sources(by_source, observed, predicted)
+    totals = side_totals(with_potential(readings), c.PLACE_DAY, observed, predicted)
+    sides = materialize(totals.drop(c.DAILY_MEAN), "sides")
+    _warn_of_absent_sides(sides, observed, predicted)
+    report = compare_sides(sides)
     write_reports({COMPARISON_REPORT: report}, root)
     return report
 
@@ -127,7 +132,7 @@ def publish_history_reports(history: DataFrame, readings: DataFrame, root: str)
     """
     rows = with_potential(tag_source(history_readings(history), c.HISTORY_FEED))
     by_site = materialize(potential_totals(rows, [*c.CITY_DAY, *c.POSITION, c.CONDITION, c.SOURCE]), "by-site")
-    daily = mean_of_totals(with_country(by_site, readings), CONDITION_DAY)
+    daily = materialize(mean_of_totals(with_country(by_site, readings), CONDITION_DAY), "daily")
     reports = {BEST_WORST_REPORT: extreme_days(daily), CLIMATE_REPORT: climate_report(daily)}
     write_reports(reports, root)
     return reports
@@ -162,7 +167,7 @@ def refresh_best_worst_days(batch: DataFrame, name: str, state: str, root: str)
     return report_changes(report, extreme_days(earlier_days.unionByName(other_months)))
 
 
-def _warn_of_absent_sources(rows: DataFrame, *sources: str) -> None:
-    for source in sources:
-        if not rows.where(F.col(c.SOURCE) == source).select().take(1):
+def _warn_of_absent_sides(totals: DataFrame, observed: str, predicted: str) -> None:
+    for side, source in zip(SIDES, (observed, predicted)):
+        if not totals.where(F.isnotnull(f"{side}_count")).select().take(1):
             log.warning("No reading has the source %r, so the comparison has no differences.", source)

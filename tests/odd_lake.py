@@ -32,7 +32,8 @@ PLACES = [
     ("", "Norland", 10.01, 20.0),
     (" ", " ", -45.0, -70.0),
 ]
-CONDITIONS = ["Clear", "Clear", "Clear ", "Rain", "Rain", "rain", "", ' "Gale", \\ then\r\ncalm\n', "\U0001f31e", "\uff21"]
+NOTICE = ' "Gale", \\ then\r\ncalm\n'
+CONDITIONS = ["Clear", "Clear", "Clear ", "Rain", "Rain", "rain", "", NOTICE, "\U0001f31e", "\uff21"]
 
 
 def write_odd_lake(folder: Path, seed: int = 7) -> str:
@@ -87,7 +88,7 @@ def _readings(rng):
             fecha_procesamiento_pipeline=time + timedelta(hours=rng.choice([-49, -24, -1, 0, 0, 1, 3, 4, 100])),
             fuente_dato=_mostly(rng, rng.choice(["API", "API", "Model"]), "api", "Volunteer"),
         )
-        rows.append({name: value if name == c.LOADED_AT else _mostly(rng, value, None, share=0.02) for name, value in row.items()})
+        rows.append(row | {name: _mostly(rng, row[name], None, share=0.02) for name in row if name != c.LOADED_AT})
     return [*rows, reading("Once"), reading("Late", "2024-03-30 10:00"), reading("Unscored", humidity=None)]
 
 

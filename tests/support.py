@@ -180,7 +180,8 @@ def _tuples(rows) -> list[tuple]:
 
 
 def _sort_key(row: tuple):
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    others = (value for value in row if not isinstance(value, float))
+    exact = [value.timestamp() if isinstance(value, datetime) else value for value in others]
     return repr(exact), [f"{round(value, 7) + 0.0}" if isinstance(value, float) else "" for value in row]
 
 

@@ -61,10 +61,13 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, data_root, wr
     assert bool(re.search("EvalPython|InPandas|InArrow", plans)) == (name in USE_PYTHON)
 
 
-@pytest.mark.parametrize("report", [reports.best_worst_days, reports.climate_potential, reports.prediction_comparison])
-def test_a_report_is_two_aggregates_over_six_columns(readings, report):
+@pytest.mark.parametrize(
+    ("report", "shuffles"),
+    [(reports.best_worst_days, 2), (reports.climate_potential, 2), (reports.prediction_comparison, 1)],
+)
+def test_a_report_only_aggregates_six_columns(readings, report, shuffles):
     plan = plan_of(report(readings), "formatted")
-    assert re.findall(r"Arguments: (\w+partitioning)", plan) == ["hashpartitioning"] * 2
+    assert re.findall(r"Arguments: (\w+partitioning)", plan) == ["hashpartitioning"] * shuffles
     assert "Window" not in plan
     (columns,) = re.findall("ReadSchema: struct<(.*)>", plan)
     assert len(columns.split(",")) == 6

@@ -257,6 +257,13 @@ def test_publishing_replaces_the_three_reports(spark, table, caplog):
     assert_rows(gold.read_reports(spark, table).select("report", c.CITY), zip(paths, ["New", None, "New"]))
 
 
+def test_the_comparison_warns_of_an_absent_source_but_not_of_an_unscored_one(spark, table, caplog):
+    report = gold.publish_comparison(frame(spark, "readings", [reading(humidity=None, fuente_dato="Model")]), table)
+    assert_rows(report.drop(*c.PLACE_DAY), [(None, None, None)])
+    assert "source 'API'" in caplog.text
+    assert "source 'Model'" not in caplog.text
+
+
 def test_the_source_labels_of_a_whole_run_can_be_chosen(spark, table, aside):
     documents = frame(spark, "current_docs", [delivered(1, "2024-03-06", current_document())])
     readings = frame(spark, "readings", [reading(temperature=18.0, fuente_dato=label) for label in ("Guess", "Seen")])

@@ -48,7 +48,8 @@ def test_inferred_conditions_beat_the_most_frequent_one(spark, realistic_lake):
 
 def test_every_day_after_an_observed_one_has_a_finite_forecast(spark, lake):
     sql = f"""
-        SELECT * FROM (SELECT ciudad, pais, fecha_analisis + 1 AS fecha_analisis, mean_potential AS previous FROM daily_means)
+        SELECT *
+        FROM (SELECT ciudad, pais, fecha_analisis + 1 AS fecha_analisis, mean_potential AS previous FROM daily_means)
         LEFT JOIN daily_means USING (ciudad, pais, fecha_analisis) WHERE fecha_analisis >= '{CUTOFF}'
     """
     days = queries.forecast_potential(spark, lake).toArrow()
@@ -86,7 +87,8 @@ def test_every_observation_outside_training_has_a_known_condition(spark, lake):
     is_training = f"(fecha_analisis < '{CUTOFF}' AND descripcion_clima <> '')"
     sql = "SELECT ciudad, pais, fecha_hora_medicion, fecha_analisis, descripcion_clima FROM observations WHERE "
     rows = queries.classify_condition(spark, lake).toArrow()
-    assert_rows(rows.drop_columns("inferred_condition"), run_sql(lake, f"{sql}{is_training} IS NOT TRUE", "observations"))
+    outside = run_sql(lake, f"{sql}{is_training} IS NOT TRUE", uses="observations")
+    assert_rows(rows.drop_columns("inferred_condition"), outside)
     known = run_sql(lake, sql + is_training, uses="observations")[c.CONDITION].to_pylist()
     assert set(rows["inferred_condition"].to_pylist()) <= set(known)
 
@@ -123,7 +125,8 @@ def test_a_forecast_needs_only_the_observations_before_its_day(spark, sample_lak
     ],
 )
 def test_a_single_training_row_is_enough_to_answer_for_a_new_place(spark, model, expected):
-    rows = [reading(time="2024-02-01 10:00"), reading("New", presion_milibares=None), reading("New", fuente_dato="Model")]
+    new_place = [reading("New", presion_milibares=None), reading("New", fuente_dato="Model")]
+    rows = [reading(time="2024-02-01 10:00"), *new_place]
     assert_rows([row[-1:] for row in model(frame(spark, "readings", rows), CUTOFF).collect()], [(expected,)])
 
 
@@ -140,7 +143,9 @@ def assert_sound_zones(places):
 
 def test_zones_are_compact_and_numbered_from_the_coldest(spark, realistic_lake):
     sql = """
-        SELECT ciudad, pais, avg(temperatura_celsius), stddev_pop(temperatura_celsius), avg(humedad_porcentaje), avg(potential)
+        SELECT
+            ciudad, pais, avg(temperatura_celsius), stddev_pop(temperatura_celsius), avg(humedad_porcentaje),
+            avg(potential)
         FROM observations GROUP BY ALL HAVING count(*) >= 30
     """
     places = queries.climate_zones(spark, realistic_lake)
@@ -179,9 +184,8 @@ def chained_lake(tmp_path):
     """Places that each share one day with the next, in two chains, and one that shares none."""
     rng = random.Random(1)
     days = {f"Link {n}": (n, n + 1) for n in (*range(7), *range(10, 13))} | {"Apart": (20, 25), "Once": (30,)}
-    rows = [
-        reading(city, at("2024-01-01 12:00") + timedelta(day), rng.uniform(0, 30)) for city in days for day in days[city]
-    ]
+    start = at("2024-01-01 12:00")
+    rows = [reading(city, start + timedelta(day), rng.uniform(0, 30)) for city in days for day in days[city]]
     return write_lake(tmp_path, readings=rows)
 
 

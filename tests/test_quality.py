@@ -52,7 +52,8 @@ def test_distinct_readings_are_estimated_closely(spark, lake):
             ['day', 'month', NULL, 'all'][grouping(month, day) + 1] AS scope, coalesce(day, month) AS period_start,
             count(*) AS row_count, count(DISTINCT (ciudad, pais, fecha_hora_medicion, fuente_dato)) AS distinct_readings
         FROM (
-            SELECT *, timezone('UTC', fecha_procesamiento_pipeline)::DATE AS day, date_trunc('month', day)::DATE AS month
+            SELECT
+                *, timezone('UTC', fecha_procesamiento_pipeline)::DATE AS day, date_trunc('month', day)::DATE AS month
             FROM readings WHERE COLUMNS(['ciudad', 'pais', 'fecha_hora_medicion', 'fuente_dato']) IS NOT NULL
         )
         GROUP BY ROLLUP (month, day)

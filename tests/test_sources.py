@@ -31,12 +31,13 @@ def read_current(spark, folder, **options):
 
 def test_a_file_holds_one_document_or_an_array_of_them(spark, tmp_path):
     write_files(tmp_path / "2024-03-05", lone=current_document("A") | {"unknown": 1})
-    write_files(tmp_path, many=[current_document("B")] * 2, blank=" \n", none="[]", marked="﻿" + GOOD)
+    write_files(tmp_path, many=[current_document("B")] * 2, blank=" \n", none="[]", marked="\ufeff" + GOOD)
     assert sorted(row["location"]["name"] for row in read_current(spark, str(tmp_path))) == ["A", "Alba", "B", "B"]
 
 
 @pytest.mark.parametrize(
-    "text", [GOOD[:-1], f"[{GOOD}, {GOOD}", f"{GOOD}\n{GOOD}", f"{GOOD} <html>", GOOD.replace("50", "5o"), '{"error": 1}']
+    "text",
+    [GOOD[:-1], f"[{GOOD}, {GOOD}", f"{GOOD}\n{GOOD}", f"{GOOD} <html>", GOOD.replace("50", "5o"), '{"error": 1}'],
 )
 def test_a_malformed_or_misshapen_file_is_one_row_of_nulls(spark, tmp_path, text):
     assert read_current(spark, write_files(tmp_path, file=text)) == [NULL_ROW]

@@ -20,7 +20,8 @@ def test_the_map_equals_measuring_every_grid_point_on_earth(spark, lake):
     sin_lats, cos_lats = np.sin(np.radians(lats)), np.cos(np.radians(lats))
     reached = defaultdict(list)
     for lat, lon, value in (row.values() for row in records(run_sql(lake, sql, uses="daily_means, place_positions"))):
-        cosine = np.sin(np.radians(lat)) * sin_lats + np.cos(np.radians(lat)) * cos_lats * np.cos(np.radians(lons - lon))
+        north, east = np.radians(lat), np.radians(lons - lon)
+        cosine = np.sin(north) * sin_lats + np.cos(north) * cos_lats * np.cos(east)
         near = cosine >= np.cos(50 / 6371)
         for point in zip(lats[near].tolist(), lons[near].tolist()):
             reached[point].append((great_circle_km(point, (lat, lon)), value))

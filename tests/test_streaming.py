@@ -114,7 +114,9 @@ def test_later_exports_may_drift(spark, tmp_path, table, checkpoint):
     assert_rows(stored, [(1, 7.0), (1, 7.0), (3, 1.01), (4, None)])
 
 
-def test_a_stop_between_silver_and_quarantine_leaves_each_response_once(spark, tmp_path, table, checkpoint, monkeypatch):
+def test_a_stop_between_silver_and_quarantine_leaves_each_response_once(
+    spark, tmp_path, table, checkpoint, monkeypatch
+):
     rows = arrow_table("api_responses", [response(1, 200, current_document()), response(2, 500, "<html>")])
     source, quarantine, append = deliver(tmp_path / "in", rows), str(tmp_path / "rejects"), AppendTable.append
 
