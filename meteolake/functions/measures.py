@@ -39,4 +39,5 @@ def is_finite(value: Column) -> Column:
 
 def nine_decimals(value: Column) -> Column:
     """``value`` rounded for comparing, so that the order of summation cannot decide a tie."""
-    return F.rint(value * 1e9) / 1e9
+    # Scaling a huge value could overflow, and it has no decimals to lose.
+    return F.when(F.abs(value) < 2.0**52, F.rint(value * 1e9) / 1e9).otherwise(value)

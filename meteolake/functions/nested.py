@@ -28,7 +28,9 @@ def conform(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
     if isinstance(found, T.ArrayType) and isinstance(wanted, T.ArrayType):
         return F.transform(value, lambda element: conform(element, found.elementType, wanted.elementType))
     if isinstance(found, T.StringType) and isinstance(wanted, T.NumericType):
-        return conform(F.when(value.rlike(_NUMERIC_TEXT), value).try_cast("double"), T.DoubleType(), wanted)
+        number = conform(F.when(value.rlike(_NUMERIC_TEXT), value).try_cast("double"), T.DoubleType(), wanted)
+        # A long integer would lose digits on its way through a double.
+        return F.coalesce(value.try_cast(wanted), number) if isinstance(wanted, T.IntegralType) else number
     if isinstance(found, T.StringType) and isinstance(wanted, (T.StructType, T.ArrayType)):
         # Schema inference falls back on JSON text for a field whose shape differs between files.
         lenient = with_text_leaves(wanted)

@@ -27,6 +27,7 @@ WITH fields (column_name, path, kind) AS (
             WHEN 'name' THEN sent <> ''
             WHEN 'number' THEN json_type(document, path) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
             WHEN 'whole number' THEN json_type(document, path) IN ('UBIGINT', 'BIGINT')
+                AND TRY_CAST(sent AS INTEGER) IS NOT NULL
             WHEN 'date' THEN has_date
             WHEN 'time' THEN has_date
                 AND regexp_full_match(sent[11:], '[ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?')

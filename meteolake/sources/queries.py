@@ -8,7 +8,7 @@ from meteolake.operators.normalize import normalize_history
 from meteolake.operators.potential import daily_potential, with_potential
 from meteolake.sources.gold import read_report, write_report
 from meteolake.sources.lake import read_table
-from meteolake.sources.raw import read_json, require_rows, write_raw
+from meteolake.sources.raw import read_raw, require_rows, write_raw
 from meteolake.sources.scratch import scratch_path
 from meteolake.sources.silver import read_silver, write_silver
 
@@ -28,7 +28,7 @@ def sink_json_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-feed documents after landing in the raw layer as JSON Lines."""
     documents, path = read_table(spark, data_dir, "current_docs"), scratch_path(spark, "raw")
     write_raw(documents, path)
-    return read_json(spark, path, documents.schema, multi_line=False)
+    return read_raw(spark, path, documents.schema)
 
 
 def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

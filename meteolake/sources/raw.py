@@ -13,6 +13,9 @@ from meteolake.sources.lake import FILES_PER_BATCH, new_files
 _MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 _BYTE_ORDER_MARK = "\ufeff"
 
+# JSON has no NaN or infinity, so write_raw spells them as text, which must be read back as numbers.
+_RAW_LINES = STRICT_JSON | {"allowNonNumericNumbers": "true"}
+
 # The file endings that Spark's text reader decompresses.
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
@@ -71,10 +74,13 @@ def stream_json(
     multi_line: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """As ``read_json``, as a stream of newly landed files. Each row has its ``file_name``."""
+    """As ``read_json``, as a stream of newly landed files. Each row has its ``file_name``.
+
+    Without ``multi_line`` the files are read as by ``read_raw``.
+    """
     reader = new_files(spark, files_per_batch).options(recursiveFileLookup=True)
     if not multi_line:
-        return reader.options(**STRICT_JSON).json(path, schema=schema).select("_metadata.file_name", "*")
+        return reader.options(**_RAW_LINES).json(path, schema=schema).select("_metadata.file_name", "*")
     return decode_files(_whole_files(reader.text(path, wholetext=True), "value"), schema, keep=["file_name"])
 
 
@@ -113,6 +119,11 @@ def write_raw(documents: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The documents that ``write_raw`` landed, with every value as it was."""
+    return spark.read.options(**_RAW_LINES).json(path, schema=schema)
+
+
 def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a folder with the one text column of ``lines``, uncompressed so that files can be split."""
     lines.write.mode("overwrite").partitionBy(*partition_by).text(path)

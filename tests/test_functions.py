@@ -74,7 +74,8 @@ def test_temperatures_round_halves_away_from_zero(spark):
 
 
 def test_summation_noise_is_gone_at_nine_decimals(spark):
-    assert_maps(spark, measures.nine_decimals, {0.1 + 0.2: 0.3, 0.300000001: 0.300000001}, "double")
+    cases = {0.1 + 0.2: 0.3, 0.300000001: 0.300000001, -1e300: -1e300, None: None}
+    assert_maps(spark, measures.nine_decimals, cases, "double")
 
 
 def test_distances_cross_the_date_line_and_the_poles(spark):
@@ -133,6 +134,8 @@ def test_an_envelope_is_one_line_with_the_document_unchanged(spark):
         ("struct<n: bigint, x: bigint, extra: string>", (2, 7, "gone"), {"x": 7.0, "n": 2}),
         ("struct<x: string, n: double>", ("1e1", 61.5), {"x": 10.0, "n": None}),
         ("struct<x: string, n: string>", ("1d", "61.0"), {"x": None, "n": 61}),
+        ("struct<n: string>", (str(2**53 + 1),), {"x": None, "n": 2**53 + 1}),
+        ("struct<n: string>", ("61.5",), {"x": None, "n": None}),
         ("struct<x: boolean>", (True,), {"x": None, "n": None}),
         ("string", '{"x": "2.5", "n": 3}', {"x": 2.5, "n": 3}),
         ("string", "none", None),

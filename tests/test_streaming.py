@@ -12,6 +12,7 @@ from meteolake import columns as c
 from meteolake import crosscheck, schemas
 from meteolake.plans.compaction import compact_partitions
 from meteolake.sources.lake import stream_as
+from meteolake.sources.raw import read_raw, write_raw
 from meteolake.sources.silver import read_silver
 from meteolake.sources.tables import AppendTable
 from meteolake.streaming import ingest, monitoring, potential, queries
@@ -22,6 +23,7 @@ from tests.support import (
     current_document,
     data_files,
     delivered,
+    frame,
     history_document,
     response,
     run_sql,
@@ -103,6 +105,15 @@ def test_each_landed_file_reaches_silver_once(spark, tmp_path, table, checkpoint
         compact_partitions(spark, table)
 
 
+def test_landed_documents_keep_numbers_that_json_cannot_spell(spark, tmp_path, table, checkpoint):
+    temperatures, raw = [float("nan"), float("inf"), float("-inf"), None], str(tmp_path / "raw")
+    documents = frame(spark, "current_docs", [current_document(temperature=value) for value in temperatures])
+    write_raw(documents, raw)
+    ingest.ingest_new(spark, raw, table, checkpoint, multi_line=False)
+    assert_rows(read_raw(spark, raw, documents.schema).select("current.temp_c"), zip(temperatures))
+    assert_rows(read_silver(spark, table).select(c.TEMPERATURE), zip(temperatures))
+
+
 def test_later_exports_may_drift(spark, tmp_path, table, checkpoint):
     deliveries = [
         {"1": [history_document(temperature=7, conditions=["rain", "mist"])], "2": "[{"},
