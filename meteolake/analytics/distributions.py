@@ -22,7 +22,8 @@ def place_percentiles(readings: DataFrame, percents: Sequence[int] = (10, 50, 90
         percentiles.append((F.col(below) + position % 1 * (F.col(above) - F.col(below))).alias(f"p{percent}"))
 
     positive = {"positive": nine_decimals(F.col(c.POTENTIAL)) > 0}
-    places = order_statistics(observations(readings), c.PLACE, c.POTENTIAL, ranks, bucket_width=1, counts=positive)
+    # Plausible potentials span 160 degrees, so a place has some 640 buckets at most.
+    places = order_statistics(observations(readings), c.PLACE, c.POTENTIAL, ranks, bucket_width=0.25, counts=positive)
     return places.select(
         *c.PLACE, size.alias("observations"), *percentiles, (F.col("positive") / size).alias("positive_share")
     )

@@ -1,14 +1,14 @@
 """Joins by distance on the Earth's surface.
 
 Space is cut into cubes and rows meet only in cubes next to their own, which makes each of these an
-equality join. The two sides must have valid positions, and no column name in common but join keys.
+equality join. Where positions are crowded, whole cubes stand in for their members, so that the pairs of
+a crowd are never listed. All results are exact. Every position given must be valid.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.geo import arc_km, cartesian_km, distance_km
@@ -21,16 +21,17 @@ DISTANCE = "distance_km"
 # The names of a latitude and a longitude column.
 Position = tuple[str, str]
 
-# With more positions than this in one cube, searches take care not to pair the whole crowd.
-CROWDED_CUBE = 500
+HUB: Position = ("hub_lat", "hub_lon")
 
-_CUBES_PER_AXIS = 2**21
-_SMALLEST_RADIUS_KM = 0.005
-_RADIUS_STEP = 4
-_CELLS_PER_RADIUS = 8
+# More positions than this in one cube are a crowd.
+CROWDED_CUBE = 100
 
-# More than rounding can change a distance by.
-_SLACK_KM = 1e-6
+_OTHER: Position = ("_other_lat", "_other_lon")
+_CUBES_PER_AXIS = 2**21
+_SMALLEST_SIDE_KM = 0.01
+_CUBES_PER_RADIUS = 8
+_REFINEMENT = 4
+_METRE_KM = 0.001
 
 
 def cube_of(at: Position, side_km: float, shift_km: float = 0.0) -> Column:
@@ -49,21 +50,22 @@ def pairs_within(
 ) -> DataFrame:
     """Each centre with each other row that is at most ``km`` away and equal in ``on``; adds ``DISTANCE``.
 
-    A crowded cube is salted over many tasks. That reads ``others`` twice, so store it if it is costly.
+    The two sides may have no other column name in common. A full cube is salted over many tasks. That
+    reads ``others`` twice, so store it if it is costly.
     """
-    reach = max(km, _SMALLEST_RADIUS_KM)
     # A ball lies within two cubes along each axis when their side is its diameter.
-    corner = cube_of(centre_at, 2 * reach, -reach)
+    side = max(2 * km, _SMALLEST_SIDE_KM)
+    corner = cube_of(centre_at, side, -side / 2)
     probes = centres.withColumn("_cube", corner).withColumn("_step", F.explode(F.lit(cube_steps([0, 1]))))
     probes = probes.withColumn("_cube", F.col("_cube") + F.col("_step")).drop("_step")
-    homes = others.withColumn("_cube", cube_of(other_at, 2 * reach))
+    homes = others.withColumn("_cube", cube_of(other_at, side))
 
     keys = [*on, "_cube", SALT]
     # The join puts out more than it takes in, so its tasks must not be merged by input size.
     tasks = shuffle_partitions(centres.sparkSession)
-    homes, probes = (side.repartition(tasks, *keys) for side in salt_hot_keys(homes, probes, keys[:-1]))
-    distance = distance_km(*map(F.col, (*centre_at, *other_at)))
-    return probes.join(homes, keys).drop("_cube", SALT).withColumn(DISTANCE, distance).where(F.col(DISTANCE) <= km)
+    homes, probes = (rows.repartition(tasks, *keys) for rows in salt_hot_keys(homes, probes, keys[:-1]))
+    pairs = probes.join(homes, keys).drop("_cube", SALT)
+    return _with_distance(pairs, centre_at, other_at).where(F.col(DISTANCE) <= km)
 
 
 def nearest_within(
@@ -77,76 +79,122 @@ def nearest_within(
 ) -> DataFrame:
     """Per distinct centre position, the nearest candidate within ``km``, if any; adds ``DISTANCE``.
 
-    Distances compare in whole metres, then the least in ``ties`` wins. Where candidates are crowded the
-    search widens in steps, and a centre drops out at its first match, so it never meets the whole crowd.
+    Distances compare in whole metres, then the least in ``ties`` wins.
     """
-    candidates = materialize(candidates, "candidates")
-    radii = [km]
-    while radii[0] / _RADIUS_STEP >= _SMALLEST_RADIUS_KM and _has_crowd(candidates, candidate_at, radii[0], crowded):
-        radii.insert(0, radii[0] / _RADIUS_STEP)
-
-    def search(pending: DataFrame, radius: float) -> DataFrame:
-        metres = F.floor(F.col(DISTANCE) * 1000 + 0.5)
-        pairs = pairs_within(pending, centre_at, candidates, candidate_at, radius + 0.001)
-        best = F.min_by(F.struct(*candidates.columns, DISTANCE), F.struct(metres, *ties))
-        nearest = pairs.where(metres <= round(radius * 1000)).groupBy(*centre_at).agg(best.alias("_best"))
-        return nearest.select(*centre_at, "_best.*")
-
-    pending, found = centres.select(*centre_at).distinct(), []
-    for radius in radii[:-1]:
-        found.append(materialize(search(pending, radius), "matched"))
-        pending = materialize(pending.join(found[-1], list(centre_at), "left_anti"), "unmatched")
-    return reduce(DataFrame.unionByName, [*found, search(pending, km)])
+    centres, candidates = centres.select(*centre_at).distinct(), materialize(candidates, "candidates")
+    if _has_crowd(candidates, candidate_at, 2 * km, crowded):
+        pairs = _contenders(centres, centre_at, candidates, candidate_at, km, crowded)
+    else:
+        pairs = pairs_within(centres, centre_at, candidates, candidate_at, km + _METRE_KM)
+    metres = F.floor(F.col(DISTANCE) * 1000 + 0.5)
+    best = F.min_by(F.struct(*candidates.columns, DISTANCE), F.struct(metres, *ties))
+    nearest = pairs.where(metres <= round(km * 1000)).groupBy(*centre_at).agg(best.alias("_best"))
+    return nearest.select(*centre_at, "_best.*")
 
 
 def neighbourhoods(
-    rows: DataFrame, at: Position, hub_at: Position, km: float, crowded: int = CROWDED_CUBE
+    centres: DataFrame,
+    others: DataFrame,
+    at: Position,
+    km: float,
+    on: Sequence[str] = (),
+    crowded: int = CROWDED_CUBE,
 ) -> tuple[DataFrame, DataFrame]:
-    """Each distinct position with its hub, and each hub with all positions within ``km``, its own included.
+    """Each distinct centre with its ``HUB``, and each hub with the others within ``km`` and equal in ``on``.
 
-    A position's hub has exactly the same positions around it, so what is worked out for the hub holds
-    for both. Where nothing is crowded, every position is its own hub. In a tight crowd all share one,
-    and the second table grows with the crowd, not with its pairs.
+    A centre's hub has exactly the same others around it, so what is worked out for the hub holds for
+    both. Without a crowd every centre is its own hub. In a tight crowd all share one, and the second
+    table grows with the crowd, not with its pairs. A centre with nothing around it may have no hub.
     """
-    positions = materialize(rows.select(*at).distinct(), "positions")
-    if _has_crowd(positions, at, km, crowded):
-        alike = materialize(_with_fingerprint(positions, at, km), "fingerprints")
-        first = alike.groupBy("_fingerprint").agg(F.min(F.struct(*at)).alias("_hub"))
-        hubs = lookup(alike, first, ["_fingerprint"]).select(*at, "_hub.*").toDF(*at, *hub_at)
+    is_self_join = centres is others
+    centres = materialize(centres.select(*on, *at).distinct(), "centres")
+    others = centres if is_self_join else materialize(others.select(*on, *at).distinct(), "others")
+    if _has_crowd(centres, at, 2 * km, crowded, on):
+        alike = materialize(_with_fingerprint(centres, at, others.toDF(*on, *_OTHER), km, on), "fingerprints")
+        first = alike.groupBy(*on, "_fingerprint").agg(F.min(F.struct(*at)).alias("_hub"))
+        hubs = lookup(alike, first, [*on, "_fingerprint"]).select(*on, *at, "_hub.*")
     else:
-        hubs = positions.select(*at, *at).toDF(*at, *hub_at)
-    return hubs, pairs_within(hubs.select(*hub_at).distinct(), hub_at, positions, at, km).drop(DISTANCE)
+        hubs = centres.select(*on, *at, *at)
+    hubs = hubs.toDF(*on, *at, *HUB)
+    return hubs, pairs_within(hubs.select(*on, *HUB).distinct(), HUB, others, at, km, on).drop(DISTANCE)
 
 
-def _with_fingerprint(positions: DataFrame, at: Position, km: float) -> DataFrame:
-    """Add a 128-bit hash of the set of positions within ``km`` of each.
+def _contenders(
+    centres: DataFrame, centre_at: Position, candidates: DataFrame, at: Position, km: float, crowded: int
+) -> DataFrame:
+    """Each centre with a few candidates, among which are all that are nearest to it to within a metre.
 
-    Positions are summed up in small cubes. A cube that is wholly in reach counts as one row, so only
-    the cubes that a circle's rim passes through are looked at position by position.
+    One candidate stands for each cube. A cube stays in the running while another of its candidates could
+    be nearer than the best so far, and is split into smaller ones until none is crowded.
     """
-    other_at, marks = ("_other_lat", "_other_lon"), ("_mark_0", "_mark_1")
-    others = positions.toDF(*other_at).select(
+
+    def stand_ins(**cube_sides: float) -> DataFrame:
+        cubes = candidates.groupBy(*(cube_of(at, side).alias(name) for name, side in cube_sides.items()))
+        return cubes.agg(F.min(F.struct(*at)).alias("_first")).select(*cube_sides, "_first.*")
+
+    def in_the_running(pairs: DataFrame, side: float) -> DataFrame:
+        best = F.min(DISTANCE).over(Window.partitionBy(*centre_at))
+        close = pairs.withColumn("_behind", F.col(DISTANCE) - best).where(F.col("_behind") <= _span_km(side))
+        return materialize(close.select(*centre_at, F.col("_part").alias("_cell")), "contenders")
+
+    side = max(km / _REFINEMENT, _SMALLEST_SIDE_KM)
+    running = in_the_running(pairs_within(centres, centre_at, stand_ins(_part=side), at, km + _span_km(side)), side)
+    while side / _REFINEMENT >= _SMALLEST_SIDE_KM and _has_crowd(candidates, at, side, crowded):
+        parts = stand_ins(_cell=side, _part=side / _REFINEMENT)
+        side /= _REFINEMENT
+        running = in_the_running(_open_cells(running, centre_at, parts, at), side)
+    return _open_cells(running, centre_at, candidates.withColumn("_cell", cube_of(at, side)), at)
+
+
+def _with_fingerprint(centres: DataFrame, at: Position, others: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
+    """Each centre with a 128-bit hash of the set of others within ``km``.
+
+    The others are summed up in small cubes. A cube that is wholly in reach counts as one row, so only
+    those that a circle's rim passes through are looked at position by position.
+    """
+    marks = ("_mark_0", "_mark_1")
+    others = others.select(
         "*",
-        cube_of(other_at, max(km / _CELLS_PER_RADIUS, _SMALLEST_RADIUS_KM * 2)).alias("_cell"),
-        *(F.xxhash64(F.lit(mark), *other_at).alias(mark) for mark in marks),
+        cube_of(_OTHER, max(km / _CUBES_PER_RADIUS, _SMALLEST_SIDE_KM)).alias("_cell"),
+        *(F.xxhash64(F.lit(mark), *_OTHER).alias(mark) for mark in marks),
     )
     combined = [F.bit_xor(mark).alias(mark) for mark in marks]
-    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in cartesian_km(*map(F.col, other_at))))
-    cells = others.groupBy("_cell").agg(
-        F.min(F.struct(*other_at)).alias("_anchor"), (arc_km(diagonal) + _SLACK_KM).alias("_spread"), *combined
+    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in cartesian_km(*map(F.col, _OTHER))))
+    cells = others.groupBy(*on, "_cell").agg(
+        F.min(F.struct(*_OTHER)).alias("_first"), (arc_km(diagonal) + _METRE_KM).alias("_span"), *combined
     )
-    cells = materialize(cells.select("_cell", "_anchor.*", "_spread", *marks), "cells")
+    cells = materialize(cells.select(*on, "_cell", "_first.*", "_span", *marks), "cells")
+
+    widest = cells.agg(F.max("_span")).first()[0] or 0
+    near = pairs_within(centres, at, cells, _OTHER, km + widest, on)
+    inside = F.col(DISTANCE) + F.col("_span") <= km
+    on_rim = near.where(~inside & (F.col(DISTANCE) - F.col("_span") <= km)).select(*on, *at, "_cell")
+    singly = _open_cells(on_rim, at, others, _OTHER, on).where(F.col(DISTANCE) <= km)
+    reached = near.where(inside).select(*on, *at, *marks).unionByName(singly.select(*on, *at, *marks))
+    return reached.groupBy(*on, *at).agg(F.struct(*combined).alias("_fingerprint"))
+
+
+def _open_cells(
+    visits: DataFrame, centre_at: Position, contents: DataFrame, at: Position, on: Sequence[str] = ()
+) -> DataFrame:
+    """Replace each centre's ``_cell`` by what that cube holds, with the distance to each."""
+    # The join puts out more than it takes in, so the centres are spread over all tasks first.
+    spread = visits.repartition(shuffle_partitions(visits.sparkSession), *centre_at)
+    return _with_distance(lookup(spread, contents, [*on, "_cell"], "inner").drop("_cell"), centre_at, at)
+
+
+def _with_distance(pairs: DataFrame, one: Position, other: Position) -> DataFrame:
+    return pairs.withColumn(DISTANCE, distance_km(*map(F.col, (*one, *other))))
+
 
-    near = pairs_within(positions, at, cells, other_at, km + cells.agg(F.max("_spread")).first()[0])
-    inside = F.col(DISTANCE) + F.col("_spread") <= km
-    on_rim = near.where(~inside & (F.col(DISTANCE) - F.col("_spread") <= km)).select(*at, "_cell")
-    singly = lookup(on_rim, others, ["_cell"], "inner").where(distance_km(*map(F.col, (*at, *other_at))) <= km)
-    reached = near.where(inside).select(*at, *marks).unionByName(singly.select(*at, *marks))
-    return reached.groupBy(*at).agg(F.struct(*combined).alias("_fingerprint"))
+def _has_crowd(positions: DataFrame, at: Position, side_km: float, crowded: int, on: Sequence[str] = ()) -> bool:
+    cubes = positions.groupBy(*on, cube_of(at, max(side_km, _SMALLEST_SIDE_KM))).count()
+    return not cubes.where(F.col("count") > crowded).isEmpty()
 
 
-def _has_crowd(positions: DataFrame, at: Position, km: float, crowded: int) -> bool:
-    return not positions.groupBy(cube_of(at, 2 * km)).count().where(F.col("count") > crowded).isEmpty()
+def _span_km(side_km: float) -> float:
+    """Over a metre more than two positions in one cube can be apart."""
+    return 2 * side_km + _METRE_KM
 
 
 def _cube_number(x, y, z):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.quality import deliveries, profiles, raw_files, sensors, validation
+from meteolake.quality import agreement, deliveries, profiles, raw_files, sensors, validation
 from meteolake.sources.lake import read_table
 from meteolake.sources.scratch import scratch_path
 
@@ -97,4 +97,4 @@ def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the two providers' temperatures differ for the same city and hour."""
     current, history = (read_table(spark, data_dir, name) for name in ("current_docs", "history_docs"))
-    return sensors.feed_agreement(current, history)
+    return agreement.feed_agreement(current, history)

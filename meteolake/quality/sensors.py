@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from meteolake import columns as c
 from meteolake.functions.geo import is_position
-from meteolake.functions.measures import TEMPERATURE_RANGE, is_finite, nine_decimals
-from meteolake.functions.times import HOUR_SECONDS, parse_export_time, parse_timestamp, period_number
+from meteolake.functions.measures import is_finite, nine_decimals
+from meteolake.functions.times import HOUR_SECONDS, period_number
 from meteolake.operators.joins import lookup
 from meteolake.operators.observations import MEAN, all_present, located_daily_means, observations
-from meteolake.operators.places import NEIGHBOUR_KM, SITE_RADIUS_KM
-from meteolake.operators.proximity import neighbourhoods, pairs_within
+from meteolake.operators.places import NEIGHBOUR_KM
+from meteolake.operators.proximity import HUB, neighbourhoods
 from meteolake.operators.ranking import latest
 from meteolake.operators.runs import collapse_runs
 from meteolake.sources.scratch import materialize
@@ -83,10 +83,9 @@ def neighbour_check(
     """
     daily = materialize(located_daily_means(readings), "daily")
     located = daily.where(F.col(c.LATITUDE).isNotNull()).select(*c.POSITION, c.DAY, MEAN)
-    hub_at = ("hub_lat", "hub_lon")
-    hubs, members = neighbourhoods(located, c.POSITION, hub_at, km)
+    hubs, members = neighbourhoods(located, located, c.POSITION, km)
 
-    hub_day = [*hub_at, c.DAY]
+    hub_day = [*HUB, c.DAY]
     ascending = Window.partitionBy(*hub_day).orderBy(MEAN)
     size = F.count("*").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     step = F.row_number().over(ascending) - F.floor(size / 2)
@@ -112,28 +111,6 @@ def neighbour_check(
     )
 
 
-def feed_agreement(current: DataFrame, history: DataFrame, km: float = SITE_RADIUS_KM) -> DataFrame:
-    """Per city name, how the current feed's temperature differs from the history feed's in the same hour.
-
-    Sites are compared only within ``km`` of each other, which keeps distant namesakes apart.
-    """
-    time = parse_timestamp(F.col("current.last_updated"))
-    live = _site_hours(current.select("location.name", "location.lat", "location.lon", time, "current.temp_c"))
-    past = _site_hours(history.select("city_name", "lat", "lon", parse_export_time(F.col("dt_iso")), "main.temp"))
-    past = materialize(past.toDF(c.CITY, "past_lat", "past_lon", "hour", "past_temperature"), "history-hours")
-    difference = F.col(c.TEMPERATURE) - F.col("past_temperature")
-    return (
-        pairs_within(live, c.POSITION, past, ("past_lat", "past_lon"), km, on=[c.CITY, "hour"])
-        .groupBy(c.CITY)
-        .agg(
-            F.count("*").alias("pairs"),
-            F.avg(difference).alias("mean_difference"),
-            F.avg(F.abs(difference)).alias("mean_abs_difference"),
-            F.max(F.abs(difference)).alias("max_abs_difference"),
-        )
-    )
-
-
 def _station_hours(readings: DataFrame) -> DataFrame:
     """The mean observed temperature per UTC hour and station, which is a place at one valid position."""
     return (
@@ -142,19 +119,3 @@ def _station_hours(readings: DataFrame) -> DataFrame:
         .groupBy(*c.PLACE, *c.POSITION, period_number(F.col(c.MEASURED_AT), HOUR_SECONDS).alias("hour"))
         .agg(F.avg(c.TEMPERATURE).alias("mean_temperature"))
     )
-
-
-def _site_hours(measurements: DataFrame) -> DataFrame:
-    """The mean plausible temperature per site and UTC hour, from name, position, time and temperature."""
-    usable = (
-        (F.col(c.CITY) != "")
-        & is_position(*map(F.col, c.POSITION))
-        & F.col(c.TEMPERATURE).between(*TEMPERATURE_RANGE)
-        & all_present(c.MEASURED_AT)
-    )
-    return (
-        measurements.toDF(c.CITY, *c.POSITION, c.MEASURED_AT, c.TEMPERATURE)
-        .where(usable)
-        .groupBy(c.CITY, *c.POSITION, period_number(F.col(c.MEASURED_AT), HOUR_SECONDS).alias("hour"))
-        .agg(F.avg(c.TEMPERATURE).alias(c.TEMPERATURE))
-    )

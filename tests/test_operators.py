@@ -144,7 +144,7 @@ def test_the_nearest_candidate_is_found_in_crowds_and_in_the_open(spark, crowded
 def test_a_hub_has_exactly_the_neighbours_of_each_position_that_it_stands_for(spark, crowded):
     positions = scattered_positions(random.Random(8), 400)
     rows = spark.createDataFrame(positions * 2, "lat double, lon double")
-    hubs, members = neighbourhoods(rows, ("lat", "lon"), ("hub_lat", "hub_lon"), km=50, crowded=crowded)
+    hubs, members = neighbourhoods(rows, rows, ("lat", "lon"), km=50, crowded=crowded)
     around = defaultdict(list)
     for row in members.collect():
         around[row.hub_lat, row.hub_lon].append((row.lat, row.lon))
@@ -154,7 +154,7 @@ def test_a_hub_has_exactly_the_neighbours_of_each_position_that_it_stands_for(sp
 
 def test_a_tight_crowd_shares_one_hub(spark):
     crowd = spark.range(20_000).selectExpr("10 + id % 200 / 1000d AS lat", "20 + id div 200 / 1000d AS lon")
-    hubs, members = neighbourhoods(crowd, ("lat", "lon"), ("hub_lat", "hub_lon"), km=50)
+    hubs, members = neighbourhoods(crowd, crowd, ("lat", "lon"), km=50)
     assert_rows(hubs.groupBy("hub_lat", "hub_lon").count(), [(10.0, 20.0, 20_000)])
     assert members.count() == 20_000
 

@@ -16,7 +16,16 @@ def test_query_matches_its_sql(spark, lake, name):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "name", ["match_history_sites", "neighbour_check", "raw_file_audit", "reload_partitions", "condition_penalty"]
+    "name",
+    [
+        "match_history_sites",
+        "neighbour_check",
+        "feed_agreement",
+        "raw_file_audit",
+        "reload_partitions",
+        "condition_penalty",
+        "repair_history_units",
+    ],
 )
 def test_joins_give_the_same_without_broadcasts(spark, odd_lake, name):
     assert_matches_sql(QUERIES[name], spark, odd_lake)

@@ -1,6 +1,7 @@
-"""The map and the regional events against brute force."""
+"""The queries that work with distances, against brute force."""
 
 import itertools
+import random
 from collections import defaultdict
 from datetime import timedelta
 
@@ -8,7 +9,20 @@ import numpy as np
 import pytest
 
 from meteolake.analytics import queries
-from tests.support import assert_rows, connected_sets, great_circle_km, records, run_sql
+from meteolake.catalog import named_queries
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    connected_sets,
+    current_document,
+    delivered,
+    great_circle_km,
+    history_document,
+    reading,
+    records,
+    run_sql,
+    write_lake,
+)
 
 
 def test_the_map_equals_measuring_every_grid_point_on_earth(spark, lake):
@@ -56,3 +70,36 @@ def test_events_equal_linking_all_pairs(spark, lake):
 def test_events_are_whole_when_their_links_span_many_tasks(spark, data_root):
     lake = str(data_root / "sf0.1")
     assert_rows(queries.low_potential_events(spark, lake), events_by_brute_force(lake))
+
+
+@pytest.fixture(scope="module")
+def crowded_lake(tmp_path_factory):
+    """Hundreds of positions in tight and loose crowds, which lie on the rims of each other's circles."""
+    rng = random.Random(9)
+
+    def position(*crowds):
+        lat, spread = rng.choice(crowds)
+        return lat + rng.uniform(-spread, spread), 20 + rng.uniform(-spread, spread)
+
+    def weather():
+        time = f"2024-03-0{rng.randint(1, 6)} 10:00:00"
+        return rng.choice(["Alba"] * 9 + ["Brea"]), time, rng.randrange(60) / 2
+
+    readings, current, history = [], [], []
+    for number in range(700):
+        lat, lon = position((10, 0.002), (10.45, 0.002), (10.6, 0.3))
+        readings += [reading(f"Place {number}", *weather()[1:], latitud=lat, longitud=lon) for _ in range(4)]
+        lat, lon = position((10, 0.002), (10.2, 0.2))
+        current.append(delivered(number, "2024-03-09", current_document(*weather(), lat=lat, lon=lon)))
+        lat, lon = position((10, 0.002), (10.03, 0.002), (9.775, 0.002), (10.2, 0.4))
+        history.append(delivered(number, "2024-03-09", history_document(*weather(), lat=lat, lon=lon)))
+    return write_lake(tmp_path_factory.mktemp("crowded"), readings=readings, current_docs=current, history_docs=history)
+
+
+@pytest.mark.parametrize("name", ["match_history_sites", "neighbour_check", "feed_agreement"])
+def test_crowds_give_what_listing_all_their_pairs_gives(spark, crowded_lake, name):
+    assert_matches_sql(named_queries()[name], spark, crowded_lake)
+
+
+def test_events_in_crowds_equal_linking_all_pairs(spark, crowded_lake):
+    assert_rows(queries.low_potential_events(spark, crowded_lake), events_by_brute_force(crowded_lake))
