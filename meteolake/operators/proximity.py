@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.geo import arc_km, cartesian_km, distance_km
-from meteolake.operators.joins import SALT, lookup, salt_hot_keys
+from meteolake.operators.joins import lookup
 from meteolake.session import shuffle_partitions
 from meteolake.sources.scratch import materialize
 
@@ -50,22 +50,15 @@ def pairs_within(
 ) -> DataFrame:
     """Each centre with each other row that is at most ``km`` away and equal in ``on``; adds ``DISTANCE``.
 
-    The two sides may have no other column name in common. A full cube is salted over many tasks. That
-    reads ``others`` twice, so store it if it is costly.
+    The two sides may have no other column name in common.
     """
     # A ball lies within two cubes along each axis when their side is its diameter.
     side = max(2 * km, _SMALLEST_SIDE_KM)
-    corner = cube_of(centre_at, side, -side / 2)
-    probes = centres.withColumn("_cube", corner).withColumn("_step", F.explode(F.lit(cube_steps([0, 1]))))
-    probes = probes.withColumn("_cube", F.col("_cube") + F.col("_step")).drop("_step")
-    homes = others.withColumn("_cube", cube_of(other_at, side))
-
-    keys = [*on, "_cube", SALT]
-    # The join puts out more than it takes in, so its tasks must not be merged by input size.
-    tasks = shuffle_partitions(centres.sparkSession)
-    homes, probes = (rows.repartition(tasks, *keys) for rows in salt_hot_keys(homes, probes, keys[:-1]))
-    pairs = probes.join(homes, keys).drop("_cube", SALT)
-    return _with_distance(pairs, centre_at, other_at).where(F.col(DISTANCE) <= km)
+    corners = centres.select("*", cube_of(centre_at, side, -side / 2).alias("_corner"))
+    steps = corners.withColumn("_step", F.explode(F.lit(cube_steps([0, 1]))))
+    visits = steps.select(*centres.columns, (F.col("_corner") + F.col("_step")).alias("_cube"))
+    pairs = _open_cubes(visits, centre_at, others.withColumn("_cube", cube_of(other_at, side)), other_at, on)
+    return pairs.where(F.col(DISTANCE) <= km)
 
 
 def nearest_within(
@@ -92,31 +85,41 @@ def nearest_within(
     return nearest.select(*centre_at, "_best.*")
 
 
-def neighbourhoods(
-    centres: DataFrame,
-    others: DataFrame,
-    at: Position,
-    km: float,
-    on: Sequence[str] = (),
-    crowded: int = CROWDED_CUBE,
-) -> tuple[DataFrame, DataFrame]:
-    """Each distinct centre with its ``HUB``, and each hub with the others within ``km`` and equal in ``on``.
+class Neighbourhoods:
+    """Which ``others`` are within ``km`` of which ``centres``, and equal to them in ``on``.
 
-    A centre's hub has exactly the same others around it, so what is worked out for the hub holds for
-    both. Without a crowd every centre is its own hub. In a tight crowd all share one, and the second
-    table grows with the crowd, not with its pairs. A centre with nothing around it may have no hub.
+    Each centre has a hub: a position with exactly the same others around it, so that what is worked out
+    for the hub holds for both. Without a crowd every centre is its own hub. In a tight crowd all share
+    one, and the work grows with the crowd, not with its pairs.
     """
-    is_self_join = centres is others
-    centres = materialize(centres.select(*on, *at).distinct(), "centres")
-    others = centres if is_self_join else materialize(others.select(*on, *at).distinct(), "others")
-    if _has_crowd(centres, at, 2 * km, crowded, on):
-        alike = materialize(_with_fingerprint(centres, at, others.toDF(*on, *_OTHER), km, on), "fingerprints")
-        first = alike.groupBy(*on, "_fingerprint").agg(F.min(F.struct(*at)).alias("_hub"))
-        hubs = lookup(alike, first, [*on, "_fingerprint"]).select(*on, *at, "_hub.*")
-    else:
-        hubs = centres.select(*on, *at, *at)
-    hubs = hubs.toDF(*on, *at, *HUB)
-    return hubs, pairs_within(hubs.select(*on, *HUB).distinct(), HUB, others, at, km, on).drop(DISTANCE)
+
+    def __init__(
+        self,
+        centres: DataFrame,
+        others: DataFrame,
+        at: Position,
+        km: float,
+        on: Sequence[str] = (),
+        crowded: int = CROWDED_CUBE,
+    ):
+        self._at, self._keys = at, [*on, *at]
+        own = materialize(centres.select(*self._keys).distinct(), "centres")
+        others = own if others is centres else others.select(*self._keys).distinct()
+        self._hub_of, hubs = None, own.toDF(*on, *HUB)
+        if _has_crowd(own, at, 2 * km, crowded, on):
+            self._hub_of = _shared_hubs(own, at, materialize(others.toDF(*on, *_OTHER), "others"), km, on)
+            hubs = self._hub_of.select(*on, *HUB).distinct()
+        self._members = pairs_within(hubs, HUB, others, at, km, on).drop(DISTANCE)
+
+    def with_hub(self, centres: DataFrame) -> DataFrame:
+        """Add each centre's ``HUB``. That of a centre with nothing around it may be null."""
+        if self._hub_of is None:
+            return centres.withColumns(dict(zip(HUB, map(F.col, self._at))))
+        return lookup(centres, self._hub_of, self._keys)
+
+    def around_hubs(self, others: DataFrame) -> DataFrame:
+        """Each of the other rows once for every ``HUB`` that has it within reach."""
+        return lookup(others, self._members, self._keys, "inner")
 
 
 def _contenders(
@@ -135,56 +138,56 @@ def _contenders(
     def in_the_running(pairs: DataFrame, side: float) -> DataFrame:
         best = F.min(DISTANCE).over(Window.partitionBy(*centre_at))
         close = pairs.withColumn("_behind", F.col(DISTANCE) - best).where(F.col("_behind") <= _span_km(side))
-        return materialize(close.select(*centre_at, F.col("_part").alias("_cell")), "contenders")
+        return materialize(close.select(*centre_at, F.col("_part").alias("_cube")), "contenders")
 
     side = max(km / _REFINEMENT, _SMALLEST_SIDE_KM)
     running = in_the_running(pairs_within(centres, centre_at, stand_ins(_part=side), at, km + _span_km(side)), side)
     while side / _REFINEMENT >= _SMALLEST_SIDE_KM and _has_crowd(candidates, at, side, crowded):
-        parts = stand_ins(_cell=side, _part=side / _REFINEMENT)
+        parts = stand_ins(_cube=side, _part=side / _REFINEMENT)
         side /= _REFINEMENT
-        running = in_the_running(_open_cells(running, centre_at, parts, at), side)
-    return _open_cells(running, centre_at, candidates.withColumn("_cell", cube_of(at, side)), at)
+        running = in_the_running(_open_cubes(running, centre_at, parts, at), side)
+    return _open_cubes(running, centre_at, candidates.withColumn("_cube", cube_of(at, side)), at)
 
 
-def _with_fingerprint(centres: DataFrame, at: Position, others: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
-    """Each centre with a 128-bit hash of the set of others within ``km``.
+def _shared_hubs(centres: DataFrame, at: Position, others: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
+    """Each centre with the least one that has the same set of others within ``km``, by its 128-bit hash.
 
-    The others are summed up in small cubes. A cube that is wholly in reach counts as one row, so only
-    those that a circle's rim passes through are looked at position by position.
+    The hashes of the others are combined in small cubes. A cube that is wholly in reach counts as one row,
+    so only those that a circle's rim passes through are looked at position by position.
     """
     marks = ("_mark_0", "_mark_1")
     others = others.select(
         "*",
-        cube_of(_OTHER, max(km / _CUBES_PER_RADIUS, _SMALLEST_SIDE_KM)).alias("_cell"),
+        cube_of(_OTHER, max(km / _CUBES_PER_RADIUS, _SMALLEST_SIDE_KM)).alias("_cube"),
         *(F.xxhash64(F.lit(mark), *_OTHER).alias(mark) for mark in marks),
     )
     combined = [F.bit_xor(mark).alias(mark) for mark in marks]
     diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in cartesian_km(*map(F.col, _OTHER))))
-    cells = others.groupBy(*on, "_cell").agg(
+    cubes = others.groupBy(*on, "_cube").agg(
         F.min(F.struct(*_OTHER)).alias("_first"), (arc_km(diagonal) + _METRE_KM).alias("_span"), *combined
     )
-    cells = materialize(cells.select(*on, "_cell", "_first.*", "_span", *marks), "cells")
+    cubes = materialize(cubes.select(*on, F.col("_cube").alias("_part"), "_first.*", "_span", *marks), "cubes")
 
-    widest = cells.agg(F.max("_span")).first()[0] or 0
-    near = pairs_within(centres, at, cells, _OTHER, km + widest, on)
+    widest = cubes.agg(F.max("_span")).first()[0] or 0
+    near = pairs_within(centres, at, cubes, _OTHER, km + widest, on)
     inside = F.col(DISTANCE) + F.col("_span") <= km
-    on_rim = near.where(~inside & (F.col(DISTANCE) - F.col("_span") <= km)).select(*on, *at, "_cell")
-    singly = _open_cells(on_rim, at, others, _OTHER, on).where(F.col(DISTANCE) <= km)
+    on_rim = near.where(~inside & (F.col(DISTANCE) - F.col("_span") <= km))
+    visits = on_rim.select(*on, *at, F.col("_part").alias("_cube"))
+    singly = _open_cubes(visits, at, others, _OTHER, on).where(F.col(DISTANCE) <= km)
     reached = near.where(inside).select(*on, *at, *marks).unionByName(singly.select(*on, *at, *marks))
-    return reached.groupBy(*on, *at).agg(F.struct(*combined).alias("_fingerprint"))
+    hashed = materialize(reached.groupBy(*on, *at).agg(*combined), "neighbourhoods")
+    least = hashed.groupBy(*on, *marks).agg(F.min(F.struct(*at)).alias("_hub"))
+    return lookup(hashed, least, [*on, *marks]).select(*on, *at, "_hub.*").toDF(*on, *at, *HUB)
 
 
-def _open_cells(
+def _open_cubes(
     visits: DataFrame, centre_at: Position, contents: DataFrame, at: Position, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace each centre's ``_cell`` by what that cube holds, with the distance to each."""
+    """Replace each centre's ``_cube`` by what that cube holds, with the distance to each."""
     # The join puts out more than it takes in, so the centres are spread over all tasks first.
     spread = visits.repartition(shuffle_partitions(visits.sparkSession), *centre_at)
-    return _with_distance(lookup(spread, contents, [*on, "_cell"], "inner").drop("_cell"), centre_at, at)
-
-
-def _with_distance(pairs: DataFrame, one: Position, other: Position) -> DataFrame:
-    return pairs.withColumn(DISTANCE, distance_km(*map(F.col, (*one, *other))))
+    pairs = lookup(spread, contents, [*on, "_cube"], "inner").drop("_cube")
+    return pairs.withColumn(DISTANCE, distance_km(*map(F.col, (*centre_at, *at))))
 
 
 def _has_crowd(positions: DataFrame, at: Position, side_km: float, crowded: int, on: Sequence[str] = ()) -> bool:

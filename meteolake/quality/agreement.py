@@ -7,10 +7,9 @@ from meteolake import columns as c
 from meteolake.functions.geo import is_position
 from meteolake.functions.measures import TEMPERATURE_RANGE
 from meteolake.functions.times import HOUR_SECONDS, parse_export_time, parse_timestamp, period_number
-from meteolake.operators.joins import lookup
 from meteolake.operators.observations import all_present
 from meteolake.operators.places import SITE_RADIUS_KM
-from meteolake.operators.proximity import HUB, neighbourhoods
+from meteolake.operators.proximity import HUB, Neighbourhoods
 from meteolake.sources.scratch import materialize
 
 _SITE = (c.CITY, *c.POSITION)
@@ -26,9 +25,9 @@ def feed_agreement(current: DataFrame, history: DataFrame, km: float = SITE_RADI
     live_time, past_time = parse_timestamp(F.col("current.last_updated")), parse_export_time(F.col("dt_iso"))
     live = _site_hours(current.select("location.name", "location.lat", "location.lon", live_time, "current.temp_c"))
     past = _site_hours(history.select("city_name", "lat", "lon", past_time, "main.temp"))
-    hubs, members = neighbourhoods(live, past, c.POSITION, km, on=[c.CITY])
-    at_hubs = lookup(live, hubs, _SITE, "inner").withColumn("is_live", F.lit(True))
-    around_hubs = lookup(past, members, _SITE, "inner").withColumn("is_live", F.lit(False))
+    neighbourhoods = Neighbourhoods(live, past, c.POSITION, km, on=[c.CITY])
+    at_hubs = neighbourhoods.with_hub(live).withColumn("is_live", F.lit(True))
+    around_hubs = neighbourhoods.around_hubs(past).withColumn("is_live", F.lit(False))
 
     own, other = F.col(c.TEMPERATURE), F.when(~F.col("is_live"), F.col(c.TEMPERATURE))
     ascending = Window.partitionBy(c.CITY, *HUB, "hour").orderBy(own)

@@ -10,7 +10,7 @@ from meteolake.functions.times import HOUR_SECONDS, period_number
 from meteolake.operators.joins import lookup
 from meteolake.operators.observations import MEAN, all_present, located_daily_means, observations
 from meteolake.operators.places import NEIGHBOUR_KM
-from meteolake.operators.proximity import HUB, neighbourhoods
+from meteolake.operators.proximity import HUB, Neighbourhoods
 from meteolake.operators.ranking import latest
 from meteolake.operators.runs import collapse_runs
 from meteolake.sources.scratch import materialize
@@ -83,14 +83,14 @@ def neighbour_check(
     """
     daily = materialize(located_daily_means(readings), "daily")
     located = daily.where(F.col(c.LATITUDE).isNotNull()).select(*c.POSITION, c.DAY, MEAN)
-    hubs, members = neighbourhoods(located, located, c.POSITION, km)
+    neighbourhoods = Neighbourhoods(located, located, c.POSITION, km)
 
     hub_day = [*HUB, c.DAY]
     ascending = Window.partitionBy(*hub_day).orderBy(MEAN)
     size = F.count("*").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     step = F.row_number().over(ascending) - F.floor(size / 2)
     middles = (
-        lookup(located, members, c.POSITION, "inner")
+        neighbourhoods.around_hubs(located)
         .select(*hub_day, MEAN, (size - 1).alias("neighbours"), step.alias("step"))
         .where(F.col("step").between(0, 2))
         .groupBy(*hub_day, "neighbours")
@@ -101,7 +101,7 @@ def neighbour_check(
     # Taking out a place's own value moves every value from there on down by one.
     lower, upper = (F.when(middle[at] < own, middle[at]).otherwise(middle[at + 1]) for at in range(2))
     median = F.when(neighbours % 2 == 1, lower).when(neighbours > 0, (lower + upper) / 2)
-    surrounded = lookup(daily, hubs, c.POSITION).join(middles, hub_day, "left")
+    surrounded = neighbourhoods.with_hub(daily).join(middles, hub_day, "left")
     return surrounded.select(
         *c.PLACE_DAY,
         MEAN,

@@ -20,7 +20,8 @@ TABLES = {
     "readings": schemas.SILVER,
 }
 
-FILES_PER_BATCH = 100_000
+# A backlog is worked off in micro-batches of about this size.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,18 +39,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_as(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_as(spark: SparkSession, path: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """As ``read_as``, as a stream in which each file arrives once."""
     if filesystem.is_file(spark, path):
         # A stream accepts a single file only as the match of a pattern.
         folder, slash, file = path.rpartition("/")
         path = f"{folder}{slash}{{{file}}}"
-    return new_files(spark, files_per_batch).schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
+    reader = new_files(spark).options(maxBytesPerTrigger=bytes_per_batch)
+    return reader.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
 
 
-def new_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+def new_files(spark: SparkSession) -> DataStreamReader:
     """A reader for files not seen before, however old. By default Spark skips those a week late."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxFileAge="36500d")
 
 
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:

@@ -8,7 +8,10 @@ from pyspark.sql import types as T
 
 from meteolake.functions.json_text import STRICT_JSON, json_documents
 from meteolake.session import listing_in_bulk
-from meteolake.sources.lake import FILES_PER_BATCH, new_files
+from meteolake.sources.lake import new_files
+
+# A backlog of raw files is worked off in micro-batches of this many.
+FILES_PER_BATCH = 100_000
 
 _MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 _BYTE_ORDER_MARK = "\ufeff"
@@ -78,7 +81,7 @@ def stream_json(
 
     Without ``multi_line`` the files are read as by ``read_raw``.
     """
-    reader = new_files(spark, files_per_batch).options(recursiveFileLookup=True)
+    reader = new_files(spark).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     if not multi_line:
         return reader.options(**_RAW_LINES).json(path, schema=schema).select("_metadata.file_name", "*")
     return decode_files(_whole_files(reader.text(path, wholetext=True), "value"), schema, keep=["file_name"])

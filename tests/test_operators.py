@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.components import with_component
 from meteolake.operators.joins import SALT, lookup, null_safe_join, salt_hot_keys
-from meteolake.operators.proximity import nearest_within, neighbourhoods, pairs_within
+from meteolake.operators.proximity import Neighbourhoods, nearest_within, pairs_within
 from meteolake.operators.quantiles import GROUP_SIZE, order_statistics
 from meteolake.operators.ranking import latest, rank_overall, rank_within
 from meteolake.operators.runs import collapse_runs
@@ -144,7 +144,8 @@ def test_the_nearest_candidate_is_found_in_crowds_and_in_the_open(spark, crowded
 def test_a_hub_has_exactly_the_neighbours_of_each_position_that_it_stands_for(spark, crowded):
     positions = scattered_positions(random.Random(8), 400)
     rows = spark.createDataFrame(positions * 2, "lat double, lon double")
-    hubs, members = neighbourhoods(rows, rows, ("lat", "lon"), km=50, crowded=crowded)
+    neighbourhoods = Neighbourhoods(rows, rows, ("lat", "lon"), km=50, crowded=crowded)
+    hubs, members = neighbourhoods.with_hub(rows.distinct()), neighbourhoods.around_hubs(rows.distinct())
     around = defaultdict(list)
     for row in members.collect():
         around[row.hub_lat, row.hub_lon].append((row.lat, row.lon))
@@ -154,7 +155,8 @@ def test_a_hub_has_exactly_the_neighbours_of_each_position_that_it_stands_for(sp
 
 def test_a_tight_crowd_shares_one_hub(spark):
     crowd = spark.range(20_000).selectExpr("10 + id % 200 / 1000d AS lat", "20 + id div 200 / 1000d AS lon")
-    hubs, members = neighbourhoods(crowd, crowd, ("lat", "lon"), km=50)
+    neighbourhoods = Neighbourhoods(crowd, crowd, ("lat", "lon"), km=50)
+    hubs, members = neighbourhoods.with_hub(crowd), neighbourhoods.around_hubs(crowd)
     assert_rows(hubs.groupBy("hub_lat", "hub_lon").count(), [(10.0, 20.0, 20_000)])
     assert members.count() == 20_000
 

@@ -1,4 +1,4 @@
-"""Validation, audits and the estimates that SQL cannot state exactly."""
+"""Validation, audits and the estimates that SQL cannot state exactly. The odd JSON here is made up."""
 
 import math
 from datetime import date

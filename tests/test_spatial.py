@@ -101,5 +101,10 @@ def test_crowds_give_what_listing_all_their_pairs_gives(spark, crowded_lake, nam
     assert_matches_sql(named_queries()[name], spark, crowded_lake)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_crowds_too_large_to_broadcast_give_the_same(spark, crowded_lake):
+    assert_matches_sql(named_queries()["feed_agreement"], spark, crowded_lake)
+
+
 def test_events_in_crowds_equal_linking_all_pairs(spark, crowded_lake):
     assert_rows(queries.low_potential_events(spark, crowded_lake), events_by_brute_force(crowded_lake))

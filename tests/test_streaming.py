@@ -1,4 +1,7 @@
-"""Streams end with the same tables however their input is split, ordered and interrupted."""
+"""Streams end with the same tables however their input is split, ordered and interrupted.
+
+The corrupt files and bodies here are made up for the tests.
+"""
 
 import os
 import random
@@ -7,10 +10,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from meteolake import columns as c
 from meteolake import crosscheck, schemas
 from meteolake.plans.compaction import compact_partitions
+from meteolake.session import setting
 from meteolake.sources.lake import stream_as
 from meteolake.sources.raw import read_raw, write_raw
 from meteolake.sources.silver import read_silver
@@ -85,6 +90,32 @@ def test_shuffled_deliveries_and_a_replayed_batch_change_nothing(spark, odd_lake
     assert_rows(result, run_sql(odd_lake, crosscheck.sql_for(query)))
 
 
+def test_a_backlog_is_worked_off_in_several_batches_of_one_run(spark, odd_lake, tmp_path, table, checkpoint):
+    rows = pq.read_table(f"{odd_lake}/readings.parquet")
+    for start in range(0, len(rows), 2000):
+        source = deliver(tmp_path / "in", rows.slice(start, 2000))
+    result = potential.track_daily_potential(stream_as(spark, source, "readings", bytes_per_batch=1), table, checkpoint)
+    assert len(list(Path(checkpoint, "commits").glob("[0-9]"))) == 3
+    assert_rows(result, run_sql(odd_lake, crosscheck.sql_for(queries.stream_daily_potential)))
+
+
+def test_a_busy_city_day_is_written_by_several_tasks(spark, tmp_path, table, checkpoint):
+    raw, deliveries = str(tmp_path / "raw"), str(tmp_path / "deliveries")
+    documents = (
+        frame(spark, "current_docs", [current_document()])
+        .withColumn("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(80_000))))
+        .withColumn("location", F.col("location").withField("region", F.sha2(F.hex("doc_id"), 256)))
+        .repartition(8)
+    )
+    write_raw(documents, raw)
+    documents.write.parquet(deliveries)
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"):
+        ingest.ingest_new(spark, raw, table, checkpoint, multi_line=False)
+        ingest.append_distinct_readings(stream_as(spark, deliveries, "current_docs"), f"{table}-2", f"{checkpoint}-2")
+    assert len(data_files(f"{table}-2")) > 3
+    assert len(data_files(table)) > 3
+
+
 def test_each_landed_file_reaches_silver_once(spark, tmp_path, table, checkpoint):
     def run():
         ingest.ingest_new(spark, raw, table, checkpoint)
