@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meteolake import columns as c
 from meteolake import schemas
 from meteolake.catalog import Query, named_queries
+from meteolake.models.forecasting import forecast_comparison
 from meteolake.operators.units import in_celsius
 from meteolake.plans import compaction, curation, gold, landing, merges
 from meteolake.plans import silver as loads
-from meteolake.quality import validation
+from meteolake.quality import reconciliation, validation
 from meteolake.sources.lake import read_as, stream_as
 from meteolake.sources.raw import read_files, read_json
 from meteolake.sources.silver import read_silver
@@ -97,6 +98,12 @@ def compact_silver(spark: SparkSession, silver: str) -> None:
     compaction.compact_partitions(spark, silver)
 
 
+def audit_silver(spark: SparkSession, raw: str, silver: str, json_lines: bool = False) -> None:
+    """Fail unless every city-day of silver holds exactly the rows that the current feed's files give."""
+    documents = read_json(spark, raw, schemas.CURRENT_DOCUMENT, multi_line=not json_lines)
+    reconciliation.require_match(documents, read_silver(spark, silver))
+
+
 def validate(spark: SparkSession, readings: str, root: str) -> None:
     """Split stored readings into a clean table and a quarantine that gives each row's reasons."""
     validation.validate(read_silver(spark, readings), root)
@@ -121,6 +128,12 @@ def publish_history(
     gold.publish_history_reports(_read_history(spark, documents, convert_kelvin), read_silver(spark, readings), root)
 
 
+def publish_forecast(spark: SparkSession, readings: str, cutoff: str, root: str) -> None:
+    """Replace the comparison report with one of own forecasts, learnt from the days before an ISO date."""
+    report = forecast_comparison(read_silver(spark, readings), date.fromisoformat(cutoff))
+    gold.write_reports({gold.COMPARISON_REPORT: report}, root)
+
+
 def refresh_gold(spark: SparkSession, readings: str, batch: str, state: str, root: str) -> None:
     """Take a named batch of new readings into the best and worst days report, without rereading the old."""
     gold.refresh_best_worst_days(read_silver(spark, readings), batch, state, root)
@@ -242,10 +255,12 @@ COMMANDS = (
     archive,
     compact_raw,
     compact_silver,
+    audit_silver,
     validate,
     curate,
     publish_gold,
     publish_history,
+    publish_forecast,
     refresh_gold,
     run_lake,
     stream_responses,

@@ -9,6 +9,8 @@ from meteolake import columns as c
 from meteolake.models.features import sun_phase
 from meteolake.models.regression import fit_linear, group_effects
 from meteolake.operators.observations import observations, observations_and_predictions
+from meteolake.operators.potential import side_totals
+from meteolake.operators.reports import compare_sides
 from meteolake.sources.scratch import materialize
 
 
@@ -41,6 +43,18 @@ def forecast_next_day(readings: DataFrame, cutoff: date) -> DataFrame:
     return days.where(F.col(c.DAY) >= cutoff).select(*c.PLACE_DAY, previous, actual, forecast)
 
 
+def forecast_comparison(readings: DataFrame, cutoff: date) -> DataFrame:
+    """The comparison report from ``cutoff`` on, for a lake without predictions: its own forecasts stand in.
+
+    Like the forecasts, and unlike the plain report, the observed side leaves out fault codes.
+    """
+    forecasts = forecast_next_day(readings, cutoff).select(
+        *c.PLACE_DAY, F.col("forecast").alias(c.POTENTIAL), F.lit(c.PREDICTED).alias(c.SOURCE)
+    )
+    observed = observations(readings).where(F.col(c.DAY) >= cutoff).select(*forecasts.columns)
+    return compare_sides(side_totals(observed.unionByName(forecasts), c.PLACE_DAY, c.OBSERVED, c.PREDICTED))
+
+
 def correct_predictions(readings: DataFrame, cutoff: date) -> DataFrame:
     """The daily predictions from ``cutoff`` on, less the systematic error that they showed before it.
 

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.models import forecasting, imputation, place_effects, zones
+from meteolake.plans import gold
 from meteolake.sources.lake import read_table
+from meteolake.sources.scratch import scratch_path
 
 # By default the models learn from the days before this one, and answer for the rest.
 CUTOFF = date(2024, 3, 1)
@@ -16,6 +18,12 @@ def forecast_potential(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
     return forecasting.forecast_next_day(read_table(spark, data_dir, "readings"), cutoff)
 
 
+def forecast_to_gold(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Publish the comparison report with the lake's own forecasts as its predictions."""
+    report = forecasting.forecast_comparison(read_table(spark, data_dir, "readings"), cutoff)
+    return gold.publish_report(report, scratch_path(spark, "gold"), gold.COMPARISON_REPORT)
+
+
 def correct_predictions(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The supplied daily predictions with their systematic error removed."""
     return forecasting.correct_predictions(read_table(spark, data_dir, "readings"), cutoff)

@@ -1,10 +1,15 @@
 """The quality checks, run on a folder of lake tables. What they store goes to scratch."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.quality import agreement, deliveries, profiles, raw_files, sensors, validation
-from meteolake.sources.lake import read_table
+from meteolake import columns as c
+from meteolake.operators.normalize import normalize_current
+from meteolake.quality import agreement, deliveries, profiles, raw_files, reconciliation, sensors, validation
+from meteolake.sources.lake import read_table, split_by_time
 from meteolake.sources.scratch import scratch_path
+from meteolake.sources.silver import read_silver, write_silver
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +57,16 @@ def reconcile_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_history(read_table(spark, data_dir, "history_docs"))
 
 
+def audit_silver(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2024, 3, 30, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Load silver as it stood at one time, and test each of its city-days against all documents."""
+    documents, table = read_table(spark, data_dir, "current_docs"), scratch_path(spark, "silver")
+    earlier, _ = split_by_time(documents, "landed_at", [loaded_at])
+    write_silver(normalize_current(earlier, at=loaded_at), table, partition_by=[c.DAY])
+    return reconciliation.audit_silver(documents, read_silver(spark, table))
+
+
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the readings into a clean table and a quarantine, and return the quarantine with reasons."""
     _, quarantine = validation.validate(read_table(spark, data_dir, "readings"), scratch_path(spark, "validated"))

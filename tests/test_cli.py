@@ -20,7 +20,7 @@ INVOCATIONS = [
     "load-history HISTORY_RAW OUT --skip-inference",
     "ingest-responses API_RESPONSES OTHER OUT",
     "snapshot API_RESPONSES OTHER OUT",
-    "ingest-new CURRENT_RAW OUT CHECKPOINT",
+    "ingest-new CURRENT_RAW OUT CHECKPOINT; audit-silver CURRENT_RAW OUT",
     "ingest-new-history HISTORY_RAW OUT CHECKPOINT",
     "reload CURRENT_DOCS 2024-03-31 OUT",
     "upsert CURRENT_DOCS monday OUT OTHER",
@@ -33,6 +33,7 @@ INVOCATIONS = [
     "curate READINGS OUT",
     "publish-gold READINGS OUT",
     "publish-history HISTORY_DOCS READINGS OUT",
+    "publish-forecast READINGS 2024-03-15 OUT",
     "refresh-gold READINGS monday OTHER OUT",
     "run-lake CURRENT_RAW READINGS OTHER OUT",
     "stream-responses API_RESPONSES OUT OTHER CHECKPOINT",

@@ -11,7 +11,7 @@ from meteolake import columns as c
 from meteolake.models import forecasting, imputation, place_effects, queries, zones
 from meteolake.models.queries import CUTOFF
 from meteolake.sources.lake import read_table
-from tests.support import assert_rows, at, connected_sets, frame, reading, run_sql, write_lake
+from tests.support import assert_rows, at, connected_sets, frame, reading, records, run_sql, write_lake
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
@@ -57,6 +57,15 @@ def test_every_day_after_an_observed_one_has_a_finite_forecast(spark, lake):
     assert np.isfinite(days["forecast"]).all()
 
 
+def test_own_forecasts_fill_the_predicted_side_of_the_comparison(spark, lake):
+    sql = f"FROM daily_means WHERE fecha_analisis >= '{CUTOFF}'"
+    observed = {tuple(row.values())[:3]: row["mean_potential"] for row in records(run_sql(lake, sql, "daily_means"))}
+    predicted = {row[:3]: row.forecast for row in queries.forecast_potential(spark, lake).collect()}
+    errors = {day: observed[day] - predicted[day] for day in observed.keys() & predicted.keys()}
+    expected = [(*day, observed.get(day), predicted.get(day), errors.get(day)) for day in observed | predicted]
+    assert_rows(queries.forecast_to_gold(spark, lake), expected)
+
+
 def test_every_predicted_day_has_a_finite_correction(spark, lake):
     sql = f"""
         SELECT

@@ -3,11 +3,13 @@
 import math
 from datetime import date
 
+import pytest
+
 from meteolake import columns as c
 from meteolake.analytics.queries import approx_potential_quantiles
-from meteolake.quality import profiles, queries, raw_files, sensors, validation
+from meteolake.quality import profiles, queries, raw_files, reconciliation, sensors, validation
 from meteolake.sources.lake import read_table
-from tests.support import assert_rows, at, frame, reading, records, run_sql
+from tests.support import assert_rows, at, current_document, frame, reading, records, run_sql
 
 
 def test_every_reading_is_either_clean_or_quarantined(spark, odd_lake, tmp_path):
@@ -30,6 +32,20 @@ def test_reasons_list_every_broken_rule_in_order(spark):
     ]
 
 
+def test_the_audit_tells_each_way_in_which_silver_can_be_wrong(spark):
+    documents = [current_document(city) for city in ("", "Lost", "Doubled", "Edited", "Edited")]
+    documents.append(current_document("Shifted", region=None))
+    silver = [reading(city) for city in (None, "Stray", "Doubled", "Doubled")]
+    silver += [reading("Edited", temperature=20.01)] * 2 + [reading("Shifted", region="Norland", pais=None)]
+    documents, silver = frame(spark, "current_docs", documents), frame(spark, "readings", silver)
+
+    expected = [(None, "matches"), ("Lost", "missing"), ("Stray", "orphaned")]
+    expected += [(city, "differs") for city in ("Doubled", "Edited", "Shifted")]
+    assert_rows(reconciliation.audit_silver(documents, silver).select(c.CITY, "status"), expected)
+    with pytest.raises(reconciliation.StaleSilverError, match="3 differs, 1 missing, 1 orphaned"):
+        reconciliation.require_match(documents, silver)
+
+
 def test_drift_is_found_at_any_depth_and_under_any_name(spark):
     deep = '{"a":' * 40 + "1" + "}" * 40
     contents = [deep, '[7, {"x.y": [[null], "1"], "": {}}]', '{"never": NaN}']
