@@ -20,28 +20,14 @@ def collapse_runs(
     run can go on in another day, and only those two are then brought together per key.
     """
     state = F.struct(*values)
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    pieces = (
-        rows.withColumn("_day", period_number(F.col(time), DAY_SECONDS))
-        .withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_day)))
-        .withColumn("_next", F.lead(time).over(in_day))
-        .withColumn("_piece", F.count_if("_opens").over(in_day))
-        .groupBy(*keys, "_day", "_piece", *values)
-        .agg(
-            F.min(time).alias("run_start"),
-            F.max(time).alias("run_end"),
-            F.count("*").alias("run_length"),
-            F.max_by("_next", time).alias("next_start"),
-        )
-    )
-
     first_of_day = F.col("_piece") == 1
     at_edge = first_of_day | F.col("next_start").isNull()
     long_enough = F.col("run_length") >= min_length
     # Edge pieces share the key's null lane. Inner pieces are complete, and stay in their day's lane.
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("run_start")
     return (
-        pieces.where(at_edge | long_enough)
+        _daily_pieces(rows, keys, time, values, keep_lone=min_length <= 1)
+        .where(at_edge | long_enough)
         .withColumn("_lane", F.when(~at_edge, F.col("_day")))
         .withColumn("_opens", ~(first_of_day & state.eqNullSafe(F.lag(state).over(in_lane))))
         .withColumn("_next", F.coalesce("next_start", F.lead("run_start").over(in_lane)))
@@ -56,3 +42,33 @@ def collapse_runs(
         .where(long_enough)
         .drop("_lane", "_run")
     )
+
+
+def _daily_pieces(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], keep_lone: bool) -> DataFrame:
+    """The runs within each UTC day, the first being ``_piece`` 1.
+
+    A run is known from its first and last row, so the rows between are let go at once. Without
+    ``keep_lone``, so are the runs of a single row in the middle of a day.
+    """
+    state, in_day = F.struct(*values), Window.partitionBy(*keys, "_day").orderBy(time)
+    marks = {
+        "_number": F.row_number().over(in_day).cast("long"),
+        "_opens": ~state.eqNullSafe(F.lag(state).over(in_day)),
+        "_closes": ~state.eqNullSafe(F.lead(state).over(in_day)),
+        "_next": F.lead(time).over(in_day),
+    }
+    number, opens, closes, following = map(F.col, marks)
+    is_end = opens | closes if keep_lone else (opens != closes) | (number == 1) | following.isNull()
+    return (
+        rows.withColumn("_day", period_number(F.col(time), DAY_SECONDS))
+        .withColumns(marks)
+        .where(is_end)
+        .withColumn("_piece", F.count_if(opens).over(in_day))
+        .groupBy(*keys, "_day", "_piece", *values)
+        .agg(
+            F.min(time).alias("run_start"),
+            F.max(time).alias("run_end"),
+            (F.max(number) - F.min(number) + 1).alias("run_length"),
+            F.max_by(following, time).alias("next_start"),
+        )
+    )

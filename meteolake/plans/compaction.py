@@ -10,7 +10,7 @@ from meteolake.functions.json_text import envelope, is_json_object, is_json_obje
 from meteolake.functions.times import utc_date
 from meteolake.operators.joins import lookup, null_safe_join
 from meteolake.session import listing_in_bulk
-from meteolake.sources.raw import read_json, write_lines
+from meteolake.sources.raw import is_empty, read_json, write_lines
 from meteolake.sources.scratch import materialize
 from meteolake.sources.silver import FILE_SLOT, by_folder, is_stream_sink
 from meteolake.sources.tables import MergeTable, Partitions, finish_rewrite
@@ -21,6 +21,7 @@ COMPACTED_RAW = schemas.struct(
     file_id=schemas.LONG, doc_position=schemas.INT, landed_date=schemas.DATE, document=schemas.STRING
 )
 
+_SUMMARY = (*c.CITY_DAY, "row_count", "first_reading", "last_reading", "files_before", "files_after")
 _PARTITION_COLUMNS = T.StructType([schemas.SILVER[name] for name in c.CITY_DAY])
 _BINARY_FILE = schemas.struct(
     path=schemas.STRING, modificationTime=schemas.TIMESTAMP, length=schemas.LONG, content=T.BinaryType()
@@ -62,19 +63,20 @@ def compact_partitions(
         raise ValueError(f"{silver} is written by a stream, whose log would go on listing the old files.")
     finish_rewrite(spark, silver, c.CITY_DAY)
     table = MergeTable(spark, silver, schema or _stored_schema(spark, silver), c.CITY_DAY)
+    stored = table.read()
+    if is_empty(stored):
+        return _inventory(stored).withColumn("files_before", F.col("files_after")).select(*_SUMMARY)
     before = materialize(_folder_sizes(spark, silver), "folder-sizes")
 
     needed = F.ceil(F.col("bytes") / file_bytes)
     fragmented = before.where(F.col("files_before") > needed).select(*c.CITY_DAY, needed.alias("needed"))
-    rows = table.read().where(Partitions.of(fragmented, c.DAY).holds_row())
+    rows = stored.where(Partitions.of(fragmented, c.DAY).holds_row())
     # Where a row is stored now spreads even identical rows evenly, and in the same way on a retry.
     rows = rows.withColumn(FILE_SLOT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     rows = lookup(rows, fragmented, c.CITY_DAY, "inner")
     table.rewrite(rows.withColumn(FILE_SLOT, F.pmod(FILE_SLOT, "needed")).drop("needed"))
 
-    return null_safe_join(_inventory(table.read()), before, c.CITY_DAY).select(
-        *c.CITY_DAY, "row_count", "first_reading", "last_reading", "files_before", "files_after"
-    )
+    return null_safe_join(_inventory(table.read()), before, c.CITY_DAY).select(*_SUMMARY)
 
 
 def _folder_sizes(spark: SparkSession, silver: str) -> DataFrame:

@@ -23,6 +23,7 @@ from meteolake.operators.potential import (
 from meteolake.operators.reports import climate_report, compare_sides, extreme_days, report_changes
 from meteolake.plans.silver import store_current
 from meteolake.sources.gold import read_report, write_report
+from meteolake.sources.raw import is_empty
 from meteolake.sources.scratch import materialize
 from meteolake.sources.silver import read_silver
 from meteolake.sources.tables import LOAD, AppendTable, MergeTable, Partitions, finish_rewrite
@@ -169,5 +170,5 @@ def refresh_best_worst_days(batch: DataFrame, name: str, state: str, root: str)
 
 def _warn_of_absent_sides(totals: DataFrame, observed: str, predicted: str) -> None:
     for side, source in zip(SIDES, (observed, predicted)):
-        if not totals.where(F.isnotnull(f"{side}_count")).select().take(1):
+        if is_empty(totals.where(F.isnotnull(f"{side}_count"))):
             log.warning("No reading has the source %r, so the comparison has no differences.", source)

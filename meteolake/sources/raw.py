@@ -27,10 +27,14 @@ class EmptyInputError(ValueError):
     """A job's input has no rows, so writing would replace a table with nothing."""
 
 
+def is_empty(rows: DataFrame) -> bool:
+    """Whether there are no rows. Unlike ``DataFrame.isEmpty``, this does not start a task for every input split."""
+    return not rows.select().take(1)
+
+
 def require_rows(rows: DataFrame, what: str = "the input") -> DataFrame:
     """Return ``rows``, or fail if there are none. Counting stops at the first row."""
-    # Unlike isEmpty, take does not start a task for every input split.
-    if not rows.select().take(1):
+    if is_empty(rows):
         raise EmptyInputError(f"No rows in {what}; nothing was written.")
     return rows
 
@@ -65,7 +69,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     with listing_in_bulk(spark):
         files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         # The text reader takes twice as long over a small file, so it is used only to decompress.
-        if files.where(F.col("_metadata.file_name").rlike(_COMPRESSED)).select().take(1):
+        if not is_empty(files.where(F.col("_metadata.file_name").rlike(_COMPRESSED))):
             return _whole_files(spark.read.text(path, wholetext=True, recursiveFileLookup=True), "value")
     return _whole_files(files, "content")
 
