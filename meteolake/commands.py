@@ -19,9 +19,12 @@ from meteolake.sources.silver import read_silver
 from meteolake.streaming import ingest, monitoring, potential
 
 
-def load_current(spark: SparkSession, raw: str, silver: str, json_lines: bool = False) -> None:
-    """Replace silver with the current feed's JSON files. Fails without writing if they hold no row."""
-    loads.load_current(spark, raw, silver, multi_line=not json_lines)
+def load_current(spark: SparkSession, raw: str, silver: str, json_lines: bool = False, by_day: bool = False) -> None:
+    """Replace silver with the current feed's JSON files. Fails without writing if they hold no row.
+
+    With --by-day silver has a folder per day, and not per city and day.
+    """
+    loads.load_current(spark, raw, silver, multi_line=not json_lines, by_day=by_day)
 
 
 def load_compacted(spark: SparkSession, compacted: str, silver: str) -> None:
@@ -29,9 +32,14 @@ def load_compacted(spark: SparkSession, compacted: str, silver: str) -> None:
     loads.store_current(compaction.read_compacted(spark, compacted, schemas.CURRENT_DOCUMENT), silver)
 
 
-def load_history(spark: SparkSession, raw: str, silver: str, skip_inference: bool = False) -> None:
-    """Replace history silver with the history feed's exports: a row per reading and weather condition."""
-    loads.load_history(spark, raw, silver, infer=not skip_inference)
+def load_history(
+    spark: SparkSession, raw: str, silver: str, skip_inference: bool = False, by_day: bool = False
+) -> None:
+    """Replace history silver with the history feed's exports: a row per reading and weather condition.
+
+    With --by-day silver has a folder per day, and not per city and day.
+    """
+    loads.load_history(spark, raw, silver, infer=not skip_inference, by_day=by_day)
 
 
 def ingest_responses(spark: SparkSession, responses: str, raw: str, silver: str) -> None:

@@ -12,8 +12,8 @@ from meteolake.operators.joins import lookup, null_safe_join
 from meteolake.session import listing_in_bulk
 from meteolake.sources.raw import is_empty, read_json, write_lines
 from meteolake.sources.scratch import materialize
-from meteolake.sources.silver import FILE_SLOT, by_folder, is_stream_sink
-from meteolake.sources.tables import MergeTable, Partitions, finish_rewrite
+from meteolake.sources.silver import FILE_SLOT, by_folder
+from meteolake.sources.tables import MergeTable, Partitions, prepare_change
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -59,9 +59,7 @@ def compact_partitions(
     Returns a row per city-day, with its rows, its time span and its files before and after. A
     ``schema`` saves reading every file's own, but must name all the stored columns.
     """
-    if is_stream_sink(spark, silver):
-        raise ValueError(f"{silver} is written by a stream, whose log would go on listing the old files.")
-    finish_rewrite(spark, silver, c.CITY_DAY)
+    prepare_change(spark, silver, c.CITY_DAY)
     table = MergeTable(spark, silver, schema or _stored_schema(spark, silver), c.CITY_DAY)
     stored = table.read()
     if is_empty(stored):

@@ -13,7 +13,7 @@ from meteolake.operators.reports import best_worst_days, report_changes
 from meteolake.operators.spellings import condition_spellings, place_spellings, respell
 from meteolake.plans.gold import BEST_WORST_REPORT, build_reports, write_reports
 from meteolake.quality.validation import validate
-from meteolake.sources.silver import read_silver, write_silver
+from meteolake.sources.silver import read_silver, write_silver_by_day
 
 # One reading is what one source said of one station at one time.
 READING = (*c.PLACE, *c.POSITION, c.MEASURED_AT, c.SOURCE)
@@ -32,7 +32,7 @@ def curate(readings: DataFrame, root: str) -> DataFrame:
     cities, conditions = place_spellings(sound), condition_spellings(sound)
     respelt = respell(respell(sound, c.CITY, cities), c.CONDITION, conditions)
     described = respelt.withColumn(c.CONDITION, F.when(F.trim(c.CONDITION) != "", F.col(c.CONDITION)))
-    write_silver(latest(described, READING, _PRECEDENCE), f"{root}/readings", partition_by=[c.DAY])
+    write_silver_by_day(latest(described, READING, _PRECEDENCE), f"{root}/readings")
     return read_silver(readings.sparkSession, f"{root}/readings")
 
 

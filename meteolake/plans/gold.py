@@ -26,7 +26,7 @@ from meteolake.sources.gold import read_report, write_report
 from meteolake.sources.raw import is_empty
 from meteolake.sources.scratch import materialize
 from meteolake.sources.silver import read_silver
-from meteolake.sources.tables import LOAD, AppendTable, MergeTable, Partitions, finish_rewrite
+from meteolake.sources.tables import LOAD, AppendTable, MergeTable, Partitions, prepare_change
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +158,7 @@ def refresh_best_worst_days(batch: DataFrame, name: str, state: str, root: str)
 
     month_ends = extreme_days(mean_of_totals(touched, month_day), within=[_MONTH]).drop(c.DAY_TYPE)
     extremes = MergeTable(spark, f"{state}/extremes", month_ends.schema, [_MONTH])
-    finish_rewrite(spark, extremes.path, extremes.partition_by)
+    prepare_change(spark, extremes.path, extremes.partition_by)
     extremes.rewrite(month_ends)
     report = extreme_days(extremes.read())
     write_reports({BEST_WORST_REPORT: report}, root)

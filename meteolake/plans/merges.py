@@ -17,7 +17,7 @@ from meteolake.operators.normalize import (
 )
 from meteolake.operators.ranking import latest
 from meteolake.sources.silver import append_silver, replace_partitions
-from meteolake.sources.tables import AppendTable, MergeTable, finish_rewrite
+from meteolake.sources.tables import AppendTable, MergeTable, prepare_change
 
 # Of two documents for one reading, the greater in these columns wins.
 ARRIVAL = ("landed_at", "doc_id")
@@ -26,7 +26,7 @@ ARRIVAL = ("landed_at", "doc_id")
 def append_current(documents: DataFrame, silver: str) -> None:
     """Add a load of documents to silver as new files. Unlike the other jobs, running it twice adds them twice."""
     # A compaction that was cut short would otherwise be finished later, over the new rows.
-    finish_rewrite(documents.sparkSession, silver, c.CITY_DAY)
+    prepare_change(documents.sparkSession, silver, c.CITY_DAY)
     append_silver(normalize_current(documents), silver)
 
 
@@ -35,7 +35,7 @@ def reload_touched(documents: DataFrame, since: datetime, silver: str, at: datet
 
     The files of other city-days stay as they are. With a fixed ``at`` a second run changes no row.
     """
-    finish_rewrite(documents.sparkSession, silver, c.CITY_DAY)
+    prepare_change(documents.sparkSession, silver, c.CITY_DAY)
     touched = current_readings(documents.where(F.col("landed_at") >= since)).select(*c.CITY_DAY).distinct()
     rows = normalize_current(documents, at=at, keep=["doc_id"])
     replace_partitions(lookup(rows, touched, c.CITY_DAY, "left_semi"), silver)

@@ -1,4 +1,4 @@
-"""Full loads from the raw layer to silver."""
+"""Full loads from the raw layer to silver: a folder per city and day or, with ``by_day``, per day only."""
 
 import logging
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from meteolake import schemas
 from meteolake.functions.nested import with_text_leaves
 from meteolake.operators.normalize import current_readings, history_readings, normalize_current, normalize_history
 from meteolake.sources.raw import read_json, require_rows
-from meteolake.sources.silver import read_silver, write_silver
+from meteolake.sources.silver import read_silver, write_silver, write_silver_by_day
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,9 @@ UNIFIED_ROW = schemas.struct(
 )
 
 
-def load_current(spark: SparkSession, raw: str, silver: str, multi_line: bool = True) -> int:
+def load_current(spark: SparkSession, raw: str, silver: str, multi_line: bool = True, by_day: bool = False) -> int:
     """Replace silver with the current-feed JSON files at ``raw``, and return the number of rows."""
-    return store_current(read_json(spark, raw, schemas.CURRENT_DOCUMENT, multi_line), silver)
+    return store_current(read_json(spark, raw, schemas.CURRENT_DOCUMENT, multi_line), silver, by_day=by_day)
 
 
 def store_current(
@@ -44,27 +44,29 @@ def store_current(
     source: str = c.CURRENT_FEED,
     at: datetime | None = None,
     keep: Sequence[str] = (),
+    by_day: bool = False,
 ) -> int:
     """Replace silver with current-feed documents, and return their number.
 
     With no documents it fails before touching the table. The full count is taken during the write, so
-    the input is parsed once.
+    the input is parsed once; a stage that has to be run again can make it too high.
     """
     require_rows(documents, "the current feed")
-    counted = Observation()
-    write_silver(normalize_current(documents, source, at, keep).observe(counted, F.count("*").alias("rows")), silver)
+    counted, write = Observation(), write_silver_by_day if by_day else write_silver
+    write(normalize_current(documents, source, at, keep).observe(counted, F.count("*").alias("rows")), silver)
     log.info("Stored %d readings in %s", counted.get["rows"], silver)
     return counted.get["rows"]
 
 
-def load_history(spark: SparkSession, raw: str, silver: str, infer: bool = True) -> None:
+def load_history(spark: SparkSession, raw: str, silver: str, infer: bool = True, by_day: bool = False) -> None:
     """Replace history silver with the exports at ``raw``: a row per reading and weather condition.
 
     Inferring the schema reads every file first, so an unreadable one stops the job before it writes.
     Without ``infer`` that pass is saved and only the known fields are read; the rows are the same.
     """
     schema = None if infer else with_text_leaves(schemas.HISTORY_DOCUMENT)
-    write_silver(normalize_history(read_json(spark, raw, schema)), silver)
+    write = write_silver_by_day if by_day else write_silver
+    write(normalize_history(read_json(spark, raw, schema)), silver)
 
 
 def unify_current(documents: DataFrame, table: str) -> None:
@@ -88,4 +90,4 @@ def _replace_feed(rows: DataFrame, table: str, feed: str) -> None:
         (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
         for field in UNIFIED_ROW
     ]
-    write_silver(rows.select(*columns), f"{table}/feed={feed}", [c.DAY])
+    write_silver_by_day(rows.select(*columns), f"{table}/feed={feed}")

@@ -4,12 +4,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake import columns as c
 from meteolake.operators.normalize import normalize_current
 from meteolake.quality import agreement, deliveries, profiles, raw_files, reconciliation, sensors, validation
 from meteolake.sources.lake import read_table, split_by_time
 from meteolake.sources.scratch import scratch_path
-from meteolake.sources.silver import read_silver, write_silver
+from meteolake.sources.silver import read_silver, write_silver_by_day
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def audit_silver(
     """Load silver as it stood at one time, and test each of its city-days against all documents."""
     documents, table = read_table(spark, data_dir, "current_docs"), scratch_path(spark, "silver")
     earlier, _ = split_by_time(documents, "landed_at", [loaded_at])
-    write_silver(normalize_current(earlier, at=loaded_at), table, partition_by=[c.DAY])
+    write_silver_by_day(normalize_current(earlier, at=loaded_at), table)
     return reconciliation.audit_silver(documents, read_silver(spark, table))
 
 

@@ -25,6 +25,26 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def any_data_file(spark: SparkSession, path: str) -> list[str]:
+    """The names on the way from a folder down to one file that is not hidden; empty if there is none."""
+    filesystem, root = _resolve(spark, path)
+
+    def descend(folder) -> list[str]:
+        entries = filesystem.listStatusIterator(folder)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isFile():
+                return [name]
+            if below := descend(entry.getPath()):
+                return [name, *below]
+        return []
+
+    return descend(root)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under a folder."""
     filesystem, location = _resolve(spark, path)

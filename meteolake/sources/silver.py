@@ -64,6 +64,14 @@ def write_silver(rows: DataFrame, path: str, partition_by: Sequence[str] = CITY_
     _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
 
 
+def write_silver_by_day(rows: DataFrame, path: str) -> None:
+    """Replace the whole table, with a folder per day only. That suits many cities with few readings each.
+
+    Each file is in order of city, so a filter on one skips most of it.
+    """
+    _write(rows, path, [DAY], "overwrite", sort_by=[CITY], partitionOverwriteMode="static")
+
+
 def append_silver(rows: DataFrame, path: str, partition_by: Sequence[str] = CITY_DAY) -> None:
     """Add rows to the table."""
     _write(rows, path, partition_by, "append")
@@ -90,7 +98,11 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
-    writer = by_folder(rows, partition_by).write.options(**options).partitionBy(*partition_by)
+def _write(
+    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, sort_by: Sequence[str] = (), **options: str
+) -> None:
+    arranged = by_folder(rows, partition_by)
+    if sort_by:
+        arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
     with writing_on_all_cores(rows.sparkSession):
-        writer.parquet(path, mode=mode, compression="snappy")
+        arranged.write.options(**options).partitionBy(*partition_by).parquet(path, mode=mode, compression="snappy")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from meteolake import schemas
 from meteolake.sources import filesystem
 from meteolake.sources.scratch import cached, store
-from meteolake.sources.silver import read_silver, replace_partitions, write_silver
+from meteolake.sources.silver import is_stream_sink, read_silver, replace_partitions, write_silver
 
 LOAD = "load"
 
@@ -94,7 +94,7 @@ class MergeTable:
         A ``change`` whose name was seen before is skipped, which makes it safe to replay sums. Without a
         name, ``combine`` itself must be indifferent to repeated rows.
         """
-        finish_rewrite(self.spark, self.path, self.partition_by)
+        prepare_change(self.spark, self.path, self.partition_by)
         if change and _is_applied(self.spark, self.path, _checked_name(change)):
             return
         if self._begin_as_first(change):
@@ -104,7 +104,7 @@ class MergeTable:
             self.rewrite(combine(stored.unionByName(incoming)), change)
 
     def rewrite(self, rows: DataFrame, change: str | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in. Call ``finish_rewrite`` before deriving them."""
+        """Replace the partitions that ``rows`` fall in. Call ``prepare_change`` before deriving them."""
         change = _checked_name(change or uuid4().hex)
         folder = filesystem.WorkFolder(self.spark, f"{self.path}/_staged", change)
         staged = store(rows, folder.path)
@@ -129,8 +129,16 @@ class MergeTable:
         return True
 
 
-def finish_rewrite(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
-    """Finish a rewrite that an earlier run staged but did not get to the end of, if there is one."""
+def prepare_change(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Check that a table can be changed in place, and finish any rewrite that an earlier run left staged."""
+    if not filesystem.exists(spark, path):
+        return
+    if is_stream_sink(spark, path):
+        raise ValueError(f"{path} is written by a stream, whose log would not show the change.")
+    file = filesystem.any_data_file(spark, path)
+    if file and [folder.partition("=")[0] for folder in file[:-1]] != list(partition_by):
+        raise ValueError(f"{path} is not partitioned by {', then '.join(partition_by)}.")
+
     for name in filesystem.children(spark, f"{path}/_staged"):
         folder, change = f"{path}/_staged/{name}", name.rpartition(".")[0]
         if filesystem.exists(spark, f"{folder}/_READY") and not _is_applied(spark, path, change):

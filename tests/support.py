@@ -1,9 +1,14 @@
 """Building small inputs, and comparing results."""
 
+import io
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -139,9 +144,43 @@ def assert_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+@contextmanager
+def written_plans(spark) -> Iterator[list[str]]:
+    """The plan of everything that is written in a ``with`` block, intermediate tables included."""
+    plans, frame_class = [], type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def recording_writer(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    with patch.object(frame_class, "write", property(recording_writer)):
+        yield plans
+
+
+@cache
+def run_once(query, spark, lake: str) -> tuple[pa.Table, str]:
+    """A named query's result and the plans of all its steps, shared by the tests that look at either."""
+    with written_plans(spark) as plans:
+        result = query(spark, lake)
+    plans.append(plan_of(result))
+    return result.toArrow(), "\n".join(plans)
+
+
 def assert_matches_sql(query, spark, lake: str) -> None:
     """A named query returns the columns, types and rows of its SQL statement."""
-    sql, actual = crosscheck.sql_for(query), query(spark, lake).toArrow()
+    assert_is_sql_result(query(spark, lake).toArrow(), crosscheck.sql_for(query), lake)
+
+
+def assert_is_sql_result(actual: pa.Table, sql: str, lake: str) -> None:
+    """A result has the columns, types and rows of a SQL statement."""
     if crosscheck.omits_load_time(sql):
         assert actual[c.LOADED_AT].null_count == 0
         actual = actual.drop_columns(c.LOADED_AT)

@@ -17,7 +17,7 @@ from tests.support import assert_rows, current_document, history_document, write
 # Each command's arguments. Names in capitals stand for inputs, and OUT for the folder that it must fill.
 INVOCATIONS = [
     "load-current CURRENT_RAW OUT",
-    "load-history HISTORY_RAW OUT --skip-inference",
+    "load-history HISTORY_RAW OUT --skip-inference --by-day",
     "ingest-responses API_RESPONSES OTHER OUT",
     "snapshot API_RESPONSES OTHER OUT",
     "ingest-new CURRENT_RAW OUT CHECKPOINT; audit-silver CURRENT_RAW OUT",

@@ -1,11 +1,8 @@
 """The shape of the plans that Spark runs, on which their cost at scale depends."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 
 from meteolake import columns as c
 from meteolake.catalog import named_queries
@@ -14,6 +11,7 @@ from meteolake.operators.observations import daily_means
 from meteolake.operators.ranking import latest
 from meteolake.plans import gold
 from meteolake.sources.lake import read_table
+from tests.support import plan_of, run_once, written_plans
 
 # These need Unicode normalization, JSON of unknown depth or NumPy. All others stay in the JVM.
 USE_PYTHON = {
@@ -27,35 +25,14 @@ USE_PYTHON = {
 }
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """The plan of everything that is written during the test, intermediate tables included."""
-    plans, frame_class = [], type(spark.range(0))
-    writer_of = frame_class.write.fget
-
-    def recording_writer(rows):
-        plans.append(plan_of(rows))
-        return writer_of(rows)
-
-    monkeypatch.setattr(frame_class, "write", property(recording_writer))
-    return plans
-
-
 @pytest.fixture
 def readings(spark, sample_lake):
     return read_table(spark, sample_lake, "readings")
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, data_root, written_plans, name):
-    result = named_queries()[name](spark, str(data_root / "sf0.001"))
-    plans = "\n".join([*written_plans, plan_of(result)])
+def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, sample_lake, name):
+    _, plans = run_once(named_queries()[name], spark, sample_lake)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
     assert all("partial_" in below for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plans))
     assert bool(re.search("EvalPython|InPandas|InArrow", plans)) == (name in USE_PYTHON)
@@ -86,6 +63,7 @@ def test_only_each_tasks_latest_row_of_a_key_is_shuffled(readings):
     assert re.search("WindowGroupLimit .* 1, Partial", below_shuffle)
 
 
-def test_publishing_scans_the_readings_once(readings, written_plans, tmp_path):
-    gold.publish_reports(readings, str(tmp_path))
-    assert len(re.findall(rf"FileScan parquet \[[^\]]*{c.TEMPERATURE}", "\n".join(written_plans))) == 1
+def test_publishing_scans_the_readings_once(spark, readings, tmp_path):
+    with written_plans(spark) as plans:
+        gold.publish_reports(readings, str(tmp_path))
+    assert len(re.findall(rf"FileScan parquet \[[^\]]*{c.TEMPERATURE}", "\n".join(plans))) == 1

@@ -55,6 +55,14 @@ def test_current_files_become_typed_silver(spark, tmp_path, table):
     assert any(name.startswith("ciudad=Alba/fecha_analisis=2024-03-05/") for name in data_files(table))
 
 
+def test_a_load_by_day_puts_a_days_cities_in_order_in_one_file(spark, tmp_path, table):
+    raw = write_files(tmp_path / "raw", **{city: current_document(city) for city in ("Cora", "007", "Brea", "Alba")})
+    silver.load_current(spark, raw, table, by_day=True)
+    (file,) = data_files(table)
+    assert file.startswith("fecha_analisis=2024-03-05/part-")
+    assert [row[c.CITY] for row in records(read_silver(spark, table))] == ["007", "Alba", "Brea", "Cora"]
+
+
 def test_an_empty_or_missing_input_leaves_silver_as_it_was(spark, tmp_path, table):
     silver.load_current(spark, write_files(tmp_path / "raw", a=current_document()), table)
     before = data_files(table)
@@ -231,6 +239,27 @@ def test_compaction_splits_large_partitions_and_leaves_compact_ones(spark, table
     assert_rows(read_silver(spark, table, schemas.TRACED_SILVER), fragmented)
 
 
+@pytest.mark.parametrize("layout", [[], [c.DAY], [c.DAY, c.CITY], [c.SOURCE, *c.CITY_DAY], [*c.CITY_DAY, c.SOURCE]])
+def test_compacting_and_reloading_refuse_a_table_with_another_layout(spark, table, layout):
+    for _ in range(2):
+        append_silver(frame(spark, "readings", [reading()]), table, layout)
+    with pytest.raises(ValueError, match="is not partitioned by"):
+        compaction.compact_partitions(spark, table)
+    documents = frame(spark, "current_docs", [delivered(1, "2024-03-06", current_document())])
+    with pytest.raises(ValueError, match="is not partitioned by"):
+        merges.reload_touched(documents, at("2024-03-06"), table)
+    assert_rows(read_silver(spark, table), [reading()] * 2)
+
+
+def test_an_upsert_leaves_no_trace_in_a_table_that_is_not_its_own(spark, table, aside):
+    documents = frame(spark, "current_docs", [delivered(1, "2024-03-06", current_document())])
+    silver.store_current(documents, table)
+    before = set(Path(table).rglob("*"))
+    with pytest.raises(ValueError, match=f"is not partitioned by {c.UTC_DAY}"):
+        merges.upsert_current(documents, "batch", table, aside)
+    assert set(Path(table).rglob("*")) == before
+
+
 def test_a_stopped_compaction_loses_neither_old_rows_nor_those_appended_since(spark, table, fragmented, monkeypatch):
     def stopped_overwrite(rows, path, partition_by):
         shutil.rmtree(f"{path}/ciudad=007")

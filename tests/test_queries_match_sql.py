@@ -4,14 +4,15 @@ import pytest
 
 from meteolake import crosscheck
 from meteolake.catalog import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_is_sql_result, assert_matches_sql, run_once
 
 QUERIES = {name: query for name, query in named_queries().items() if crosscheck.sql_for(query)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, lake, name):
-    assert_matches_sql(QUERIES[name], spark, lake)
+    result, _ = run_once(QUERIES[name], spark, lake)
+    assert_is_sql_result(result, crosscheck.sql_for(QUERIES[name]), lake)
 
 
 @pytest.mark.usefixtures("as_if_large")
