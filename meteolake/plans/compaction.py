@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from meteolake import columns as c
 from meteolake import schemas
-from meteolake.functions.json_text import envelope, is_json_object, is_json_object_array, json_documents
+from meteolake.functions.json_text import envelope, is_blank, json_documents
 from meteolake.functions.times import utc_date
 from meteolake.operators.joins import lookup, null_safe_join
 from meteolake.session import listing_in_bulk
@@ -32,17 +32,18 @@ def compact_raw(files: DataFrame, compacted: str, unreadable: str) -> DataFrame:
     """Replace ``compacted`` with the documents of archived ``files`` as JSON Lines, and return them.
 
     There is a folder per day of landing, and each line names the file and position of its document.
-    Blank and malformed files go unchanged to the table ``unreadable``.
+    Files that are blank or cannot be decoded whole go unchanged to the table ``unreadable``.
     """
-    content = F.col("content")
-    documents = files.select(
+    decoded = files.withColumn("documents", json_documents(F.col("content"), schemas.STRING))
+    is_whole = F.forall("documents", F.isnotnull).eqNullSafe(True)
+    documents = decoded.select(
         "file_id",
         utc_date(F.col("landed_at")).alias("landed_date"),
-        F.posexplode(json_documents(content, schemas.STRING)).alias("doc_position", "document"),
+        F.posexplode(F.when(is_whole, F.col("documents"))).alias("doc_position", "document"),
     )
     lines = documents.select("landed_date", envelope(F.col("document"), "file_id", "doc_position"))
     write_lines(by_folder(lines, ["landed_date"]), compacted, ["landed_date"])
-    files.where(~is_json_object(content) & ~is_json_object_array(content)).write.parquet(unreadable, "overwrite")
+    decoded.where(~is_whole | is_blank(F.col("content"))).drop("documents").write.parquet(unreadable, "overwrite")
     return files.sparkSession.read.json(compacted, COMPACTED_RAW).select(*COMPACTED_RAW.names)
 
 

@@ -203,6 +203,12 @@ def test_compacted_raw_files_decode_to_the_same_documents(spark, lake, table, as
     assert_rows(spark.read.parquet(aside), unreadable)
 
 
+def test_a_file_beyond_the_limits_of_the_json_parser_is_set_aside_whole(spark, tmp_path, table, aside):
+    raw = write_files(tmp_path / "raw", usual=current_document(), huge=[{}, {"text": "x" * 21_000_000}, {}])
+    assert compaction.compact_raw(read_files(spark, raw), table, aside).count() == 1
+    assert_rows(spark.read.parquet(aside).select("file_name"), [("huge.json",)])
+
+
 def test_a_raw_folder_gives_the_same_documents_once_compacted(spark, tmp_path, table, aside):
     raw = write_files(tmp_path / "raw", a=current_document(humidity=61.5), b=[current_document("Brea")] * 2)
     write_files(tmp_path / "raw" / "later", a=current_document("007", temperature="n/a"))
