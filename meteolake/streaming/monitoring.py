@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 SILENCE_MINUTES = 200
 
+# Every state store writes files in every batch, and a row per hour needs only a few.
+_HEALTH_STATE_STORES = 2
+
 
 def watch_fetch_health(responses: DataFrame, path: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Keep a table of outcomes per UTC hour, and log an alert when under half of an hour's are accepted.
@@ -51,7 +54,7 @@ def watch_fetch_health(responses: DataFrame, path: str, checkpoint: str, every:
             _log_alerts(changed)
             table.merge(changed.withColumn(c.UTC_DAY, day), newest, name)
 
-    for_each_batch(hours, store, checkpoint, every)
+    for_each_batch(hours, store, checkpoint, every, _HEALTH_STATE_STORES)
     return table.read().drop(c.UTC_DAY)
 
 

@@ -5,21 +5,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from meteolake.session import listing_in_bulk, writing_on_all_cores
+from meteolake.session import listing_in_bulk, setting, shuffle_partitions, writing_on_all_cores
 from meteolake.sources.tables import MergeTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
-    """Run a stream until what has arrived is done or, with an interval ``every``, until it is stopped."""
+def run(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    every: str | None = None,
+    partitions: int | None = None,
+) -> None:
+    """Run a stream until what has arrived is done or, with an interval ``every``, until it is stopped.
+
+    Its shuffles, and so its state stores, have as many ``partitions`` as the session's unless told otherwise.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with listing_in_bulk(spark), writing_on_all_cores(spark):
-        writer.trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
+        with setting(spark, "spark.sql.shuffle.partitions", str(partitions or shuffle_partitions(spark))):
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        query.awaitTermination()
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None = None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Call ``handle`` with each micro-batch and its name, which is the same when the batch is replayed."""
 
@@ -27,7 +42,8 @@ def for_each_batch(
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query}-{number}")
 
-    run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(with_name), checkpoint, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(with_name)
+    run(stream.sparkSession, writer, checkpoint, every, partitions)
 
 
 def fold_into_table(

@@ -5,6 +5,8 @@ The corrupt files and bodies here are made up for the tests.
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -177,7 +179,7 @@ def test_a_stop_between_silver_and_quarantine_leaves_each_response_once(
 
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path, table, checkpoint):
     def run(*times):
-        rows = arrow_table("current_docs", [delivered(1, "2024-03-09", current_document(time=time)) for time in times])
+        rows = arrow_table("current_docs", [delivered(1, "2024-03-09", current_document(time=text)) for text in times])
         stream = stream_as(spark, deliver(tmp_path / "in", rows), "current_docs")
         return monitoring.track_reporting_sessions(stream, table, checkpoint).drop(*c.PLACE)
 
@@ -194,3 +196,31 @@ def test_an_alert_is_logged_and_late_successes_clear_it(spark, tmp_path, table,
     assert run(response(1, 200, {}), response(2, 500), response(3, None))
     assert "Only 1 of 3 responses accepted in the hour from 2024-03-05 10:00:00+00:00" in caplog.text
     assert not run(response(4, 200, {}))
+    assert len(list(Path(checkpoint).glob("state/0/[0-9]*"))) == 2
+
+
+def test_with_an_interval_a_stream_goes_on_taking_what_arrives(spark, tmp_path, table, checkpoint):
+    def land(city):
+        rows = arrow_table("current_docs", [delivered(1, "2024-03-06", current_document(city))])
+        pq.write_table(rows, tmp_path / "arriving")
+        (tmp_path / "arriving").rename(source / f"{city}.parquet")
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not Path(checkpoint, "commits", str(number)).exists():
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    source = tmp_path / "in"
+    source.mkdir()
+    stream = stream_as(spark, str(source), "current_docs")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(potential.track_latest_conditions, stream, table, checkpoint, every="1 second")
+        try:
+            for number, city in enumerate(["Alba", "Brea"]):
+                land(city)
+                wait_for_batch(number)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(job.result().select(c.CITY), [("Alba",), ("Brea",)])
