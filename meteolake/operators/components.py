@@ -7,6 +7,7 @@ with the length of its chains.
 """
 
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from meteolake.sources.scratch import materialize
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 _BATCHES_AT_ONCE = 100
+_EDGES_PER_TASK = 1_000_000
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -26,8 +28,10 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simplified(edges.toDF("a", "b")), "edges")
     passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
+    while count := edges.count():
+        # The fuller a chunk is, the further its nodes see, and the fewer passes are needed.
+        chunks = edges.coalesce(ceil(count / _EDGES_PER_TASK))
+        leaders = materialize(_leaders(chunks, seed=len(passes)), "leaders")
         edges = materialize(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)), "edges")
         passes.append(leaders)
 
