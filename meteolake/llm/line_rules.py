@@ -41,9 +41,11 @@ BOILERPLATE_PHRASES = (
     "terms of (?:service|use)",
 )
 
-_MENU_SEPARATOR = r"\s[|»›>·•](?=\s|$)"
+_LONE_LINK = rf"(?i)^\PL*+(?:{'|'.join(NAVIGATION_PHRASES)})\PL*$"
+_NOTICE = rf"(?i)(?:^|\W)(?:{'|'.join(BOILERPLATE_PHRASES)})"
+_MENU_SEPARATORS = "|»›>·•"
 _SENTENCE_MARK = "[.!?…。！？؟।]"
-_STRAY_MARK = r"[#*$%&|<>{}\\^~]|[!?](?=[!?])"
+_STRAY_SYMBOLS = r"#*$%&|<>{}\\^~"
 _SYMBOL = "[#*$%&|<>]"
 
 
@@ -115,22 +117,26 @@ def _broken_rule(line: Column, limits: Limits) -> Column:
     def is_littered(marks: Column) -> Column:
         return (marks >= 3) & (100 * marks > limits.max_stray_percent * F.length(line).cast("long"))
 
-    is_link = line.rlike(rf"(?i)^\PL*+(?:{'|'.join(NAVIGATION_PHRASES)})\PL*$")
-    is_notice = (F.length(line) <= limits.notice_chars) & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
-    return (
-        F.when(~line.rlike(WORD), None)
-        .when(is_link | _let(is_menu, _count(line, _MENU_SEPARATOR)), "navigation")
-        .when(is_notice, "boilerplate")
-        .when(~line.rlike(_SENTENCE_MARK) | _let(is_littered, _count(line, _STRAY_MARK)), "punctuation")
-    )
+    def first_broken(has_marks: Column) -> Column:
+        separators = F.when(has_marks, _count(line, rf"\s[{_MENU_SEPARATORS}](?=\s|$)")).otherwise(0)
+        stray_marks = F.when(has_marks, _count(line, f"[{_STRAY_SYMBOLS}]|[!?](?=[!?])")).otherwise(0)
+        return (
+            F.when(~line.rlike(WORD), None)
+            .when(line.rlike(_LONE_LINK) | _let(is_menu, separators), "navigation")
+            .when((F.length(line) <= limits.notice_chars) & line.rlike(_NOTICE), "boilerplate")
+            .when(~line.rlike(_SENTENCE_MARK) | _let(is_littered, stray_marks), "punctuation")
+        )
+
+    # Few lines have any of these marks, and one search for them all is cheaper than a count of each kind.
+    return _let(first_broken, line.rlike(f"[{_MENU_SEPARATORS}{_STRAY_SYMBOLS}!?]"))
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs more than once."""
+    """How many words lie in a window of ``width`` words that occurs more than once, going by 64-bit hashes."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
-            return window["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+            return window["hash"].isin(F.get(ordered, place - 1)["hash"], F.get(ordered, place + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -138,12 +144,14 @@ def _repeated_words(words: Column, width: int) -> Column:
         return _total(F.transform(starts, lambda start, place: F.least(F.lit(width), F.get(starts, place + 1) - start)))
 
     def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
+        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(_let(covered, _let(repeated_starts, F.sort_array(numbered))))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+    def window_at(first: Column, start: Column) -> Column:
+        return F.xxhash64(first, *(F.get(words, start + offset) for offset in range(1, width)))
+
+    windows = F.transform(F.slice(words, 1, F.size(words) - width + 1), window_at)
     return F.when(F.size(words) > width, _let(count, windows)).otherwise(0)
 
 
