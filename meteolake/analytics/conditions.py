@@ -19,10 +19,10 @@ def condition_penalty(readings: DataFrame, drop: float = SHARP_DROP) -> DataFram
     """
     place_month = [*c.PLACE, "month"]
     rows = observations(readings).select(*c.PLACE, F.trunc(c.DAY, "month").alias("month"), c.CONDITION, c.POTENTIAL)
-    normals = rows.groupBy(*place_month).agg(F.avg(c.POTENTIAL).alias("normal"))
+    normals = rows.groupBy(*place_month).agg(F.avg(c.POTENTIAL).alias("normal"), F.count("*").alias("readings"))
     departure = F.col(c.POTENTIAL) - F.col("normal")
     by_place = (
-        lookup(rows, normals, place_month)
+        lookup(rows, normals, place_month, counted="readings")
         .groupBy(*c.PLACE, c.CONDITION)
         .agg(
             F.count("*").alias("rows"),

@@ -21,17 +21,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(names), same, how).drop(*names.values())
 
 
-def salt_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], counted: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides, so that a join on it too spreads each hot key of ``left`` over tasks.
 
     Only the rows of ``right`` with a hot key are copied. A key is hot by its share of the rows, so
-    there are fewer hot keys than pieces, whatever the data, and their list can be broadcast.
+    there are fewer hot keys than pieces, whatever the data, and their list can be broadcast. If ``right``
+    has a row per key whose column ``counted`` is the number of rows in ``left``, those are not counted again.
 
     A row's salt follows from its values, so a task that is run again must give the same ones. Sums of
     doubles may not: store ``left`` first if it has any.
     """
     pieces = _PIECES_PER_TASK * shuffle_partitions(left.sparkSession)
-    sizes = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes = (right.select(*keys, counted) if counted else left.groupBy(*keys).count()).toDF(*keys, "_rows")
     share = F.try_divide(F.col("_rows"), sizes.agg(F.sum("_rows")).scalar())
     hot = F.broadcast(sizes.select(*keys, F.ceil(share * pieces).alias("_salts")).where("_salts > 1"))
 
@@ -45,13 +48,15 @@ def salt_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tup
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", counted: str | None = None
+) -> DataFrame:
     """Join many ``rows`` to a smaller ``table`` of unknown size, null keys matching.
 
     The table is stored and measured. Within the session's broadcast threshold it is broadcast, and
-    ``rows`` are not shuffled at all; beyond it the join is salted.
+    ``rows`` are not shuffled at all; beyond it the join is salted, as ``salt_hot_keys`` describes.
     """
     stored, size = measure(table, "lookup")
     if size <= broadcast_threshold(rows.sparkSession):
         return null_safe_join(rows, F.broadcast(stored), keys, how)
-    return null_safe_join(*salt_hot_keys(rows, stored, keys), [*keys, SALT], how).drop(SALT)
+    return null_safe_join(*salt_hot_keys(rows, stored, keys, counted), [*keys, SALT], how).drop(SALT)
