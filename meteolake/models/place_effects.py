@@ -7,11 +7,11 @@ remains is one equation per country and day, however many places there are:
     sum over the day's places of (the day's effect - the mean effect of the place's days)
         = sum over the day's places of (the day's mean - the place's plain mean)
 
-Its matrix is the Laplacian of a graph of days, in which two days are tied by the places they share.
+They are solved by preconditioned conjugate gradients, for all countries at once and without forming a matrix.
+Each step scans the places and shuffles a row per country and day. The number of steps hardly depends on the
+length of the calendar, because the preconditioner settles both single days and slow drifts.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,138 +21,115 @@ from meteolake.operators.joins import lookup
 from meteolake.operators.observations import MEAN, daily_means
 from meteolake.sources.scratch import materialize
 
-# One task solves the equations of a country with up to this many days: a matrix of 32 MB.
-DIRECT_DAYS = 2000
+# The next correction only estimates the remaining error, so it must be this much below the accuracy asked for.
+_SAFETY = 1e-3
+# Corrections cannot get much smaller than this in double precision.
+_NOISE = 1e-12
 
-# The iterative solution is final once no day's places are off by more than this on average.
-_TOLERANCE = 1e-11
+_COUNTRY_SLOT = [c.COUNTRY, "slot"]
 
-_COUNTRY_DAY = [c.COUNTRY, "day"]
 
-
-def adjusted_potential(readings: DataFrame, direct_days: int = DIRECT_DAYS) -> DataFrame:
+def adjusted_potential(readings: DataFrame, accuracy: float = 1e-3) -> DataFrame:
     """Each place's plain mean of daily potential, and its level with the weather of its days taken out.
 
     Among places that share days, directly or through others, the effects of those days average zero.
-    If a country has more than ``direct_days`` days, the equations are solved across the cluster.
+    Levels are within ``accuracy`` of the exact solution.
     """
+    daily = materialize(daily_means(readings), "daily")
+    # A slot is a day's number among those of its country, so a country's values fit one array.
+    slot = F.row_number().over(Window.partitionBy(c.COUNTRY).orderBy(c.DAY)) - 1
+    calendar = daily.groupBy(c.COUNTRY, c.DAY).agg(F.count("*").alias("places")).withColumn("slot", slot)
     series = materialize(
-        daily_means(readings)
+        lookup(daily, calendar, [c.COUNTRY, c.DAY], counted="places")
         .groupBy(*c.PLACE)
         .agg(
-            F.collect_list(F.struct(F.unix_date(c.DAY).alias("day"), MEAN)).alias("days"),
+            F.sort_array(F.collect_list(F.struct("slot", MEAN))).alias("days"),
             F.avg(MEAN).alias("plain_potential"),
+            F.avg("slot").alias("mean_slot"),
         ),
         "place-series",
     )
-    place_days = series.select(*c.PLACE, "plain_potential", F.inline("days"))
-    calendars = place_days.groupBy(c.COUNTRY).agg(F.count_distinct("day").alias("days"))
-    longest = calendars.agg(F.max("days")).first()[0] or 0
-    effects = _solve_directly(series) if longest <= direct_days else _solve_iteratively(place_days, longest)
-    return (
-        lookup(place_days, effects, _COUNTRY_DAY)
-        .groupBy(*c.PLACE)
-        .agg(
-            F.count("*").alias("observed_days"),
-            F.max("plain_potential").alias("plain_potential"),
-            F.avg(F.col("plain_potential") - F.col("effect")).alias("adjusted_potential"),
-        )
+    effects = _centred(_solve(series, max(accuracy * _SAFETY, _NOISE)), series)
+    return _with_mean_over_own_days(series, effects, "effect").select(
+        *c.PLACE,
+        F.size("days").cast("long").alias("observed_days"),
+        "plain_potential",
+        (F.col("plain_potential") - F.col("mean")).alias("adjusted_potential"),
     )
 
 
-def _solve_directly(series: DataFrame) -> DataFrame:
-    """The effect of each country and day. Places are summed in batches; only the days' matrix is solved."""
-
-    def sum_equations(batches):
-        for batch in batches:
-            for country, places in batch.groupby("country"):
-                days, column = np.unique(np.concatenate(places.days.to_list()), return_inverse=True)
-                lengths = places.days.map(len).to_numpy()
-                present = np.zeros((len(places), len(days)))
-                present[np.repeat(np.arange(len(places)), lengths), column] = 1
-                ties = np.triu(present.T @ (present / lengths[:, None]))
-                excess = np.bincount(column, np.concatenate((places.means - places.plain).to_list()))
-                a, b = ties.nonzero()
-                yield pd.DataFrame(
-                    {"country": country, "a": days[a], "b": days[b], "tie": ties[a, b], "excess": excess[a] * (a == b)}
-                )
-
-    def solve(entries: pd.DataFrame) -> pd.DataFrame:
-        days = np.unique(entries.a)
-        a, b = np.searchsorted(days, entries.a), np.searchsorted(days, entries.b)
-        ties = np.zeros((len(days), len(days)))
-        ties[a, b] = ties[b, a] = entries.tie
-        group = np.arange(len(days))
-        for tied in ties > 0:
-            group[np.isin(group, group[tied])] = group[tied].min()
-        # Adding each connected set's sum of effects to its equations pins that sum to zero.
-        matrix = np.diag(ties.sum(axis=1)) - ties + (group[:, None] == group)
-        effects = np.linalg.solve(matrix, np.bincount(a, entries.excess))
-        return pd.DataFrame({"country": entries.country.iat[0], "day": days, "effect": effects})
-
-    places = series.select(c.COUNTRY, "days.day", f"days.{MEAN}", "plain_potential")
-    return (
-        places.toDF("country", "days", "means", "plain")
-        .hint("rebalance", "country")
-        .sortWithinPartitions("country")
-        .mapInPandas(sum_equations, "country string, a int, b int, tie double, excess double")
-        .groupBy("country", "a", "b")
-        .agg(F.sum("tie").alias("tie"), F.sum("excess").alias("excess"))
-        .groupBy("country")
-        .applyInPandas(solve, "country string, day int, effect double")
-        .withColumnRenamed("country", c.COUNTRY)
+def _solve(series: DataFrame, tolerance: float) -> DataFrame:
+    """An ``effect`` for each country and slot that solves the equations."""
+    later = Window.partitionBy(c.COUNTRY).orderBy(F.desc("slot"))
+    state = (
+        series.select(c.COUNTRY, "plain_potential", "mean_slot", F.size("days").alias("length"), F.inline("days"))
+        .groupBy(*_COUNTRY_SLOT)
+        .agg(
+            F.count("*").alias("places"),
+            F.sum(1 / F.col("length")).alias("place_shares"),
+            F.sum(F.col("slot") - F.col("mean_slot")).alias("leverage"),
+            F.sum(F.col(MEAN) - F.col("plain_potential")).alias("residual"),
+        )
+        .withColumns({"stiffness": F.sum("leverage").over(later), "effect": F.lit(0.0)})
+        .transform(_with_correction)
+        .withColumn("direction", F.col("correction"))
     )
+    state = materialize(state, "effects")
+    while not state.where(F.abs("correction") > tolerance).isEmpty():
+        state = materialize(_conjugate_step(state, series, tolerance), "effects")
+    return state
 
 
-def _solve_iteratively(place_days: DataFrame, days: int) -> DataFrame:
-    """The same effects by conjugate gradients, for all countries at once and without forming any matrix.
+def _with_correction(state: DataFrame) -> DataFrame:
+    """Estimate how far each effect is still off: by what its own equation lacks, plus a drift along the calendar.
 
-    Each step is one pass over the place-days. Every equation is scaled by its number of places, so where
-    places overlap well a dozen or two steps are enough; in exact arithmetic ``days`` steps always are.
+    The drift takes the days for a chain of springs. The ``stiffness`` of the one before a day is how firmly the
+    places that span it hold the later days to the earlier ones; it is at least a half, or 0 if there is none.
     """
-    equations = place_days.groupBy(*_COUNTRY_DAY).agg(
-        F.count("*").alias("places"), F.sum(F.col(MEAN) - F.col("plain_potential")).alias("residual")
-    )
-    state = materialize(equations.withColumns({"effect": F.lit(0.0), "direction": _scaled_residual()}), "effects")
-    for _ in range(2 * days + 1):
-        if state.where(F.abs(_scaled_residual()) > _TOLERANCE).isEmpty():
-            return _centred(state, place_days)
-        state = materialize(_conjugate_step(state, place_days), "effects")
-    raise ArithmeticError("The effects of the days did not converge.")
+    country, residual = Window.partitionBy(c.COUNTRY), F.col("residual")
+    pull = F.sum(residual).over(country.orderBy(F.desc("slot")))
+    stretched = state.withColumn("stretch", F.when(F.col("stiffness") > 0.25, pull / F.col("stiffness")).otherwise(0.0))
+    drift = F.sum("stretch").over(country.orderBy("slot"))
+    return stretched.withColumn("correction", residual / F.col("places") + drift).drop("stretch")
 
 
-def _conjugate_step(state: DataFrame, place_days: DataFrame) -> DataFrame:
+def _conjugate_step(state: DataFrame, series: DataFrame, tolerance: float) -> DataFrame:
     """The next ``effect``, ``residual`` and ``direction`` of each day. A country that is solved stays put."""
-    direction, residual = F.col("direction"), F.col("residual")
-    # A place has one row per day here, and so has a country in the state.
-    place, country = Window.partitionBy(*c.PLACE), Window.partitionBy(c.COUNTRY)
-    images = (
-        lookup(place_days, state.select(*_COUNTRY_DAY, direction), _COUNTRY_DAY)
-        .withColumn("excess", direction - F.avg(direction).over(place))
-        .groupBy(*_COUNTRY_DAY)
-        .agg(F.sum("excess").alias("image"))
-    )
-    norm = F.sum(residual * _scaled_residual()).over(country)
-    is_open = F.max(F.abs(_scaled_residual())).over(country) > _TOLERANCE
-    length = F.when(is_open, norm / F.sum(direction * F.col("image")).over(country)).otherwise(0.0)
+    direction, residual, correction = map(F.col, ("direction", "residual", "correction"))
+    means = _with_mean_over_own_days(series, state, "direction").select(c.COUNTRY, "mean", F.inline("days"))
+    image = F.col("places") * direction - F.col("means")
+    country = Window.partitionBy(c.COUNTRY)
+    norm = F.sum(residual * correction).over(country)
+    is_open = F.max(F.abs(correction)).over(country) > tolerance
+    length = F.when(is_open, norm / F.sum(direction * image).over(country)).otherwise(0.0)
     return (
-        state.join(images, _COUNTRY_DAY)
+        state.join(means.groupBy(*_COUNTRY_SLOT).agg(F.sum("mean").alias("means")), _COUNTRY_SLOT)
         .withColumns({"length": length, "last_norm": F.when(is_open, norm)})
         .withColumn("effect", F.col("effect") + F.col("length") * direction)
-        .withColumn("residual", residual - F.col("length") * F.col("image"))
-        .withColumn("direction", _scaled_residual() + F.coalesce(norm / F.col("last_norm"), F.lit(0.0)) * direction)
+        .withColumn("residual", residual - F.col("length") * image)
+        .transform(_with_correction)
+        .withColumn("direction", correction + F.coalesce(norm / F.col("last_norm"), F.lit(0.0)) * direction)
         .select(*state.columns)
     )
 
 
-def _centred(effects: DataFrame, place_days: DataFrame) -> DataFrame:
+def _with_mean_over_own_days(series: DataFrame, state: DataFrame, value: str) -> DataFrame:
+    """Add to each place the ``mean`` that a column of the state has over the place's days."""
+    vectors = state.groupBy(c.COUNTRY).agg(
+        F.sort_array(F.collect_list(F.struct("slot", value)))[value].alias("vector"),
+        F.sum("place_shares").alias("places"),
+    )
+    total = F.aggregate("days", F.lit(0.0), lambda total, day: total + F.col("vector")[day["slot"]])
+    return lookup(series, vectors, [c.COUNTRY], counted="places").withColumn("mean", total / F.size("days"))
+
+
+def _centred(effects: DataFrame, series: DataFrame) -> DataFrame:
     """The effects shifted to average zero over each set of days that places connect."""
     days = materialize(effects.withColumn("node", F.monotonically_increasing_id()), "days")
-    following = F.lead("node").over(Window.partitionBy(*c.PLACE).orderBy("day"))
-    ties = lookup(place_days, days.select(*_COUNTRY_DAY, "node"), _COUNTRY_DAY).select("node", following)
+    slots = F.col("days.slot")
+    steps = F.zip_with(slots, F.slice(slots, 2, F.size(slots)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    ties = series.select(c.COUNTRY, F.inline(steps)).distinct()
+    for end in "ab":
+        ties = ties.join(days.select(*_COUNTRY_SLOT, "node").toDF(c.COUNTRY, end, f"node_{end}"), [c.COUNTRY, end])
     centred = F.col("effect") - F.avg("effect").over(Window.partitionBy("component"))
-    return with_component(days, "node", ties).select(*_COUNTRY_DAY, centred.alias("effect"))
-
-
-def _scaled_residual() -> Column:
-    return F.col("residual") / F.col("places")
+    return with_component(days, "node", ties.select("node_a", "node_b")).withColumn("effect", centred)

@@ -1,8 +1,10 @@
 """Zones of similar climate."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import logging
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake import columns as c
@@ -10,15 +12,26 @@ from meteolake.functions.measures import nine_decimals
 from meteolake.operators.observations import MEAN, observations
 from meteolake.sources.scratch import materialize
 
-FEATURES = ("mean_temperature", "sd_temperature", "mean_humidity")
+log = logging.getLogger(__name__)
 
-_STARTS = 5
+FEATURES = ("mean_temperature", "sd_temperature", "mean_humidity")
 
 
-def climate_zones(readings: DataFrame, zones: int = 5, min_observations: int = 30, seed: int = 1) -> DataFrame:
+def climate_zones(
+    readings: DataFrame,
+    zones: int = 5,
+    min_observations: int = 30,
+    seed: int = 1,
+    max_spread: float = 0.55,
+    starts: int = 10,
+) -> DataFrame:
     """Group places by k-means on their standardised warmth, its variation and their humidity.
 
-    Zones are numbered from 1, the coldest. Places with few observations are left out.
+    Zones are numbered from 1, the coldest. All are used unless there are fewer distinct climates, and every
+    place is nearest to the mean of its own. Places with few observations are left out.
+
+    While more than ``max_spread`` of the variance lies within zones, another start is tried. If none of
+    ``starts`` gets below that, the best is taken with a warning.
     """
     places = materialize(
         observations(readings)
@@ -42,18 +55,49 @@ def climate_zones(readings: DataFrame, zones: int = 5, min_observations: int = 3
     if count == 0:
         return places.withColumn("zone", F.lit(None).cast("int"))
     scaled = [(feature - mean) / (deviation or 1.0) for feature, mean, deviation in zip(features, means, deviations)]
-    points = places.withColumn("features", array_to_vector(F.array(*scaled)))
+    points = places.withColumn("point", F.array(*scaled))
 
-    model = _fit(points, zones, seed)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    zone_of = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return model.transform(points).select(*places.columns, zone_of[F.col("prediction")].alias("zone"))
+    fits, allowed = [], max_spread * count * sum(map(bool, deviations))
+    for start in range(starts):
+        fits.append(_settle(points, _first_centres(points, zones, seed + start), zones))
+        if min(fits)[0] <= allowed:
+            break
+    else:
+        log.warning("The places form no compact zones: over %s of their variance lies within zones.", max_spread)
+    _, centres = min(fits)
+    return points.select(*places.columns, (_nearest(sorted(centres))["zone"] + 1).alias("zone"))
 
 
-def _fit(points: DataFrame, zones: int, seed: int) -> KMeansModel:
-    """Fit k-means. Now and then a centre ends up without places, and another start is tried."""
-    for start in range(_STARTS):
-        model = KMeans(k=zones, seed=seed + start, initSteps=zones, maxIter=300, tol=1e-4).fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return model
+def _first_centres(points: DataFrame, zones: int, seed: int) -> list[list[float]]:
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    return [centre.tolist() for centre in KMeans(k=zones, seed=seed, initSteps=zones).fit(vectors).clusterCenters()]
+
+
+def _settle(points: DataFrame, centres: list[list[float]], zones: int) -> tuple[float, list[list[float]]]:
+    """Move each centre to its places' mean until no place changes zone. Returns the squared distances too.
+
+    A zone without places starts again at the place that is furthest from its centre. Both moves lower
+    the sum of squared distances, so they come to an end.
+    """
+    while True:
+        point = F.col("point")
+        found = points.select(point, _nearest(centres).alias("own")).groupBy("own.zone")
+        found = found.agg(
+            F.array(*(F.avg(point[axis]) for axis in range(len(FEATURES)))).alias("mean"),
+            F.sum("own.distance").alias("spread"),
+            F.when(F.min(point) != F.max(point), F.max(F.struct("own.distance", point))).alias("furthest"),
+        ).collect()
+        means = [zone.mean for zone in sorted(found)]
+        outliers = [zone.furthest for zone in found if zone.furthest]
+        if len(means) < zones and outliers:
+            means.append(max(outliers).point)
+        elif points.where(_nearest(means)["zone"] != _nearest(centres)["zone"]).isEmpty():
+            return sum(zone.spread for zone in found), means
+        centres = means
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` from a point to the nearest centre, and that centre's number as ``zone``."""
+    distances = (sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres)
+    options = [F.struct(distance.alias("distance"), F.lit(zone).alias("zone")) for zone, distance in enumerate(distances)]
+    return F.array_min(F.array(*options))

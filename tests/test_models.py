@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -168,6 +169,12 @@ def test_there_are_as_many_zones_as_distinct_climates_allow(spark, temperatures)
     assert_sound_zones(zones.climate_zones(frame(spark, "readings", rows), min_observations=1).toPandas())
 
 
+def test_zones_that_start_out_empty_or_unsettled_do_not_stay_so(spark, monkeypatch):
+    monkeypatch.setattr(zones, "_first_centres", lambda *_: [[0.0, 0.0, 0.0], *([90.0 + n, 0.0, 0.0] for n in range(4))])
+    rows = [reading(f"Place {n}", temperature=1.3**n) for n in range(14)]
+    assert_sound_zones(zones.climate_zones(frame(spark, "readings", rows), min_observations=1).toPandas())
+
+
 def levels_by_least_squares(lake):
     daily = run_sql(lake, "FROM daily_means", uses="daily_means").to_pandas()
     cells = [((row.ciudad, row.pais), (row.pais, row.fecha_analisis)) for row in daily.itertuples()]
@@ -184,8 +191,12 @@ def levels_by_least_squares(lake):
     return expected
 
 
+def exact_levels(spark, lake):
+    return place_effects.adjusted_potential(read_table(spark, lake, "readings"), accuracy=1e-7)
+
+
 def test_adjusted_potential_is_the_least_squares_solution(spark, lake):
-    assert_rows(queries.adjusted_place_potential(spark, lake), levels_by_least_squares(lake))
+    assert_rows(exact_levels(spark, lake), levels_by_least_squares(lake))
 
 
 @pytest.fixture
@@ -200,11 +211,15 @@ def chained_lake(tmp_path):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_adjusted_potential_of_loosely_connected_places(spark, chained_lake):
-    assert_rows(queries.adjusted_place_potential(spark, chained_lake), levels_by_least_squares(chained_lake))
+    assert_rows(exact_levels(spark, chained_lake), levels_by_least_squares(chained_lake))
 
 
-@pytest.mark.parametrize("name", ["sample_lake", "chained_lake"])
-def test_a_calendar_too_long_for_one_task_gives_the_same_levels(spark, request, name):
-    lake = request.getfixturevalue(name)
-    levels = place_effects.adjusted_potential(read_table(spark, lake, "readings"), direct_days=5)
-    assert_rows(levels, levels_by_least_squares(lake))
+def test_years_of_barely_overlapping_places_take_few_passes(spark, tmp_path):
+    rng, start = random.Random(2), at("2018-01-01 12:00")
+    days = {f"Link {n}": range(7 * n, 7 * n + rng.randint(8, 12)) for n in range(300)}
+    rows = [reading(city, start + timedelta(day), rng.uniform(0, 30)) for city in days for day in days[city]]
+    lake = write_lake(tmp_path, readings=rows)
+    with patch.object(place_effects, "_conjugate_step", wraps=place_effects._conjugate_step) as step:
+        levels = {row.ciudad: row.adjusted_potential for row in queries.adjusted_place_potential(spark, lake).collect()}
+    assert levels == pytest.approx({row[0]: row[-1] for row in levels_by_least_squares(lake)}, abs=1e-3)
+    assert step.call_count < 25
