@@ -51,10 +51,11 @@ def extreme_days(daily: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def report_changes(report: DataFrame, previous: DataFrame) -> DataFrame:
+def report_changes(report: DataFrame, previous: DataFrame, with_removed: bool = False) -> DataFrame:
     """Each entry of a best and worst days report beside that of a ``previous`` one.
 
     Its ``change`` is ``new`` if there was none, ``kept`` if day and condition are the same, else ``moved``.
+    ``with_removed`` adds the previous entries that are gone, as ``removed``.
     """
     entry = [*c.PLACE, c.DAY_TYPE]
     before = previous.select(
@@ -66,7 +67,11 @@ def report_changes(report: DataFrame, previous: DataFrame) -> DataFrame:
     )
     same = F.col(c.DAY).eqNullSafe(F.col("previous_day")) & F.col(c.CONDITION).eqNullSafe(F.col("previous_condition"))
     change = F.when(F.col("existed").isNull(), "new").when(same, "kept").otherwise("moved")
-    return null_safe_join(report, before, entry, "left").withColumn("change", change).drop("existed")
+    changes = null_safe_join(report, before, entry, "left").withColumn("change", change)
+    if with_removed:
+        removed = null_safe_join(before, report, entry, "left_anti").withColumn("change", F.lit("removed"))
+        changes = changes.unionByName(removed, allowMissingColumns=True)
+    return changes.drop("existed")
 
 
 def rank_days(daily: DataFrame) -> DataFrame:

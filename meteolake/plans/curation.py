@@ -13,6 +13,7 @@ from meteolake.operators.reports import best_worst_days, report_changes
 from meteolake.operators.spellings import condition_spellings, place_spellings, respell
 from meteolake.plans.gold import BEST_WORST_REPORT, build_reports, write_reports
 from meteolake.quality.validation import validate
+from meteolake.sources.scratch import materialize
 from meteolake.sources.silver import read_silver, write_silver_by_day
 
 # One reading is what one source said of one station at one time.
@@ -39,8 +40,10 @@ def curate(readings: DataFrame, root: str) -> DataFrame:
 def publish_curated_reports(readings: DataFrame, curated: str, root: str) -> DataFrame:
     """Curate the readings under ``curated``, and replace the three reports under ``root`` from the result.
 
-    Returns the published best and worst days, each beside what the uncurated readings give.
+    Returns the published best and worst days, each beside what the uncurated readings give. Entries that
+    only those have, such as the ones of a misspelt city, come too, as ``removed``.
     """
     reports = build_reports(curate(readings, curated))
     write_reports(reports, root)
-    return report_changes(reports[BEST_WORST_REPORT], best_worst_days(readings))
+    plain = materialize(best_worst_days(readings), "plain-report")
+    return report_changes(reports[BEST_WORST_REPORT], plain, with_removed=True)

@@ -14,13 +14,16 @@ WITH days AS (
     WINDOW place AS (PARTITION BY ciudad, pais)
 )
 SELECT
-    ciudad, pais, day AS fecha_analisis, mean AS promedio_potencial, tipo_dia, condition AS descripcion_clima,
+    coalesce(entry.ciudad, plain.ciudad) AS ciudad, coalesce(entry.pais, plain.pais) AS pais, day AS fecha_analisis,
+    mean AS promedio_potencial, coalesce(entry.tipo_dia, plain.tipo_dia) AS tipo_dia, condition AS descripcion_clima,
     plain.fecha_analisis AS previous_day, plain.descripcion_clima AS previous_condition,
     plain.promedio_potencial AS previous_potential,
     CASE
         WHEN plain.tipo_dia IS NULL THEN 'new'
+        WHEN entry.tipo_dia IS NULL THEN 'removed'
         WHEN day = previous_day AND condition IS NOT DISTINCT FROM previous_condition THEN 'kept'
         ELSE 'moved'
     END AS change
-FROM curated LEFT JOIN report_best_worst_days AS plain USING (ciudad, pais, tipo_dia)
-WHERE tipo_dia IS NOT NULL
+FROM (FROM curated WHERE tipo_dia IS NOT NULL) AS entry
+FULL JOIN report_best_worst_days AS plain
+    ON entry.ciudad = plain.ciudad AND entry.pais = plain.pais AND entry.tipo_dia = plain.tipo_dia

@@ -36,6 +36,14 @@ def test_a_faulty_reload_does_not_replace_a_sound_reading(spark, tmp_path):
     assert_rows(quarantine.select("reasons"), [("bad_humidity",)])
 
 
+def test_entries_that_curation_takes_away_are_reported(spark, tmp_path):
+    rows = [reading(), reading(time="2024-03-05 11:00"), reading("ALBA"), reading(None), reading("Brea", humidity=255)]
+    changes = curation.publish_curated_reports(frame(spark, "readings", rows), f"{tmp_path}/c", f"{tmp_path}/gold")
+    removed = [(city, None, potential, "removed") for city, potential in [("ALBA", 15.0), (None, 15.0), ("Brea", -5.5)]]
+    found = changes.select(c.CITY, c.DAILY_MEAN, "previous_potential", "change")
+    assert_rows(found, [("Alba", 15.0, 15.0, "kept"), *removed])
+
+
 def test_a_fault_code_no_longer_makes_the_worst_day(spark, tmp_path):
     rows = [reading(time=f"2024-03-0{day} 10:00", temperature=value) for day, value in enumerate([30, 10, -999], 1)]
     changes = curation.publish_curated_reports(frame(spark, "readings", rows), f"{tmp_path}/c", f"{tmp_path}/gold")
