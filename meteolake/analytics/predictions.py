@@ -7,7 +7,13 @@ from meteolake import columns as c
 from meteolake.functions.measures import nine_decimals
 from meteolake.functions.times import DAY_SECONDS, HOUR_SECONDS, period_number, periods_between
 from meteolake.operators.joins import lookup
-from meteolake.operators.observations import all_present, daily_sides, observations_and_predictions
+from meteolake.operators.observations import (
+    all_present,
+    daily_sides,
+    is_observation,
+    is_prediction,
+    observations_and_predictions,
+)
 from meteolake.operators.ranking import most_frequent
 from meteolake.sources.scratch import materialize
 
@@ -52,7 +58,8 @@ def prediction_in_force(readings: DataFrame, valid_hours: int = 3) -> DataFrame:
     after its own time. The one for the latest time wins, then the latest issue.
 
     The winner is also the last to expire, so a running maximum in time order finds it and nothing is
-    joined. Time is cut into days, and a prediction is copied into each day that it is in force on.
+    joined. Time is cut into slots of ``valid_hours``, so a prediction is in force in two at most, and of
+    those that come into force together only the winner is sorted.
     """
     time, issued, is_observed = F.col(c.MEASURED_AT), F.col("issued_at"), F.col("is_observed")
     validity = F.make_dt_interval(hours=F.lit(valid_hours))
@@ -64,16 +71,23 @@ def prediction_in_force(readings: DataFrame, valid_hours: int = 3) -> DataFrame:
         .withColumn("since", F.greatest(time, issued))
     )
     until = F.when(is_observed, time).otherwise(time + validity)
-    days = F.sequence(period_number(F.col("since"), DAY_SECONDS), period_number(until, DAY_SECONDS))
+    slot_seconds = max(valid_hours, 1) * HOUR_SECONDS
+    slots = F.sequence(period_number(F.col("since"), slot_seconds), period_number(until, slot_seconds))
+    moment = F.greatest("since", F.timestamp_seconds(F.col("slot") * slot_seconds)).alias(c.MEASURED_AT)
 
-    so_far = Window.partitionBy(*c.PLACE, "day").orderBy("since")
+    so_far = Window.partitionBy(*c.PLACE, "slot").orderBy(time)
     prediction = F.struct(time.alias("predicted_for"), issued, F.col("value").alias("predicted"))
     return (
-        events.withColumn("day", F.explode(days))
-        .withColumn("newest", F.max(F.when(~is_observed, prediction)).over(so_far))
-        .where(is_observed)
+        events.withColumn("slot", F.explode(slots))
+        .groupBy(*c.PLACE, "slot", moment)
+        .agg(
+            F.max(F.when(is_observed, F.col("value"))).alias("observed"),
+            F.max(F.when(~is_observed, prediction)).alias("newest"),
+        )
+        .withColumn("newest", F.max("newest").over(so_far))
+        .where(F.isnotnull("observed"))
         .withColumn("newest", F.when(time <= F.col("newest.predicted_for") + validity, F.col("newest")))
-        .select(*c.PLACE, time, F.col("value").alias("observed"), "newest.*")
+        .select(*c.PLACE, time, "observed", "newest.*")
         .withColumn("difference", F.col("observed") - F.col("predicted"))
     )
 
@@ -83,17 +97,17 @@ def condition_confusion(readings: DataFrame) -> DataFrame:
 
     An hour's condition on either side is its most frequent one.
     """
-    sides = {"observed_condition": c.OBSERVED, "predicted_condition": c.PREDICTED}
+    sides = {"observed_condition": is_observation(), "predicted_condition": is_prediction()}
     source, condition = F.col(c.SOURCE), F.col(c.CONDITION)
     hours = (
-        readings.where(source.isin(*sides.values()) & all_present(*c.PLACE, c.MEASURED_AT, c.CONDITION))
+        readings.where((is_observation() | is_prediction()) & all_present(*c.PLACE, c.MEASURED_AT, c.CONDITION))
         .groupBy(*c.PLACE, period_number(F.col(c.MEASURED_AT), HOUR_SECONDS).alias("hour"), source, condition)
         .count()
         .groupBy(*c.PLACE, "hour")
         .agg(
             *(
-                most_frequent(F.when(source == label, condition), F.col("count")).alias(side)
-                for side, label in sides.items()
+                most_frequent(F.when(is_on_side, condition), F.col("count")).alias(side)
+                for side, is_on_side in sides.items()
             )
         )
     )

@@ -12,7 +12,7 @@ from meteolake.functions.measures import HUMIDITY_RANGE, TEMPERATURE_RANGE, ener
 from meteolake.models.features import pressure_anomaly, sun_phase
 from meteolake.models.regression import fit_linear, group_effects
 from meteolake.operators.joins import lookup
-from meteolake.operators.observations import all_present, observations
+from meteolake.operators.observations import all_present, is_observation, observations
 
 # Conditions are free text, so only this many of the most frequent ones become classes.
 CONDITION_CLASSES = 32
@@ -25,7 +25,7 @@ def impute_humidity(readings: DataFrame, cutoff: date) -> DataFrame:
     Humidity follows pressure and the time of day in the same way everywhere, around each place's own level.
     """
     usable = readings.where(
-        (F.col(c.SOURCE) == c.OBSERVED) & all_present(*c.PLACE_DAY) & F.col(c.TEMPERATURE).between(*TEMPERATURE_RANGE)
+        is_observation() & all_present(*c.PLACE_DAY) & F.col(c.TEMPERATURE).between(*TEMPERATURE_RANGE)
     )
     driest, wettest = HUMIDITY_RANGE
     is_training = (F.col(c.DAY) < cutoff) & F.col(c.HUMIDITY).between(driest, wettest)

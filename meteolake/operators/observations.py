@@ -1,6 +1,9 @@
 """The readings that analyses rely on. Unlike the gold reports, they leave out fault codes."""
 
 import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,28 @@ from meteolake.sources.scratch import materialize
 
 MEAN = "mean_potential"
 
+_labels = ContextVar("source_labels", default=(c.OBSERVED, c.PREDICTED))
+
+
+@contextmanager
+def source_labels(observed: str = c.OBSERVED, predicted: str = c.PREDICTED) -> Iterator[None]:
+    """Name the sources that the checks, analyses and models called in a ``with`` block take for each side."""
+    token = _labels.set((observed, predicted))
+    try:
+        yield
+    finally:
+        _labels.reset(token)
+
+
+def is_observation() -> Column:
+    """Whether a reading's source is the observed one."""
+    return F.col(c.SOURCE) == _labels.get()[0]
+
+
+def is_prediction() -> Column:
+    """Whether a reading's source is the predicted one."""
+    return F.col(c.SOURCE) == _labels.get()[1]
+
 
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
@@ -29,13 +54,13 @@ def sound_readings(readings: DataFrame, when: str = c.DAY) -> DataFrame:
 
 def observations(readings: DataFrame, when: str = c.DAY) -> DataFrame:
     """The sound readings that were observed. Repeats count."""
-    return sound_readings(readings.where(F.col(c.SOURCE) == c.OBSERVED), when)
+    return sound_readings(readings.where(is_observation()), when)
 
 
 def observations_and_predictions(readings: DataFrame, when: str = c.DAY) -> DataFrame:
     """The sound readings that were observed or predicted, with ``is_observed`` to tell them apart."""
-    both = readings.where(F.col(c.SOURCE).isin(c.OBSERVED, c.PREDICTED))
-    return sound_readings(both, when).withColumn("is_observed", F.col(c.SOURCE) == c.OBSERVED)
+    both = readings.where(is_observation() | is_prediction())
+    return sound_readings(both, when).withColumn("is_observed", is_observation())
 
 
 def daily_means(readings: DataFrame) -> DataFrame:

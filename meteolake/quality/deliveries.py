@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake import columns as c
+from meteolake.functions.geo import is_position
 from meteolake.functions.measures import TEMPERATURE_RANGE
 from meteolake.functions.times import (
     HOUR_SECONDS,
@@ -15,7 +16,7 @@ from meteolake.functions.times import (
     utc_date,
 )
 from meteolake.operators.normalize import city_name, current_readings, has_reading_key, history_readings
-from meteolake.operators.observations import all_present
+from meteolake.operators.observations import all_present, is_observation
 from meteolake.operators.quantiles import GROUP_SIZE, order_statistics
 from meteolake.operators.responses import ACCEPTED, outcome
 from meteolake.operators.runs import collapse_runs
@@ -62,7 +63,7 @@ def backfill_plan(readings: DataFrame) -> DataFrame:
 
     A place is expected up to the latest day that any place has. A gap that reaches it is ``still_open``.
     """
-    observed = (F.col(c.SOURCE) == c.OBSERVED) & all_present(*c.PLACE_DAY, c.TEMPERATURE, c.HUMIDITY)
+    observed = is_observation() & all_present(*c.PLACE_DAY, c.TEMPERATURE, c.HUMIDITY)
     resumed = F.col("resumed")
     breaks = materialize(
         readings.where(observed)
@@ -130,22 +131,29 @@ def reading_revisions(documents: DataFrame) -> DataFrame:
 
 
 def history_gaps(history: DataFrame) -> DataFrame:
-    """The ranges of hours to export again: those that silver lacks between a site's first hour and its last."""
+    """The ranges of hours to export again: those that silver lacks since a site's first.
+
+    Only a site with a name and a valid position can be asked for. It is expected up to the latest hour
+    that any site has, and a gap that reaches that hour is ``still_open``.
+    """
     site, hour, resumed = [c.CITY, *c.POSITION], F.col("hour"), F.col("resumed")
-    return (
+    breaks = materialize(
         history_readings(history)
-        .where(all_present(c.HISTORY_TIME))
+        .where(all_present(c.CITY, c.HISTORY_TIME) & is_position(*map(F.col, c.POSITION)))
         .select(*site, period_number(F.col(c.HISTORY_TIME), HOUR_SECONDS).alias("hour"))
         .distinct()
         .withColumn("resumed", F.lead(hour).over(Window.partitionBy(*site).orderBy(hour)))
-        .where(resumed > hour + 1)
-        .select(
-            *site,
-            F.timestamp_seconds((hour + 1) * HOUR_SECONDS).alias("gap_start"),
-            F.timestamp_seconds((resumed - 1) * HOUR_SECONDS).alias("gap_end"),
-            (resumed - hour - 1).alias("missing_hours"),
-        )
+        .where(resumed.isNull() | (resumed > hour + 1)),
+        "breaks",
     )
+    gap_end = F.coalesce(resumed - 1, breaks.agg(F.max(hour)).scalar())
+    return breaks.select(
+        *site,
+        F.timestamp_seconds((hour + 1) * HOUR_SECONDS).alias("gap_start"),
+        F.timestamp_seconds(gap_end * HOUR_SECONDS).alias("gap_end"),
+        (gap_end - hour).alias("missing_hours"),
+        resumed.isNull().alias("still_open"),
+    ).where("missing_hours > 0")
 
 
 def reconcile_history(history: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from meteolake.functions.geo import is_position
 from meteolake.functions.measures import is_finite, nine_decimals
 from meteolake.functions.times import HOUR_SECONDS, period_number
 from meteolake.operators.joins import lookup
-from meteolake.operators.observations import MEAN, all_present, located_daily_means, observations
+from meteolake.operators.observations import MEAN, all_present, is_observation, located_daily_means, observations
 from meteolake.operators.places import NEIGHBOUR_KM
 from meteolake.operators.proximity import HUB, Neighbourhoods
 from meteolake.operators.ranking import latest
@@ -24,7 +24,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 4, min_hours: int = 3) -
     values = [c.TEMPERATURE, c.HUMIDITY]
     place_time = [*c.PLACE, c.MEASURED_AT]
     usable = all_present(*place_time, c.HUMIDITY) & is_finite(F.col(c.TEMPERATURE))
-    rows = readings.where((F.col(c.SOURCE) == c.OBSERVED) & usable).select(*place_time, c.LOADED_AT, *values)
+    rows = readings.where(is_observation() & usable).select(*place_time, c.LOADED_AT, *values)
     series = latest(rows, place_time, by=[c.LOADED_AT, *values])
     return (
         collapse_runs(series, c.PLACE, c.MEASURED_AT, values, min_readings)
@@ -60,7 +60,7 @@ def station_offsets(readings: DataFrame) -> DataFrame:
     shared = hours.groupBy(*place_hour).agg(F.count("*").alias("stations"), F.sum(own).alias("total"))
     offset = own - (F.col("total") - own) / (F.col("stations") - 1)
     return (
-        lookup(hours, shared.where("stations > 1"), place_hour, "inner")
+        lookup(hours, shared.where("stations > 1"), place_hour, "inner", counted="stations")
         .groupBy(*c.PLACE, *c.POSITION)
         .agg(
             F.count("*").alias("shared_hours"),

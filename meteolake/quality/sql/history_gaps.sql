@@ -3,8 +3,9 @@ WITH present AS (
     SELECT DISTINCT ciudad, latitud, longitud, floor(epoch(fecha_hora_utc) / 3600)::BIGINT AS hour
     FROM history_rows
     WHERE origin = 'document' AND fecha_hora_utc IS NOT NULL
+        AND ciudad IS NOT NULL AND abs(latitud) <= 90 AND abs(longitud) <= 180
 ), missing AS (
-    SELECT ciudad, latitud, longitud, unnest(generate_series(min(hour), max(hour))) AS hour
+    SELECT ciudad, latitud, longitud, unnest(generate_series(min(hour), (SELECT max(hour) FROM present))) AS hour
     FROM present
     GROUP BY ciudad, latitud, longitud
     EXCEPT
@@ -14,6 +15,6 @@ WITH present AS (
 )
 SELECT
     ciudad, latitud, longitud, to_timestamp(min(hour) * 3600) AS gap_start, to_timestamp(max(hour) * 3600) AS gap_end,
-    count(*) AS missing_hours
+    count(*) AS missing_hours, max(hour) = (SELECT max(hour) FROM present) AS still_open
 FROM numbered
 GROUP BY ciudad, latitud, longitud, gap

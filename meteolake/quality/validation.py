@@ -7,13 +7,14 @@ from meteolake import columns as c
 from meteolake.functions.geo import is_position
 from meteolake.functions.measures import HUMIDITY_RANGE, PRESSURE_RANGE, TEMPERATURE_RANGE
 from meteolake.operators.observations import all_present
+from meteolake.operators.observations import is_observation
 from meteolake.sources.silver import read_silver, write_split
 
 
 def rules() -> dict[str, Column]:
     """What must be true of a reading, by the reason given when it is false or unknown."""
     pressure = F.col(c.PRESSURE)
-    observed_after_load = (F.col(c.SOURCE) == c.OBSERVED) & (F.col(c.MEASURED_AT) > F.col(c.LOADED_AT))
+    observed_after_load = is_observation() & (F.col(c.MEASURED_AT) > F.col(c.LOADED_AT))
     return {
         "no_place": (F.trim(c.CITY) != "") & (F.trim(c.COUNTRY) != ""),
         "no_time": all_present(c.MEASURED_AT, c.DAY),
