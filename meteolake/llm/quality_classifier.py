@@ -14,6 +14,8 @@ from meteolake.llm.training import collect_features, labelled_sample, minimise,
 
 # One in so many sampled rows of each label is kept from the network, to set the temperature.
 _CALIBRATION_EVERY = 5
+# Features that hardly vary are mostly noise, so standardising must not blow them up.
+_LEAST_SCALE = 0.25
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Network:
     @classmethod
     def fit(cls, features: np.ndarray, targets: np.ndarray, weights: np.ndarray, units: int, decay: float) -> "Network":
         """The network of least weighted cross-entropy, from a fixed random start."""
-        centre, scale = features.mean(axis=0), features.std(axis=0) + 0.02
+        centre, scale = features.mean(axis=0), features.std(axis=0) + _LEAST_SCALE
         inputs = _with_ones((features - centre) / scale)
 
         def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,8 +24,8 @@ from meteolake.llm.words import MIXER, Words, lower_letters, split_words
 _TERM_BYTES = range(3, 13)
 # A term's rate is taken as if its text were so many words longer, or one word could condemn a short text.
 _PRIOR_WORDS = 100
-# A term is a feature only if its documents' mean grade is so many standard errors above the overall mean.
-_MIN_TREND = 3.0
+# What lies within so many standard errors of chance is no evidence, for a term in the corpus or in one text.
+_SIGNIFICANT = 3.0
 
 
 class Sparse(NamedTuple):
@@ -40,12 +40,19 @@ class Sparse(NamedTuple):
         return np.bincount(self.rows, self.values * weights[self.columns], height)
 
 
+class Terms(NamedTuple):
+    """The hashes of some terms in ascending order, and how often each occurs per word of harmless text."""
+
+    hashes: np.ndarray
+    usual_rates: np.ndarray
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Two weights for each of ``terms``, and an ascending threshold between each two of ``grades``."""
 
     grades: np.ndarray
-    terms: np.ndarray
+    terms: Terms
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -75,7 +82,7 @@ def fit_severity(
     """Learn the grades in ``label``, whole numbers of which the lowest means harmless.
 
     The model is fitted on at most ``sample_rows`` documents, spread evenly over the grades and weighted
-    back. It takes the ``max_terms`` terms that go most clearly with high grades, and ``penalty`` drives the
+    back. It takes the ``max_terms`` terms that go most clearly with harm, and ``penalty`` drives the
     weights of needless ones to zero. Null ids and labels are passed over. With one grade only, every text
     gets it; with none, grade 0.
     """
@@ -96,7 +103,8 @@ def fit_severity(
     (columns, bounds), (values, _) = (from_lists(rows[name].combine_chunks()) for name in ("columns", "values"))
     grades, ranks = np.unique(rows["label"].to_numpy(), return_inverse=True)
     features = Sparse(owners(np.diff(bounds)), columns, values)
-    return SeverityModel(grades, terms, *_fit(features, 2 * len(terms), ranks, sampling_weights(rows), penalty))
+    weights, thresholds = _fit(features, 2 * len(terms.hashes), ranks, sampling_weights(rows), penalty)
+    return SeverityModel(grades, terms, weights, thresholds)
 
 
 def grade_toxicity(documents: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
@@ -109,20 +117,28 @@ def grade_toxicity(documents: DataFrame, model: SeverityModel, text_column: str
     return with_fields(documents, map_texts(model.predict, result, text_of(text_column)))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The hashes, in order, of the terms whose presence rises most clearly with the grade."""
-    mean, spread = sample.agg(F.avg("label"), F.stddev_pop("label")).first()
-    if not spread:
-        return np.zeros(0, np.int64)
+def _telling_terms(sample: DataFrame, limit: int) -> Terms:
+    """The terms whose texts are most clearly more often harmful than texts in general."""
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        counts = _term_counts(split_words(lower_letters(texts)))
-        return to_lists(counts.columns, bounds_of(np.bincount(counts.rows, minlength=len(texts))))
+    def count_terms(texts: pa.Array) -> pa.Array:
+        rows, terms, counts = _term_counts(split_words(lower_letters(texts)))
+        return to_lists(to_struct(term=terms, count=counts), bounds_of(np.bincount(rows, minlength=len(texts))))
 
-    found = sample.select("label", F.explode(map_texts(distinct_terms, "array<bigint>", F.col("text"))).alias("term"))
-    trend = (F.avg("label") - mean) * F.sqrt(F.count("*")) / spread
-    telling = found.groupBy("term").agg(F.round(trend, 6).alias("trend")).where(F.col("trend") >= _MIN_TREND)
-    return np.sort(telling.orderBy(F.desc("trend"), "term").limit(limit).toArrow()["term"].to_numpy())
+    lowest, size = sample.agg(F.min("label"), F.count("*")).first()
+    is_harmful = F.col("label") > F.lit(lowest)
+    words = map_texts(lambda texts: pa.array(split_words(lower_letters(texts)).counts), "bigint", F.col("text"))
+    harmful, harmless_words = sample.agg(F.count_if(is_harmful), F.sum(F.when(~is_harmful, words))).first()
+    if not harmful:
+        return Terms(np.zeros(0, np.int64), np.zeros(0))
+    share, texts = harmful / size, F.count("*")
+    found = F.inline(map_texts(count_terms, "array<struct<term bigint, count bigint>>", F.col("text")))
+    terms = sample.select("label", found).groupBy("term").agg(
+        ((F.count_if(is_harmful) - share * texts) / F.sqrt(share * (1 - share) * texts)).alias("evidence"),
+        (F.sum(F.when(is_harmful, 0).otherwise(F.col("count"))) / max(harmless_words, 1)).alias("usual_rate"),
+    )
+    telling = terms.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "term").limit(limit)
+    telling = telling.toArrow().sort_by("term")
+    return Terms(telling["term"].to_numpy(), telling["usual_rate"].to_numpy())
 
 
 def _term_counts(words: Words, among: np.ndarray | None = None) -> Sparse:
@@ -144,12 +160,18 @@ def _term_counts(words: Words, among: np.ndarray | None = None) -> Sparse:
     return Sparse(cells >> 32, distinct[cells & 0xFFFFFFFF], counts)
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> Sparse:
-    """Two features per term: its damped count, which a long text does not dilute, and its rate per 100 words."""
+def _features(texts: pa.Array, terms: Terms) -> Sparse:
+    """Two features per term: its damped count, which a long text does not dilute, and its rate per 100 words.
+
+    Only occurrences beyond what a harmless text of that length could have are counted.
+    """
     words = split_words(lower_letters(texts))
-    rows, found, counts = _term_counts(words, terms)
-    values = np.column_stack([np.log1p(counts), 100 * counts / (words.counts[rows] + _PRIOR_WORDS)])
-    return Sparse(np.repeat(rows, 2), (2 * terms.searchsorted(found)[:, None] + [0, 1]).ravel(), values.ravel())
+    rows, found, counts = _term_counts(words, terms.hashes)
+    term, length = terms.hashes.searchsorted(found), words.counts[rows]
+    expected = terms.usual_rates[term] * length
+    excess = np.maximum(counts - expected - _SIGNIFICANT * np.sqrt(expected), 0)
+    values = np.column_stack([np.log1p(excess), 100 * excess / (length + _PRIOR_WORDS)])
+    return Sparse(np.repeat(rows, 2), (2 * term[:, None] + [0, 1]).ravel(), values.ravel())
 
 
 def _fit(
