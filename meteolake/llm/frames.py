@@ -12,6 +12,9 @@ from meteolake.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The 64-bit words of the bitmap that sifts ids. Only those that are used get broadcast.
+_BITMAP_WORDS = 2**21
+
 
 def text_of(column: Column | str) -> Column:
     """A column as text that is never null, with broken UTF-8 replaced."""
@@ -32,6 +35,23 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def sift(rows: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` may be among ``ids``, and those where it surely is not, without shuffling either.
+
+    A bitmap of bounded size decides. The more ids there are, the more rows it leaves to an exact join.
+    """
+
+    def place(side: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(side[column].cast("long"))
+        return F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), F.call_function("shiftleft", F.expr("1L"), hashed % 64)
+
+    word, bit = place(ids)
+    bitmap = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = place(rows)
+    is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
+
+
 def with_prefix_sums(
     rows: DataFrame, groups: Sequence[str], ranges: Column, order: Sequence[str], value: str
 ) -> DataFrame:

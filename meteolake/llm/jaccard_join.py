@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.llm.frames import stored, text_of, with_fields
+from meteolake.llm.frames import sift, stored, text_of, with_fields
 from meteolake.llm.links import TALLIES, tally, with_groups
 from meteolake.llm.set_relations import ENTRIES, FAMILIES, MEMBERS, compare_families, form_families, scan_lists
 from meteolake.llm.shingles import shingle_set
@@ -73,7 +73,8 @@ def drop_near_duplicates(
     """The documents that ``group_similar_documents`` keeps, with all their columns. Rows with one id share its fate."""
     groups = group_similar_documents(documents, threshold, width, id_column=id_column, text_column=text_column)
     dropped = stored(groups.where("NOT kept").select(id_column), "duplicates")
-    return documents.join(dropped, documents[id_column] == dropped[id_column], "anti")
+    suspects, others = sift(documents, dropped, id_column)
+    return others.union(suspects.join(dropped, suspects[id_column] == dropped[id_column], "anti"))
 
 
 def _linkable_sets(texts: DataFrame, nodes: DataFrame, ratio: Fraction, width: int) -> DataFrame:
@@ -89,7 +90,8 @@ def _linkable_sets(texts: DataFrame, nodes: DataFrame, ratio: Fraction, width: i
     linkable = counted.where(_is_enough(F.col("size") - F.coalesce("lone", F.lit(0)), ratio))
     linkable = stored(linkable.select("id", "copies", F.col("content").alias("wanted")), "linkable")
 
-    sets = with_fields(texts.join(linkable, "id"), shingle_set(F.col("text"), width)).where("content = wanted")
+    suspects, _ = sift(texts, linkable, "id")
+    sets = with_fields(suspects.join(linkable, "id"), shingle_set(F.col("text"), width)).where("content = wanted")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("size"), "content"))
     return sets.select("id", "copies", "size", "shingles", place.alias("place")).where("place = 1").drop("place")
 
