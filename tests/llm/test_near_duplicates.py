@@ -13,7 +13,16 @@ from meteolake.llm.embedding_dedup import Hashing, group_embeddings
 from meteolake.llm.jaccard_join import drop_near_duplicates, group_similar_documents
 from meteolake.llm.links import Nodes, tally
 from meteolake.llm.set_relations import form_families, scan_lists
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, groups_from_pairs, prose, table, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    groups_from_pairs,
+    prose,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

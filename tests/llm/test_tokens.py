@@ -18,7 +18,16 @@ from meteolake.llm.packing import best_fit_decreasing, pack_documents, pieces_of
 from meteolake.llm.shard_format import ShardReader, ShardWriter
 from meteolake.llm.token_counts import RULES, count_by_field, count_by_span, sentences
 from meteolake.llm.token_files import read_token_files, write_token_files
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_ids, plain_tokenizer, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    plain_ids,
+    plain_tokenizer,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 AWKWARD = st.text(st.sampled_from("as't.,1é漢🌦 \n\t\r\x1c\x85\xa0    　") | st.characters(codec="utf-8"))
 
@@ -60,7 +69,8 @@ def plain_attribution(text, spans, rule):
     for start, end in offsets:
         shares = Counter(owner[place] for place in range(start, end) if place in owner)
         if touched := list(shares):
-            counts[{"first": touched[0], "last": touched[-1], "majority": max(touched[::-1], key=shares.get)}[rule]] += 1
+            winners = {"first": touched[0], "last": touched[-1], "majority": max(touched[::-1], key=shares.get)}
+            counts[winners[rule]] += 1
             crossing += max(shares.values()) < end - start
     return len(offsets), [counts[number] for number in range(len(spans))], crossing, len(offsets) - counts.total()
 
@@ -72,7 +82,8 @@ def test_tokens_fall_on_sections_as_their_offsets_say(spark, rule):
         starts = [rng.randint(-3, 50) for _ in range(rng.randint(0, 9))]
         rows.append((len(rows), text, [*((start, start + rng.randint(-2, 12)) for start in starts), None, (1, None)]))
     rows += [(len(rows), "no spans", None), (len(rows) + 1, prose(1, 20_000), [(0, 100_001), (100_001, 300_000)])]
-    found = by_id(count_by_span(table(spark, rows, "n int, text string, s array<struct<start int, end int>>"), "s", rule))
+    sectioned = table(spark, rows, "doc_id int, text string, spans array<struct<start int, end int>>")
+    found = by_id(count_by_span(sectioned, "spans", rule))
     assert [row[3:] for row in found] == [plain_attribution(text, spans or [], rule) for _, text, spans in rows]
 
 
@@ -156,7 +167,7 @@ def test_damage_to_a_shard_is_noticed_in_its_chunk():
 @pytest.mark.parametrize("plane_bits, end", [(8, [2]), (1, [])])
 def test_token_files_hold_all_documents_in_order(spark, as_if_large, tmp_path, plane_bits, end):
     texts = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(150)), prose(0, 20_000)]
-    rows = [(None, "first"), (-7, "a"), (-7, "a"), (-7, "b"), *((3 * number, text) for number, text in enumerate(texts))]
+    rows = [(None, "first"), (-7, "a"), (-7, "a"), (-7, "b"), *((3 * n, text) for n, text in enumerate(texts))]
     unordered = with_clashing_columns(table(spark, rows[::-1], "doc_id bigint, text string"))
     folder = tmp_path / "token files"
     write_token_files(unordered, str(folder), *end, plane_bits=plane_bits, chunk_ids=100, shard_ids=700)
