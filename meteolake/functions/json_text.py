@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+REPEATED_NAMES = ("spark.sql.variant.allowDuplicateKeys", "true")
 
 _SPACE = r"[ \t\r\n]*+"
 _MARK = "_end_of_checked_text"
 _MARK_OBJECT = f'{{"{_MARK}":true}}'
 _MARK_TYPE = f"struct<{_MARK}:boolean>"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Put before a number's digits while it travels as a string. It is random, so no real text starts with it.
+_NUMBER_TAG = "n7c41e9b05d3a4f68"
+
+# The limits of Spark's parser: levels of nesting, less the two that are added here, and lengths in characters.
+_MOST_LEVELS = 998
+_LONGEST_NUMBER = 1000
+_LONGEST_NAME = 50_000
+_LONGEST_STRING = 20_000_000
 
 
 def is_blank(text: Column) -> Column:
@@ -47,12 +57,50 @@ def json_documents(text: Column, document: T.DataType) -> Column:
     A blank file gives an empty array and a malformed one null. A field that is missing or does not
     fit its type is null and the others stay. With a string type, documents come as compact JSON.
     """
-    as_array = (
-        F.when(is_json_object(text), F.concat(F.lit("["), text, F.lit("]")))
-        .when(is_json_object_array(text), text)
-        .when(is_blank(text), F.lit("[]"))
+    return F.from_json(_as_array(text), T.ArrayType(document), STRICT_JSON)
+
+
+def document_texts(text: Column) -> Column:
+    """As ``json_documents``, as compact JSON in which every number is spelt as it was.
+
+    Spark would print a number as the nearest double, so numbers pass through its parser as strings.
+    """
+    up_to_number = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d-][\d.eE+-]*+)'
+    quoted = F.regexp_replace(_as_array(text), up_to_number, f'$1"{_NUMBER_TAG}$2"')
+    documents = F.from_json(quoted, "array<string>", STRICT_JSON)
+    return F.transform(documents, lambda document: F.regexp_replace(document, f'"{_NUMBER_TAG}([^"]*)"', "$1"))
+
+
+def json_objects(text: Column) -> Column:
+    """As variants, the object that a well-formed text is, or the objects in the array that it is. Null if malformed.
+
+    An object that repeats a name counts as malformed unless the session has ``REPEATED_NAMES`` set.
+    """
+
+    def objects(checked: Column) -> Column:
+        value = F.try_variant_get(checked, "$[0]", "variant")
+        values = F.coalesce(F.try_variant_get(checked, "$[0]", "array<variant>"), F.array(value))
+        is_whole = F.try_variant_get(checked, f"$[1].{_MARK}", "boolean")
+        return F.when(is_whole, F.filter(values, lambda item: F.try_variant_get(item, "$", _MARK_TYPE).isNotNull()))
+
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_MARK_OBJECT}]")))), objects)[0]
+
+
+def exceeds_parser_limits(text: Column) -> Column:
+    """For a text that the parser refused, whether it looks whole but is nested too deeply or has too long a part."""
+
+    def step(so_far: Column, bracket: Column) -> Column:
+        """The level after a bracket, and the deepest yet."""
+        level = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(level, F.greatest(level, so_far[1]))
+
+    outline = F.regexp_replace(text, _STRING, "")
+    has_long_text = text.rlike(rf'"[^"]{{{_LONGEST_NAME},}}+"{_SPACE}:|"[^"]{{{_LONGEST_STRING}}}')
+    has_long_part = has_long_text | outline.rlike(rf"[\d.]{{{_LONGEST_NUMBER}}}")
+    brackets = F.regexp_extract_all(outline, F.lit(r"[\[\]{}]"), 0)
+    return F.aggregate(
+        brackets, F.lit([0, 0]), step, lambda end: (end[0] == 0) & ((end[1] > _MOST_LEVELS) | has_long_part)
     )
-    return F.from_json(as_array, T.ArrayType(document), STRICT_JSON)
 
 
 def one_line(document: Column) -> Column:
@@ -66,5 +114,13 @@ def envelope(document: Column, *labels: str) -> Column:
     return F.concat(F.left(head, F.length(head) - 1), F.lit(',"document":'), one_line(document), F.lit("}"))
 
 
+def _as_array(text: Column) -> Column:
+    return (
+        F.when(is_json_object(text), F.concat(F.lit("["), text, F.lit("]")))
+        .when(is_json_object_array(text), text)
+        .when(is_blank(text), F.lit("[]"))
+    )
+
+
 def _skim(text: Column, mark: str, mark_type: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{mark_type}>", STRICT_JSON)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake import schemas
-from meteolake.functions.json_text import STRICT_JSON, is_blank, is_json_object
+from meteolake.functions.json_text import STRICT_JSON, exceeds_parser_limits, is_blank, is_json_object
 
 NO_RESPONSE = "no_response"
 HTTP_ERROR = "http_error"
 EMPTY_BODY = "empty_body"
+TOO_COMPLEX = "too_complex"
 BAD_JSON = "bad_json"
 ACCEPTED = "accepted"
 
@@ -22,6 +23,7 @@ def outcome() -> Column:
         .when(status.between(400, 599), HTTP_ERROR)
         .when(is_json_object(body), ACCEPTED)
         .when(is_blank(body), EMPTY_BODY)
+        .when(exceeds_parser_limits(body), TOO_COMPLEX)
         .otherwise(BAD_JSON)
     )
 

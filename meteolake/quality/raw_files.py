@@ -1,26 +1,35 @@
 """Audits of archived raw files."""
 
-import json
-from collections import Counter
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake import schemas
-from meteolake.functions.json_text import STRICT_JSON, json_documents
+from meteolake.functions.json_text import (
+    REPEATED_NAMES,
+    STRICT_JSON,
+    exceeds_parser_limits,
+    json_documents,
+    json_objects,
+)
 from meteolake.functions.nested import with_text_leaves
 from meteolake.functions.times import utc_date
 from meteolake.operators.joins import lookup
 from meteolake.operators.normalize import CURRENT_FIELDS, current_readings
+from meteolake.session import setting
 from meteolake.sources.scratch import materialize
 
+# Documents are opened this many levels at a time. Those of the feeds need a single pass.
+_LEVELS_PER_PASS = 4
+
 
 def audit_files(files: DataFrame) -> DataFrame:
     """A verdict on each current-feed file, what the empty-input gate counts of it, and what it copies.
 
     The gate lets through all but ``empty`` files: a ``malformed`` one counts as a row of nulls, and so
-    does each document of a ``wrong_shape``. Copies are found by SHA-256, so no content is shuffled.
+    does each document of a ``wrong_shape``. A file that is whole but beyond the limits of Spark's parser
+    loads like a malformed one, and is ``too_complex``. Copies are found by SHA-256, so no content is shuffled.
     """
     # A member read as a struct without fields is non-null exactly if it is an object.
     outline = schemas.struct(location=schemas.struct(), current=schemas.struct())
@@ -34,7 +43,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     size = F.array_size("documents")
     verdict = (
         F.when(size == 0, "empty")
-        .when(size.isNull(), "malformed")
+        .when(size.isNull(), F.when(exceeds_parser_limits(F.col("content")), "too_complex").otherwise("malformed"))
         .when(with_parts(1) == 0, "wrong_shape")
         .otherwise("ok")
     )
@@ -92,47 +101,58 @@ def schema_drift(files: DataFrame) -> DataFrame:
     """Every path and kind of value in the well-formed files, with how often and when it was seen.
 
     A path with several kinds has changed type, and one first seen late is new. Paths join member names
-    with ``.`` and mark an array's elements with ``[]``.
+    with ``.`` and mark an array's elements with ``[]``. A file that is whole but beyond the limits of
+    Spark's parser is not passed over: the job fails and names it.
     """
+    content = F.col("content")
+    refusal = F.raise_error(F.concat_ws(" ", "file_name", F.lit("is beyond the limits of Spark's JSON parser.")))
+    documents = F.coalesce(json_objects(content), F.when(exceeds_parser_limits(content), refusal))
+    no_path, counts = F.lit(None).cast("string").alias("path"), []
+    with setting(files.sparkSession, *REPEATED_NAMES):
+        closed = files.select("file_id", "landed_at", no_path, F.explode(documents).alias("value"))
+        while True:
+            values = closed.withColumn("kind", F.lit(None).cast("string"))
+            for _ in range(_LEVELS_PER_PASS):
+                values = values.select("file_id", "landed_at", F.inline(_with_contents()))
+            found = values.where(F.isnotnull("kind")).groupBy("file_id", "landed_at", "path", "kind")
+            found = materialize(found.agg(F.count("*").alias("values"), F.count("value").alias("closed")), "shapes")
+            counts.append(found)
+            if found.where("closed > 0").isEmpty():
+                break
+            closed = materialize(values.where(F.isnotnull("value")).drop("kind"), "containers")
     return (
-        files.select("landed_at", F.inline(_shapes(F.col("content"))))
+        reduce(DataFrame.union, counts)
         .groupBy("path", "kind")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("files"),
+            F.sum("values").alias("occurrences"),
+            F.count_distinct("file_id").alias("files"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
     )
 
 
-def _shapes(content: Column) -> Column:
-    """A file's values counted by path and kind. No Spark expression descends to an unknown depth."""
-    kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-    shapes_type = pa.list_(pa.struct({"path": pa.string(), "kind": pa.string(), "occurrences": pa.int64()}))
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def count_shapes(text: str) -> list[tuple[str, str, int]]:
-        try:
-            top = json.loads(text, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        documents = [value for value in (top if isinstance(top, list) else [top]) if isinstance(value, dict)]
-        counts, pending = Counter(), [member for document in documents for member in document.items()]
-        while pending:
-            path, value = pending.pop()
-            counts[path, type(value)] += 1
-            if isinstance(value, dict):
-                pending += [(f"{path}.{name}", member) for name, member in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", element) for element in value]
-        # A member name may hold half a surrogate pair, which UTF-8 cannot.
-        return [(path.encode(errors="replace"), kinds[kind], count) for (path, kind), count in counts.items()]
-
-    @F.arrow_udf("array<struct<path: string, kind: string, occurrences: bigint>>")
-    def shapes(texts: pa.Array) -> pa.Array:
-        return pa.array([count_shapes(text.as_py()) for text in texts], shapes_type)
-
-    return shapes(content)
+def _with_contents() -> Column:
+    """A row itself, and rows for what its ``value`` holds. Only an object or array that is not yet opened has one."""
+    path, value = F.col("path"), F.col("value")
+
+    def elements(variant: Column) -> Column:
+        return F.try_variant_get(variant, "$", "array<variant>")
+
+    def row(inner_path: Column, inner: Column) -> Column:
+        def of_kind(kind: Column, closed: Column | None = None) -> Column:
+            return F.struct(inner_path.alias("path"), kind.alias("kind"), F.lit(closed).cast("variant").alias("value"))
+
+        scalar = F.lower(F.schema_of_variant(inner))
+        return (
+            F.when(inner.isNull() | F.is_variant_null(inner), of_kind(F.lit("null")))
+            .when(F.try_variant_get(inner, "$", "struct<>").isNotNull(), of_kind(F.lit("object"), inner))
+            .when(elements(inner).isNotNull(), of_kind(F.lit("array"), inner))
+            .otherwise(of_kind(F.when(scalar.isin("string", "boolean"), scalar).otherwise("number")))
+        )
+
+    itself = F.array(F.struct(path, "kind", F.lit(None).cast("variant").alias("value")))
+    members = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+    of_object = F.transform(members, lambda member: row(F.concat_ws(".", path, member["key"]), member["value"]))
+    of_array = F.transform(elements(value), lambda item: row(F.concat(path, F.lit("[]")), item))
+    return F.when(value.isNull(), itself).otherwise(F.concat(itself, F.coalesce(of_object, of_array)))

@@ -13,13 +13,12 @@ from meteolake.plans import gold
 from meteolake.sources.lake import read_table
 from tests.support import plan_of, run_once, written_plans
 
-# These need Unicode normalization, JSON of unknown depth or NumPy. All others stay in the JVM.
+# These need Unicode normalization or NumPy. All others stay in the JVM.
 USE_PYTHON = {
     "place_spellings",
     "condition_spellings",
     "curate_readings",
     "publish_curated_gold",
-    "history_schema_drift",
     "low_potential_events",
     "adjusted_place_potential",
 }

@@ -1,5 +1,6 @@
 """Validation, audits and the estimates that SQL cannot state exactly. The odd JSON here is made up."""
 
+import json
 import math
 from datetime import date
 
@@ -7,9 +8,19 @@ import pytest
 
 from meteolake import columns as c
 from meteolake.analytics.queries import approx_potential_quantiles
-from meteolake.quality import profiles, queries, raw_files, reconciliation, sensors, validation
+from meteolake.quality import deliveries, profiles, queries, raw_files, reconciliation, sensors, validation
 from meteolake.sources.lake import read_table
-from tests.support import assert_rows, at, current_document, frame, reading, records, run_sql
+from tests.support import (
+    assert_rows,
+    at,
+    current_document,
+    delivered,
+    frame,
+    history_document,
+    reading,
+    records,
+    run_sql,
+)
 
 
 def test_every_reading_is_either_clean_or_quarantined(spark, odd_lake, tmp_path):
@@ -55,6 +66,74 @@ def test_drift_is_found_at_any_depth_and_under_any_name(spark):
     assert_rows(raw_files.schema_drift(frame(spark, "history_files", rows)).select("path", "kind"), expected)
 
 
+def archived(spark, *contents):
+    rows = [
+        {"file_id": number, "file_name": f"{number}.json", "landed_at": at("2024-03-05"), "content": text}
+        for number, text in enumerate(contents)
+    ]
+    return frame(spark, "current_files", rows)
+
+
+def test_drift_takes_repeated_names_and_huge_numbers_but_no_trailing_text(spark):
+    files = archived(spark, '{"a": 1, "a": true, "b": 1e999}', '{"c": 1} x', '{"b": 2}', "", "7")
+    drift = raw_files.schema_drift(files)
+    assert_rows(drift.select("path", "kind", "files"), [("a", "boolean", 1), ("b", "number", 2)])
+
+
+def test_a_whole_file_that_the_parser_refuses_is_told_from_a_broken_one(spark):
+    deep = '{"a":' * 1100 + "1" + "}" * 1100
+    files = archived(spark, deep, '{"a":' + "1" * 1100 + "}", '{"' + "a" * 60_000 + '":1}', deep[:-1], "{]")
+    verdicts = [row.verdict for row in raw_files.audit_files(files).orderBy("file_id").collect()]
+    assert verdicts == ["too_complex"] * 3 + ["malformed"] * 2
+    with pytest.raises(Exception, match="0.json is beyond the limits"):
+        raw_files.schema_drift(archived(spark, deep))
+
+
+def test_values_that_silver_loses_are_counted_with_an_example(spark):
+    documents = [current_document(humidity=value) for value in (61.5, 61.5, None, 50)] + [current_document(time="soon")]
+    lost = raw_files.lost_values(archived(spark, json.dumps(documents))).where("lost > 0").drop("landed_date")
+    assert_rows(lost, [(c.HUMIDITY, 5, 4, 2, "61.5"), (c.MEASURED_AT, 5, 5, 1, "soon"), (c.DAY, 5, 5, 1, "soon")])
+
+
+def test_history_gaps_belong_to_real_sites_and_run_to_the_latest_hour(spark):
+    hours = {("Alba", 10.0): (10, 13, 15), ("Brea", 10.0): (11, 12), (None, 10.0): (10, 20), ("Alba", 999.0): (10, 14)}
+    documents = [
+        delivered(0, "2024-03-06", history_document(city, f"2024-03-05 {hour}:00:00", lat=lat))
+        for city, lat in hours
+        for hour in hours[city, lat]
+    ]
+    gaps = [("Alba", 11, 12, 2, False), ("Alba", 14, 14, 1, False), ("Brea", 13, 15, 3, True)]
+    assert_rows(
+        deliveries.history_gaps(frame(spark, "history_docs", documents)).drop(*c.POSITION),
+        [(city, at(f"2024-03-05 {start}:00"), at(f"2024-03-05 {end}:00"), *rest) for city, start, end, *rest in gaps],
+    )
+
+
+def test_a_jump_is_a_large_change_between_near_hours(spark):
+    temperatures = {"10:00": 5.0, "10:30": 7.0, "11:00": 16.0, "13:00": 27.0, "17:00": 0.0, "18:00": -12.0}
+    rows = [reading(time=f"2024-03-05 {time}", temperature=value) for time, value in temperatures.items()]
+    jumps = sensors.temperature_jumps(frame(spark, "readings", rows)).select("hour_start", "hours_since_last", "jump")
+    assert_rows(jumps, [(at("2024-03-05 13:00"), 2, 11.0), (at("2024-03-05 18:00"), 1, -12.0)])
+
+
+def test_a_station_is_set_against_the_others_in_the_hours_they_share(spark):
+    hours = [(10, 1.0, 10.0), (10, 2.0, 12.0), (10, 3.0, 17.0), (11, 1.0, 15.0), (11, 2.0, 14.0), (12, 3.0, 30.0)]
+    rows = [reading(time=f"2024-03-05 {hour}:00", temperature=value, latitud=lat) for hour, lat, value in hours]
+    offsets = sensors.station_offsets(frame(spark, "readings", rows)).drop(*c.PLACE, c.LONGITUDE)
+    assert_rows(offsets, [(1.0, 2, -1.75, 2.75), (2.0, 2, -1.25, 1.25), (3.0, 1, 6.0, 6.0)])
+
+
+def test_a_revision_runs_from_the_first_delivery_to_the_last(spark):
+    deliveries_of = {"08:00": [20.0, 25.0, 23.0], "09:00": [20.0, 19.0], "10:00": [20.0, 20.0]}
+    documents = [
+        delivered(number, f"2024-03-06 1{number}:00", current_document(time=f"2024-03-05 {time}", temperature=value))
+        for time, values in deliveries_of.items()
+        for number, value in enumerate(values)
+    ]
+    revisions = deliveries.reading_revisions(frame(spark, "current_docs", documents))
+    assert_rows(revisions, [("Norland", date(2024, 3, 5), 3, 2, 2.0, 3.0, 7200)])
+
+
 def test_a_sensor_far_from_its_neighbours_is_suspect(spark):
     rows = [reading(city, temperature=value, humidity=0) for city, value in zip("ABCD", [10.0, 11.0, 18.5, 40.0])]
     checked = sensors.neighbour_check(frame(spark, "readings", [*rows, reading("Far", latitud=11.0)]))
