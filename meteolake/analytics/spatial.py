@@ -9,6 +9,7 @@ from meteolake import columns as c
 from meteolake.analytics.series import low_spells
 from meteolake.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
 from meteolake.operators.components import with_component
+from meteolake.operators.joins import SALT, lookup, salt_hot_keys
 from meteolake.operators.observations import MEAN, located_daily_means
 from meteolake.operators.places import NEIGHBOUR_KM
 from meteolake.operators.proximity import cube_of, cube_steps
@@ -81,7 +82,8 @@ def _links(spells: DataFrame, km: float) -> DataFrame:
     """Enough links to connect the spells that share a day within ``km``, without listing their pairs.
 
     Cubes are so small that all places in one are neighbours, so one spell can stand for each cube and
-    day. A spell is linked to it if it is near any spell there, which a semi join settles at the first hit.
+    day. Two occupied cubes are linked at once if those two are near. Only the pairs of cubes that this leaves
+    open are searched, among the members that face each other, by a semi join that stops at the first hit.
     """
     side = 2 * EARTH_RADIUS_KM * math.sin(km / EARTH_RADIUS_KM / 2) / math.sqrt(3)
     members = spells.where(F.col(c.LATITUDE).isNotNull()).select(
@@ -91,25 +93,42 @@ def _links(spells: DataFrame, km: float) -> DataFrame:
         F.explode(F.sequence(F.unix_date("spell_start"), F.unix_date("spell_end"))).alias("day"),
     )
     axes = cartesian_km(*map(F.col, c.POSITION))
-    hubs = members.groupBy("cube", "day").agg(
-        F.min("spell").alias("hub"),
-        F.array(*map(F.min, axes)).alias("low_corner"),
-        F.array(*map(F.max, axes)).alias("high_corner"),
+    cubes = members.groupBy("cube", "day").agg(
+        F.min(F.struct("spell", *c.POSITION)).alias("hub"),
+        F.struct(F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")).alias("box"),
+        F.count("*").alias("members"),
     )
+    cubes = materialize(cubes, "cubes")
+    within_cubes = lookup(members, cubes, ["cube", "day"], counted="members").select("spell", "hub.spell")
 
     # Neighbours are at most two cubes apart. Links go both ways, so half of those cubes are enough.
-    ahead = [step for step in cube_steps(range(-2, 3)) if step >= 0]
-    probes = (
-        members.withColumn("step", F.explode(F.lit(ahead)))
-        .withColumn("cube", F.col("cube") + F.col("step"))
-        .join(hubs, ["cube", "day"])
-        .where(_squared_distance_to_box(axes, F.col("low_corner"), F.col("high_corner")) <= km**2)
-    )
-    others = members.select("cube", "day", *c.POSITION).toDF("other_cube", "other_day", "other_lat", "other_lon")
+    ahead = F.explode(F.lit([step for step in cube_steps(range(-2, 3)) if step > 0]))
+    occupied = cubes.select("cube").distinct()
+    adjacent = occupied.withColumn("step", ahead).select("cube", (F.col("cube") + F.col("step")).alias("other_cube"))
+    adjacent = adjacent.join(occupied.toDF("other_cube"), "other_cube", "left_semi")
+    others = cubes.drop("members").toDF("other_cube", "day", "other_hub", "other_box")
+    hubs_are_near = distance_km(*(F.col(hub)[axis] for hub in ("hub", "other_hub") for axis in c.POSITION)) <= km
+    pairs = cubes.join(adjacent, "cube").join(others, ["other_cube", "day"]).withColumn("is_linked", hubs_are_near)
+    pairs = materialize(pairs.where(_squared_gap(F.col("box"), F.col("other_box")) <= km**2), "cube-pairs")
+
+    def facing(cube: str, box: str) -> DataFrame:
+        undecided = pairs.where("NOT is_linked").select(
+            F.struct("cube", "other_cube", "day").alias("pair"), F.col(cube).alias("cube"), "day", box, "other_hub"
+        )
+        own_box = F.struct(F.array(*axes).alias("low"), F.array(*axes).alias("high"))
+        return lookup(members, undecided, ["cube", "day"], "inner").where(_squared_gap(own_box, F.col(box)) <= km**2)
+
+    targets = facing("other_cube", "box").select("pair", *c.POSITION).distinct().toDF("pair", "other_lat", "other_lon")
+    probes, targets = salt_hot_keys(materialize(facing("cube", "other_box"), "probes"), targets, ["pair"])
+    targets = targets.withColumnsRenamed({"pair": "other_pair", SALT: "other_salt"})
     is_near = distance_km(*map(F.col, (*c.POSITION, "other_lat", "other_lon"))) <= km
-    meets = [F.col("cube") == F.col("other_cube"), F.col("day") == F.col("other_day"), is_near]
-    return probes.join(others, meets, "left_semi").select("spell", "hub")
+    meets = [F.col("pair") == F.col("other_pair"), F.col(SALT) == F.col("other_salt"), is_near]
+    found = probes.join(targets, meets, "left_semi").select("spell", "other_hub.spell")
+    return within_cubes.union(pairs.where("is_linked").select("hub.spell", "other_hub.spell")).union(found)
+
 
+def _squared_gap(box: Column, other: Column) -> Column:
+    def gap(axis: int) -> Column:
+        return F.greatest(box["low"][axis] - other["high"][axis], other["low"][axis] - box["high"][axis], F.lit(0.0))
 
-def _squared_distance_to_box(point: tuple[Column, ...], low: Column, high: Column) -> Column:
-    return sum(F.greatest(low[axis] - at, at - high[axis], F.lit(0.0)) ** 2 for axis, at in enumerate(point))
+    return sum(gap(axis) ** 2 for axis in range(3))

@@ -6,6 +6,7 @@ a crowd are never listed. All results are exact. Every position given must be va
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,8 @@ DISTANCE = "distance_km"
 # The names of a latitude and a longitude column.
 Position = tuple[str, str]
 
-HUB: Position = ("hub_lat", "hub_lon")
+# The column that names one of the groups that neighbourhoods are made of.
+GROUP = "neighbour_group"
 
 # More positions than this in one cube are a crowd.
 CROWDED_CUBE = 100
@@ -29,8 +31,9 @@ CROWDED_CUBE = 100
 _OTHER: Position = ("_other_lat", "_other_lon")
 _CUBES_PER_AXIS = 2**21
 _SMALLEST_SIDE_KM = 0.01
-_CUBES_PER_RADIUS = 8
 _REFINEMENT = 4
+# A group of so few positions is looked at one by one, and not split further.
+_FEW = 8
 _METRE_KM = 0.001
 
 
@@ -86,42 +89,79 @@ def nearest_within(
 
 
 class Neighbourhoods:
-    """Which ``others`` are within ``km`` of which ``centres``, and equal to them in ``on``.
+    """Which ``others`` are within ``km`` of which ``centres``, and equal to them in ``on``, without their pairs.
 
-    Each centre has a hub: a position with exactly the same others around it, so that what is worked out
-    for the hub holds for both. Without a crowd every centre is its own hub. In a tight crowd all share
-    one, and the work grows with the crowd, not with its pairs.
+    The others are grouped by nested cubes, down to single positions. A centre's neighbourhood is made of the
+    largest groups that are wholly in reach, and only those on its rim are opened. So a tight crowd is one group,
+    and in a wide crowd a centre has about the square root of its neighbours in groups. What is worked out per
+    group serves every centre that reaches it.
     """
 
-    def __init__(
-        self,
-        centres: DataFrame,
-        others: DataFrame,
-        at: Position,
-        km: float,
-        on: Sequence[str] = (),
-        crowded: int = CROWDED_CUBE,
-    ):
-        self._at, self._keys = at, [*on, *at]
-        own = materialize(centres.select(*self._keys).distinct(), "centres")
-        others = own if others is centres else others.select(*self._keys).distinct()
-        self._hub_of, hubs = None, own.toDF(*on, *HUB)
-        if _has_crowd(own, at, 2 * km, crowded, on):
-            self._hub_of = _shared_hubs(own, at, materialize(others.toDF(*on, *_OTHER), "others"), km, on)
-            hubs = self._hub_of.select(*on, *HUB).distinct()
-        self._members = pairs_within(hubs, HUB, others, at, km, on).drop(DISTANCE)
-
-    def with_hub(self, centres: DataFrame) -> DataFrame:
-        """Add each centre's ``HUB``. That of a centre with nothing around it may be null."""
-        if self._hub_of is None:
-            return centres.withColumns(dict(zip(HUB, map(F.col, self._at))))
-        return lookup(centres, self._hub_of, self._keys)
-
-    def around_hubs(self, others: DataFrame) -> DataFrame:
-        """Each of the other rows once for every ``HUB`` that has it within reach."""
+    def __init__(self, centres: DataFrame, others: DataFrame, at: Position, km: float, on: Sequence[str] = ()):
+        self._keys, side = [*on, *at], max(km, _SMALLEST_SIDE_KM)
+        members = _nested_groups(others.select(*self._keys).distinct().toDF(*on, *_OTHER), side)
+        self._reached = _groups_in_reach(centres.select(*self._keys).distinct(), at, members, km, side, on)
+        needed = lookup(members, self._reached.select(*on, GROUP).distinct(), [*on, GROUP], "left_semi")
+        self._members = needed.select(*on, *_OTHER, GROUP).toDF(*self._keys, GROUP)
+
+    def reaching(self, centres: DataFrame) -> DataFrame:
+        """Each centre's row once for every ``GROUP`` of its neighbourhood. Each neighbour is in exactly one."""
+        return lookup(centres, self._reached, self._keys, "inner")
+
+    def grouped(self, others: DataFrame) -> DataFrame:
+        """Each other row once for every ``GROUP`` that it is in and that some centre reaches."""
         return lookup(others, self._members, self._keys, "inner")
 
 
+def _nested_groups(positions: DataFrame, side_km: float) -> DataFrame:
+    """Each position with each ``GROUP`` that holds it: cubes of half the side at each level, and last ``_itself``."""
+    numbers = []
+    while side_km >= _SMALLEST_SIDE_KM:
+        numbers.append(cube_of(_OTHER, side_km))
+        side_km /= 2
+    paths = materialize(positions.withColumn("_path", F.array(*numbers, F.monotonically_increasing_id())), "positions")
+
+    def group(level: Column) -> Column:
+        return F.struct(level.alias("level"), F.get("_path", level).alias("number"))
+
+    level, last = F.col("_level"), F.lit(len(numbers))
+    levels = paths.withColumn("_level", F.explode(F.sequence(F.lit(0), last)))
+    groups = {GROUP: group(level), "_parent": group(level - 1), "_itself": group(last)}
+    return levels.withColumns(groups).drop("_path", "_level")
+
+
+def _groups_in_reach(
+    centres: DataFrame, at: Position, members: DataFrame, km: float, side_km: float, on: Sequence[str]
+) -> DataFrame:
+    """Each centre with the largest groups that lie wholly within ``km`` of it."""
+    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in cartesian_km(*map(F.col, _OTHER))))
+    groups = members.groupBy(*on, GROUP, F.col("_parent").alias("_cube")).agg(
+        F.min(F.struct(*_OTHER)).alias("_first"),
+        F.when(F.count("*") > 1, arc_km(diagonal) + _METRE_KM).otherwise(0.0).alias("_span"),
+        F.count("*").alias("_size"),
+    )
+    groups = materialize(groups.select("*", "_first.*").drop("_first"), "groups")
+
+    distance, span, met = F.col(DISTANCE), F.col("_span"), []
+    verdict = F.when(distance + span <= km, "whole").when(F.col("_size") <= _FEW, "singly").otherwise("split")
+    largest = groups.where(f"{GROUP}.level = 0").drop("_cube")
+    near = pairs_within(centres, at, largest, _OTHER, km + _span_km(side_km), on)
+
+    def visits(rows: DataFrame, wanted: str) -> DataFrame:
+        return rows.where(F.col("_verdict") == wanted).select(*on, *at, F.col(GROUP).alias("_cube"))
+
+    while True:
+        judged = near.where(distance - span <= km).select(*on, *at, GROUP, verdict.alias("_verdict"))
+        met.append(materialize(judged, "neighbourhoods"))
+        if visits(met[-1], "split").isEmpty():
+            break
+        near = _open_cubes(visits(met[-1], "split"), at, groups.where(f"{GROUP}.level = {len(met)}"), _OTHER, on)
+    everything = reduce(DataFrame.union, met)
+    singles = members.select(*on, *_OTHER, F.col(GROUP).alias("_cube"), F.col("_itself").alias(GROUP))
+    singly = _open_cubes(visits(everything, "singly"), at, singles, _OTHER, on).where(distance <= km)
+    return materialize(singly.select(*on, *at, GROUP), "neighbours").union(visits(everything, "whole"))
+
+
 def _contenders(
     centres: DataFrame, centre_at: Position, candidates: DataFrame, at: Position, km: float, crowded: int
 ) -> DataFrame:
@@ -149,37 +189,6 @@ def _contenders(
     return _open_cubes(running, centre_at, candidates.withColumn("_cube", cube_of(at, side)), at)
 
 
-def _shared_hubs(centres: DataFrame, at: Position, others: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
-    """Each centre with the least one that has the same set of others within ``km``, by its 128-bit hash.
-
-    The hashes of the others are combined in small cubes. A cube that is wholly in reach counts as one row,
-    so only those that a circle's rim passes through are looked at position by position.
-    """
-    marks = ("_mark_0", "_mark_1")
-    others = others.select(
-        "*",
-        cube_of(_OTHER, max(km / _CUBES_PER_RADIUS, _SMALLEST_SIDE_KM)).alias("_cube"),
-        *(F.xxhash64(F.lit(mark), *_OTHER).alias(mark) for mark in marks),
-    )
-    combined = [F.bit_xor(mark).alias(mark) for mark in marks]
-    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in cartesian_km(*map(F.col, _OTHER))))
-    cubes = others.groupBy(*on, "_cube").agg(
-        F.min(F.struct(*_OTHER)).alias("_first"), (arc_km(diagonal) + _METRE_KM).alias("_span"), *combined
-    )
-    cubes = materialize(cubes.select(*on, F.col("_cube").alias("_part"), "_first.*", "_span", *marks), "cubes")
-
-    widest = cubes.agg(F.max("_span")).first()[0] or 0
-    near = pairs_within(centres, at, cubes, _OTHER, km + widest, on)
-    inside = F.col(DISTANCE) + F.col("_span") <= km
-    on_rim = near.where(~inside & (F.col(DISTANCE) - F.col("_span") <= km))
-    visits = on_rim.select(*on, *at, F.col("_part").alias("_cube"))
-    singly = _open_cubes(visits, at, others, _OTHER, on).where(F.col(DISTANCE) <= km)
-    reached = near.where(inside).select(*on, *at, *marks).unionByName(singly.select(*on, *at, *marks))
-    hashed = materialize(reached.groupBy(*on, *at).agg(*combined), "neighbourhoods")
-    least = hashed.groupBy(*on, *marks).agg(F.min(F.struct(*at)).alias("_hub"))
-    return lookup(hashed, least, [*on, *marks]).select(*on, *at, "_hub.*").toDF(*on, *at, *HUB)
-
-
 def _open_cubes(
     visits: DataFrame, centre_at: Position, contents: DataFrame, at: Position, on: Sequence[str] = ()
 ) -> DataFrame:
@@ -190,8 +199,8 @@ def _open_cubes(
     return pairs.withColumn(DISTANCE, distance_km(*map(F.col, (*centre_at, *at))))
 
 
-def _has_crowd(positions: DataFrame, at: Position, side_km: float, crowded: int, on: Sequence[str] = ()) -> bool:
-    cubes = positions.groupBy(*on, cube_of(at, max(side_km, _SMALLEST_SIDE_KM))).count()
+def _has_crowd(positions: DataFrame, at: Position, side_km: float, crowded: int) -> bool:
+    cubes = positions.groupBy(cube_of(at, max(side_km, _SMALLEST_SIDE_KM))).count()
     return not cubes.where(F.col("count") > crowded).isEmpty()
 
 

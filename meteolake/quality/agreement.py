@@ -1,5 +1,7 @@
 """Whether the two providers agree on the temperature."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from meteolake.functions.measures import TEMPERATURE_RANGE
 from meteolake.functions.times import HOUR_SECONDS, parse_export_time, parse_timestamp, period_number
 from meteolake.operators.observations import all_present
 from meteolake.operators.places import SITE_RADIUS_KM
-from meteolake.operators.proximity import HUB, Neighbourhoods
+from meteolake.operators.proximity import GROUP, Neighbourhoods
 from meteolake.sources.scratch import materialize
 
 _SITE = (c.CITY, *c.POSITION)
+_SIDES = ("live", "past")
+_BANDS_PER_DEGREE = 100
 
 
 def feed_agreement(current: DataFrame, history: DataFrame, km: float = SITE_RADIUS_KM) -> DataFrame:
@@ -20,42 +24,60 @@ def feed_agreement(current: DataFrame, history: DataFrame, km: float = SITE_RADI
 
     Each current site counts against each history site of its name within ``km``, which keeps distant
     namesakes apart. Those pairs are not listed. With an hour's temperatures in order, the distances from
-    one to all the others follow from how many lie below it, and their sum.
+    one to all the others follow from how many lie below it, and their sum. They are ordered within narrow
+    bands first and then band by band, so no task sorts all of a crowd's hour.
     """
     live_time, past_time = parse_timestamp(F.col("current.last_updated")), parse_export_time(F.col("dt_iso"))
     live = _site_hours(current.select("location.name", "location.lat", "location.lon", live_time, "current.temp_c"))
     past = _site_hours(history.select("city_name", "lat", "lon", past_time, "main.temp"))
     neighbourhoods = Neighbourhoods(live, past, c.POSITION, km, on=[c.CITY])
-    at_hubs = neighbourhoods.with_hub(live).withColumn("is_live", F.lit(True))
-    around_hubs = neighbourhoods.around_hubs(past).withColumn("is_live", F.lit(False))
-
-    own, other = F.col(c.TEMPERATURE), F.when(~F.col("is_live"), F.col(c.TEMPERATURE))
-    ascending = Window.partitionBy(c.CITY, *HUB, "hour").orderBy(own)
-    below = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    excess, excess_below = (
-        own * F.count(other).over(frame) - F.zeroifnull(F.sum(other).over(frame)) for frame in (whole, below)
-    )
-    compared = at_hubs.unionByName(around_hubs).select(
-        c.CITY,
-        "is_live",
-        F.count(other).over(whole).alias("others"),
-        excess.alias("signed"),
-        (2 * excess_below - excess).alias("absolute"),
-        F.greatest(own - F.min(other).over(whole), F.max(other).over(whole) - own).alias("widest"),
-    )
+    live, past = _as_part(neighbourhoods.reaching(live), "live"), _as_part(neighbourhoods.grouped(past), "past")
+    meeting = [c.CITY, GROUP, "hour"]
+    temperatures = _added(live.unionByName(past), [*meeting, "band", c.TEMPERATURE])
+    meetings = _joined_in_order(_joined_in_order(temperatures, [*meeting, "band"], c.TEMPERATURE), meeting, "band")
+
+    pairs = F.col("live_count") * F.col("past_count")
+    signed = F.col("live_sum") * F.col("past_count") - F.col("past_sum") * F.col("live_count")
+    widest = F.greatest(F.col("live_max") - F.col("past_min"), F.col("past_max") - F.col("live_min"))
     return (
-        compared.where("is_live AND others > 0")
+        meetings.where(pairs > 0)
         .groupBy(c.CITY)
         .agg(
-            F.sum("others").alias("pairs"),
-            (F.sum("signed") / F.sum("others")).alias("mean_difference"),
-            (F.sum("absolute") / F.sum("others")).alias("mean_abs_difference"),
-            F.max("widest").alias("max_abs_difference"),
+            F.sum(pairs).alias("pairs"),
+            (F.sum(signed) / F.sum(pairs)).alias("mean_difference"),
+            (F.sum("distances") / F.sum(pairs)).alias("mean_abs_difference"),
+            F.max(widest).alias("max_abs_difference"),
         )
     )
 
 
+def _as_part(site_hours: DataFrame, own_side: str) -> DataFrame:
+    """Each row as a part: the count, sum and range of each side's temperatures, and the ``distances`` between sides."""
+    columns = {"band": F.floor(F.col(c.TEMPERATURE) * _BANDS_PER_DEGREE), "distances": F.lit(0.0)}
+    for side in _SIDES:
+        value = F.when(F.lit(side == own_side), F.col(c.TEMPERATURE))
+        columns |= {f"{side}_count": F.lit(int(side == own_side)), f"{side}_sum": F.zeroifnull(value)}
+        columns |= {f"{side}_min": value, f"{side}_max": value}
+    return site_hours.withColumns(columns)
+
+
+def _added(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    kinds = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+    totals = [add(f"{side}_{kind}").alias(f"{side}_{kind}") for side in _SIDES for kind, add in kinds.items()]
+    return parts.groupBy(*keys).agg(F.sum("distances").alias("distances"), *totals)
+
+
+def _joined_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One part per key, from parts whose temperatures ascend in ``order``, with the distances between them too."""
+    colder = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    to_colder = sum(
+        F.col(f"{side}_sum") * F.sum(f"{other}_count").over(colder)
+        - F.col(f"{side}_count") * F.sum(f"{other}_sum").over(colder)
+        for side, other in (_SIDES, _SIDES[::-1])
+    )
+    return _added(parts.withColumn("distances", F.col("distances") + F.zeroifnull(to_colder)), keys)
+
+
 def _site_hours(measurements: DataFrame) -> DataFrame:
     """The mean plausible temperature per site and UTC hour, from name, position, time and temperature."""
     usable = (

@@ -10,11 +10,14 @@ from meteolake.functions.times import HOUR_SECONDS, period_number
 from meteolake.operators.joins import lookup
 from meteolake.operators.observations import MEAN, all_present, is_observation, located_daily_means, observations
 from meteolake.operators.places import NEIGHBOUR_KM
-from meteolake.operators.proximity import HUB, Neighbourhoods
-from meteolake.operators.ranking import latest
+from meteolake.operators.proximity import GROUP, Neighbourhoods
+from meteolake.operators.ranking import latest, rank_within
 from meteolake.operators.runs import collapse_runs
 from meteolake.sources.scratch import materialize
 
+# Each pass of the search for a median settles this many bits of its rank.
+_BITS_PER_PASS = 6
+
 
 def stuck_runs(readings: DataFrame, min_readings: int = 4, min_hours: int = 3) -> DataFrame:
     """Stretches in which a place kept observing exactly the same temperature and humidity.
@@ -77,32 +80,16 @@ def neighbour_check(
 
     A day is ``suspect`` if it is more than ``tolerance`` off and has ``min_neighbours`` to say so.
 
-    Distances are measured once, not day by day. Each distinct neighbourhood is then sorted once per day,
-    the places at its centre included, and only its three middle values are kept. A place's median of the
-    others follows from those, so places that share a neighbourhood are never paired with each other.
+    Distances are measured once, not day by day. Only the three middle values around each position are found,
+    those of the places at it included. A place's median of the others follows from them.
     """
     daily = materialize(located_daily_means(readings), "daily")
-    located = daily.where(F.col(c.LATITUDE).isNotNull()).select(*c.POSITION, c.DAY, MEAN)
-    neighbourhoods = Neighbourhoods(located, located, c.POSITION, km)
-
-    hub_day = [*HUB, c.DAY]
-    ascending = Window.partitionBy(*hub_day).orderBy(MEAN)
-    size = F.count("*").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    step = F.row_number().over(ascending) - F.floor(size / 2)
-    middles = (
-        neighbourhoods.around_hubs(located)
-        .select(*hub_day, MEAN, (size - 1).alias("neighbours"), step.alias("step"))
-        .where(F.col("step").between(0, 2))
-        .groupBy(*hub_day, "neighbours")
-        .agg(F.array(*(F.max(F.when(F.col("step") == at, F.col(MEAN))) for at in range(3))).alias("middle"))
-    )
-
+    middles = _middle_values(daily.where(F.col(c.LATITUDE).isNotNull()).select(*c.POSITION, c.DAY, MEAN), km)
     own, middle, neighbours = F.col(MEAN), F.col("middle"), F.coalesce("neighbours", F.lit(0))
     # Taking out a place's own value moves every value from there on down by one.
     lower, upper = (F.when(middle[at] < own, middle[at]).otherwise(middle[at + 1]) for at in range(2))
     median = F.when(neighbours % 2 == 1, lower).when(neighbours > 0, (lower + upper) / 2)
-    surrounded = neighbourhoods.with_hub(daily).join(middles, hub_day, "left")
-    return surrounded.select(
+    return lookup(daily, middles, [*c.POSITION, c.DAY]).select(
         *c.PLACE_DAY,
         MEAN,
         neighbours.alias("neighbours"),
@@ -111,6 +98,38 @@ def neighbour_check(
     )
 
 
+def _middle_values(located: DataFrame, km: float) -> DataFrame:
+    """Per position and day, the ``middle`` three of the means within ``km``, and their number less one.
+
+    The means are ranked within their day, and the groups of a neighbourhood count theirs by ranges of ranks.
+    Each pass keeps the ranges that hold a middle value and splits them, so no neighbourhood is ever sorted.
+    """
+    neighbourhoods, centre = Neighbourhoods(located, located, c.POSITION, km), [*c.POSITION, c.DAY]
+    ranked = materialize(rank_within(located, [c.DAY], {"rank": [MEAN, *c.POSITION]}), "ranked")
+    grouped, rank = neighbourhoods.grouped(ranked), F.col("rank").cast("long")
+    bits = (ranked.agg(F.max(rank)).first()[0] or 1).bit_length()
+
+    nothing_known = {"range": F.lit(0), "below": F.lit(0), "size": F.lit(None).cast("long")}
+    ranges = located.select(*centre).distinct().withColumns(nothing_known)
+    means, half, in_range = F.col("means"), F.floor(F.col("size") / 2), Window.partitionBy(*centre, "range")
+    for shift in reversed(range(0, bits, _BITS_PER_PASS)):
+        whole, part = F.shiftright(rank, shift + _BITS_PER_PASS).alias("range"), F.shiftright(rank, shift).alias("part")
+        counts = grouped.groupBy(GROUP, c.DAY, whole, part).agg(F.count("*").alias("means"), F.max(MEAN).alias(MEAN))
+        ranges = materialize(
+            neighbourhoods.reaching(ranges.select(*centre, *nothing_known))
+            .transform(lookup, counts, [GROUP, c.DAY, "range"], "inner")
+            .groupBy(*centre, *nothing_known, "part")
+            .agg(F.sum(means).alias("means"), F.max(MEAN).alias(MEAN))
+            .withColumn("size", F.coalesce("size", F.sum(means).over(in_range)))
+            .withColumn("below", F.col("below") + F.sum(means).over(in_range.orderBy("part")) - means)
+            .where((F.col("below") < half + 2) & (F.col("below") + means >= half))
+            .withColumn("range", F.col("part")),
+            "middles",
+        )
+    middle = F.array(*(F.max(F.when(F.col("below") + 1 == half + step, F.col(MEAN))) for step in range(3)))
+    return ranges.groupBy(*centre, (F.col("size") - 1).alias("neighbours")).agg(middle.alias("middle"))
+
+
 def _station_hours(readings: DataFrame) -> DataFrame:
     """The mean observed temperature per UTC hour and station, which is a place at one valid position."""
     return (

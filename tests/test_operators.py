@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.components import with_component
 from meteolake.operators.joins import SALT, lookup, null_safe_join, salt_hot_keys
-from meteolake.operators.proximity import Neighbourhoods, nearest_within, pairs_within
+from meteolake.operators.proximity import GROUP, Neighbourhoods, nearest_within, pairs_within
 from meteolake.operators.quantiles import GROUP_SIZE, order_statistics
 from meteolake.operators.ranking import latest, rank_overall, rank_within
 from meteolake.operators.runs import collapse_runs
@@ -140,25 +140,33 @@ def test_the_nearest_candidate_is_found_in_crowds_and_in_the_open(spark, crowded
     assert_rows(nearest.select("lat", "lon", "y", "x"), expected)
 
 
-@pytest.mark.parametrize("crowded", [25, 1000])
-def test_a_hub_has_exactly_the_neighbours_of_each_position_that_it_stands_for(spark, crowded):
+def test_the_groups_of_a_neighbourhood_hold_each_neighbour_once(spark):
     positions = scattered_positions(random.Random(8), 400)
     rows = spark.createDataFrame(positions * 2, "lat double, lon double")
-    neighbourhoods = Neighbourhoods(rows, rows, ("lat", "lon"), km=50, crowded=crowded)
-    hubs, members = neighbourhoods.with_hub(rows.distinct()), neighbourhoods.around_hubs(rows.distinct())
-    around = defaultdict(list)
-    for row in members.collect():
-        around[row.hub_lat, row.hub_lon].append((row.lat, row.lon))
-    found = sorted(((row.lat, row.lon), sorted(around[row.hub_lat, row.hub_lon])) for row in hubs.collect())
+    neighbourhoods = Neighbourhoods(rows, rows, ("lat", "lon"), km=50)
+    members, around = defaultdict(list), defaultdict(list)
+    for row in neighbourhoods.grouped(rows.distinct()).collect():
+        members[row[2:]].append(row[:2])
+    for row in neighbourhoods.reaching(rows.distinct()).collect():
+        around[row[:2]] += members[row[2:]]
+    found = sorted((own, sorted(neighbours)) for own, neighbours in around.items())
     assert found == [(own, [at for at in positions if great_circle_km(own, at) <= 50]) for own in positions]
 
 
-def test_a_tight_crowd_shares_one_hub(spark):
-    crowd = spark.range(20_000).selectExpr("10 + id % 200 / 1000d AS lat", "20 + id div 200 / 1000d AS lon")
+def test_a_tight_crowd_is_a_few_groups(spark):
+    crowd = spark.range(20_000).selectExpr("10 + id % 200 / 2000d AS lat", "20 + id div 200 / 1000d AS lon")
     neighbourhoods = Neighbourhoods(crowd, crowd, ("lat", "lon"), km=50)
-    hubs, members = neighbourhoods.with_hub(crowd), neighbourhoods.around_hubs(crowd)
-    assert_rows(hubs.groupBy("hub_lat", "hub_lon").count(), [(10.0, 20.0, 20_000)])
-    assert members.count() == 20_000
+    assert neighbourhoods.reaching(crowd).select(GROUP).distinct().count() <= 8
+    assert neighbourhoods.grouped(crowd).count() == 20_000
+
+
+def test_a_wide_crowds_groups_grow_slower_than_its_pairs(spark):
+    def size(places):
+        crowd = spark.range(places).selectExpr("10 + 1.5 * rand(1) AS lat", "20 + 1.5 * rand(99) AS lon")
+        return Neighbourhoods(crowd, crowd, ("lat", "lon"), km=50).reaching(crowd).count()
+
+    # Four times the places have sixteen times the pairs.
+    assert size(4000) < 11 * size(1000)
 
 
 def test_components_of_long_chains_stars_and_singles(spark):
