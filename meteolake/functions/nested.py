@@ -44,6 +44,16 @@ def conform(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
     return F.lit(None).cast(wanted)
 
 
+def pruned(found: T.DataType, wanted: T.DataType) -> T.DataType:
+    """``found`` with only the fields that ``wanted`` has under exactly the same names, and text where shapes differ."""
+    if isinstance(found, T.StructType) and isinstance(wanted, T.StructType):
+        shared = [(field, wanted[field.name]) for field in found if field.name in wanted.names]
+        return T.StructType([T.StructField(own.name, pruned(own.dataType, other.dataType)) for own, other in shared])
+    if isinstance(found, T.ArrayType) and isinstance(wanted, T.ArrayType):
+        return T.ArrayType(pruned(found.elementType, wanted.elementType))
+    return T.StringType() if isinstance(found, (T.StructType, T.ArrayType)) else found
+
+
 def with_text_leaves(kind: T.DataType) -> T.DataType:
     """The same nesting with strings for all plain values, under which JSON numbers may be quoted."""
     if isinstance(kind, T.StructType):

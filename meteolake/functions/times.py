@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
+ANY_ISO = "iso"
 
 _MICROS = 1_000_000
 _DATE = r"\d{4}-\d{2}-\d{2}"
@@ -31,8 +32,15 @@ def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
     return F.when(is_plain, _from_utc_clock(text)).otherwise(spelt_out.try_cast("timestamp"))
 
 
-def parse_export_time(text: Column) -> Column:
-    """A history export's time, ``2024-03-18 10:00:00`` with an optional ``+0000 UTC``, or null."""
+def parse_export_time(text: Column, fmt: str | None = None) -> Column:
+    """A history export's time, ``2024-03-18 10:00:00`` with an optional ``+0000 UTC``, or null.
+
+    With ``ANY_ISO`` as ``fmt``, all forms of ``parse_timestamp`` are taken too. Any other is a Spark pattern.
+    """
+    if fmt == ANY_ISO:
+        return F.coalesce(parse_export_time(text), parse_timestamp(text))
+    if fmt is not None:
+        return parse_timestamp(text, fmt)
     return _from_utc_clock(F.regexp_extract(text, rf"^({_DATE} \d{{2}}:\d{{2}}:\d{{2}})(?: ?\+0000 UTC)?\z", 1))
 
 

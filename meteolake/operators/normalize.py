@@ -83,15 +83,13 @@ def history_readings(documents: DataFrame, keep: Sequence[str] = (), fmt: str |
     """The columns ``keep`` and the ten silver data columns, per history document and weather condition.
 
     The documents may have any inferred schema. ``keep`` may name ``condition_position``, and ``fmt``
-    is for exports with another time format. Temperatures are taken to be Celsius, and not converted.
+    is as for ``parse_export_time``. Temperatures are taken to be Celsius, and not converted.
     """
     found = documents.select(*(name for name in documents.columns if name in schemas.HISTORY_DOCUMENT.names))
     document = conform(F.struct(*found.columns), found.schema, schemas.HISTORY_DOCUMENT)
     conformed = documents.withColumns({name: document[name] for name in schemas.HISTORY_DOCUMENT.names})
-    text = F.col(c.HISTORY_TIME)
-    time = parse_export_time(text) if fmt is None else parse_timestamp(text, fmt)
     return flatten(explode_conditions(conformed), HISTORY_FIELDS, keep).withColumns(
-        {**_common_conversions(), c.HISTORY_TIME: time}
+        {**_common_conversions(), c.HISTORY_TIME: parse_export_time(F.col(c.HISTORY_TIME), fmt)}
     )
 
 

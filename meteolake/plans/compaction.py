@@ -6,13 +6,13 @@ from pyspark.sql import types as T
 
 from meteolake import columns as c
 from meteolake import schemas
-from meteolake.functions.json_text import envelope, is_blank, json_documents
+from meteolake.functions.json_text import document_texts, envelope, is_blank
 from meteolake.functions.times import utc_date
 from meteolake.operators.joins import lookup, null_safe_join
 from meteolake.session import listing_in_bulk
 from meteolake.sources.raw import is_empty, read_json, write_lines
 from meteolake.sources.scratch import materialize
-from meteolake.sources.silver import FILE_SLOT, by_folder
+from meteolake.sources.silver import FILE_SLOT, FULL_NAME, by_folder, read_as_stored, stored_schema, with_full_names
 from meteolake.sources.tables import MergeTable, Partitions, prepare_change
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -34,7 +34,7 @@ def compact_raw(files: DataFrame, compacted: str, unreadable: str) -> DataFrame:
     There is a folder per day of landing, and each line names the file and position of its document.
     Files that are blank or cannot be decoded whole go unchanged to the table ``unreadable``.
     """
-    decoded = files.withColumn("documents", json_documents(F.col("content"), schemas.STRING))
+    decoded = files.withColumn("documents", document_texts(F.col("content")))
     is_whole = F.forall("documents", F.isnotnull).eqNullSafe(True)
     documents = decoded.select(
         "file_id",
@@ -61,8 +61,8 @@ def compact_partitions(
     ``schema`` saves reading every file's own, but must name all the stored columns.
     """
     prepare_change(spark, silver, c.CITY_DAY)
-    table = MergeTable(spark, silver, schema or _stored_schema(spark, silver), c.CITY_DAY)
-    stored = table.read()
+    table = MergeTable(spark, silver, stored_schema(schema or _schema_of_files(spark, silver)), c.CITY_DAY)
+    stored = read_as_stored(spark, silver, table.schema)
     if is_empty(stored):
         return _inventory(stored).withColumn("files_before", F.col("files_after")).select(*_SUMMARY)
     before = materialize(_folder_sizes(spark, silver), "folder-sizes")
@@ -75,7 +75,7 @@ def compact_partitions(
     rows = lookup(rows, fragmented, c.CITY_DAY, "inner")
     table.rewrite(rows.withColumn(FILE_SLOT, F.pmod(FILE_SLOT, "needed")).drop("needed"))
 
-    return null_safe_join(_inventory(table.read()), before, c.CITY_DAY).select(*_SUMMARY)
+    return with_full_names(null_safe_join(_inventory(table.read()), before, c.CITY_DAY)).select(*_SUMMARY)
 
 
 def _folder_sizes(spark: SparkSession, silver: str) -> DataFrame:
@@ -85,18 +85,18 @@ def _folder_sizes(spark: SparkSession, silver: str) -> DataFrame:
     return files.groupBy(*c.CITY_DAY).agg(F.count("*").alias("files_before"), F.sum("length").alias("bytes"))
 
 
-def _stored_schema(spark: SparkSession, silver: str) -> T.StructType:
+def _schema_of_files(spark: SparkSession, silver: str) -> T.StructType:
     in_files = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(silver).schema
     return schemas.concat(in_files, _PARTITION_COLUMNS)
 
 
 def _inventory(stored: DataFrame) -> DataFrame:
     time = c.MEASURED_AT if c.MEASURED_AT in stored.columns else c.HISTORY_TIME
-    files = stored.select(*c.CITY_DAY, time, "_metadata.file_name")
-    per_file = files.groupBy(*c.CITY_DAY, "file_name").agg(
+    files = stored.select(*c.CITY_DAY, FULL_NAME, time, "_metadata.file_name")
+    per_file = files.groupBy(*c.CITY_DAY, FULL_NAME, "file_name").agg(
         F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")
     )
-    return per_file.groupBy(*c.CITY_DAY).agg(
+    return per_file.groupBy(*c.CITY_DAY, FULL_NAME).agg(
         F.sum("rows").alias("row_count"),
         F.min("first").alias("first_reading"),
         F.max("last").alias("last_reading"),

@@ -1,5 +1,6 @@
 """Taking late, repeated and corrected documents into stored silver without rebuilding it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from meteolake.operators.normalize import (
 )
 from meteolake.operators.ranking import latest
 from meteolake.sources.silver import append_silver, replace_partitions
-from meteolake.sources.tables import AppendTable, MergeTable, prepare_change
+from meteolake.sources.tables import BUCKET, BUCKETS, AppendTable, MergeTable, prepare_change, with_bucket
 
 # Of two documents for one reading, the greater in these columns wins.
 ARRIVAL = ("landed_at", "doc_id")
@@ -41,37 +42,42 @@ def reload_touched(documents: DataFrame, since: datetime, silver: str, at: datet
     replace_partitions(lookup(rows, touched, c.CITY_DAY, "left_semi"), silver)
 
 
-def upsert_current(documents: DataFrame, batch: str, table: str, quarantine: str) -> DataFrame:
+def upsert_current(documents: DataFrame, batch: str, table: str, quarantine: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge a batch into a table with one row per place and reading time, and return that table.
 
     The last document to land wins whole, whatever the order of the batches. Rows without a place or a
-    time go to ``quarantine`` under the name ``batch``.
+    time go to ``quarantine`` under the name ``batch``. The table has a folder per UTC day and hash bucket
+    of places, and only those that the batch falls in are rewritten.
     """
     rows = current_readings(documents, keep=ARRIVAL)
     rows = rows.select(*rows.drop(*ARRIVAL).columns, "doc_id", "landed_at")
     AppendTable(rows.sparkSession, quarantine, rows.schema).append(rows.where(~has_reading_key()), batch)
-    return _keep_latest(rows.where(has_reading_key()), [*c.PLACE, c.MEASURED_AT], c.MEASURED_AT, table)
+    return _keep_latest(rows.where(has_reading_key()), c.PLACE, c.MEASURED_AT, table, buckets)
 
 
-def merge_exports(documents: DataFrame, batch: str, table: str, quarantine: str) -> DataFrame:
+def merge_exports(
+    documents: DataFrame, batch: str, table: str, quarantine: str, fmt: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Merge a batch of history documents into a table, and return it with a row per weather condition.
 
     The table stores each site-hour's winning document with its conditions together. So a re-export
     replaces all of them at once, and one without conditions still holds off older documents. Documents
-    without a valid time go to ``quarantine`` under the name ``batch``.
+    without a valid time in the format ``fmt`` go to ``quarantine`` under the name ``batch``.
     """
-    time = parse_export_time(F.col("dt_iso"))
+    time = parse_export_time(F.col("dt_iso"), fmt)
     AppendTable(documents.sparkSession, quarantine, documents.schema).append(documents.where(time.isNull()), batch)
     keyed = documents.where(time.isNotNull()).withColumns(
         {c.HISTORY_TIME: time, "city_name": city_name(F.col("city_name"))}
     )
-    winners = _keep_latest(keyed, ["city_name", "lat", "lon", c.HISTORY_TIME], c.HISTORY_TIME, table)
-    return history_readings(winners, keep=["doc_id", "condition_position"])
+    winners = _keep_latest(keyed, ["city_name", "lat", "lon"], c.HISTORY_TIME, table, buckets)
+    # Earlier batches may have had another format, so the stored time counts and not its text.
+    rows = history_readings(winners.withColumnRenamed(c.HISTORY_TIME, "time"), ["doc_id", "condition_position", "time"])
+    return rows.withColumn(c.HISTORY_TIME, F.col("time")).drop("time")
 
 
-def _keep_latest(rows: DataFrame, key: list[str], time: str, path: str) -> DataFrame:
+def _keep_latest(rows: DataFrame, place: Sequence[str], time: str, path: str, buckets: int) -> DataFrame:
     # The partition follows from the key alone. The silver day does not: it depends on how a time is spelt.
-    dated = rows.withColumn(c.UTC_DAY, utc_date(F.col(time)))
-    table = MergeTable(rows.sparkSession, path, dated.schema, [c.UTC_DAY])
-    table.merge(dated, lambda old_and_new: latest(old_and_new, key, ARRIVAL))
-    return table.read().drop(c.UTC_DAY)
+    filed, key = with_bucket(rows.withColumn(c.UTC_DAY, utc_date(F.col(time))), place, path, buckets), [*place, time]
+    table = MergeTable(rows.sparkSession, path, filed.schema, [c.UTC_DAY, BUCKET])
+    table.merge(filed, lambda old_and_new: latest(old_and_new, key, ARRIVAL), key=key)
+    return table.read().drop(*table.partition_by)

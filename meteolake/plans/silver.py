@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from meteolake import columns as c
 from meteolake import schemas
-from meteolake.functions.nested import with_text_leaves
+from meteolake.functions.nested import pruned, with_text_leaves
 from meteolake.operators.normalize import current_readings, history_readings, normalize_current, normalize_history
-from meteolake.sources.raw import read_json, require_rows
+from meteolake.sources.raw import decode_files, decoded_for_loading, infer_schema, read_files, read_json, require_rows
 from meteolake.sources.silver import read_silver, write_silver, write_silver_by_day
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,12 @@ UNIFIED_ROW = schemas.struct(
 
 def load_current(spark: SparkSession, raw: str, silver: str, multi_line: bool = True, by_day: bool = False) -> int:
     """Replace silver with the current-feed JSON files at ``raw``, and return the number of rows."""
-    return store_current(read_json(spark, raw, schemas.CURRENT_DOCUMENT, multi_line), silver, by_day=by_day)
+    if not multi_line:
+        return store_current(read_json(spark, raw, schemas.CURRENT_DOCUMENT, multi_line), silver, by_day=by_day)
+    files = read_files(spark, raw)
+    require_rows(decode_files(files, schemas.CURRENT_DOCUMENT), "the current feed")
+    with decoded_for_loading(files, schemas.CURRENT_DOCUMENT) as documents:
+        return _store_counted(normalize_current(documents), silver, by_day)
 
 
 def store_current(
@@ -52,21 +57,24 @@ def store_current(
     the input is parsed once; a stage that has to be run again can make it too high.
     """
     require_rows(documents, "the current feed")
-    counted, write = Observation(), write_silver_by_day if by_day else write_silver
-    write(normalize_current(documents, source, at, keep).observe(counted, F.count("*").alias("rows")), silver)
-    log.info("Stored %d readings in %s", counted.get["rows"], silver)
-    return counted.get["rows"]
+    return _store_counted(normalize_current(documents, source, at, keep), silver, by_day)
 
 
-def load_history(spark: SparkSession, raw: str, silver: str, infer: bool = True, by_day: bool = False) -> None:
+def load_history(
+    spark: SparkSession, raw: str, silver: str, infer: bool = True, by_day: bool = False, fmt: str | None = None
+) -> None:
     """Replace history silver with the exports at ``raw``: a row per reading and weather condition.
 
     Inferring the schema reads every file first, so an unreadable one stops the job before it writes.
     Without ``infer`` that pass is saved and only the known fields are read; the rows are the same.
+    ``fmt`` is the format of the times, as for ``parse_export_time``.
     """
-    schema = None if infer else with_text_leaves(schemas.HISTORY_DOCUMENT)
+    files, known = read_files(spark, raw), schemas.HISTORY_DOCUMENT
+    # Spark's names ignore case, so a stray "Lat" beside "lat" must not stay in the schema.
+    schema = pruned(infer_schema(files), known) if infer else with_text_leaves(known)
     write = write_silver_by_day if by_day else write_silver
-    write(normalize_history(read_json(spark, raw, schema)), silver)
+    with decoded_for_loading(files, schema) as documents:
+        write(normalize_history(documents, fmt), silver)
 
 
 def unify_current(documents: DataFrame, table: str) -> None:
@@ -85,6 +93,13 @@ def read_unified(spark: SparkSession, table: str) -> DataFrame:
     return read_silver(spark, table, schemas.concat(schemas.struct(feed=schemas.STRING), UNIFIED_ROW))
 
 
+def _store_counted(rows: DataFrame, silver: str, by_day: bool) -> int:
+    counted, write = Observation(), write_silver_by_day if by_day else write_silver
+    write(rows.observe(counted, F.count("*").alias("rows")), silver)
+    log.info("Stored %d readings in %s", counted.get["rows"], silver)
+    return counted.get["rows"]
+
+
 def _replace_feed(rows: DataFrame, table: str, feed: str) -> None:
     columns = [
         (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)

@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a pattern with wildcards."""
+    filesystem, location = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly under a folder; none if it does not exist."""
     filesystem, location = _resolve(spark, path)
@@ -51,6 +57,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     filesystem, location = _resolve(spark, path)

@@ -1,5 +1,7 @@
 """The gold layer: each report is a folder of CSV files with headers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -7,6 +9,17 @@ from pyspark.sql import types as T
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 
 
+def distinct_headers(names: Sequence[str]) -> list[str]:
+    """Column names that come from data, on one line each, and told apart even when case is ignored."""
+    headers: dict[str, str] = {}
+    for name in names:
+        header = " ".join(name.split()) or "blank"
+        while header.lower() in headers:
+            header += "_"
+        headers[header.lower()] = header
+    return list(headers.values())
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Replace a report's folder. Text loses its outer white space; numbers are not rounded."""
     report.write.options(**_CSV).csv(path, mode="overwrite")

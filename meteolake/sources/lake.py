@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from meteolake import schemas
+from meteolake.session import listing_in_bulk
 from meteolake.sources import filesystem
 from meteolake.sources.silver import read_silver
 
@@ -26,11 +27,20 @@ BYTES_PER_BATCH = 256 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables in ``data_dir``."""
-    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+    return read_silver(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet at ``path``, with the declared types and column order of the table ``name``."""
+    """The Parquet at ``path``, with the declared types and column order of the table ``name``.
+
+    It fails if a column is not stored. Spark would fill that with nulls, and a job on the wrong table
+    would quietly publish nothing.
+    """
+    if not filesystem.exists(spark, path) or filesystem.any_data_file(spark, path):
+        with listing_in_bulk(spark):
+            stored = spark.read.parquet(path).columns
+        if missing := [column for column in TABLES[name].names if column not in stored]:
+            raise ValueError(f"{path} is not a table like {name}: it lacks {', '.join(missing)}.")
     return read_silver(spark, path, TABLES[name])
 
 

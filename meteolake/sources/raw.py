@@ -1,17 +1,25 @@
 """The raw layer: JSON documents as the providers sent them."""
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.functions.json_text import STRICT_JSON, json_documents
-from meteolake.session import listing_in_bulk
-from meteolake.sources.lake import new_files
+from meteolake.functions.json_text import (
+    REPEATED_NAMES,
+    STRICT_JSON,
+    exceeds_parser_limits,
+    json_documents,
+    json_objects,
+)
+from meteolake.session import listing_in_bulk, setting
 
-# A backlog of raw files is worked off in micro-batches of this many.
-FILES_PER_BATCH = 100_000
+log = logging.getLogger(__name__)
 
 _MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 _BYTE_ORDER_MARK = "\ufeff"
@@ -21,6 +29,8 @@ _RAW_LINES = STRICT_JSON | {"allowNonNumericNumbers": "true"}
 
 # The file endings that Spark's text reader decompresses.
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+# What the types of variants become for the JSON reader, which takes a value of any kind as text.
+_READER_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
 
 
 class EmptyInputError(ValueError):
@@ -60,7 +70,7 @@ def read_json(
     return decode_files(files, infer_schema(files) if schema is None else schema, mode=mode)
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The UTF-8 files at or under ``path`` as rows of ``schemas.ARCHIVED_FILE``, decompressed if need be.
 
     ``file_id`` is a hash of the file's path, and ``landed_at`` the time it was last changed. Spark passes
@@ -74,21 +84,10 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return _whole_files(files, "content")
 
 
-def stream_json(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    multi_line: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """As ``read_json``, as a stream of newly landed files. Each row has its ``file_name``.
-
-    Without ``multi_line`` the files are read as by ``read_raw``.
-    """
-    reader = new_files(spark).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    if not multi_line:
-        return reader.options(**_RAW_LINES).json(path, schema=schema).select("_metadata.file_name", "*")
-    return decode_files(_whole_files(reader.text(path, wholetext=True), "value"), schema, keep=["file_name"])
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file at or under a path. No file is opened."""
+    with listing_in_bulk(spark):
+        return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
 
 
 def decode_files(
@@ -99,24 +98,42 @@ def decode_files(
     A file is decoded whole or not at all. Spark's multi-line reader would instead pass on whatever
     it could make of a corrupt file, and silently ignore all that follows a file's first value.
     """
-    documents = json_documents(F.col("content"), schema)
-    if mode == "PERMISSIVE":
-        documents = F.coalesce(documents, F.array(F.lit(None).cast(schema)))
-    elif mode == "FAILFAST":
-        documents = F.coalesce(documents, F.raise_error(F.concat(F.lit("Malformed JSON: "), "file_name")))
-    return files.select(*keep, F.explode(documents).alias("document")).select(*keep, "document.*")
+    return _document_rows(files.withColumn("documents", json_documents(F.col("content"), schema)), schema, keep, mode)
+
+
+@contextmanager
+def decoded_for_loading(files: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """As ``decode_files``, for a ``with`` block whose first use of the documents reads them all.
+
+    Afterwards a warning tells of the files that were whole, but beyond the limits of Spark's parser.
+    """
+    refused = F.when(F.isnull("documents") & exceeds_parser_limits(F.col("content")), F.col("file_name"))
+    decoded, seen = files.withColumn("documents", json_documents(F.col("content"), schema)), Observation()
+    watched = decoded.select(*keep, "documents", refused.alias("refused"))
+    summary = F.count("refused"), F.min("refused")
+    yield _document_rows(watched.observe(seen, *summary), schema, keep, "PERMISSIVE")
+    try:
+        count, name = seen.get.values()
+    except Py4JJavaError:
+        # Spark forgets what it observed once a plan turns out to have no rows.
+        count, name = watched.agg(*summary).first()
+    if count:
+        log.warning("%d files, such as %s, are beyond the limits of the parser and load as malformed.", count, name)
 
 
 def infer_schema(files: DataFrame) -> T.StructType:
-    """The schema that Spark infers from every file's ``content``, in one distributed pass.
+    """The schema of the documents in every well-formed file's ``content``, from one distributed pass.
 
-    Inferring from the paths of multi-line files would copy the list of all paths once per file, which
-    takes time quadratic in their number.
+    A field whose values are of several kinds is text. Spark's inference from the paths of multi-line
+    files would copy the list of all paths once per file, which takes time quadratic in their number.
     """
-    spark = files.sparkSession
-    texts = getattr(files.select("content")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    inferred = DataFrame(spark.read.options(**STRICT_JSON)._jreader.json(texts), spark)
-    return inferred.drop(spark.conf.get("spark.sql.columnNameOfCorruptRecord")).schema
+    with setting(files.sparkSession, *REPEATED_NAMES):
+        documents = files.select(F.explode(json_objects(F.col("content"))).alias("document"))
+        (found,) = documents.agg(F.schema_of_variant_agg("document")).first()
+    if not found.startswith("OBJECT"):
+        return T.StructType()
+    name_or_type = rf"`[^`]*`|\w+:|({'|'.join(_READER_TYPES)})(?:\(.*?\))?"
+    return T.DataType.fromDDL(re.sub(name_or_type, lambda part: _READER_TYPES.get(part[1], part[0]), found))
 
 
 def write_raw(documents: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -126,9 +143,10 @@ def write_raw(documents: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_raw(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """The documents that ``write_raw`` landed, with every value as it was."""
-    return spark.read.options(**_RAW_LINES).json(path, schema=schema)
+    with listing_in_bulk(spark):
+        return spark.read.options(**_RAW_LINES).json(path, schema=schema)
 
 
 def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -136,6 +154,17 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     lines.write.mode("overwrite").partitionBy(*partition_by).text(path)
 
 
+def _document_rows(decoded: DataFrame, schema: T.StructType, keep: Sequence[str], mode: str) -> DataFrame:
+    documents = F.col("documents")
+    if mode == "PERMISSIVE":
+        documents = F.coalesce(documents, F.array(F.lit(None).cast(schema)))
+    elif mode == "FAILFAST":
+        documents = F.coalesce(documents, F.raise_error(F.concat(F.lit("Malformed JSON: "), "file_name")))
+    else:
+        documents = F.coalesce(documents, F.array())
+    return decoded.select(*keep, F.explode(documents).alias("document")).select(*keep, "document.*")
+
+
 def _whole_files(files: DataFrame, column: str) -> DataFrame:
     content = F.ltrim(F.col(column).cast("string"), F.lit(_BYTE_ORDER_MARK))
     return files.select(

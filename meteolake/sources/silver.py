@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,10 +12,24 @@ from meteolake import schemas
 from meteolake.columns import CITY, CITY_DAY, DAY
 from meteolake.session import listing_in_bulk, setting, writing_on_all_cores
 from meteolake.sources import filesystem
+from meteolake.sources.scratch import materialize
 
 # Rows may carry this column to say which of its folder's files each belongs in. It is not stored.
 FILE_SLOT = "_file_slot"
 
+# What Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A city whose name cannot be a folder's is filed under a digest, with its name in this column of the files.
+FULL_NAME = "ciudad_completa"
+
+_DIGEST_PREFIX = "sha256-"
+_LONGEST_FOLDER_NAME = 255
+# The characters that Spark spells with three bytes in a folder name.
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+# Names that Spark reads as null or hides, that file systems refuse, or that could pass for a digest.
+_RESERVED = rf"^{NULL_PARTITION}\z|\._COPYING_\z|\x00|^{_DIGEST_PREFIX}"
+
 _OPEN_FILES_PER_TASK = 8
 _MOST_DAYS_IN_A_PATTERN = 366
 
@@ -27,6 +41,16 @@ def read_silver(
 
     Without a schema Spark would guess the types of the folder names, and turn a city ``007`` into 7.
     """
+    levels = (f"{path}/{CITY}={_DIGEST_PREFIX}*", f"{path}/{DAY}=*/{CITY}={_DIGEST_PREFIX}*")
+    if CITY in schema.names and any(filesystem.matches_any(spark, pattern) for pattern in levels):
+        return with_full_names(read_as_stored(spark, path, stored_schema(schema), folders))
+    return read_as_stored(spark, path, schema, folders)
+
+
+def read_as_stored(
+    spark: SparkSession, path: str, schema: T.StructType, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """As ``read_silver``, but with each city under the name of its folder."""
     reader, paths = spark.read.schema(schema), [path]
     if folders is not None:
         reader, paths = reader.option("basePath", path), [f"{path}/{folder}" for folder in folders]
@@ -34,6 +58,16 @@ def read_silver(
         return reader.parquet(*paths).select(*schema.names)
 
 
+def stored_schema(schema: T.StructType) -> T.StructType:
+    """The columns that a table with a folder per city stores for rows of ``schema``."""
+    return schemas.struct(**{field.name: field.dataType for field in schema} | {FULL_NAME: schemas.STRING})
+
+
+def with_full_names(stored: DataFrame) -> DataFrame:
+    """Give the cities that are filed under a digest their own names back."""
+    return stored.withColumn(CITY, F.coalesce(FULL_NAME, CITY)).drop(FULL_NAME)
+
+
 def read_silver_days(
     spark: SparkSession, path: str, first: date, last: date, schema: T.StructType = schemas.SILVER
 ) -> DataFrame:
@@ -59,8 +93,18 @@ def is_stream_sink(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/_spark_metadata")
 
 
-def write_silver(rows: DataFrame, path: str, partition_by: Sequence[str] = CITY_DAY) -> None:
-    """Replace the whole table."""
+def layout_of(spark: SparkSession, path: str, default: Sequence[str]) -> list[str]:
+    """The columns that name a table's folders, or ``default`` if it has no file yet."""
+    file = filesystem.any_data_file(spark, path)
+    return [folder.partition("=")[0] for folder in file[:-1]] if file else list(default)
+
+
+def write_silver(rows: DataFrame, path: str, partition_by: Sequence[str] = CITY_DAY, is_stored: bool = False) -> None:
+    """Replace the whole table. If computing the rows fails, an existing table stays as it was.
+
+    For that they go through an intermediate table, unless ``is_stored`` says that they are one already.
+    """
+    rows = rows if is_stored else _secured(rows, path)
     _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
 
 
@@ -69,7 +113,7 @@ def write_silver_by_day(rows: DataFrame, path: str) -> None:
 
     Each file is in order of city, so a filter on one skips most of it.
     """
-    _write(rows, path, [DAY], "overwrite", sort_by=[CITY], partitionOverwriteMode="static")
+    _write(_secured(rows, path), path, [DAY], "overwrite", sort_by=[CITY], partitionOverwriteMode="static")
 
 
 def append_silver(rows: DataFrame, path: str, partition_by: Sequence[str] = CITY_DAY) -> None:
@@ -98,9 +142,28 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def _secured(rows: DataFrame, path: str) -> DataFrame:
+    # Spark empties the folder before it reads its first row of input.
+    return materialize(rows, "replacement") if filesystem.exists(rows.sparkSession, path) else rows
+
+
+def _with_folder_names(rows: DataFrame) -> DataFrame:
+    digest = F.concat(F.lit(_DIGEST_PREFIX), F.sha2(FULL_NAME, 256))
+    named = rows.withColumn(FULL_NAME, F.when(_is_unfit_for_folder(F.col(CITY)), F.col(CITY)))
+    return named.withColumn(CITY, F.coalesce(digest, CITY))
+
+
+def _is_unfit_for_folder(name: Column) -> Column:
+    size, room = F.octet_length(name), _LONGEST_FOLDER_NAME - len(f"{CITY}=")
+    is_too_long = (3 * size > room) & (size + 2 * F.regexp_count(name, F.lit(_ESCAPED)) > room)
+    return is_too_long | name.rlike(_RESERVED) | ~F.is_valid_utf8(name)
+
+
 def _write(
     rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, sort_by: Sequence[str] = (), **options: str
 ) -> None:
+    if CITY in partition_by and FULL_NAME not in rows.columns:
+        rows = _with_folder_names(rows)
     arranged = by_folder(rows, partition_by)
     if sort_by:
         arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)

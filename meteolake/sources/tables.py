@@ -12,37 +12,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake import schemas
+from meteolake.operators.joins import null_safe_join
 from meteolake.sources import filesystem
-from meteolake.sources.scratch import cached, store
-from meteolake.sources.silver import is_stream_sink, read_silver, replace_partitions, write_silver
+from meteolake.sources.scratch import cached, materialize, store
+from meteolake.sources.silver import (
+    NULL_PARTITION,
+    is_stream_sink,
+    layout_of,
+    read_as_stored,
+    replace_partitions,
+    write_silver,
+)
 
 LOAD = "load"
+BUCKET = "bucket"
 
-# What Spark names the folder of a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The hash buckets of a new table. With more, a small change rewrites less and a large one writes more files.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Partitions:
-    """Some values of a partition column, as the text that names their folders."""
+    """Some values of the leading partition columns, as the text that names their folders, joined by ``/``."""
 
-    column: str
+    columns: Sequence[str]
     values: frozenset[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Partitions":
+    def of(cls, rows: DataFrame, *columns: str) -> "Partitions":
         """Those that ``rows`` have. They are collected, so they must be few, as days and hash buckets are."""
-        values = rows.select(column).distinct().select(_partition_text(column)).collect()
-        return cls(column, frozenset(value for (value,) in values))
+        values = rows.select(*columns).distinct().select(_partition_text(columns)).collect()
+        return cls(columns, frozenset(value for (value,) in values))
 
     def holds_row(self) -> Column:
         """Whether a row is in one of these partitions. As a filter, it keeps the others from being read."""
-        return _partition_text(self.column).isin(*self.values)
+        return _partition_text(self.columns).isin(*self.values)
 
-    def holds_folder(self, name: str) -> bool:
-        """Whether a folder directly under a table is one of these partitions."""
-        column, _, value = name.partition("=")
-        return column == self.column and unquote(value) in self.values
+    def among(self, folders: Sequence[str]) -> list[str]:
+        """Which of the folders directly under a table hold any of these partitions."""
+        wanted = {f"{self.columns[0]}={value.rsplit('/', len(self.columns) - 1)[0]}" for value in self.values}
+        return [folder for folder in folders if unquote(folder) in wanted]
 
 
 @dataclass(frozen=True)
@@ -55,13 +64,13 @@ class AppendTable:
     partition_by: Sequence[str] = ()
 
     def read(self, only: Partitions | None = None) -> DataFrame:
-        """All rows, or those of some top-level partitions, each with the name of its ``load``."""
+        """All rows, or those of some partitions, each with the name of its ``load``."""
         schema = schemas.concat(self.schema, schemas.struct(load=schemas.STRING))
         return _read_or_empty(self.spark, self.path, schema, only)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` as the load of that name, in place of any earlier attempt at storing them."""
-        rows, load = rows.select(*self.schema.names), _checked_name(load)
+        rows, load = rows.select(*self.schema.names), checked_name(load)
         if self.partition_by:
             replace_partitions(rows.withColumn(LOAD, F.lit(load)), self.path, [*self.partition_by, LOAD])
         else:
@@ -83,29 +92,40 @@ class MergeTable:
     partition_by: Sequence[str]
 
     def read(self, only: Partitions | None = None) -> DataFrame:
-        """All rows, or those of some top-level partitions; none before the first change."""
+        """All rows, or those of some partitions; none before the first change."""
         return _read_or_empty(self.spark, self.path, self.schema, only)
 
     def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str | None = None
+        self,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        change: str | None = None,
+        key: Sequence[str] = (),
     ) -> None:
         """Replace the partitions that ``incoming`` touches with ``combine`` of their old and new rows.
 
         A ``change`` whose name was seen before is skipped, which makes it safe to replay sums. Without a
         name, ``combine`` itself must be indifferent to repeated rows.
+
+        With a ``key`` that is unique in the table, only the old rows under a key of ``incoming`` go through
+        ``combine``. While those keys fit a broadcast, the others are copied without being sorted.
         """
         prepare_change(self.spark, self.path, self.partition_by)
-        if change and _is_applied(self.spark, self.path, _checked_name(change)):
+        if change and _is_applied(self.spark, self.path, checked_name(change)):
             return
         if self._begin_as_first(change):
             _apply(combine(incoming), self.path, self.partition_by, change or uuid4().hex)
             return
         with touched_rows(self, incoming) as stored:
-            self.rewrite(combine(stored.unionByName(incoming)), change)
+            unaffected = stored.limit(0)
+            if key:
+                keys = materialize(incoming.select(*key).distinct(), "keys")
+                stored, unaffected = (null_safe_join(stored, keys, key, how) for how in ("left_semi", "left_anti"))
+            self.rewrite(combine(stored.unionByName(incoming)).unionByName(unaffected), change)
 
     def rewrite(self, rows: DataFrame, change: str | None = None) -> None:
         """Replace the partitions that ``rows`` fall in. Call ``prepare_change`` before deriving them."""
-        change = _checked_name(change or uuid4().hex)
+        change = checked_name(change or uuid4().hex)
         folder = filesystem.WorkFolder(self.spark, f"{self.path}/_staged", change)
         staged = store(rows, folder.path)
         filesystem.touch(self.spark, f"{folder.path}/_READY")
@@ -117,11 +137,11 @@ class MergeTable:
 
         Its name is noted, so that after a stop its replay writes over what it left and does not add to it.
         """
-        if not filesystem.exists(self.spark, self.path):
+        first = next(iter(filesystem.children(self.spark, f"{self.path}/_first")), None)
+        if first is None and not _has_data(self.spark, self.path):
             if change:
                 filesystem.touch(self.spark, f"{self.path}/_first/{change}")
             return True
-        first = next(iter(filesystem.children(self.spark, f"{self.path}/_first")), None)
         if first is None or _is_applied(self.spark, self.path, first):
             return False
         if first != change:
@@ -129,14 +149,22 @@ class MergeTable:
         return True
 
 
+def with_bucket(rows: DataFrame, keys: Sequence[str], path: str, buckets: int = BUCKETS) -> DataFrame:
+    """Add the hash ``BUCKET`` of each row's keys in the table at ``path``, which keeps its first number of buckets."""
+    spark = rows.sparkSession
+    recorded = filesystem.children(spark, f"{path}/_buckets")
+    if not recorded and not _has_data(spark, path):
+        filesystem.touch(spark, f"{path}/_buckets/{buckets}")
+    return rows.withColumn(BUCKET, F.pmod(F.hash(*keys), F.lit(int(recorded[0]) if recorded else buckets)))
+
+
 def prepare_change(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Check that a table can be changed in place, and finish any rewrite that an earlier run left staged."""
     if not filesystem.exists(spark, path):
         return
     if is_stream_sink(spark, path):
         raise ValueError(f"{path} is written by a stream, whose log would not show the change.")
-    file = filesystem.any_data_file(spark, path)
-    if file and [folder.partition("=")[0] for folder in file[:-1]] != list(partition_by):
+    if layout_of(spark, path, default=partition_by) != list(partition_by):
         raise ValueError(f"{path} is not partitioned by {', then '.join(partition_by)}.")
 
     for name in filesystem.children(spark, f"{path}/_staged"):
@@ -147,15 +175,15 @@ def prepare_change(spark: SparkSession, path: str, partition_by: Sequence[str])
 
 @contextmanager
 def touched_rows(table: AppendTable | MergeTable, incoming: DataFrame) -> Iterator[DataFrame]:
-    """The table's rows in the top-level partitions that ``incoming`` touches, which stays cached meanwhile.
+    """The table's rows in the partitions that ``incoming`` touches, which stays cached meanwhile.
 
-    No other partition is read or even listed, so the cost does not grow with the table's past.
+    No other partition is read, nor any other top-level one listed, so the cost does not grow with the table's past.
     """
-    if not filesystem.exists(table.spark, table.path):
+    if not _has_data(table.spark, table.path):
         yield table.read()
         return
     with cached(incoming):
-        yield table.read(only=Partitions.of(incoming, table.partition_by[0]))
+        yield table.read(only=Partitions.of(incoming, *table.partition_by))
 
 
 def _apply(rows: DataFrame, path: str, partition_by: Sequence[str], change: str) -> None:
@@ -168,19 +196,24 @@ def _is_applied(spark: SparkSession, path: str, change: str) -> bool:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, only: Partitions | None) -> DataFrame:
-    if only is None and filesystem.exists(spark, path):
-        return read_silver(spark, path, schema)
-    if only is not None and (folders := list(filter(only.holds_folder, filesystem.children(spark, path)))):
-        return read_silver(spark, path, schema, folders)
+    if only is None and _has_data(spark, path):
+        return read_as_stored(spark, path, schema)
+    if only is not None and (folders := only.among(filesystem.children(spark, path))):
+        return read_as_stored(spark, path, schema, folders).where(only.holds_row())
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).limit(0).select(*nulls)
 
 
-def _partition_text(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+def _has_data(spark: SparkSession, path: str) -> bool:
+    return filesystem.exists(spark, path) and bool(filesystem.any_data_file(spark, path))
+
+
+def _partition_text(columns: Sequence[str]) -> Column:
+    return F.concat_ws("/", *(F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)) for column in columns))
 
 
-def _checked_name(name: str) -> str:
+def checked_name(name: str) -> str:
+    """The name of a load or a change, if it can be a folder's."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
         raise ValueError(f"{name!r} cannot name a folder: use letters, digits, '-' and '_'.")
     return name

@@ -1,5 +1,7 @@
 """Incremental loads into silver: each file, response or reading is taken once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,36 +11,67 @@ from meteolake.functions.nested import with_text_leaves
 from meteolake.operators.joins import null_safe_join
 from meteolake.operators.normalize import current_readings, normalize_current, normalize_history
 from meteolake.operators.responses import ACCEPTED, decode_responses
-from meteolake.sources.raw import stream_json
+from meteolake.sources import filesystem
+from meteolake.sources.ledger import FILES_PER_LOAD, Load, pending_loads
+from meteolake.sources.raw import decoded_for_loading, read_files, read_raw
 from meteolake.sources.scratch import cached
-from meteolake.sources.silver import by_folder
-from meteolake.sources.tables import LOAD, AppendTable, touched_rows
-from meteolake.streaming.runner import for_each_batch, run
+from meteolake.sources.silver import append_silver, read_silver
+from meteolake.sources.tables import BUCKET, BUCKETS, LOAD, AppendTable, prepare_change, touched_rows, with_bucket
+from meteolake.streaming.runner import for_each_batch, repeat
 
 
 def ingest_new(
-    spark: SparkSession, raw: str, silver: str, checkpoint: str, multi_line: bool = True, every: str | None = None
+    spark: SparkSession,
+    raw: str,
+    silver: str,
+    checkpoint: str,
+    multi_line: bool = True,
+    every: str | None = None,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> None:
     """Append the current-feed files that have landed since the last run, as ``schemas.TRACED_SILVER``.
 
     A file is known by its path, so each needs a new one and must appear whole. ``doc_id`` is the
-    document's own member of that name, or null.
+    document's own member of that name, or null. Without ``multi_line`` files are read as by ``read_raw``.
+    Silver is plain Parquet, and may be compacted between runs.
     """
     schema = schemas.concat(schemas.struct(doc_id=schemas.LONG), schemas.CURRENT_DOCUMENT)
-    documents = stream_json(spark, raw, schema, multi_line)
-    _append_by_city_day(normalize_current(documents, keep=["doc_id"]), silver, checkpoint, every)
 
+    def store(load: Load, documents: DataFrame) -> None:
+        _append_once(normalize_current(documents, at=load.started_at, keep=["doc_id"]), load, silver)
+
+    def take_in(load: Load) -> None:
+        if multi_line:
+            with decoded_for_loading(read_files(spark, load.paths), schema) as documents:
+                store(load, documents)
+        else:
+            store(load, read_raw(spark, load.paths, schema))
+
+    _for_each_load(spark, raw, silver, checkpoint, every, files_per_load, take_in)
 
-def ingest_new_history(spark: SparkSession, raw: str, silver: str, checkpoint: str, every: str | None = None) -> None:
+
+def ingest_new_history(
+    spark: SparkSession,
+    raw: str,
+    silver: str,
+    checkpoint: str,
+    every: str | None = None,
+    fmt: str | None = None,
+    files_per_load: int = FILES_PER_LOAD,
+) -> None:
     """Append the history exports that have landed since the last run, as ``schemas.TRACED_HISTORY``.
 
     Values are read as text and then converted, so that no drift in a later file can change a column's
     type. ``file_id`` is the number in a file name such as ``1042.json``, or null.
     """
-    documents = stream_json(spark, raw, with_text_leaves(schemas.HISTORY_DOCUMENT))
-    file_id = F.substring_index("file_name", ".", 1).try_cast("bigint")
-    rows = normalize_history(documents.withColumn("file_id", file_id), keep=["file_id"])
-    _append_by_city_day(rows, silver, checkpoint, every)
+
+    def take_in(load: Load) -> None:
+        file_id = F.substring_index("file_name", ".", 1).try_cast("bigint")
+        files = read_files(spark, load.paths).withColumn("file_id", file_id)
+        with decoded_for_loading(files, with_text_leaves(schemas.HISTORY_DOCUMENT), ["file_id"]) as documents:
+            _append_once(normalize_history(documents, fmt, load.started_at, keep=["file_id"]), load, silver)
+
+    _for_each_load(spark, raw, silver, checkpoint, every, files_per_load, take_in)
 
 
 def ingest_response_stream(
@@ -69,25 +102,51 @@ def ingest_response_stream(
     return readings.read().drop(LOAD)
 
 
-def append_distinct_readings(documents: DataFrame, path: str, checkpoint: str, every: str | None = None) -> DataFrame:
+def append_distinct_readings(
+    documents: DataFrame, path: str, checkpoint: str, every: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Append each timed reading the first time that it is seen, and return the table.
 
-    Repeats share their day, so a batch is checked against the stored rows of its own days only. That
-    finds a repeat however late it comes, without keeping every reading in Spark's state.
+    Repeats share their day and place, so a batch is checked only against the stored rows of its own days
+    and hash buckets. That finds a repeat however late it comes, without keeping every reading in Spark's state.
     """
-    readings = current_readings(documents).where(F.col(c.MEASURED_AT).isNotNull())
-    table = AppendTable(documents.sparkSession, path, readings.schema, [c.DAY])
+    timed = current_readings(documents).where(F.col(c.MEASURED_AT).isNotNull())
+    readings = with_bucket(timed, c.PLACE, path, buckets)
+    table = AppendTable(documents.sparkSession, path, readings.schema, [c.DAY, BUCKET])
 
     def store(batch: DataFrame, name: str) -> None:
         distinct = batch.distinct()
         with touched_rows(table, distinct) as stored:
-            earlier = stored.where(F.col(LOAD) != name)
-            table.append(null_safe_join(distinct, earlier, readings.columns, "left_anti"), name)
+            # A small batch can be broadcast to a semi join, so the stored rows need not be shuffled.
+            repeats = null_safe_join(stored.where(F.col(LOAD) != name), distinct, readings.columns, "left_semi")
+            table.append(null_safe_join(distinct, repeats, readings.columns, "left_anti"), name)
 
     for_each_batch(readings, store, checkpoint, every)
-    return table.read().drop(LOAD)
+    return table.read().drop(BUCKET, LOAD)
 
 
-def _append_by_city_day(rows: DataFrame, silver: str, checkpoint: str, every: str | None) -> None:
-    writer = by_folder(rows, c.CITY_DAY).writeStream.format("parquet").partitionBy(*c.CITY_DAY)
-    run(rows.sparkSession, writer.options(path=silver, compression="snappy"), checkpoint, every)
+def _for_each_load(
+    spark: SparkSession,
+    raw: str,
+    silver: str,
+    checkpoint: str,
+    every: str | None,
+    files_per_load: int,
+    take_in: Callable[[Load], None],
+) -> None:
+    def catch_up() -> None:
+        # A compaction that was cut short would otherwise be finished later, over the new rows.
+        prepare_change(spark, silver, c.CITY_DAY)
+        filesystem.make_folder(spark, silver)
+        for load in pending_loads(spark, raw, checkpoint, files_per_load):
+            take_in(load)
+
+    repeat(spark, catch_up, every)
+
+
+def _append_once(rows: DataFrame, load: Load, silver: str) -> None:
+    """Append what silver lacks of a load. The rows that it has already are known by the load's time."""
+    if load.is_resumed:
+        stored = read_silver(rows.sparkSession, silver, rows.schema)
+        rows = rows.exceptAll(stored.where(F.col(c.LOADED_AT) == load.started_at))
+    append_silver(rows, silver)

@@ -11,11 +11,9 @@ from meteolake.operators.normalize import CURRENT_FIELDS, current_readings, has_
 from meteolake.operators.observations import observations, sound_readings
 from meteolake.operators.potential import CONDITION_DAY, add_totals, potential_totals, with_mean, with_potential
 from meteolake.operators.ranking import latest
+from meteolake.sources.tables import BUCKET, BUCKETS, with_bucket
 from meteolake.streaming.runner import fold_into_table
 
-# Part of the stored layout of the latest conditions: an existing table needs the same number.
-PLACE_BUCKETS = 16
-
 
 def track_daily_potential(readings: DataFrame, path: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Keep up the daily means that feed the gold reports. A late reading updates its own day."""
@@ -31,16 +29,17 @@ def track_daily_potential(readings: DataFrame, path: str, checkpoint: str, every
     return table.drop("potential_sum")
 
 
-def track_latest_conditions(documents: DataFrame, path: str, checkpoint: str, every: str | None = None) -> DataFrame:
+def track_latest_conditions(
+    documents: DataFrame, path: str, checkpoint: str, every: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep each place's newest reading. A correction replaces it; an old reading that lands late does not."""
-    bucket = F.pmod(F.hash(*c.PLACE), F.lit(PLACE_BUCKETS))
     readings = current_readings(documents, keep=["doc_id", "landed_at"]).where(has_reading_key())
 
     def newest(rows: DataFrame) -> DataFrame:
         return latest(rows, c.PLACE, by=[c.MEASURED_AT, "landed_at", "doc_id"])
 
-    rows = with_potential(readings).withColumn("bucket", bucket)
-    table = fold_into_table(rows, newest, newest, "bucket", path, checkpoint, every)
+    rows = with_bucket(with_potential(readings), c.PLACE, path, buckets)
+    table = fold_into_table(rows, newest, newest, BUCKET, path, checkpoint, every)
     return table.select(*CURRENT_FIELDS, c.POTENTIAL, "doc_id")
 
 

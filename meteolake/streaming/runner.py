@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from meteolake.session import listing_in_bulk, setting, shuffle_partitions, writing_on_all_cores
+from meteolake.sources.scratch import scratch_path
 from meteolake.sources.tables import MergeTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -26,7 +27,8 @@ def run(
     with listing_in_bulk(spark), writing_on_all_cores(spark):
         with setting(spark, "spark.sql.shuffle.partitions", str(partitions or shuffle_partitions(spark))):
             query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-        query.awaitTermination()
+    # The stream has its own copy of the settings by now, so the session need not keep them.
+    query.awaitTermination()
 
 
 def for_each_batch(
@@ -46,6 +48,15 @@ def for_each_batch(
     run(stream.sparkSession, writer, checkpoint, every, partitions)
 
 
+def repeat(spark: SparkSession, job: Callable[[], None], every: str | None = None) -> None:
+    """Run a job that keeps its own progress once or, with an interval ``every``, as a stream until it is stopped."""
+    if every:
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        for_each_batch(ticks, lambda *_: job(), scratch_path(spark, "ticks"), every)
+    else:
+        job()
+
+
 def fold_into_table(
     stream: DataFrame,
     summarize: Transform,

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
@@ -20,6 +21,9 @@ from meteolake import columns as c
 from meteolake import crosscheck
 from meteolake.sources.lake import TABLES
 
+# Made-up city names that cannot name a partition folder as they are.
+UNFIT_NAMES = ("Ж" * 150, "a" * 249, "%" * 90, "x._COPYING_", "__HIVE_DEFAULT_PARTITION__", "nul\x00", "sha256-0")
+
 
 def at(text: str) -> datetime:
     """An ISO time as an instant in UTC."""
@@ -210,7 +214,7 @@ def connected_sets(nodes, edges) -> list[set]:
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
+    return [(field.name, re.sub(r", tz=.*|(?<=list<)\w+: ", "", str(field.type))) for field in table.schema]
 
 
 def _tuples(rows) -> list[tuple]:

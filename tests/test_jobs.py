@@ -19,6 +19,7 @@ from meteolake.sources.gold import read_report
 from meteolake.sources.raw import EmptyInputError, read_files, read_json
 from meteolake.sources.silver import append_silver, read_silver
 from tests.support import (
+    UNFIT_NAMES,
     assert_rows,
     at,
     current_document,
@@ -90,6 +91,27 @@ def test_history_fields_that_no_file_has_are_null(spark, tmp_path, table, conten
     assert_rows(read_silver(spark, table, schemas.HISTORY_SILVER).drop(c.LOADED_AT), [(None,) * 10] * rows)
 
 
+@pytest.mark.parametrize("infer", [True, False])
+def test_stray_keys_that_differ_only_in_case_are_ignored(spark, tmp_path, table, infer):
+    document = history_document(Lat=1.0, MAIN="x", main={"temp": 20.0, "Temp": 99.0})
+    silver.load_history(spark, write_files(tmp_path / "raw", odd=document), table, infer)
+    assert_rows(read_silver(spark, table, schemas.HISTORY_SILVER).select(c.LATITUDE, c.TEMPERATURE), [(10.0, 20.0)])
+
+
+@pytest.mark.parametrize(("fmt", "hour"), [(None, None), ("iso", "09"), ("yyyy-MM-dd'T'HH:mmXXX", "09")])
+def test_history_times_may_have_another_format(spark, tmp_path, table, fmt, hour):
+    raw = write_files(tmp_path / "raw", file=history_document(time="2024-03-05T10:00+01:00"))
+    silver.load_history(spark, raw, table, fmt=fmt)
+    stored = read_silver(spark, table, schemas.HISTORY_SILVER)
+    assert_rows(stored.select(c.HISTORY_TIME), [(hour and at(f"2024-03-05 {hour}:00"),)])
+
+
+@pytest.mark.parametrize("load", [silver.load_current, silver.load_history])
+def test_a_load_tells_of_whole_files_that_the_parser_refuses(spark, tmp_path, table, caplog, load):
+    load(spark, write_files(tmp_path / "raw", cut="{", deep='{"a":' * 1100 + "1" + "}" * 1100, plain={"lat": 1}), table)
+    assert "1 files, such as deep.json, are beyond the limits" in caplog.text
+
+
 RESPONSES = [
     response(1, 200, json.dumps(current_document(temperature=1.0) | {"unknown": None}, indent=2), "2024-03-05 10:00"),
     response(2, 203, current_document(time="2024-03-01 00:00", temperature=2.0), "2024-03-05 11:00"),
@@ -163,6 +185,20 @@ def test_upserts_agree_in_any_order_and_across_spellings_of_a_time(spark, table,
     assert_rows(spark.read.parquet(aside).select("doc_id"), [(3,)])
 
 
+def test_a_one_row_upsert_rewrites_one_bucket_of_one_day(spark, table, aside):
+    first = [
+        delivered(0, "2024-03-07", current_document(f"City {number}", f"2024-03-0{day} 10:00"))
+        for number in range(30)
+        for day in (5, 6)
+    ]
+    merges.upsert_current(frame(spark, "current_docs", first), "first", table, aside, buckets=4)
+    before = data_files(table)
+    late = frame(spark, "current_docs", [delivered(1, "2024-03-08", current_document("City 7", temperature=1.0))])
+    merged = merges.upsert_current(late, "late", table, aside)
+    assert (len(before), len(before - data_files(table)), len(data_files(table))) == (8, 1, 8)
+    assert_rows(merged.groupBy(c.TEMPERATURE).count(), [(20.0, 59), (1.0, 1)])
+
+
 @pytest.mark.parametrize("order", ["aba", "ba"])
 def test_a_reexport_replaces_all_conditions_even_with_none(spark, table, aside, order):
     batches = {
@@ -203,6 +239,12 @@ def test_compacted_raw_files_decode_to_the_same_documents(spark, lake, table, as
     assert_rows(spark.read.parquet(aside), unreadable)
 
 
+def test_compaction_spells_numbers_as_they_came(spark, tmp_path, table, aside):
+    document = r'{"a":[1e999,-0.0,0.12345678901234567890123,1E-999],"b\"1":"2 \\","c":{"d":3}}'
+    files = read_files(spark, write_files(tmp_path / "raw", file=f"[{document},\n {document}]"))
+    assert_rows(compaction.compact_raw(files, table, aside).select("document"), [(document,)] * 2)
+
+
 def test_a_file_beyond_the_limits_of_the_json_parser_is_set_aside_whole(spark, tmp_path, table, aside):
     raw = write_files(tmp_path / "raw", usual=current_document(), huge=[{}, {"text": "x" * 21_000_000}, {}])
     assert compaction.compact_raw(read_files(spark, raw), table, aside).count() == 1
@@ -245,6 +287,15 @@ def test_compaction_splits_large_partitions_and_leaves_compact_ones(spark, table
     assert_rows(read_silver(spark, table, schemas.TRACED_SILVER), fragmented)
 
 
+def test_compaction_keeps_names_that_no_folder_can_have(spark, table):
+    rows = [reading(city) for city in UNFIT_NAMES]
+    for _ in range(2):
+        append_silver(frame(spark, "readings", rows), table)
+    summary = compaction.compact_partitions(spark, table).select(c.CITY, "files_before", "files_after")
+    assert_rows(summary, [(city, 2, 1) for city in UNFIT_NAMES])
+    assert_rows(read_silver(spark, table), rows * 2)
+
+
 @pytest.mark.parametrize("layout", [[], [c.DAY], [c.DAY, c.CITY], [c.SOURCE, *c.CITY_DAY], [*c.CITY_DAY, c.SOURCE]])
 def test_compacting_and_reloading_refuse_a_table_with_another_layout(spark, table, layout):
     for _ in range(2):

@@ -19,7 +19,7 @@ from meteolake.sources.raw import EmptyInputError, read_json, require_rows
 from meteolake.sources.scratch import materialize, measure, scratch_scope
 from meteolake.sources.silver import read_silver, read_silver_days, replace_partitions, write_silver
 from meteolake.sources.tables import AppendTable, MergeTable, Partitions
-from tests.support import assert_rows, current_document, data_files, frame, reading, records, write_files
+from tests.support import UNFIT_NAMES, assert_rows, current_document, data_files, frame, reading, records, write_files
 
 GOOD = json.dumps(current_document())
 NULL_ROW = {"location": None, "current": None}
@@ -91,6 +91,23 @@ def test_city_names_survive_as_folder_names(spark, tmp_path, cities):
     assert all(name.endswith(".snappy.parquet") for name in data_files(tmp_path))
 
 
+@pytest.mark.parametrize("layout", [c.CITY_DAY, c.CITY_DAY[::-1]])
+def test_names_that_no_folder_can_have_survive_too(spark, tmp_path, layout):
+    rows = frame(spark, "readings", [reading(city) for city in (*UNFIT_NAMES, "Alba", "a" * 248, None)])
+    write_silver(rows, str(tmp_path), layout)
+    assert_rows(read_silver(spark, str(tmp_path)), rows)
+    assert_rows(read_silver_days(spark, str(tmp_path), date(2024, 3, 5), date(2024, 3, 5)), rows)
+    assert sum("=sha256-" not in name for name in data_files(tmp_path)) == 3
+
+
+def test_a_load_that_fails_leaves_the_old_table(spark, tmp_path):
+    rows = frame(spark, "readings", [reading()])
+    write_silver(rows, str(tmp_path))
+    with pytest.raises(Exception, match="made to fail"):
+        write_silver(rows.repartition(2).where(F.raise_error("made to fail").isNull()), str(tmp_path))
+    assert_rows(read_silver(spark, str(tmp_path)), rows)
+
+
 def test_writing_replaces_the_table_even_where_dynamic_overwrite_is_the_default(spark, tmp_path):
     with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         for city in "AB":

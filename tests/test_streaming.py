@@ -5,6 +5,7 @@ The corrupt files and bodies here are made up for the tests.
 
 import os
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -24,6 +25,7 @@ from meteolake.sources.silver import read_silver
 from meteolake.sources.tables import AppendTable
 from meteolake.streaming import ingest, monitoring, potential, queries
 from tests.support import (
+    UNFIT_NAMES,
     arrow_table,
     assert_rows,
     at,
@@ -55,6 +57,11 @@ def forget_last_commit(checkpoint):
         file.unlink()
 
 
+def forget_last_load(checkpoint):
+    """The same for the loads of raw files."""
+    max(Path(checkpoint, "finished").glob("[0-9]*")).unlink()
+
+
 def deliver(folder: Path, rows) -> str:
     folder.mkdir(exist_ok=True)
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
@@ -130,12 +137,43 @@ def test_each_landed_file_reaches_silver_once(spark, tmp_path, table, checkpoint
     write_files(tmp_path / "raw" / "backlog", old=current_document("007"), cut="{")
     os.utime(tmp_path / "raw" / "backlog" / "old.json", (10**9, 10**9))
     assert run() == ["007", "None", "a/b 50%", "a/b 50%"]
-    forget_last_commit(checkpoint)
+    forget_last_load(checkpoint)
     assert run() == ["007", "None", "a/b 50%", "a/b 50%"]
     assert earlier <= data_files(table)
 
-    with pytest.raises(ValueError, match="written by a stream"):
-        compact_partitions(spark, table)
+    write_files(tmp_path / "raw", **{"odd [1] {a,b}*%20": [current_document(city) for city in UNFIT_NAMES]})
+    assert run() == sorted(["007", "None", "a/b 50%", "a/b 50%", *UNFIT_NAMES])
+
+
+def test_incremental_silver_can_be_compacted_even_around_a_half_stored_load(spark, tmp_path, table, checkpoint):
+    def run(**files):
+        ingest.ingest_new(spark, write_files(tmp_path / "raw", **files), table, checkpoint, files_per_load=2)
+
+    run(a=current_document(), b=current_document(), c=current_document())
+    assert len(data_files(table)) == 2
+    run(d=[current_document(), current_document("Brea"), current_document("Brea")])
+    forget_last_load(checkpoint)
+    shutil.rmtree(f"{table}/ciudad=Brea")
+    compact_partitions(spark, table)
+    assert len(data_files(table)) == 1
+    run(e=current_document("Cora"))
+    assert_rows(read_silver(spark, table).groupBy(c.CITY).count(), [("Alba", 4), ("Brea", 2), ("Cora", 1)])
+
+
+def test_with_an_interval_files_keep_being_loaded(spark, tmp_path, table, checkpoint):
+    raw, deadline = write_files(tmp_path / "raw"), time.monotonic() + 120
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(ingest.ingest_new, spark, raw, table, checkpoint, every="1 second")
+        try:
+            for loads, city in enumerate(["Alba", "Brea"], start=1):
+                Path(write_files(tmp_path, arriving=current_document(city)), "arriving.json").rename(f"{raw}/{city}")
+                while len(list(Path(checkpoint).glob("finished/[0-9]*"))) < loads:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(read_silver(spark, table).select(c.CITY), [("Alba",), ("Brea",)])
 
 
 def test_landed_documents_keep_numbers_that_json_cannot_spell(spark, tmp_path, table, checkpoint):
