@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.analytics import conditions, distributions, predictions, series, spatial, summaries
+from meteolake.analytics import conditions, distributions, predictions, series, spatial, summaries, wind
 from meteolake.operators.observations import daily_means
 from meteolake.sources.lake import read_table
 
@@ -90,3 +90,8 @@ def potential_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_potential_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low days at nearby places joined into regional events, with their duration and reach."""
     return spatial.low_potential_events(read_table(spark, data_dir, "readings"))
+
+
+def wind_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's wind energy by direction, from the wind that the raw files hold and silver drops."""
+    return wind.wind_potential(read_table(spark, data_dir, "current_files"))

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from meteolake import columns as c
 from meteolake import schemas
 from meteolake.catalog import Query, named_queries
+from meteolake.functions.times import ANY_ISO
 from meteolake.models.forecasting import forecast_comparison
+from meteolake.operators.observations import observations, source_labels
 from meteolake.operators.units import in_celsius
-from meteolake.plans import compaction, curation, gold, landing, merges
+from meteolake.plans import backfill as backfilling
+from meteolake.plans import bronze, compaction, curation, gold, landing, merges, retention
 from meteolake.plans import silver as loads
 from meteolake.quality import reconciliation, validation
 from meteolake.sources.lake import read_as, stream_as
-from meteolake.sources.raw import read_files, read_json
+from meteolake.sources.raw import read_files, read_json, require_rows
 from meteolake.sources.silver import read_silver
 from meteolake.streaming import ingest, monitoring, potential
 
@@ -33,13 +36,31 @@ def load_compacted(spark: SparkSession, compacted: str, silver: str) -> None:
 
 
 def load_history(
-    spark: SparkSession, raw: str, silver: str, skip_inference: bool = False, by_day: bool = False
+    spark: SparkSession,
+    raw: str,
+    silver: str,
+    skip_inference: bool = False,
+    by_day: bool = False,
+    time_format: str | None = None,
 ) -> None:
     """Replace history silver with the history feed's exports: a row per reading and weather condition.
 
-    With --by-day silver has a folder per day, and not per city and day.
+    With --by-day silver has a folder per day, and not per city and day. --time-format is a Spark pattern,
+    or 'iso' for any ISO time.
     """
-    loads.load_history(spark, raw, silver, infer=not skip_inference, by_day=by_day)
+    loads.load_history(spark, raw, silver, infer=not skip_inference, by_day=by_day, fmt=time_format)
+
+
+def load_bronze(spark: SparkSession, root: str, current: str | None = None, history: str | None = None) -> None:
+    """Add the new files in either feed's raw folder, or both, to current_docs.parquet and history_docs.parquet.
+
+    These tables under the root are what reload, upsert, merge-history, unify and publish-history take.
+    """
+    if not (current or history):
+        raise ValueError("Give --current, --history or both.")
+    for feed, raw in (("current", current), ("history", history)):
+        if raw:
+            bronze.load_bronze(read_files(spark, raw), feed, root)
 
 
 def ingest_responses(spark: SparkSession, responses: str, raw: str, silver: str) -> None:
@@ -59,9 +80,16 @@ def ingest_new(
     ingest.ingest_new(spark, raw, silver, checkpoint, multi_line=not json_lines, every=every)
 
 
-def ingest_new_history(spark: SparkSession, raw: str, silver: str, checkpoint: str, every: str | None = None) -> None:
+def ingest_new_history(
+    spark: SparkSession,
+    raw: str,
+    silver: str,
+    checkpoint: str,
+    every: str | None = None,
+    time_format: str | None = None,
+) -> None:
     """Append the history exports that have landed since the last run to history silver, each once."""
-    ingest.ingest_new_history(spark, raw, silver, checkpoint, every)
+    ingest.ingest_new_history(spark, raw, silver, checkpoint, every, time_format)
 
 
 def reload(spark: SparkSession, documents: str, since: str, silver: str) -> None:
@@ -75,10 +103,16 @@ def upsert(spark: SparkSession, documents: str, batch: str, table: str, quaranti
 
 
 def merge_history(
-    spark: SparkSession, documents: str, batch: str, table: str, quarantine: str, convert_kelvin: bool = False
+    spark: SparkSession,
+    documents: str,
+    batch: str,
+    table: str,
+    quarantine: str,
+    convert_kelvin: bool = False,
+    time_format: str | None = None,
 ) -> None:
     """Merge a named batch of history documents into a table, re-exported hours replacing earlier ones."""
-    merges.merge_exports(_read_history(spark, documents, convert_kelvin), batch, table, quarantine)
+    merges.merge_exports(_read_history(spark, documents, convert_kelvin), batch, table, quarantine, time_format)
 
 
 def unify(spark: SparkSession, table: str, current: str | None = None, history: str | None = None) -> None:
@@ -112,39 +146,69 @@ def audit_silver(spark: SparkSession, raw: str, silver: str, json_lines: bool =
     reconciliation.require_match(documents, read_silver(spark, silver))
 
 
-def validate(spark: SparkSession, readings: str, root: str) -> None:
+def validate(spark: SparkSession, readings: str, root: str, observed: str = c.OBSERVED) -> None:
     """Split stored readings into a clean table and a quarantine that gives each row's reasons."""
-    validation.validate(read_silver(spark, readings), root)
+    with source_labels(observed):
+        validation.validate(read_as(spark, readings, "readings"), root)
 
 
-def curate(spark: SparkSession, readings: str, root: str) -> None:
+def curate(spark: SparkSession, readings: str, root: str, observed: str = c.OBSERVED) -> None:
     """Store each sound reading once, in its usual spellings, as the table 'readings' under the root."""
-    curation.curate(read_silver(spark, readings), root)
+    with source_labels(observed):
+        curation.curate(read_as(spark, readings, "readings"), root)
 
 
 def publish_gold(
-    spark: SparkSession, readings: str, root: str, observed: str = c.OBSERVED, predicted: str = c.PREDICTED
+    spark: SparkSession,
+    readings: str,
+    root: str,
+    observed: str = c.OBSERVED,
+    predicted: str = c.PREDICTED,
+    archive: str | None = None,
 ) -> None:
-    """Score stored readings and replace the three CSV reports."""
-    gold.publish_reports(read_silver(spark, readings), root, observed, predicted)
+    """Score stored readings and replace the three CSV reports. With --archive, expired days count too."""
+    if archive:
+        retention.publish_retained(spark, readings, archive, root, observed, predicted)
+    else:
+        gold.publish_reports(read_as(spark, readings, "readings"), root, observed, predicted)
+
+
+def publish_sources(
+    spark: SparkSession,
+    readings: str,
+    root: str,
+    sources: str | None = None,
+    observed: str = c.OBSERVED,
+    predicted: str = c.PREDICTED,
+) -> None:
+    """Replace the comparison report that has a column for every source, or for each of the comma-separated ones."""
+    listed = sources.split(",") if sources else None
+    gold.publish_source_comparison(read_as(spark, readings, "readings"), root, listed, observed, predicted)
 
 
 def publish_history(
     spark: SparkSession, documents: str, readings: str, root: str, convert_kelvin: bool = False
 ) -> None:
     """Replace the day and climate reports from history documents, taking countries from stored readings."""
-    gold.publish_history_reports(_read_history(spark, documents, convert_kelvin), read_silver(spark, readings), root)
+    history = _read_history(spark, documents, convert_kelvin)
+    gold.publish_history_reports(history, read_as(spark, readings, "readings"), root)
+
 
+def publish_forecast(spark: SparkSession, readings: str, cutoff: str, root: str, observed: str = c.OBSERVED) -> None:
+    """Replace the comparison report with one of own forecasts, learnt from the days before an ISO date.
 
-def publish_forecast(spark: SparkSession, readings: str, cutoff: str, root: str) -> None:
-    """Replace the comparison report with one of own forecasts, learnt from the days before an ISO date."""
-    report = forecast_comparison(read_silver(spark, readings), date.fromisoformat(cutoff))
+    Fails without writing if no sound reading has the source --observed.
+    """
+    rows = read_as(spark, readings, "readings")
+    with source_labels(observed):
+        require_rows(observations(rows), f"{readings} are sound and have the source {observed!r}")
+        report = forecast_comparison(rows, date.fromisoformat(cutoff))
     gold.write_reports({gold.COMPARISON_REPORT: report}, root)
 
 
 def refresh_gold(spark: SparkSession, readings: str, batch: str, state: str, root: str) -> None:
     """Take a named batch of new readings into the best and worst days report, without rereading the old."""
-    gold.refresh_best_worst_days(read_silver(spark, readings), batch, state, root)
+    gold.refresh_best_worst_days(read_as(spark, readings, "readings"), batch, state, root)
 
 
 def run_lake(
@@ -159,7 +223,28 @@ def run_lake(
 ) -> None:
     """Replace silver with the current feed's files, then publish the reports on it and stored predictions."""
     documents = read_json(spark, raw, schemas.CURRENT_DOCUMENT, multi_line=not json_lines)
-    gold.run_lake(documents, read_silver(spark, predictions), silver, root, observed, predicted)
+    gold.run_lake(documents, read_as(spark, predictions, "readings"), silver, root, observed, predicted)
+
+
+def backfill(
+    spark: SparkSession, current: str, history: str, readings: str, lake: str, root: str, time_format: str = ANY_ISO
+) -> None:
+    """Merge both feeds' raw files, fill the current feed's missing hours from history, and publish the reports.
+
+    The stored readings give history sites their places, and the reports their predictions.
+    """
+    files = read_files(spark, current), read_files(spark, history)
+    backfilling.backfill_from_history(*files, read_as(spark, readings, "readings"), lake, root, time_format)
+
+
+def add_readings(spark: SparkSession, readings: str, batch: str, table: str, archive: str) -> None:
+    """Add a named batch of readings, once, to a table whose old days expire into an archive."""
+    retention.load_readings(read_as(spark, readings, "readings"), batch, table, archive)
+
+
+def expire(spark: SparkSession, table: str, archive: str, cutoff: str) -> None:
+    """Replace the stored readings of the days before an ISO date by daily summaries in an archive."""
+    retention.expire(spark, table, archive, date.fromisoformat(cutoff))
 
 
 def stream_responses(
@@ -184,9 +269,17 @@ def track_daily(spark: SparkSession, readings: str, table: str, checkpoint: str,
     potential.track_daily_potential(stream_as(spark, readings, "readings"), table, checkpoint, every)
 
 
-def track_sliding(spark: SparkSession, readings: str, table: str, checkpoint: str, every: str | None = None) -> None:
+def track_sliding(
+    spark: SparkSession,
+    readings: str,
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+    observed: str = c.OBSERVED,
+) -> None:
     """Keep a table of each place's potential over the last 24 hours, every six hours."""
-    potential.track_sliding_potential(stream_as(spark, readings, "readings"), table, checkpoint, every)
+    with source_labels(observed):
+        potential.track_sliding_potential(stream_as(spark, readings, "readings"), table, checkpoint, every)
 
 
 def track_predictions(
@@ -207,15 +300,25 @@ def watch_fetches(spark: SparkSession, responses: str, table: str, checkpoint: s
     monitoring.watch_fetch_health(stream_as(spark, responses, "api_responses"), table, checkpoint, every)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, using: str = "") -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str | None = None,
+    using: str = "",
+    observed: str = c.OBSERVED,
+    predicted: str = c.PREDICTED,
+) -> None:
     """Run a named query on a folder of lake tables. Writes a new Parquet table, or shows the first rows.
 
     The dates and times that a query takes are given as in --using 'first=2025-01-01 last=2025-01-31'.
+    --observed and --predicted name the sources that checks, analyses and models take for each side.
     """
     queries = named_queries()
     if name not in queries:
         raise ValueError(f"There is no query {name!r}; the command 'list' names them all.")
-    result = queries[name](spark, data_dir, **_query_arguments(queries[name], using))
+    with source_labels(observed, predicted):
+        result = queries[name](spark, data_dir, **_query_arguments(queries[name], using))
     if output:
         result.write.parquet(output)
     else:
@@ -252,6 +355,7 @@ COMMANDS = (
     load_current,
     load_compacted,
     load_history,
+    load_bronze,
     ingest_responses,
     snapshot,
     ingest_new,
@@ -267,10 +371,14 @@ COMMANDS = (
     validate,
     curate,
     publish_gold,
+    publish_sources,
     publish_history,
     publish_forecast,
     refresh_gold,
     run_lake,
+    backfill,
+    add_readings,
+    expire,
     stream_responses,
     stream_distinct,
     track_latest,

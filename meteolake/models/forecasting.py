@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meteolake import columns as c
 from meteolake.models.features import sun_phase
 from meteolake.models.regression import fit_linear, group_effects
+from meteolake.operators.normalize import tag_source
 from meteolake.operators.observations import observations, observations_and_predictions
 from meteolake.operators.potential import side_totals
 from meteolake.operators.reports import compare_sides
@@ -51,7 +52,7 @@ def forecast_comparison(readings: DataFrame, cutoff: date) -> DataFrame:
     forecasts = forecast_next_day(readings, cutoff).select(
         *c.PLACE_DAY, F.col("forecast").alias(c.POTENTIAL), F.lit(c.PREDICTED).alias(c.SOURCE)
     )
-    observed = observations(readings).where(F.col(c.DAY) >= cutoff).select(*forecasts.columns)
+    observed = tag_source(observations(readings), c.OBSERVED).where(F.col(c.DAY) >= cutoff).select(*forecasts.columns)
     return compare_sides(side_totals(observed.unionByName(forecasts), c.PLACE_DAY, c.OBSERVED, c.PREDICTED))
 
 

@@ -98,6 +98,6 @@ def _settle(points: DataFrame, centres: list[list[float]], zones: int) -> tuple[
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The squared ``distance`` from a point to the nearest centre, and that centre's number as ``zone``."""
-    distances = (sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres)
-    options = [F.struct(distance.alias("distance"), F.lit(zone).alias("zone")) for zone, distance in enumerate(distances)]
+    squares = (sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres)
+    options = [F.struct(square.alias("distance"), F.lit(zone).alias("zone")) for zone, square in enumerate(squares)]
     return F.array_min(F.array(*options))

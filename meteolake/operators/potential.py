@@ -43,6 +43,17 @@ def side_totals(scored: DataFrame, keys: Sequence[str], observed: str, predicted
     return scored.groupBy(*keys).agg(F.avg(potential).alias(c.DAILY_MEAN), *totals)
 
 
+def sides_of_totals(totals: DataFrame, keys: Sequence[str], observed: str, predicted: str) -> DataFrame:
+    """As ``side_totals``, from ``potential_totals`` that keep the sources apart."""
+    sides = [
+        F.sum(F.when(F.col(c.SOURCE) == source, F.col(column))).alias(f"{side}_{total}")
+        for side, source in zip(SIDES, (observed, predicted))
+        for total, column in (("sum", "potential_sum"), ("count", "scored_count"))
+    ]
+    mean = F.try_divide(F.sum("potential_sum"), F.sum("scored_count"))
+    return totals.groupBy(*keys).agg(mean.alias(c.DAILY_MEAN), *sides)
+
+
 def add_side_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sums and counts of finer ``side_totals``, added up to one row per key."""
     names = [f"{side}_{total}" for side in SIDES for total in ("sum", "count")]

@@ -159,10 +159,13 @@ def name_sides(wide: DataFrame, observed: str = c.OBSERVED, predicted: str = c.P
 
 
 def compare_all_sources(
-    by_source: DataFrame, observed: str = c.OBSERVED, predicted: str = c.PREDICTED
+    by_source: DataFrame,
+    observed: str = c.OBSERVED,
+    predicted: str = c.PREDICTED,
+    sources: Sequence[str | None] | None = None,
 ) -> DataFrame:
-    """The comparison with a column for every source found, and a difference only if both sides occur."""
-    return name_sides(with_difference(pivot_sources(by_source), observed, predicted), observed, predicted)
+    """The comparison with a column for every source found or listed, and a difference only if both sides have one."""
+    return name_sides(with_difference(pivot_sources(by_source, sources), observed, predicted), observed, predicted)
 
 
 def _worst_first() -> Column:

@@ -1,7 +1,7 @@
 """Publishing the gold reports."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,13 @@ from meteolake.operators.potential import (
     mean_of_totals,
     potential_totals,
     side_totals,
+    sides_of_totals,
+    source_daily_potential,
     with_potential,
 )
-from meteolake.operators.reports import climate_report, compare_sides, extreme_days, report_changes
+from meteolake.operators.reports import climate_report, compare_all_sources, compare_sides, extreme_days, report_changes
 from meteolake.plans.silver import store_current
-from meteolake.sources.gold import read_report, write_report
+from meteolake.sources.gold import distinct_headers, read_report, write_report
 from meteolake.sources.raw import is_empty
 from meteolake.sources.scratch import materialize
 from meteolake.sources.silver import read_silver
@@ -35,6 +37,9 @@ BEST_WORST_REPORT = "best_and_worst_days_report"
 CLIMATE_REPORT = "climate_potential_report"
 COMPARISON_REPORT = "prediction_comparison_report"
 
+# The comparison with a column per source. Its columns depend on the data, so it has a folder of its own.
+SOURCES_REPORT = "source_comparison_report"
+
 REPORT_SCHEMAS = {
     BEST_WORST_REPORT: schemas.BEST_WORST_DAYS,
     CLIMATE_REPORT: schemas.CLIMATE_POTENTIAL,
@@ -42,6 +47,7 @@ REPORT_SCHEMAS = {
 }
 
 _MONTH = "month"
+_ABSENT_SOURCE = "No reading has the source %r, so the comparison has no differences."
 
 
 def publish_reports(
@@ -59,13 +65,14 @@ def build_reports(
     The readings are scanned once, into one row per place, day and condition. Each report is a single
     aggregate over those rows.
     """
-    daily = materialize(side_totals(with_potential(readings), CONDITION_DAY, observed, predicted), "daily")
-    _warn_of_absent_sides(daily, observed, predicted)
-    return {
-        BEST_WORST_REPORT: extreme_days(daily),
-        CLIMATE_REPORT: climate_report(daily),
-        COMPARISON_REPORT: compare_sides(add_side_totals(daily, c.PLACE_DAY)),
-    }
+    return _reports(side_totals(with_potential(readings), CONDITION_DAY, observed, predicted), observed, predicted)
+
+
+def reports_from_totals(
+    totals: DataFrame, observed: str = c.OBSERVED, predicted: str = c.PREDICTED
+) -> dict[str, DataFrame]:
+    """As ``build_reports``, from ``potential_totals`` that keep place, day, condition and source apart."""
+    return _reports(sides_of_totals(totals, CONDITION_DAY, observed, predicted), observed, predicted)
 
 
 def write_reports(reports: Mapping[str, DataFrame], root: str) -> dict[str, str]:
@@ -96,6 +103,36 @@ def publish_comparison(
     return report
 
 
+def publish_source_comparison(
+    readings: DataFrame,
+    root: str,
+    sources: Sequence[str | None] | None = None,
+    observed: str = c.OBSERVED,
+    predicted: str = c.PREDICTED,
+) -> DataFrame:
+    """Replace the report with a column for each of ``sources``, by default all that occur. Warns if a side is absent.
+
+    Returns the stored cells, each with its ``column_position`` after the day and its ``column_name``. The
+    file's header differs from that name where it is blank, padded or another's.
+    """
+    by_source = materialize(source_daily_potential(with_potential(readings)), "by-source")
+    for source in (observed, predicted):
+        if is_empty(by_source.where(F.col(c.SOURCE) == source)):
+            log.warning(_ABSENT_SOURCE, source)
+    wide = compare_all_sources(by_source, observed, predicted, sources)
+    path = write_reports({SOURCES_REPORT: wide.toDF(*distinct_headers(wide.columns))}, root)[SOURCES_REPORT]
+
+    names = wide.columns[len(c.PLACE_DAY) :]
+    cells = [f"cell_{position}" for position in range(len(names))]
+    stored = read_report(readings.sparkSession, path, wide.toDF(*c.PLACE_DAY, *cells).schema)
+    return stored.select(*c.PLACE_DAY, F.posexplode(F.array(*cells).cast("array<double>"))).select(
+        *c.PLACE_DAY,
+        (F.col("pos") + 1).alias("column_position"),
+        F.lit(names).cast("array<string>")[F.col("pos")].alias("column_name"),
+        F.col("col").alias("potential"),
+    )
+
+
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """Every published record, with its folder's name as ``report`` and nulls in other reports' columns."""
     reports = [
@@ -168,7 +205,17 @@ def refresh_best_worst_days(batch: DataFrame, name: str, state: str, root: str)
     return report_changes(report, extreme_days(earlier_days.unionByName(other_months)))
 
 
+def _reports(sides: DataFrame, observed: str, predicted: str) -> dict[str, DataFrame]:
+    daily = materialize(sides, "daily")
+    _warn_of_absent_sides(daily, observed, predicted)
+    return {
+        BEST_WORST_REPORT: extreme_days(daily),
+        CLIMATE_REPORT: climate_report(daily),
+        COMPARISON_REPORT: compare_sides(add_side_totals(daily, c.PLACE_DAY)),
+    }
+
+
 def _warn_of_absent_sides(totals: DataFrame, observed: str, predicted: str) -> None:
     for side, source in zip(SIDES, (observed, predicted)):
         if is_empty(totals.where(F.isnotnull(f"{side}_count"))):
-            log.warning("No reading has the source %r, so the comparison has no differences.", source)
+            log.warning(_ABSENT_SOURCE, source)

@@ -10,7 +10,7 @@ from meteolake import columns as c
 from meteolake import schemas
 from meteolake.operators import reports
 from meteolake.operators.normalize import normalize_current
-from meteolake.plans import compaction, curation, gold, landing, merges, silver
+from meteolake.plans import backfill, bronze, compaction, curation, gold, landing, merges, retention, silver
 from meteolake.sources.lake import read_table, split_by_time
 from meteolake.sources.scratch import scratch_path
 from meteolake.sources.silver import read_silver, read_silver_days, write_silver
@@ -164,3 +164,38 @@ def publish_curated_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports on curated readings, and show which best and worst days were due to faulty rows."""
     readings = read_table(spark, data_dir, "readings")
     return curation.publish_curated_reports(readings, scratch_path(spark, "curated"), scratch_path(spark, "gold"))
+
+
+def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode both feeds' landed files into the document tables that merges, reloads and history reports start from."""
+    root = scratch_path(spark, "bronze")
+    tables = (bronze.load_bronze(read_table(spark, data_dir, f"{feed}_files"), feed, root) for feed in bronze.FEEDS)
+    return bronze.side_by_side(*tables)
+
+
+def backfill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lake from both feeds' files, fill missed hours from history, and show each feed's part of each day."""
+    inputs = (read_table(spark, data_dir, name) for name in ("current_files", "history_files", "readings"))
+    record = backfill.backfill_from_history(*inputs, scratch_path(spark, "lake"), scratch_path(spark, "gold"))
+    return backfill.coverage(record)
+
+
+def publish_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the comparison with a column for every source found, and return its stored cells."""
+    return gold.publish_source_comparison(read_table(spark, data_dir, "readings"), scratch_path(spark, "gold"))
+
+
+def expire_silver(
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2024, 3, 1, tzinfo=UTC),
+    first_cutoff: date = date(2024, 2, 23),
+    second_cutoff: date = date(2024, 3, 25),
+) -> DataFrame:
+    """Store the readings in two loads, let old days expire into summaries after each, and show what is left."""
+    table, archive = scratch_path(spark, "silver"), scratch_path(spark, "archive")
+    loads = split_by_time(read_table(spark, data_dir, "readings"), c.LOADED_AT, [cut])
+    for number, (load, cutoff) in enumerate(zip(loads, (first_cutoff, second_cutoff))):
+        retention.load_readings(load, f"load-{number}", table, archive)
+        retention.expire(spark, table, archive, cutoff)
+    return retention.read_tiers(spark, table, archive)

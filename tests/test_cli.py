@@ -5,6 +5,7 @@ import sys
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from meteolake import columns as c
@@ -18,6 +19,7 @@ from tests.support import assert_rows, current_document, history_document, write
 INVOCATIONS = [
     "load-current CURRENT_RAW OUT",
     "load-history HISTORY_RAW OUT --skip-inference --by-day",
+    "load-bronze OUT --current CURRENT_RAW --history HISTORY_RAW",
     "ingest-responses API_RESPONSES OTHER OUT",
     "snapshot API_RESPONSES OTHER OUT",
     "ingest-new CURRENT_RAW OUT CHECKPOINT; audit-silver CURRENT_RAW OUT",
@@ -32,10 +34,13 @@ INVOCATIONS = [
     "validate READINGS OUT",
     "curate READINGS OUT",
     "publish-gold READINGS OUT",
+    "publish-sources READINGS OUT --sources API,Model,Volunteer",
     "publish-history HISTORY_DOCS READINGS OUT",
     "publish-forecast READINGS 2024-03-15 OUT",
     "refresh-gold READINGS monday OTHER OUT",
     "run-lake CURRENT_RAW READINGS OTHER OUT",
+    "backfill CURRENT_RAW HISTORY_RAW READINGS OTHER OUT",
+    "add-readings READINGS monday FILES OTHER; expire FILES OTHER 2024-03-30; publish-gold FILES OUT --archive OTHER",
     "stream-responses API_RESPONSES OUT OTHER CHECKPOINT",
     "stream-distinct CURRENT_DOCS OUT CHECKPOINT",
     "track-latest CURRENT_DOCS OUT CHECKPOINT",
@@ -64,7 +69,42 @@ def test_command_fills_its_output(data_root, tmp_path, invocation):
     paths["HISTORY_RAW"] = write_files(tmp_path / "history", file=history_document())
     for line in invocation.split(";"):
         assert main([str(paths.get(word, word)) for word in line.split()]) == 0
-    assert list(paths["OUT"].rglob("part-*"))
+    assert sum(map(stored_rows, paths["OUT"].rglob("part-*"))) > 0
+
+
+def stored_rows(file: Path) -> int:
+    if file.suffix == ".parquet":
+        return pq.read_metadata(file).num_rows
+    return len(file.read_bytes().splitlines()) - (file.suffix == ".csv")
+
+
+def test_both_feeds_go_from_raw_files_to_merges_analyses_and_reports(spark, tmp_path):
+    def run(line):
+        return main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+
+    days = range(1, 6)
+    live = [current_document(time=f"2024-03-0{day} 10:00", temperature=10.0 + day) for day in days]
+    write_files(tmp_path / "current", first=live, again=live[0])
+    write_files(tmp_path / "history", file=history_document(conditions=["rain", "mist"]))
+    lines = [
+        "load-bronze @lake --current @current --history @history",
+        "upsert @lake/current_docs.parquet all @merged @rejects",
+        "reload @lake/current_docs.parquet 2000-01-01 @lake/readings.parquet",
+        f"query daily_weather_summary @lake --output @summary --observed {c.CURRENT_FEED}",
+        f"publish-forecast @lake/readings.parquet 2024-03-05 @gold --observed {c.CURRENT_FEED}",
+        "publish-history @lake/history_docs.parquet @lake/readings.parquet @gold",
+        "load-history @history @history-silver",
+    ]
+    assert list(map(run, lines)) == [0] * len(lines)
+    assert run("publish-forecast @lake/readings.parquet 2024-03-05 @gold") == 1
+    assert run("publish-history @history-silver @lake/readings.parquet @gold") == 1
+
+    assert_rows(spark.read.parquet(f"{tmp_path}/merged").select(c.TEMPERATURE), [(10.0 + day,) for day in days])
+    assert_rows(spark.read.parquet(f"{tmp_path}/summary").select("mean_potential"), [(5.0 + day,) for day in days])
+    reports = gold.read_reports(spark, f"{tmp_path}/gold")
+    assert_rows(reports.dropna(subset=c.DIFFERENCE).select(c.OBSERVED_POTENTIAL), [(10.0,)])
+    climates = reports.select(c.CONDITION, c.CLIMATE_COUNTRY, c.CLIMATE_MEAN).dropna()
+    assert_rows(climates, [("rain", "Norland", 15.0), ("mist", "Norland", 15.0)])
 
 
 def test_raw_files_reach_gold_through_two_commands(spark, tmp_path):

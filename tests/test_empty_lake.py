@@ -6,7 +6,7 @@ from meteolake.catalog import named_queries
 from meteolake.sources.raw import EmptyInputError
 from tests.support import assert_rows, write_lake
 
-GATED = ("count_gate", "daily_ingest", "current_snapshot", "raw_to_gold")
+GATED = ("count_gate", "daily_ingest", "current_snapshot", "raw_to_gold", "backfill_from_history")
 TOTALS = {"approx_distinct_readings": [("all", None, 0, 0)]}
 
 

@@ -170,7 +170,7 @@ def test_there_are_as_many_zones_as_distinct_climates_allow(spark, temperatures)
 
 
 def test_zones_that_start_out_empty_or_unsettled_do_not_stay_so(spark, monkeypatch):
-    monkeypatch.setattr(zones, "_first_centres", lambda *_: [[0.0, 0.0, 0.0], *([90.0 + n, 0.0, 0.0] for n in range(4))])
+    monkeypatch.setattr(zones, "_first_centres", lambda *_: [[90.0 * n, 0.0, 0.0] for n in range(5)])
     rows = [reading(f"Place {n}", temperature=1.3**n) for n in range(14)]
     assert_sound_zones(zones.climate_zones(frame(spark, "readings", rows), min_observations=1).toPandas())
 
