@@ -22,8 +22,6 @@ from meteolake.llm.words import MIXER, Words, lower_letters, split_words
 
 # A term is this many bytes from the start of a word and the space after it.
 _TERM_BYTES = range(3, 13)
-# A term's rate is taken as if its text were so many words longer, or one word could condemn a short text.
-_PRIOR_WORDS = 100
 # What lies within so many standard errors of chance is no evidence, for a term in the corpus or in one text.
 _SIGNIFICANT = 3.0
 
@@ -49,7 +47,7 @@ class Terms(NamedTuple):
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Two weights for each of ``terms``, and an ascending threshold between each two of ``grades``."""
+    """A weight for each of ``terms``, and an ascending threshold between each two of ``grades``."""
 
     grades: np.ndarray
     terms: Terms
@@ -103,7 +101,7 @@ def fit_severity(
     (columns, bounds), (values, _) = (from_lists(rows[name].combine_chunks()) for name in ("columns", "values"))
     grades, ranks = np.unique(rows["label"].to_numpy(), return_inverse=True)
     features = Sparse(owners(np.diff(bounds)), columns, values)
-    weights, thresholds = _fit(features, 2 * len(terms.hashes), ranks, sampling_weights(rows), penalty)
+    weights, thresholds = _fit(features, len(terms.hashes), ranks, sampling_weights(rows), penalty)
     return SeverityModel(grades, terms, weights, thresholds)
 
 
@@ -161,17 +159,16 @@ def _term_counts(words: Words, among: np.ndarray | None = None) -> Sparse:
 
 
 def _features(texts: pa.Array, terms: Terms) -> Sparse:
-    """Two features per term: its damped count, which a long text does not dilute, and its rate per 100 words.
+    """Per term, the damped number of its occurrences beyond what a harmless text of that length could have.
 
-    Only occurrences beyond what a harmless text of that length could have are counted.
+    Unlike a rate, this is not diluted when an insulting passage is part of a long text.
     """
     words = split_words(lower_letters(texts))
     rows, found, counts = _term_counts(words, terms.hashes)
-    term, length = terms.hashes.searchsorted(found), words.counts[rows]
-    expected = terms.usual_rates[term] * length
-    excess = np.maximum(counts - expected - _SIGNIFICANT * np.sqrt(expected), 0)
-    values = np.column_stack([np.log1p(excess), 100 * excess / (length + _PRIOR_WORDS)])
-    return Sparse(np.repeat(rows, 2), (2 * term[:, None] + [0, 1]).ravel(), values.ravel())
+    term = terms.hashes.searchsorted(found)
+    expected = terms.usual_rates[term] * words.counts[rows]
+    excess = counts - expected - _SIGNIFICANT * np.sqrt(expected)
+    return Sparse(rows[excess > 0], term[excess > 0], np.log1p(excess[excess > 0]))
 
 
 def _fit(
