@@ -12,14 +12,15 @@ from math import ceil, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.arrays import from_lists, to_lists
 from meteolake.llm.frames import stored
-from meteolake.llm.links import TALLIES, Nodes, tally, with_groups
+from meteolake.llm.links import TALLIES, Nodes, clique_tallies, no_tallies, tally, with_clique, with_groups
 from meteolake.llm.tasks import arrow_column
 from meteolake.llm.tiles import PART_ROWS, deal_into_tiles, map_tiles
+from meteolake.operators.joins import lookup
 
 # A cell is so many times as wide as the distance at the threshold.
 _CELL_WIDTHS = 7.5
@@ -27,6 +28,10 @@ _PROJECTIONS = range(12, 25)
 # Projections are added until about so many unrelated vectors share a bucket.
 _STRANGERS_PER_BUCKET = 16
 _VECTORS_AT_ONCE = 1024
+# A tight crowd is likely to lie whole in a bucket of one of so many tables.
+_TABLES_FOR_CROWDS = 8
+
+_BUCKET = ["bucket", "table", "label", "size"]
 
 
 @dataclass(frozen=True)
@@ -84,7 +89,8 @@ def group_embeddings(
     or non-finite component. Vectors of different lengths never link. Every row counts, so a repeated row
     links with its copy and is kept or dropped with it. Other columns are ignored.
 
-    Equal vectors are compared once. A bucket of more than ``part_rows`` is split over tasks, never capped.
+    Equal vectors are compared once. A bucket of more than ``part_rows`` is a crowd: the vectors close to its
+    mean link without being compared, and the other pairs are split over tasks. Nothing is capped.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
@@ -101,23 +107,56 @@ def group_embeddings(
     buckets = arrow_column(hashing.buckets, "array<bigint>", "content.vector")
     hashed = nodes.select("id", "copies", "content.*", F.size("content.vector").alias("size"), buckets.alias("buckets"))
     hashed = stored(hashed, "hashed")
-    bucket = ["bucket", "table", "label", "size"]
-    members = hashed.select("id", "label", "size", F.posexplode("buckets").alias("table", "bucket"))
-    tiled = deal_into_tiles(members, bucket, "id", part_rows).join(hashed, ["id", "label", "size"])
+    cliques = _cliques(hashed, threshold, part_rows)
+    members = _in_buckets(with_clique(hashed, cliques), hashing.tables, "clique")
+    tiled = deal_into_tiles(members, _BUCKET, "id", part_rows).join(hashed, ["id", "label", "size"])
     tiled = tiled.withColumn("earlier", F.slice("buckets", 1, F.col("table"))).drop("buckets")
-    tallies = map_tiles(tiled, bucket, lambda tiles, bounds: tally(_compare(tiles, bounds, threshold)), TALLIES)
-    return with_groups(rows, nodes, tallies).select(F.col("id").alias(id_column), "n_links", "component_id", "kept")
+    tallies = map_tiles(tiled, _BUCKET, lambda tiles, bounds: tally(_compare(tiles, bounds, threshold)), TALLIES)
+    grouped = with_groups(rows, nodes, tallies.union(cliques))
+    return grouped.select(F.col("id").alias(id_column), "n_links", "component_id", "kept")
+
+
+def _in_buckets(hashed: DataFrame, tables: int, *others: str) -> DataFrame:
+    buckets = F.posexplode(F.slice("buckets", 1, tables)).alias("table", "bucket")
+    return hashed.select("id", "label", "size", *others, buckets)
+
+
+def _cliques(hashed: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """Tallies for the vectors that lie within half the threshold's angle of the mean of their fullest bucket."""
+    members = _in_buckets(hashed, _TABLES_FOR_CROWDS)
+    crowds = stored(members.groupBy(*_BUCKET).count().where(F.col("count") > crowded), "crowds")
+    if crowds.isEmpty():
+        return no_tallies(hashed)
+    homes = lookup(members, crowds, _BUCKET, "inner", counted="count").groupBy("id")
+    homes = homes.agg(F.max(F.struct("count", *_BUCKET)).alias("crowd"))
+    units = hashed.join(homes, "id").select("id", "copies", "crowd", _unit(F.col("vector")).alias("unit"))
+    units = stored(units, "units")
+    sums = units.select("crowd", F.posexplode("unit")).groupBy("crowd", "pos").agg(F.sum("col").alias("sum"))
+    centres = sums.groupBy("crowd").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    products = F.zip_with("unit", "centre", lambda own, centre: own * centre)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    centred = lookup(units, centres.withColumn("centre", _unit(F.col("centre"))), ["crowd"])
+    return clique_tallies(centred.where(cosine > sqrt((1 + threshold) / 2) + 1e-9))
+
+
+def _unit(vector: Column) -> Column:
+    def divided(length: Column) -> Column:
+        return F.transform(vector, lambda value: F.try_divide(value, length))
+
+    return F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value), divided)
 
 
 def _compare(tiles: pa.RecordBatch, bounds: np.ndarray, threshold: float) -> Iterator[tuple[Nodes, Nodes, np.ndarray]]:
     """Each tile's links. A pair counts only in the first table in which it shares a bucket."""
-    ids, copies, part, low, high = (tiles[name].to_numpy() for name in ("id", "copies", "part", "low", "high"))
+    names = ("id", "copies", "clique", "part", "low", "high")
+    ids, copies, clique, part, low, high = (tiles[name].to_numpy() for name in names)
     (values, value_bounds), (buckets, bucket_bounds) = from_lists(tiles["vector"]), from_lists(tiles["earlier"])
     for start, stop in pairwise(bounds.tolist()):
         vectors, lengths = _rescaled(values[value_bounds[start] : value_bounds[stop]].reshape(stop - start, -1))
         one_part, split = low[start] == high[start], part[start:stop].searchsorted(high[start])
         left, right = slice(None if one_part else split), slice(split, None)
         linked = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right]) >= threshold
+        linked &= clique[start:stop][left, None] != clique[start:stop][right]
         if one_part:
             linked = np.triu(linked, 1)
         if linked.any():

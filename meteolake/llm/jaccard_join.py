@@ -4,8 +4,8 @@ Each step leaves less for the next, and none can lose a link:
 
 1. Documents with equal sets become one node.
 2. A set with too many shingles that no other has cannot reach the threshold, and leaves.
-3. The others order their shingles from rare to common, and similar ones gather in families.
-4. An index of the families' rarest shingles names the families that could link.
+3. The others order their shingles from rare to common. In a crowd, those close to its consensus all link.
+4. Similar sets gather in families, and an index of their rarest shingles names the families that could link.
 5. The overlaps of their members are derived from those of their heads.
 """
 
@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.frames import sift, stored, text_of, with_fields
-from meteolake.llm.links import TALLIES, tally, with_groups
+from meteolake.llm.links import TALLIES, clique_tallies, no_tallies, tally, with_clique, with_groups
 from meteolake.llm.set_relations import ENTRIES, FAMILIES, MEMBERS, compare_families, form_families, scan_lists
 from meteolake.llm.shingles import shingle_set
 from meteolake.llm.tasks import map_batches
 from meteolake.llm.tiles import PART_ROWS, deal_into_tiles, map_tiles
+from meteolake.operators.joins import lookup
 
 FAMILY_MEMBERS = 1024
 
@@ -59,11 +60,13 @@ def group_similar_documents(
     nodes = rows.dropna().groupBy("content", "size").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     nodes = stored(nodes, "nodes")
     sets = stored(_linkable_sets(texts, nodes, ratio, width), "sets")
-    families = stored(_families(sets, ratio, family_members), "families")
+    ordered = stored(_ordered(sets, ratio), "ordered")
+    cliques = _cliques(ordered, ratio, crowded=family_members)
+    families = stored(_families(with_clique(ordered, cliques), ratio, family_members), "families")
 
     pairs = _with_members(_candidates(families, part_rows), families)
     tallies = map_batches(pairs, lambda batches: tally(compare_families(batches, ratio)), TALLIES)
-    grouped = with_groups(rows, nodes, tallies).withColumnsRenamed({"size": "n_shingles"})
+    grouped = with_groups(rows, nodes, tallies.union(cliques)).withColumnsRenamed({"size": "n_shingles"})
     return grouped.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links", "kept")
 
 
@@ -96,7 +99,8 @@ def _linkable_sets(texts: DataFrame, nodes: DataFrame, ratio: Fraction, width: i
     return sets.select("id", "copies", "size", "shingles", place.alias("place")).where("place = 1").drop("place")
 
 
-def _families(sets: DataFrame, ratio: Fraction, most_members: int) -> DataFrame:
+def _ordered(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The sets that share enough, each with just its shared shingles, the rarest first, and an ``anchor``."""
     found = sets.select("id", F.explode("shingles").alias("shingle"))
     # Stored, so that Spark can split the join on a shingle that a large part of the corpus has.
     frequencies = stored(found.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "frequencies")
@@ -108,26 +112,50 @@ def _families(sets: DataFrame, ratio: Fraction, most_members: int) -> DataFrame:
     # those, and boilerplate is more common.
     usual = F.col("shared")[(F.size("shared") / 2).cast("int")]["sets"]
     ordinary = F.filter("shared", lambda entry: entry["sets"].between(usual / 2, usual * 2))
-    anchored = ordered.withColumns({"anchor": F.array_min(ordinary["shingle"]), "shingles": F.col("shared.shingle")})
-    order = ["anchor", "size", "id"]
-    lined_up = stored(anchored.drop("shared"), "ordered").repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = {"anchor": F.array_min(ordinary["shingle"]), "shingles": F.col("shared.shingle")}
+    return ordered.withColumns(columns).drop("shared")
+
+
+def _cliques(ordered: DataFrame, ratio: Fraction, crowded: int) -> DataFrame:
+    """Tallies for the sets that use up at most half of the threshold's slack against a crowd's consensus.
+
+    A crowd is more than ``crowded`` sets with one anchor, and its consensus is the shingles that most of them have.
+    """
+    crowds = stored(ordered.groupBy("anchor").count().where(F.col("count") > crowded), "crowds")
+    if crowds.isEmpty():
+        return no_tallies(ordered)
+    found = lookup(ordered, crowds, ["anchor"], "inner", counted="count")
+    found = found.select(F.struct("count", "anchor").alias("crowd"), F.explode("shingles").alias("shingle"))
+    usual = stored(found.groupBy("crowd", "shingle").count().where("2 * count > crowd.count"), "consensus")
+    # A set in which an edit took the crowd's anchor away has another shingle of the consensus for its own.
+    homes = usual.groupBy(F.col("shingle").alias("anchor")).agg(F.max("crowd").alias("crowd"))
+    consensus = usual.groupBy("crowd").agg(F.collect_list("shingle").alias("consensus"))
+    near = lookup(lookup(ordered, homes, ["anchor"], "inner"), consensus, ["crowd"], "inner")
+    whole, shared = (F.size(part).cast("long") for part in ("consensus", F.array_intersect("shingles", "consensus")))
+    used = ratio.denominator * (whole - shared) + ratio.numerator * (F.col("size") - shared)
+    return clique_tallies(near.where(2 * used <= (ratio.denominator - ratio.numerator) * whole))
+
+
+def _families(ordered: DataFrame, ratio: Fraction, most_members: int) -> DataFrame:
+    order = ["clique", "anchor", "size", "id"]
+    lined_up = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
     return map_batches(lined_up, lambda batches: form_families(batches, ratio, most_members), FAMILIES)
 
 
 def _candidates(families: DataFrame, part_rows: int) -> DataFrame:
     """The pairs of different families that the index cannot rule out."""
-    entries = families.select("family", F.inline(F.arrays_zip(*ENTRIES)))
+    entries = families.select("family", "clique", F.inline(F.arrays_zip(*ENTRIES)))
     tiled = deal_into_tiles(entries, ["shingle"], "family", part_rows)
     return map_tiles(tiled, ["shingle"], scan_lists, "left bigint, right bigint").distinct()
 
 
 def _with_members(pairs: DataFrame, families: DataFrame) -> DataFrame:
-    """The members of both families of each pair, and those of each family beside themselves."""
-    members = families.select("family", F.struct(*MEMBERS).alias("members"))
+    """The members of both families of each pair, and those of each family outside a clique beside themselves."""
+    members = families.select("family", "clique", F.struct(*MEMBERS).alias("members"))
     for side in ("left", "right"):
         found = pairs.join(members, F.col(side) == F.col("family"))
         pairs = found.withColumn(side, F.col("members")).select("left", "right")
-    return pairs.union(members.where(F.size("members.ids") > 1).select("members", "members"))
+    return pairs.union(members.where("size(members.ids) > 1 AND clique IS NULL").select("members", "members"))
 
 
 def _is_enough(shared: Column, ratio: Fraction) -> Column:

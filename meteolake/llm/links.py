@@ -3,6 +3,8 @@
 Rows with the same ``content`` are copies, and the one with the smallest id stands for them all as a node.
 Tasks compare nodes block against block and report tallies: per node, its number of links there and a leader
 that it is connected with. A block in which everything links thus costs a row per node, not per pair.
+
+A clique is a crowd of nodes that lie so close to one centre that any two must link. They are not compared at all.
 """
 
 from collections.abc import Iterable
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from meteolake.llm.frames import stored
 from meteolake.llm.tasks import Batches
 from meteolake.operators.components import with_component
+from meteolake.operators.joins import lookup
 
 TALLIES = "id bigint, links bigint, leader bigint"
 
@@ -44,6 +47,26 @@ def tally(comparisons: Iterable[tuple[Nodes, Nodes, np.ndarray]]) -> Batches:
         yield pa.record_batch(list(np.hstack(found)), names=["id", "links", "leader"])
 
 
+def clique_tallies(members: DataFrame) -> DataFrame:
+    """The tallies of nodes, each with ``id`` and ``copies``, that link with all others of their ``crowd``."""
+    members = stored(members.select("id", "copies", "crowd"), "cliques")
+    totals = members.groupBy("crowd").agg(
+        F.count("*").alias("nodes"), F.sum("copies").alias("rows"), F.min("id").alias("leader")
+    )
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return lookup(members, totals, ["crowd"], counted="nodes").select("id", links, "leader")
+
+
+def no_tallies(nodes: DataFrame) -> DataFrame:
+    """An empty table of tallies, which Spark plans away."""
+    return nodes.select("id", "id", "id").toDF("id", "links", "leader").limit(0)
+
+
+def with_clique(nodes: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Add each node's ``clique``, named by its leader in ``clique_tallies``, or null."""
+    return nodes.join(cliques.select("id", F.col("leader").alias("clique")), "id", "left")
+
+
 def with_groups(rows: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to rows that have an ``id`` and a ``content``.
 

@@ -25,8 +25,11 @@ MEMBERS = ("ids", "copies", "sizes", "head", "n_changes", "changes")
 # Its entries in the index: the shingles of its members' prefixes, the least size of a member that has one
 # there, and the greatest size of a partner that such a member could still reach from its position.
 ENTRIES = ("shingle", "size", "reach")
-FAMILIES = ", ".join(["family bigint", *(f"{name} array<bigint>" for name in (*MEMBERS, *ENTRIES))])
+FAMILIES = ", ".join(["family bigint, clique bigint", *(f"{name} array<bigint>" for name in (*MEMBERS, *ENTRIES))])
 
+_FAMILY_COLUMNS = pa.schema(
+    dict.fromkeys(("family", "clique"), pa.int64()) | dict.fromkeys((*MEMBERS, *ENTRIES), pa.list_(pa.int64()))
+)
 _OPEN_FAMILIES = 8
 _SHINGLES_AT_ONCE = 2**18
 _COLUMNS_AT_ONCE = 2048
@@ -36,8 +39,8 @@ _PROBES_AT_ONCE = 1024
 class _GrowingFamily:
     """A family that is still taking members."""
 
-    def __init__(self, head: np.ndarray, threshold: Fraction):
-        self.head, self._threshold = head, threshold
+    def __init__(self, head: np.ndarray, clique: int | None, threshold: Fraction):
+        self.head, self._clique, self._threshold = head, clique, threshold
         self.members: list[tuple[int, int, int]] = []
         self.held = len(head)
         self._changes: list[np.ndarray] = []
@@ -65,39 +68,39 @@ class _GrowingFamily:
         shingle, starts = np.unique(shingle, return_index=True)
         index = shingle, np.minimum.reduceat(size, starts), np.maximum.reduceat(reach, starts)
         changes = list(map(len, self._changes)), np.concatenate(self._changes)
-        return [self.members[0][0], *zip(*self.members), self.head, *changes, *index]
+        return [self.members[0][0], self._clique, *zip(*self.members), self.head, *changes, *index]
 
 
 def form_families(batches: Batches, threshold: Fraction, most_members: int) -> Batches:
-    """Gather sets that come in order of ``anchor`` into families. Which sets end up together affects only speed.
+    """Gather sets that come in order of ``clique`` and ``anchor`` into families, which affect only speed.
 
     A set has an ``id``, ``copies`` and its full ``size``. Its ``shingles`` are those that it shares with any
     other set, the rarest first.
     """
-    names, rows, held = ["family", *MEMBERS, *ENTRIES], [], 0
+    rows, held = [], 0
     for family in _finished_families(batches, threshold, most_members):
         rows.append(family.row())
         held += family.held
         if held >= _SHINGLES_AT_ONCE:
-            yield pa.record_batch(list(map(list, zip(*rows))), names=names)
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_FAMILY_COLUMNS)
             rows, held = [], 0
     if rows:
-        yield pa.record_batch(list(map(list, zip(*rows))), names=names)
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_FAMILY_COLUMNS)
 
 
 def _finished_families(batches: Batches, threshold: Fraction, most_members: int) -> Iterator[_GrowingFamily]:
-    growing, current_anchor = deque(), None
+    growing, current = deque(), None
     for batch in batches:
         values, bounds = from_lists(batch["shingles"])
-        columns = (batch[name].to_pylist() for name in ("anchor", "id", "copies", "size"))
-        for (start, stop), anchor, *member in zip(pairwise(bounds), *columns):
-            while growing and (anchor != current_anchor or len(growing) > _OPEN_FAMILIES):
+        columns = (batch[name].to_pylist() for name in ("clique", "anchor", "id", "copies", "size"))
+        for (start, stop), clique, anchor, *member in zip(pairwise(bounds), *columns):
+            while growing and ((clique, anchor) != current or len(growing) > _OPEN_FAMILIES):
                 yield growing.pop()
-            current_anchor, shingles = anchor, values[start:stop]
+            current, shingles = (clique, anchor), values[start:stop]
             if family := next((family for family in growing if family.admit(*member, shingles)), None):
                 growing.remove(family)
             else:
-                family = _GrowingFamily(np.sort(shingles), threshold)
+                family = _GrowingFamily(np.sort(shingles), clique, threshold)
                 family.admit(*member, shingles)
             if len(family.members) >= most_members or family.held - len(family.head) >= _SHINGLES_AT_ONCE:
                 yield family
@@ -110,8 +113,8 @@ def scan_lists(tiles: pa.RecordBatch, bounds: np.ndarray) -> Batches:
     """The pairs of families in each tile of an index list that are within each other's reach."""
     tile = owners(np.diff(bounds))
     order = np.lexsort((-tiles["reach"].to_numpy(), tiles["size"].to_numpy(), tile))
-    names = ("family", "size", "reach", "part", "low", "high")
-    family, size, reach, part, low, high = (tiles[name].to_numpy()[order] for name in names)
+    names = ("family", "clique", "size", "reach", "part", "low", "high")
+    family, clique, size, reach, part, low, high = (tiles[name].to_numpy()[order] for name in names)
     # Two numbers share one integer, so that one binary search serves all tiles or all blocks.
     blocks, block_starts, block = np.unique(tile << 32 | size, return_index=True, return_inverse=True)
     positions = (block << 32) - reach
@@ -122,7 +125,7 @@ def scan_lists(tiles: pa.RecordBatch, bounds: np.ndarray) -> Batches:
         start = np.maximum(block_starts[visited], probe + 1)
         unskipped = np.maximum(positions.searchsorted((visited << 32) - size[probe], "right") - start, 0)
         entry, probe = ranges(start, unskipped), np.repeat(probe, unskipped)
-        belongs_here = (low[probe] == high[probe]) | (part[probe] != part[entry])
+        belongs_here = ((low[probe] == high[probe]) | (part[probe] != part[entry])) & (clique[probe] != clique[entry])
         ends = family[probe[belongs_here]], family[entry[belongs_here]]
         pairs = pa.table({"left": np.minimum(*ends), "right": np.maximum(*ends)})
         yield from pairs.group_by(["left", "right"], use_threads=False).aggregate([]).to_batches()

@@ -1,7 +1,8 @@
 """Comparing the members of each bucket with each other, in tasks of bounded size.
 
 A large bucket is dealt into parts, and each pair of parts is a tile. Any two members of the bucket meet in
-exactly one tile, and the tiles spread over the cluster, so no bucket needs a cap.
+exactly one tile, and the tiles spread over the cluster, so no bucket needs a cap. Only the members of a bucket's
+largest clique never meet, as their links are known. So a tight crowd of any size costs no pairs.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -22,15 +23,30 @@ def deal_into_tiles(members: DataFrame, bucket: Sequence[str], member: str, part
     """A row for each member and tile that it is in. Members that are alone in their bucket have none.
 
     The added ``low`` and ``high`` are the tile's two parts, and ``part`` is the member's own. If the two
-    differ, only members of different parts are to be compared. ``members`` is read twice.
+    differ, only members of different parts are to be compared. Nor are those with the same ``clique``; a
+    null one is replaced by the member's own id. ``members`` is read more than once.
     """
-    sizes = members.groupBy(*bucket).count().where("count > 1")
-    # Spark splits the hot keys of a join only if neither side is an aggregate, so the sizes are stored.
-    parts = stored(sizes.select(*bucket, F.ceil(F.col("count") / part_rows).cast("int").alias("parts")), "buckets")
-    dealt = members.join(parts, list(bucket)).withColumn("part", F.pmod(F.hash(member), "parts"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    return paired.withColumns(tile).drop("parts", "other")
+    cliques = members.where(F.isnotnull("clique")).groupBy(*bucket, "clique").count()
+    largest = cliques.groupBy(*bucket).agg(F.max(F.struct("count", "clique")).alias("largest"))
+    in_clique = F.coalesce("largest.count", F.lit(0))
+    sizes = members.groupBy(*bucket).count().where("count > 1").join(largest, list(bucket), "left")
+    parts = sizes.where(F.col("count") > in_clique).select(
+        *bucket,
+        F.col("largest.clique").alias("largest"),
+        F.ceil((F.col("count") - in_clique) / part_rows).alias("loose_parts"),
+        F.ceil(in_clique / part_rows).alias("clique_parts"),
+    )
+    is_in_largest, loose, dealt = F.col("clique") == F.col("largest"), F.col("loose_parts"), F.xxhash64(member)
+    part = F.when(is_in_largest, loose + F.pmod(dealt, "clique_parts")).otherwise(F.pmod(dealt, loose))
+    parts_to_meet = F.when(is_in_largest, loose).otherwise(loose + F.col("clique_parts"))
+    # Spark splits the hot keys of a join only if neither side is an aggregate, so the parts are stored.
+    return (
+        members.join(stored(parts, "buckets"), list(bucket))
+        .select(*members.columns, part.alias("part"), F.explode(F.sequence(F.lit(0), parts_to_meet - 1)).alias("other"))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .withColumn("clique", F.coalesce("clique", member))
+        .drop("other")
+    )
 
 
 def map_tiles(

@@ -4,11 +4,13 @@ import random
 import string
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from meteolake.llm import links
 from meteolake.llm.embedding_dedup import Hashing, group_embeddings
 from meteolake.llm.jaccard_join import drop_near_duplicates, group_similar_documents
 from meteolake.llm.links import Nodes, tally
@@ -53,7 +55,8 @@ def edited(text, edits, rng):
     return " ".join(words)
 
 
-def test_copies_chains_and_shared_passages(spark):
+@pytest.mark.parametrize("family_members", [1024, 10])
+def test_copies_chains_and_shared_passages(spark, family_members):
     rng, passage, long = random.Random(0), prose("passage", 70), prose("long", 30_000)
     crowd = [edited(prose("crowd", 120), rng.randint(0, 4), rng) for _ in range(150)]
     chain = [" ".join(prose("chain", 600).split()[start : start + 100]) for start in range(0, 500, 10)]
@@ -61,7 +64,7 @@ def test_copies_chains_and_shared_passages(spark):
     cased = ["Only Four Words Here", "only four  words here", "only four words", "É", "é"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *crowd, *chain, *quoting, *cased, long, edited(long, 300, rng), long[:100_000]]
     rng.shuffle(texts)
-    assert_join_is_exact(spark, texts)
+    assert_join_is_exact(spark, texts, family_members=family_members)
 
 
 @pytest.mark.parametrize("threshold, family_members", [(0.75, 7), (0.5, 1)])
@@ -83,7 +86,7 @@ def test_a_pair_right_at_the_threshold_links(spark):
 def test_near_copies_become_one_family_and_their_links_a_row_each():
     sets = [np.delete(np.arange(100), [number % 100, number * 7 % 100]) for number in range(500)]
     rows = {"anchor": [0] * 500, "id": range(500), "copies": [1] * 500, "size": list(map(len, sets)), "shingles": sets}
-    (families,) = form_families([pa.record_batch(rows)], Fraction(3, 4), 1024)
+    (families,) = form_families([pa.record_batch(rows | {"clique": [None] * 500})], Fraction(3, 4), 1024)
     assert len(families) == 1 and len(families["shingle"][0]) < 30 and len(families["changes"][0]) <= 3 * 500
     nodes = Nodes(np.arange(500), np.ones(500, np.int64))
     (tallies,) = tally([(nodes, nodes, np.triu(np.ones((500, 500), bool), 1))])
@@ -95,6 +98,7 @@ def test_skipping_in_a_list_loses_no_pair_in_reach():
     size = rng.integers(20, 30, 200)
     reach, zeros = size + rng.integers(-5, 8, 200), np.zeros(200, np.int64)
     entries = {"family": np.arange(200), "size": size, "reach": reach, "part": zeros, "low": zeros, "high": zeros}
+    entries["clique"] = entries["family"]
     found = pa.Table.from_batches(scan_lists(pa.record_batch(entries), np.array([0, 120, 200])))
     pairs = [*combinations(range(120), 2), *combinations(range(120, 200), 2)]
     expected = [(a, b) for a, b in pairs if size[a] <= reach[b] and size[b] <= reach[a]]
@@ -116,8 +120,8 @@ def test_no_rows_give_no_groups(spark):
 
 def test_embeddings_group_as_by_all_cosines(spark, as_if_large):
     rng = np.random.default_rng(3)
-    centres = rng.normal(size=(40, 32))
-    vectors = centres[np.minimum(rng.integers(0, 70, 300), 39)] + rng.normal(size=(300, 32)) * 0.14
+    centres, noise = rng.normal(size=(40, 32)), rng.uniform(0.03, 0.2, size=(300, 1))
+    vectors = centres[np.minimum(rng.integers(0, 70, 300), 39)] + rng.normal(size=(300, 32)) * noise
     vectors = np.vstack([vectors, vectors[:40], vectors[40:60] * 1e200, vectors[[0] * 30]])
     label, unit = rng.integers(0, 2, len(vectors)), vectors / np.abs(vectors).max(axis=1, keepdims=True)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -128,6 +132,20 @@ def test_embeddings_group_as_by_all_cosines(spark, as_if_large):
     assert sum(links for links, _ in expected.values()) > 2000
 
 
+def test_tight_crowds_link_without_their_pairs_being_compared(spark):
+    rng, words = np.random.default_rng(5), prose("crowd", 120).split()
+    texts = [" ".join([*words[: n % 120], f"w{n}", *words[n % 120 + 1 :]]) for n in range(3000)]
+    vectors = (rng.normal(size=32) + rng.normal(size=(3000, 32)) * 0.01).tolist()
+    with patch.object(links, "with_component", wraps=links.with_component) as components:
+        results = [
+            group_similar_documents(documents(spark, texts)),
+            group_embeddings(table(spark, [(n, vector, 1) for n, vector in enumerate(vectors)], EMBEDDINGS)),
+        ]
+    for result, call in zip(results, components.call_args_list, strict=True):
+        assert result.groupBy("n_links", "component_id").count().collect() == [(2999, 0, 3000)]
+        assert call.args[2].count() == 3000
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
