@@ -22,6 +22,8 @@ from meteolake.sources.scratch import materialize
 
 # Documents are opened this many levels at a time. Those of the feeds need a single pass.
 _LEVELS_PER_PASS = 4
+# The kind of JSON value that each type of variant is. All other types are numbers.
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
         while True:
             values = closed.withColumn("kind", F.lit(None).cast("string"))
             for _ in range(_LEVELS_PER_PASS):
-                values = values.select("file_id", "landed_at", F.inline(_with_contents()))
+                values = _with_contents(values)
             found = values.where(F.isnotnull("kind")).groupBy("file_id", "landed_at", "path", "kind")
             found = materialize(found.agg(F.count("*").alias("values"), F.count("value").alias("closed")), "shapes")
             counts.append(found)
@@ -132,27 +134,22 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_contents() -> Column:
-    """A row itself, and rows for what its ``value`` holds. Only an object or array that is not yet opened has one."""
-    path, value = F.col("path"), F.col("value")
+def _with_contents(values: DataFrame) -> DataFrame:
+    """The rows, and rows for what their ``value`` holds. Only an object or array that is not yet opened has one."""
+    value, step = F.col("value"), "array<struct<name string, inner variant>>"
+    members = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>")).cast(step)
+    elements = F.arrays_zip(F.array(), F.try_variant_get(value, "$", "array<variant>")).cast(step)
+    itself = F.array(F.lit(None)).cast(step)
+    steps = F.coalesce(F.concat(itself, F.coalesce(members, elements)), itself)
+    opened = values.select("file_id", "landed_at", "path", "kind", F.explode(steps).alias("step"))
 
-    def elements(variant: Column) -> Column:
-        return F.try_variant_get(variant, "$", "array<variant>")
-
-    def row(inner_path: Column, inner: Column) -> Column:
-        def of_kind(kind: Column, closed: Column | None = None) -> Column:
-            return F.struct(inner_path.alias("path"), kind.alias("kind"), F.lit(closed).cast("variant").alias("value"))
-
-        scalar = F.lower(F.schema_of_variant(inner))
-        return (
-            F.when(inner.isNull() | F.is_variant_null(inner), of_kind(F.lit("null")))
-            .when(F.try_variant_get(inner, "$", "struct<>").isNotNull(), of_kind(F.lit("object"), inner))
-            .when(elements(inner).isNotNull(), of_kind(F.lit("array"), inner))
-            .otherwise(of_kind(F.when(scalar.isin("string", "boolean"), scalar).otherwise("number")))
-        )
-
-    itself = F.array(F.struct(path, "kind", F.lit(None).cast("variant").alias("value")))
-    members = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-    of_object = F.transform(members, lambda member: row(F.concat_ws(".", path, member["key"]), member["value"]))
-    of_array = F.transform(elements(value), lambda item: row(F.concat(path, F.lit("[]")), item))
-    return F.when(value.isNull(), itself).otherwise(F.concat(itself, F.coalesce(of_object, of_array)))
+    is_itself, path, name = F.isnull("step"), F.col("path"), F.col("step.name")
+    inner_path = F.when(name.isNull(), F.concat(path, F.lit("[]"))).otherwise(F.concat_ws(".", path, name))
+    inner_type = F.substring_index(F.coalesce(F.schema_of_variant("step.inner"), F.lit("VOID")), "<", 1)
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return (
+        opened.withColumn("path", F.when(is_itself, path).otherwise(inner_path))
+        .withColumn("kind", F.when(is_itself, F.col("kind")).otherwise(F.coalesce(kinds[inner_type], F.lit("number"))))
+        .withColumn("value", F.when(F.col("kind").isin("object", "array"), F.col("step.inner")))
+        .drop("step")
+    )
