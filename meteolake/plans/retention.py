@@ -21,7 +21,7 @@ from meteolake.plans.gold import reports_from_totals, write_reports
 from meteolake.sources import filesystem
 from meteolake.sources.lake import read_as
 from meteolake.sources.raw import is_empty
-from meteolake.sources.silver import FULL_NAME, layout_of, read_silver, replace_partitions, write_silver
+from meteolake.sources.silver import FULL_NAME, append_silver, layout_of, read_silver, write_silver
 from meteolake.sources.tables import LOAD, AppendTable, Partitions, checked_name, prepare_change
 
 SUMMARY_KEY = (*CONDITION_DAY, c.SOURCE)
@@ -32,14 +32,16 @@ SUMMARY = schemas.struct(
     potential_sum=schemas.DOUBLE,
 )
 
+_FILE = "_file"
+
 
 def load_readings(readings: DataFrame, name: str, table: str, archive: str) -> None:
     """Add a named load to the table. A name that was seen before is skipped, even if its rows have expired since."""
     spark = readings.sparkSession
     layout = _settled_layout(spark, table, archive)
     if not filesystem.exists(spark, f"{archive}/_applied/{checked_name(name)}"):
-        same_days = _stored(spark, table).where(Partitions.of(readings, c.DAY).holds_row())
-        _change(name, table, archive, layout, days=same_days.unionByName(readings, allowMissingColumns=True))
+        earlier_files = _of_same_days(table, readings).select(_FILE).distinct()
+        _change(name, table, archive, layout, added=readings, earlier_files=earlier_files)
 
 
 def expire(spark: SparkSession, table: str, archive: str, cutoff: date) -> None:
@@ -95,23 +97,32 @@ def _stored(spark: SparkSession, table: str) -> DataFrame:
     return read_silver(spark, table, schemas.concat(readings.schema, in_files.schema))
 
 
+def _of_same_days(table: str, readings: DataFrame) -> DataFrame:
+    stored = read_silver(readings.sparkSession, table, readings.schema)
+    return stored.where(Partitions.of(readings, c.DAY).holds_row()).withColumn(_FILE, F.input_file_name())
+
+
 def _change(name: str, table: str, archive: str, layout: Sequence[str], **parts: DataFrame) -> None:
     spark = next(iter(parts.values())).sparkSession
     folder = filesystem.WorkFolder(spark, f"{archive}/_pending", name)
     for part, rows in parts.items():
         rows.write.parquet(f"{folder.path}/{part}")
     filesystem.touch(spark, f"{folder.path}/_layout/{','.join(layout)}")
-    _apply(spark, folder.path, name, table, archive)
+    _apply(spark, folder.path, name, table, archive, is_resumed=False)
     folder.remove()
 
 
-def _apply(spark: SparkSession, folder: str, name: str, table: str, archive: str) -> None:
+def _apply(spark: SparkSession, folder: str, name: str, table: str, archive: str, is_resumed: bool) -> None:
     """Carry out a stored change, unless it is done already or was never stored whole."""
     layouts = filesystem.children(spark, f"{folder}/_layout")
     if not layouts or filesystem.exists(spark, f"{archive}/_applied/{name}"):
         return
-    if filesystem.exists(spark, f"{folder}/days"):
-        replace_partitions(spark.read.parquet(f"{folder}/days"), table, layouts[0].split(","))
+    if filesystem.exists(spark, f"{folder}/added"):
+        added = spark.read.parquet(f"{folder}/added")
+        if is_resumed:
+            stored = _of_same_days(table, added).join(spark.read.parquet(f"{folder}/earlier_files"), _FILE, "left_anti")
+            added = added.exceptAll(stored.drop(_FILE))
+        append_silver(added, table, layouts[0].split(","))
     else:
         _archive(spark, archive).append(spark.read.parquet(f"{folder}/summaries"), name)
         write_silver(spark.read.parquet(f"{folder}/kept"), table, layouts[0].split(","), is_stored=True)
@@ -121,7 +132,7 @@ def _apply(spark: SparkSession, folder: str, name: str, table: str, archive: str
 def _settled_layout(spark: SparkSession, table: str, archive: str) -> list[str]:
     """Finish what earlier runs left undone, and return the columns that name the table's folders."""
     for pending in filesystem.children(spark, f"{archive}/_pending"):
-        _apply(spark, f"{archive}/_pending/{pending}", pending.rpartition(".")[0], table, archive)
+        _apply(spark, f"{archive}/_pending/{pending}", pending.rpartition(".")[0], table, archive, is_resumed=True)
     filesystem.make_folder(spark, table)
     layout = layout_of(spark, table, default=[c.DAY])
     if c.DAY not in layout:

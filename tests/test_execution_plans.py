@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meteolake import columns as c
+from meteolake.analytics.conditions import condition_penalty
 from meteolake.catalog import named_queries
 from meteolake.operators import reports
 from meteolake.operators.observations import daily_means
@@ -62,6 +63,13 @@ def test_only_each_tasks_latest_row_of_a_key_is_shuffled(readings):
     assert re.search("WindowGroupLimit .* 1, Partial", below_shuffle)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_lookup_with_known_counts_does_not_scan_again(spark, readings):
+    with written_plans(spark) as plans:
+        plans.append(plan_of(condition_penalty(readings)))
+    assert len(re.findall(rf"FileScan parquet \[[^\]]*{c.TEMPERATURE}", "\n".join(plans))) == 2
+
+
 def test_publishing_scans_the_readings_once(spark, readings, tmp_path):
     with written_plans(spark) as plans:
         gold.publish_reports(readings, str(tmp_path))

@@ -308,6 +308,12 @@ def test_compacting_and_reloading_refuse_a_table_with_another_layout(spark, tabl
     assert_rows(read_silver(spark, table), [reading()] * 2)
 
 
+def test_a_table_that_a_stream_logs_is_not_changed_behind_its_back(spark, table):
+    Path(table, "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="written by a stream"):
+        compaction.compact_partitions(spark, table)
+
+
 def test_an_upsert_leaves_no_trace_in_a_table_that_is_not_its_own(spark, table, aside):
     documents = frame(spark, "current_docs", [delivered(1, "2024-03-06", current_document())])
     silver.store_current(documents, table)

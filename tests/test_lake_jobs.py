@@ -13,8 +13,8 @@ from meteolake import schemas
 from meteolake.analytics.wind import wind_potential
 from meteolake.plans import backfill, bronze, gold, retention
 from meteolake.sources.raw import EmptyInputError
-from meteolake.sources.silver import read_silver, write_silver
-from tests.support import UNFIT_NAMES, assert_rows, at, current_document, frame, history_document, reading, records
+from meteolake.sources.silver import append_silver, read_silver, write_silver
+from tests.support import UNFIT_NAMES, assert_rows, at, current_document, data_files, frame, history_document, reading
 
 
 def landed(spark, contents: dict, landed_at="2024-03-06"):
@@ -97,6 +97,22 @@ def test_reports_stay_the_same_through_expiry_late_rows_and_reruns(spark, tmp_pa
     assert_rows(gold.read_reports(spark, f"{tmp_path}/retained"), gold.read_reports(spark, f"{tmp_path}/whole"))
 
 
+def test_a_load_that_is_stopped_halfway_is_completed_without_rewriting_old_files(spark, tmp_path, monkeypatch):
+    def stopped_append(rows, path, layout):
+        append_silver(rows.where("ciudad = 'Alba'"), path, layout)
+        raise InterruptedError
+
+    table, archive, rows = f"{tmp_path}/table", f"{tmp_path}/archive", frame(spark, "readings", READINGS)
+    retention.load_readings(rows, "first", table, archive)
+    earlier = data_files(table)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(retention, "append_silver", stopped_append)
+        retention.load_readings(rows, "second", table, archive)
+    retention.load_readings(rows, "second", table, archive)
+    assert_rows(read_silver(spark, table), READINGS * 2)
+    assert earlier <= data_files(table)
+
+
 def test_an_expiry_that_is_stopped_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     def stopped_overwrite(rows, path, *_, **__):
         shutil.rmtree(path)

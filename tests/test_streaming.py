@@ -258,6 +258,7 @@ def test_with_an_interval_a_stream_goes_on_taking_what_arrives(spark, tmp_path,
             for number, city in enumerate(["Alba", "Brea"]):
                 land(city)
                 wait_for_batch(number)
+            assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize", None) is None
         finally:
             for query in spark.streams.active:
                 query.stop()
