@@ -81,7 +81,7 @@ def clean_lines(documents: DataFrame, limits: Limits = Limits(), text_column: st
     n log n time. Every row is judged on its own, so repeated rows agree.
     """
 
-    def judge(text: Column, words: Column, lines: Column) -> Column:
+    def summarise(text: Column, words: Column, lines: Column) -> Column:
         failed = F.filter(lines, lambda line: line["rule"].isNotNull())
         worded = F.filter(lines["text"], lambda line: line.rlike(WORD))
         counts = {
@@ -101,7 +101,7 @@ def clean_lines(documents: DataFrame, limits: Limits = Limits(), text_column: st
         lines = F.transform(
             F.split(text, "\n"), lambda line: F.struct(line.alias("text"), _broken_rule(line, limits).alias("rule"))
         )
-        return _let(judge, text, F.regexp_extract_all(text, F.lit(WORD), 0), lines)
+        return _let(summarise, text, F.regexp_extract_all(text, F.lit(WORD), 0), lines)
 
     n_words, removed = F.col("n_words"), F.col("removed_chars")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
