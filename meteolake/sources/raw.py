@@ -161,6 +161,7 @@ def _document_rows(decoded: DataFrame, schema: T.StructType, keep: Sequence[str]
     elif mode == "FAILFAST":
         documents = F.coalesce(documents, F.raise_error(F.concat(F.lit("Malformed JSON: "), "file_name")))
     else:
+        # Given the bare column, Spark would add a filter on it and decode each file again for that.
         documents = F.coalesce(documents, F.array())
     return decoded.select(*keep, F.explode(documents).alias("document")).select(*keep, "document.*")
 

@@ -130,8 +130,8 @@ def run_sql(lake: str, sql: str, uses: str | None = None) -> pa.Table:
     """Run DuckDB SQL over a lake's tables and the library's statements named in ``uses``."""
     sql = crosscheck.complete(f"-- uses: {uses}\n{sql}") if uses else sql
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{lake}/{name}.parquet'")
+        for table in Path(lake).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
