@@ -87,7 +87,8 @@ def group_embeddings(
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or has a null
     or non-finite component. Vectors of different lengths never link. Every row counts, so a repeated row
-    links with its copy and is kept or dropped with it. Other columns are ignored.
+    links with its copy and is kept or dropped with it; different vectors need different ids. Other columns
+    are ignored, and no embeddings give no rows.
 
     Equal vectors are compared once. A bucket of more than ``part_rows`` is a crowd: the vectors close to its
     mean link without being compared, and the other pairs are split over tasks. Nothing is capped.

@@ -45,8 +45,8 @@ def group_similar_documents(
     result is exact but for collisions of 64-bit hashes.
 
     A row whose id is null, or whose text is null or has no word, links with nothing. Every row counts, so a
-    repeated row links with its copy. If different sets have the same smallest id, all but the largest of
-    them link only with their own copies. Other columns are ignored, and no documents give no rows.
+    repeated row links with its copy. If different sets have the same smallest id, the largest is compared
+    for them all. Other columns are ignored, and no documents give no rows.
 
     ``family_members`` and ``part_rows`` bound what a task compares at once, and never change the result.
     """
