@@ -74,7 +74,8 @@ def document_texts(text: Column) -> Column:
 def json_objects(text: Column) -> Column:
     """As variants, the object that a well-formed text is, or the objects in the array that it is. Null if malformed.
 
-    An object that repeats a name counts as malformed unless the session has ``REPEATED_NAMES`` set.
+    It fails on well-formed documents that no variant can hold: over 128 MB of them, or an object that repeats
+    a name, unless the session has ``REPEATED_NAMES`` set.
     """
 
     def objects(checked: Column) -> Column:
@@ -83,7 +84,10 @@ def json_objects(text: Column) -> Column:
         is_whole = F.try_variant_get(checked, f"$[1].{_MARK}", "boolean")
         return F.when(is_whole, F.filter(values, lambda item: F.try_variant_get(item, "$", _MARK_TYPE).isNotNull()))
 
-    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_MARK_OBJECT}]")))), objects)[0]
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_MARK_OBJECT}]")))
+    refusal = F.raise_error(F.concat(F.lit("No variant can hold the JSON that starts with "), F.left(text, F.lit(200))))
+    is_well_formed = is_json_object(text) | is_json_object_array(text)
+    return F.coalesce(F.transform(F.array(parsed), objects)[0], F.when(is_well_formed, refusal))
 
 
 def exceeds_parser_limits(text: Column) -> Column:
