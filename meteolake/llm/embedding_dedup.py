@@ -3,23 +3,28 @@
 After Datar, Immorlica, Indyk and Mirrokni, "Locality-sensitive hashing scheme based on p-stable distributions"
 (SoCG 2004). A unit vector is projected on Gaussian directions, and each projection is cut into cells. A table's
 bucket is one combination of cells, and only vectors that share a bucket in some table are compared.
+
+Most that share one do so by chance. So the tables hold only a sketch of each vector, the signs of 64 more
+projections, and the vector itself is fetched where a bucket holds another with nearly the same sketch.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from math import ceil, erf, exp, log, pi, sqrt
+from functools import partial, reduce
+from itertools import accumulate, pairwise
+from math import acos, ceil, comb, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.llm.arrays import from_lists, to_lists
-from meteolake.llm.frames import stored
+from meteolake.llm.arrays import from_lists, owners, to_lists, to_struct
+from meteolake.llm.frames import sift, stored, with_fields
 from meteolake.llm.links import TALLIES, Nodes, clique_tallies, no_tallies, tally, with_clique, with_groups
-from meteolake.llm.tasks import arrow_column
+from meteolake.llm.tasks import Batches, arrow_column
 from meteolake.llm.tiles import PART_ROWS, deal_into_tiles, map_tiles
+from meteolake.llm.words import MIXER
 from meteolake.operators.joins import lookup
 
 # A cell is so many times as wide as the distance at the threshold.
@@ -30,17 +35,23 @@ _STRANGERS_PER_BUCKET = 16
 _VECTORS_AT_ONCE = 1024
 # A tight crowd is likely to lie whole in a bucket of one of so many tables.
 _TABLES_FOR_CROWDS = 8
+# So many tables are shuffled in one go, which bounds the disk that this takes however many there are.
+_TABLES_AT_ONCE = 16
+_SKETCH_BITS = 64
+# Of the pairs that the recall allows to be missed, the share that the sketches may miss.
+_SKETCH_MISSES = 0.01
 
-_BUCKET = ["bucket", "table", "label", "size"]
+_PLACE = ("id", "clique", "bucket", "table", "low", "high", "part")
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """A number of hash tables, each of some projections that are cut into cells of one width."""
+    """Hash tables of some projections cut into cells of one width, and how far close vectors' sketches may differ."""
 
     tables: int
     projections: int
     width: float
+    differing_bits: int
     seed: int = 0
 
     @classmethod
@@ -50,23 +61,27 @@ class Hashing:
         width = _CELL_WIDTHS * distance
         needed = log(_STRANGERS_PER_BUCKET / max(vectors, 1)) / log(_same_cell_chance(sqrt(2), width))
         projections = min(max(ceil(needed), _PROJECTIONS[0]), _PROJECTIONS[-1])
-        tables = ceil(log(1 - recall) / log(1 - _same_cell_chance(distance, width) ** projections))
-        return cls(tables, projections, width, seed)
+        same_bucket = _same_cell_chance(distance, width) ** projections
+        tables = ceil(log((1 - recall) * (1 - _SKETCH_MISSES)) / log(1 - same_bucket))
+        return cls(tables, projections, width, _differing_bits(threshold, (1 - recall) * _SKETCH_MISSES), seed)
 
-    def buckets(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table."""
+    def hash(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's ``buckets``, one in every table, and its ``sketch``."""
         values, bounds = from_lists(vectors)
-        buckets, sizes = np.zeros((len(vectors), self.tables), np.int64), np.diff(bounds)
+        buckets, sketches = np.zeros((len(vectors), self.tables), np.int64), np.zeros(len(vectors), np.int64)
+        sizes = np.diff(bounds)
         for size in np.unique(sizes):
             random, count = np.random.RandomState(self.seed), self.tables * self.projections
             directions, shifts = random.standard_normal((size, count)) / self.width, random.random_sample(count)
             mixers = random.randint(2**63, size=count, dtype=np.int64)
+            planes = random.standard_normal((size, _SKETCH_BITS))
             alike = np.flatnonzero(sizes == size)
             for rows in np.array_split(alike, ceil(len(alike) / _VECTORS_AT_ONCE)):
                 matrix, lengths = _rescaled(values[bounds[rows, None] + np.arange(size)])
                 cells = np.floor(matrix / lengths[:, None] @ directions + shifts).astype(np.int64)
                 buckets[rows] = (cells * mixers).reshape(len(rows), self.tables, -1).sum(axis=2)
-        return to_lists(buckets.ravel(), self.tables * np.arange(len(vectors) + 1))
+                sketches[rows] = np.packbits(matrix @ planes > 0).view(np.int64)
+        return to_struct(buckets=to_lists(buckets.ravel(), self.tables * np.arange(len(vectors) + 1)), sketch=sketches)
 
 
 def group_embeddings(
@@ -98,38 +113,81 @@ def group_embeddings(
     row_id, vector = F.col(id_column).cast("long"), F.col(vector_column)
     label = F.col(label_column).cast("string") if label_column else F.lit("")
     is_sound = F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
-    content = F.struct(label.alias("label"), vector.alias("vector"))
-    usable = row_id.isNotNull() & label.isNotNull() & is_sound
-    rows = embeddings.select(row_id.alias("id"), F.when(usable, content).alias("content"))
-    nodes = rows.dropna().groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    nodes = stored(nodes, "vectors")
+    digest = F.struct(*(F.xxhash64(F.lit(half), label, vector).alias(half) for half in ("high", "low")))
+    content = F.when(row_id.isNotNull() & label.isNotNull() & is_sound, digest)
+    rows = embeddings.select(row_id.alias("id"), content.alias("content"), label.alias("label"), vector.alias("vector"))
+    nodes = rows.dropna().groupBy("content", "label", "vector")
+    nodes = stored(nodes.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
 
     hashing = Hashing.tuned(nodes.count(), threshold, recall, seed)
-    buckets = arrow_column(hashing.buckets, "array<bigint>", "content.vector")
-    hashed = nodes.select("id", "copies", "content.*", F.size("content.vector").alias("size"), buckets.alias("buckets"))
-    hashed = stored(hashed, "hashed")
+    hashes = arrow_column(hashing.hash, "buckets array<bigint>, sketch bigint", "vector")
+    hashed = stored(with_fields(nodes.drop("content").withColumn("size", F.size("vector")), hashes), "hashed")
     cliques = _cliques(hashed, threshold, part_rows)
-    members = _in_buckets(with_clique(hashed, cliques), hashing.tables, "clique")
-    tiled = deal_into_tiles(members, _BUCKET, "id", part_rows).join(hashed, ["id", "label", "size"])
-    tiled = tiled.withColumn("earlier", F.slice("buckets", 1, F.col("table"))).drop("buckets")
-    tallies = map_tiles(tiled, _BUCKET, lambda tiles, bounds: tally(_compare(tiles, bounds, threshold)), TALLIES)
+    places = _places_to_compare(with_clique(hashed, cliques), hashing, part_rows)
+    suspects, _ = sift(hashed, places, "id")
+    tiled = places.join(suspects, "id").withColumn("earlier", F.slice("buckets", 1, F.col("table").cast("int")))
+    tallies = map_tiles(
+        tiled.drop("buckets", "sketch"),
+        ["bucket", "table", "label", "size"],
+        lambda tiles, bounds: tally(_compare(tiles, bounds, threshold)),
+        TALLIES,
+    )
     grouped = with_groups(rows, nodes, tallies.union(cliques))
     return grouped.select(F.col("id").alias(id_column), "n_links", "component_id", "kept")
 
 
-def _in_buckets(hashed: DataFrame, tables: int, *others: str) -> DataFrame:
-    buckets = F.posexplode(F.slice("buckets", 1, tables)).alias("table", "bucket")
-    return hashed.select("id", "label", "size", *others, buckets)
+def _in_buckets(hashed: DataFrame, first_table: int, tables: int, *others: str) -> DataFrame:
+    """A row per vector and table. Its ``bucket`` also tells tables, labels and lengths apart, but for collisions."""
+    exploded = hashed.select("*", F.posexplode(F.slice("buckets", first_table + 1, tables)))
+    table = (first_table + F.col("pos")).cast("long")
+    bucket = F.xxhash64("col", table, "label", "size")
+    return exploded.select("id", bucket.alias("bucket"), table.alias("table"), *others)
+
+
+def _places_to_compare(hashed: DataFrame, hashing: Hashing, part_rows: int) -> DataFrame:
+    """Each vector's places in the tiles where it has a likely partner, unless the same ones met in an earlier table."""
+    screen = partial(_screen, differing_bits=hashing.differing_bits)
+    schema = ", ".join(f"{name} bigint" for name in (*_PLACE, "least_id", "id_digest"))
+    found = []
+    for first_table in range(0, hashing.tables, _TABLES_AT_ONCE):
+        members = _in_buckets(hashed, first_table, _TABLES_AT_ONCE, "clique", "sketch")
+        tiled = deal_into_tiles(members, ["bucket"], "id", part_rows)
+        found.append(stored(map_tiles(tiled, ["bucket"], screen, schema), "screened"))
+    first_meeting = F.min("table").over(Window.partitionBy("least_id", "id_digest"))
+    places = reduce(DataFrame.union, found).withColumn("is_first", F.col("table") == first_meeting)
+    return stored(places.where("is_first").select(*_PLACE), "places")
+
+
+def _screen(tiles: pa.RecordBatch, bounds: np.ndarray, differing_bits: int) -> Batches:
+    """The members whose sketch is close to one that they are to meet, with the least and a digest of their ids."""
+    ids, sketch, clique, part, low, high = (
+        tiles[name].to_numpy() for name in ("id", "sketch", "clique", "part", "low", "high")
+    )
+    tile, one, has_partner = owners(np.diff(bounds)), np.arange(len(tiles)), np.zeros(len(tiles), bool)
+    # Most tiles are tiny, so each step sets every row of all tiles against the one so many rows on.
+    for step in range(1, np.diff(bounds).max()):
+        one = one[one + step < bounds[tile[one] + 1]]
+        left = one[np.bitwise_count((sketch[one] ^ sketch[one + step]).view(np.uint64)) <= differing_bits]
+        right = left + step
+        meet = ((low[left] == high[left]) | (part[left] != part[right])) & (clique[left] != clique[right])
+        has_partner[left[meet]] = has_partner[right[meet]] = True
+    if has_partner.any():
+        _, starts, group = np.unique(tile[has_partner], return_index=True, return_inverse=True)
+        mixed = (ids[has_partner].view(np.uint64) + MIXER) * MIXER
+        digest = np.add.reduceat((mixed ^ mixed >> 29) * MIXER, starts).view(np.int64)
+        least = np.minimum.reduceat(ids[has_partner], starts)
+        places = {name: tiles[name].to_numpy()[has_partner] for name in _PLACE}
+        yield pa.record_batch({**places, "least_id": least[group], "id_digest": digest[group]})
 
 
 def _cliques(hashed: DataFrame, threshold: float, crowded: int) -> DataFrame:
     """Tallies for the vectors that lie within half the threshold's angle of the mean of their fullest bucket."""
-    members = _in_buckets(hashed, _TABLES_FOR_CROWDS)
-    crowds = stored(members.groupBy(*_BUCKET).count().where(F.col("count") > crowded), "crowds")
+    members = _in_buckets(hashed, 0, _TABLES_FOR_CROWDS, "label", "size")
+    crowds = stored(members.groupBy("bucket").count().where(F.col("count") > crowded), "crowds")
     if crowds.isEmpty():
         return no_tallies(hashed)
-    homes = lookup(members, crowds, _BUCKET, "inner", counted="count").groupBy("id")
-    homes = homes.agg(F.max(F.struct("count", *_BUCKET)).alias("crowd"))
+    homes = lookup(members, crowds, ["bucket"], "inner", counted="count").groupBy("id")
+    homes = homes.agg(F.max(F.struct("count", "bucket", "label", "size")).alias("crowd"))
     units = hashed.join(homes, "id").select("id", "copies", "crowd", _unit(F.col("vector")).alias("unit"))
     units = stored(units, "units")
     sums = units.select("crowd", F.posexplode("unit")).groupBy("crowd", "pos").agg(F.sum("col").alias("sum"))
@@ -176,3 +234,10 @@ def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _same_cell_chance(distance: float, width: float) -> float:
     ratio = width / distance
     return erf(ratio / sqrt(2)) - sqrt(2 / pi) / ratio * (1 - exp(-(ratio**2) / 2))
+
+
+def _differing_bits(cosine: float, miss_chance: float) -> int:
+    """The number of bits that two sketches differ in, at that cosine, but for ``miss_chance``."""
+    flip = acos(cosine) / pi
+    chances = (comb(_SKETCH_BITS, n) * flip**n * (1 - flip) ** (_SKETCH_BITS - n) for n in range(_SKETCH_BITS, 0, -1))
+    return max(1, sum(tail > miss_chance for tail in accumulate(chances)))

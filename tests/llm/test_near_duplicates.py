@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meteolake.llm import links
+from meteolake.llm import embedding_dedup, links
 from meteolake.llm.embedding_dedup import Hashing, group_embeddings
 from meteolake.llm.jaccard_join import drop_near_duplicates, group_similar_documents
 from meteolake.llm.links import Nodes, tally
@@ -163,7 +163,26 @@ def test_hashing_finds_pairs_at_the_threshold_as_often_as_promised(vectors):
     one, stranger = frames[..., 0], frames[..., 1]
     hashing = Hashing.tuned(vectors, threshold=0.98, recall=0.99)
     own, near, far = (
-        np.array(hashing.buckets(pa.array(list(side))).to_pylist())
-        for side in (one, 0.98 * one + np.sqrt(1 - 0.98**2) * stranger, stranger)
+        hashing.hash(pa.array(list(side))) for side in (one, 0.98 * one + np.sqrt(1 - 0.98**2) * stranger, stranger)
     )
-    assert (own == near).any(axis=1).mean() > 0.98 and (own == far).any(axis=1).mean() < 0.005
+
+    def share_a_bucket(other):
+        return np.equal(own.field("buckets").to_pylist(), other.field("buckets").to_pylist()).any(axis=1)
+
+    def look_alike(other):
+        differences = own.field("sketch").to_numpy() ^ other.field("sketch").to_numpy()
+        return np.bitwise_count(differences.view(np.uint64)) <= hashing.differing_bits
+
+    assert (share_a_bucket(near) & look_alike(near)).mean() > 0.98 and look_alike(near).mean() > 0.999
+    assert share_a_bucket(far).mean() < 0.005 and look_alike(far).mean() < 0.005
+
+
+def test_only_vectors_with_a_likely_partner_are_fetched_and_a_pair_just_once(spark, as_if_large):
+    rng = np.random.default_rng(6)
+    strangers = rng.normal(size=(4000, 64))
+    vectors = np.vstack([strangers, strangers[:100] + rng.normal(size=(100, 64)) * 0.05]).tolist()
+    rows = table(spark, [(number, vector, 1) for number, vector in enumerate(vectors)], EMBEDDINGS)
+    with patch.object(embedding_dedup, "sift", wraps=embedding_dedup.sift) as fetch:
+        dropped = group_embeddings(rows).where("NOT kept").collect()
+    assert sorted(dropped) == [(4000 + number, 1, number, False) for number in range(100)]
+    assert 200 <= fetch.call_args.args[1].count() < 250
