@@ -16,6 +16,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Some tests lose shuffle outputs far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "20",
     }
     session = build_session("meteolake-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -51,3 +53,13 @@ def as_if_large(spark):
         setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"),
     ):
         yield
+
+
+@pytest.fixture
+def in_waves(spark):
+    """Give each shuffle more tasks than there are cores, so that some finish before others start."""
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(2 * spark.sparkContext.defaultParallelism + 1)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
