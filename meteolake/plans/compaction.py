@@ -9,10 +9,9 @@ from meteolake import schemas
 from meteolake.functions.json_text import document_texts, envelope, is_blank
 from meteolake.functions.times import utc_date
 from meteolake.operators.joins import lookup, null_safe_join
-from meteolake.session import listing_in_bulk
 from meteolake.sources.raw import is_empty, read_json, write_lines
 from meteolake.sources.scratch import materialize
-from meteolake.sources.silver import FILE_SLOT, FULL_NAME, by_folder, read_as_stored, stored_schema, with_full_names
+from meteolake.sources.silver import FILE_SLOT, FULL_NAME, by_folder, read_with_metadata, stored_schema, with_full_names
 from meteolake.sources.tables import MergeTable, Partitions, prepare_change
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -62,26 +61,27 @@ def compact_partitions(
     """
     prepare_change(spark, silver, c.CITY_DAY)
     table = MergeTable(spark, silver, stored_schema(schema or _schema_of_files(spark, silver)), c.CITY_DAY)
-    stored = read_as_stored(spark, silver, table.schema)
+    stored = read_with_metadata(spark, silver, table.schema)
     if is_empty(stored):
         return _inventory(stored).withColumn("files_before", F.col("files_after")).select(*_SUMMARY)
     before = materialize(_folder_sizes(spark, silver), "folder-sizes")
 
     needed = F.ceil(F.col("bytes") / file_bytes)
-    fragmented = before.where(F.col("files_before") > needed).select(*c.CITY_DAY, needed.alias("needed"))
+    fragmented = before.where(F.col("files_before") > needed).select(*c.CITY_DAY, "bytes", needed.alias("needed"))
     rows = stored.where(Partitions.of(fragmented, c.DAY).holds_row())
     # Where a row is stored now spreads even identical rows evenly, and in the same way on a retry.
     rows = rows.withColumn(FILE_SLOT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    rows = lookup(rows, fragmented, c.CITY_DAY, "inner")
-    table.rewrite(rows.withColumn(FILE_SLOT, F.pmod(FILE_SLOT, "needed")).drop("needed"))
+    # Bytes tell the large city-days well enough, and counting their rows would open every file once more.
+    rows = lookup(rows.drop("_metadata"), fragmented, c.CITY_DAY, "inner", counted="bytes")
+    table.rewrite(rows.withColumn(FILE_SLOT, F.pmod(FILE_SLOT, "needed")).drop("bytes", "needed"))
 
-    return with_full_names(null_safe_join(_inventory(table.read()), before, c.CITY_DAY)).select(*_SUMMARY)
+    after = _inventory(read_with_metadata(spark, silver, table.schema))
+    return with_full_names(null_safe_join(after, before, c.CITY_DAY)).select(*_SUMMARY)
 
 
 def _folder_sizes(spark: SparkSession, silver: str) -> DataFrame:
     """The number and size of each city-day's files, none of which is opened."""
-    with listing_in_bulk(spark):
-        files = spark.read.load(silver, "binaryFile", schemas.concat(_BINARY_FILE, _PARTITION_COLUMNS))
+    files = read_with_metadata(spark, silver, schemas.concat(_BINARY_FILE, _PARTITION_COLUMNS), fmt="binaryFile")
     return files.groupBy(*c.CITY_DAY).agg(F.count("*").alias("files_before"), F.sum("length").alias("bytes"))
 
 

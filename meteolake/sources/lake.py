@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from meteolake import schemas
-from meteolake.session import listing_in_bulk
 from meteolake.sources import filesystem
-from meteolake.sources.silver import read_silver
+from meteolake.sources.silver import read_silver, stored_columns
 
 TABLES = {
     "api_responses": schemas.RESPONSE,
@@ -37,8 +36,7 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     would quietly publish nothing.
     """
     if not filesystem.exists(spark, path) or filesystem.any_data_file(spark, path):
-        with listing_in_bulk(spark):
-            stored = spark.read.parquet(path).columns
+        stored = stored_columns(spark, path)
         if missing := [column for column in TABLES[name].names if column not in stored]:
             raise ValueError(f"{path} is not a table like {name}: it lacks {', '.join(missing)}.")
     return read_silver(spark, path, TABLES[name])

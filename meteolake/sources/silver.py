@@ -12,14 +12,12 @@ from meteolake import schemas
 from meteolake.columns import CITY, CITY_DAY, DAY
 from meteolake.session import listing_in_bulk, setting, writing_on_all_cores
 from meteolake.sources import filesystem
+from meteolake.sources.folders import NULL_PARTITION, scan_folders
 from meteolake.sources.scratch import materialize
 
 # Rows may carry this column to say which of its folder's files each belongs in. It is not stored.
 FILE_SLOT = "_file_slot"
 
-# What Spark names the folder of a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # A city whose name cannot be a folder's is filed under a digest, with its name in this column of the files.
 FULL_NAME = "ciudad_completa"
 
@@ -51,11 +49,27 @@ def read_as_stored(
     spark: SparkSession, path: str, schema: T.StructType, folders: Sequence[str] | None = None
 ) -> DataFrame:
     """As ``read_silver``, but with each city under the name of its folder."""
-    reader, paths = spark.read.schema(schema), [path]
+    return read_with_metadata(spark, path, schema, folders).select(*schema.names)
+
+
+def read_with_metadata(
+    spark: SparkSession, path: str, schema: T.StructType, folders: Sequence[str] | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """As ``read_as_stored``, in any file format, and with the ``_metadata`` of each row's file."""
+    reader, paths = spark.read.format(fmt), [path]
     if folders is not None:
         reader, paths = reader.option("basePath", path), [f"{path}/{folder}" for folder in folders]
     with listing_in_bulk(spark):
-        return reader.parquet(*paths).select(*schema.names)
+        if layout := _layout_by_city(spark, path):
+            return scan_folders(reader, paths, schema, layout)
+        return reader.load(paths, schema=schema).select(*schema.names, "_metadata")
+
+
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of a stored table, whether they are in its files or name its folders."""
+    layout = _layout_by_city(spark, path)
+    with listing_in_bulk(spark):
+        return [*spark.read.parquet(path, recursiveFileLookup=bool(layout)).columns, *layout]
 
 
 def stored_schema(schema: T.StructType) -> T.StructType:
@@ -142,6 +156,15 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def _layout_by_city(spark: SparkSession, path: str) -> list[str]:
+    """The layout of a plain table that has a folder per city, and so ever more folders. Empty for any other."""
+    if not filesystem.exists(spark, path) or is_stream_sink(spark, path):
+        return []
+    folders = filesystem.any_data_file(spark, path)[:-1]
+    layout = [folder.partition("=")[0] for folder in folders]
+    return layout if CITY in layout and all("=" in folder for folder in folders) else []
+
+
 def _secured(rows: DataFrame, path: str) -> DataFrame:
     # Spark empties the folder before it reads its first row of input.
     return materialize(rows, "replacement") if filesystem.exists(rows.sparkSession, path) else rows

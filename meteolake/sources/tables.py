@@ -14,15 +14,9 @@ from pyspark.sql import types as T
 from meteolake import schemas
 from meteolake.operators.joins import null_safe_join
 from meteolake.sources import filesystem
+from meteolake.sources.folders import NULL_PARTITION
 from meteolake.sources.scratch import cached, materialize, store
-from meteolake.sources.silver import (
-    NULL_PARTITION,
-    is_stream_sink,
-    layout_of,
-    read_as_stored,
-    replace_partitions,
-    write_silver,
-)
+from meteolake.sources.silver import is_stream_sink, layout_of, read_as_stored, replace_partitions, write_silver
 
 LOAD = "load"
 BUCKET = "bucket"
