@@ -60,3 +60,9 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
 def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep Spark from merging a small write into one task: its cost is per folder, not per byte."""
     return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+def merges_small_partitions(spark: SparkSession) -> bool:
+    """Whether the session gives neighbouring small partitions of a shuffle to one task."""
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    return all(spark.conf.get(key).lower() == "true" for key in keys)

@@ -10,7 +10,13 @@ from pyspark.sql import types as T
 
 from meteolake import schemas
 from meteolake.columns import CITY, CITY_DAY, DAY
-from meteolake.session import listing_in_bulk, setting, writing_on_all_cores
+from meteolake.session import (
+    listing_in_bulk,
+    merges_small_partitions,
+    setting,
+    shuffle_partitions,
+    writing_on_all_cores,
+)
 from meteolake.sources import filesystem
 from meteolake.sources.folders import NULL_PARTITION, scan_folders
 from meteolake.sources.scratch import materialize
@@ -30,6 +36,8 @@ _RESERVED = rf"^{NULL_PARTITION}\z|\._COPYING_\z|\x00|^{_DIGEST_PREFIX}"
 
 _OPEN_FILES_PER_TASK = 8
 _MOST_DAYS_IN_A_PATTERN = 366
+_FINE_PARTITIONS = 2000
+_WEEK = "_week"
 
 
 def read_silver(
@@ -153,9 +161,22 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so that it gets few files. Large folders span several tasks."""
     if FILE_SLOT in rows.columns:
         return rows.repartition(*partition_by, FILE_SLOT).drop(FILE_SLOT)
+    if tuple(partition_by) == CITY_DAY:
+        return _by_city_and_week(rows)
     return rows.hint("rebalance", *partition_by)
 
 
+def _by_city_and_week(rows: DataFrame) -> DataFrame:
+    """Each task makes a city's folder anew and the commit merges them one by one, so a week's days stay together.
+
+    Spark splits a partition that is too large through all of its folders, and each gets a file per piece. So
+    the rows go to many small partitions that are then merged, and only those of busy cities are split.
+    """
+    spark = rows.sparkSession
+    partitions = max(shuffle_partitions(spark), _FINE_PARTITIONS if merges_small_partitions(spark) else 1)
+    return rows.withColumn(_WEEK, F.trunc(DAY, "week")).hint("rebalance", partitions, CITY, _WEEK).drop(_WEEK)
+
+
 def _layout_by_city(spark: SparkSession, path: str) -> list[str]:
     """The layout of a plain table that has a folder per city, and so ever more folders. Empty for any other."""
     if not filesystem.exists(spark, path) or is_stream_sink(spark, path):

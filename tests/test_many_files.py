@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from meteolake import columns as c
 from meteolake import schemas
 from meteolake.plans.compaction import compact_partitions
+from meteolake.session import setting
 from meteolake.sources.folders import scan_folders
 from meteolake.sources.lake import read_as
 from meteolake.sources.silver import append_silver, read_silver, write_silver
-from tests.support import assert_rows, frame, plan_of, reading, written_plans
+from tests.support import assert_rows, data_files, frame, plan_of, reading, written_plans
 
 
 @pytest.fixture
@@ -67,3 +68,14 @@ def test_compaction_opens_the_old_files_once(spark, table):
     assert not any("partial_count" in plan and "FileScan parquet" in plan for plan in plans)
     assert not discovers_partitions(plan_of(summary))
     assert_rows(summary.select("row_count", "files_before", "files_after"), [(2, 2, 1)])
+
+
+def test_small_city_days_get_one_file_each_however_large_the_table(spark, table):
+    rows = spark.range(0, 80_000, numPartitions=8).select(
+        F.sha2(F.hex("id"), 256).alias("text"),
+        (F.col("id") % 100).cast("string").alias(c.CITY),
+        F.lit(date(2024, 3, 5)).alias(c.DAY),
+    )
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k"):
+        write_silver(rows, table)
+    assert len(data_files(table)) == 100
