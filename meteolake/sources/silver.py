@@ -34,6 +34,9 @@ _ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # Names that Spark reads as null or hides, that file systems refuse, or that could pass for a digest.
 _RESERVED = rf"^{NULL_PARTITION}\z|\._COPYING_\z|\x00|^{_DIGEST_PREFIX}"
 
+# With a folder per city, the checksums inside the files stand in for a second file beside each.
+_PAGE_CHECKSUMS = {"parquet.page.write-checksum.enabled": "true", "parquet.page.verify-checksum.enabled": "true"}
+
 _OPEN_FILES_PER_TASK = 8
 _MOST_DAYS_IN_A_PATTERN = 366
 _FINE_PARTITIONS = 2000
@@ -69,7 +72,7 @@ def read_with_metadata(
         reader, paths = reader.option("basePath", path), [f"{path}/{folder}" for folder in folders]
     with listing_in_bulk(spark):
         if layout := _layout_by_city(spark, path):
-            return scan_folders(reader, paths, schema, layout)
+            return scan_folders(reader.options(**_PAGE_CHECKSUMS), paths, schema, layout)
         return reader.load(paths, schema=schema).select(*schema.names, "_metadata")
 
 
@@ -208,6 +211,8 @@ def _write(
 ) -> None:
     if CITY in partition_by and FULL_NAME not in rows.columns:
         rows = _with_folder_names(rows)
+    if CITY in partition_by:
+        options |= filesystem.without_checksum_files(rows.sparkSession) | _PAGE_CHECKSUMS
     arranged = by_folder(rows, partition_by)
     if sort_by:
         arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)

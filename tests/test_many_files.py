@@ -4,6 +4,7 @@ import re
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from meteolake.session import setting
 from meteolake.sources.folders import scan_folders
 from meteolake.sources.lake import read_as
 from meteolake.sources.silver import append_silver, read_silver, write_silver
-from tests.support import assert_rows, data_files, frame, plan_of, reading, written_plans
+from meteolake.streaming.ingest import ingest_new
+from tests.support import assert_rows, current_document, data_files, frame, plan_of, reading, write_files, written_plans
 
 
 @pytest.fixture
@@ -79,3 +81,13 @@ def test_small_city_days_get_one_file_each_however_large_the_table(spark, table)
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k"):
         write_silver(rows, table)
     assert len(data_files(table)) == 100
+
+
+def test_a_load_adds_one_file_to_a_folder_and_damage_to_it_is_noticed(spark, tmp_path, table):
+    ingest_new(spark, write_files(tmp_path / "raw", file=current_document()), table, str(tmp_path / "progress"))
+    (file,) = tmp_path.glob("table/*/*/*")
+    column, content = pq.read_metadata(file).row_group(0).column(1), bytearray(file.read_bytes())
+    content[column.data_page_offset + column.total_compressed_size - 1] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        read_silver(spark, table).collect()
