@@ -11,9 +11,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteolake.session import shuffle_partitions
+
 # What Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Below this size, opening a file is most of the cost of reading it.
+_SMALL_FILE_BYTES = 128 * 2**10
+_TASKS_PER_CORE = 4
+
 
 def scan_folders(reader: DataFrameReader, paths: list[str], schema: T.StructType, layout: Sequence[str]) -> DataFrame:
     """The rows under ``paths`` as ``schema``, with their ``_metadata``. The columns ``layout`` name the folders.
@@ -22,11 +28,21 @@ def scan_folders(reader: DataFrameReader, paths: list[str], schema: T.StructType
     """
     in_files = T.StructType([field for field in schema if field.name not in layout])
     rows = reader.load(paths, schema=in_files, recursiveFileLookup=True).select("*", "_metadata")
-    rows = rows.where(F.col("_metadata.file_path").contains(f"/{layout[0]}="))
+    rows = _small_files_together(rows.where(F.col("_metadata.file_path").contains(f"/{layout[0]}=")))
     values = {name: _folder_value(name, layout).cast(schema[name].dataType) for name in layout if name in schema.names}
     return rows.withColumns(values).select(*schema.names, "_metadata")
 
 
+def _small_files_together(rows: DataFrame) -> DataFrame:
+    """Read the small files in a fixed number of tasks. Spark reckons 4 MB for each, and so gives a task only a few.
+
+    The others keep their own tasks, since merging would give all the largest to one. No file is opened twice.
+    """
+    spark, is_small = rows.sparkSession, F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.where(is_small).coalesce(tasks).unionByName(rows.where(~is_small))
+
+
 def _folder_value(column: str, layout: Sequence[str]) -> Column:
     path, levels_up = F.col("_metadata.file_path"), len(layout) - layout.index(column) + 1
     folder = F.substring_index(F.substring_index(path, "/", -levels_up), "/", 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meteolake import columns as c
 from meteolake import schemas
 from meteolake.plans.compaction import compact_partitions
-from meteolake.session import setting
+from meteolake.session import setting, shuffle_partitions
 from meteolake.sources.folders import scan_folders
 from meteolake.sources.lake import read_as
 from meteolake.sources.silver import append_silver, read_silver, write_silver
@@ -91,3 +91,15 @@ def test_a_load_adds_one_file_to_a_folder_and_damage_to_it_is_noticed(spark, tmp
     file.write_bytes(content)
     with pytest.raises(Exception, match="CRC checksum verification failed"):
         read_silver(spark, table).collect()
+
+
+def test_small_files_share_tasks_and_large_ones_keep_their_own(spark, table):
+    tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    city = F.when(F.col("id") < 3 * tasks, F.col("id")).otherwise(-1 - F.col("id") % 2).cast("string").alias(c.CITY)
+    text, day = F.sha2(F.hex("id"), 256).alias("text"), F.lit(date(2024, 3, 5)).alias(c.DAY)
+    rows = spark.range(12_000).select(text, city, day)
+    write_silver(rows, table)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        stored = read_silver(spark, table, rows.schema)
+        assert stored.rdd.getNumPartitions() == tasks + 2
+        assert_rows(stored, rows)
