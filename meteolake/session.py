@@ -57,6 +57,11 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions(spark)))
 
 
+def reading_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read many small files per task. By default Spark reckons 4 MB for each, far more than a raw file costs."""
+    return setting(spark, "spark.sql.files.openCostInBytes", "32k")
+
+
 def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep Spark from merging a small write into one task: its cost is per folder, not per byte."""
     return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

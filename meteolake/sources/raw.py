@@ -17,7 +17,7 @@ from meteolake.functions.json_text import (
     json_documents,
     json_objects,
 )
-from meteolake.session import listing_in_bulk, setting
+from meteolake.session import listing_in_bulk, reading_in_bulk, setting
 
 log = logging.getLogger(__name__)
 
@@ -111,12 +111,13 @@ def decoded_for_loading(files: DataFrame, schema: T.StructType, keep: Sequence[s
     decoded, seen = files.withColumn("documents", json_documents(F.col("content"), schema)), Observation()
     watched = decoded.select(*keep, "documents", refused.alias("refused"))
     summary = F.count("refused"), F.min("refused")
-    yield _document_rows(watched.observe(seen, *summary), schema, keep, "PERMISSIVE")
-    try:
-        count, name = seen.get.values()
-    except Py4JJavaError:
-        # Spark forgets what it observed once a plan turns out to have no rows.
-        count, name = watched.agg(*summary).first()
+    with reading_in_bulk(files.sparkSession):
+        yield _document_rows(watched.observe(seen, *summary), schema, keep, "PERMISSIVE")
+        try:
+            count, name = seen.get.values()
+        except Py4JJavaError:
+            # Spark forgets what it observed once a plan turns out to have no rows.
+            count, name = watched.agg(*summary).first()
     if count:
         log.warning("%d files, such as %s, are beyond the limits of the parser and load as malformed.", count, name)
 

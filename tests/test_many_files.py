@@ -3,6 +3,7 @@
 import re
 import shutil
 from datetime import date
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from meteolake import columns as c
 from meteolake import schemas
 from meteolake.plans.compaction import compact_partitions
+from meteolake.plans.silver import load_current
 from meteolake.session import setting, shuffle_partitions
 from meteolake.sources.folders import scan_folders
 from meteolake.sources.lake import read_as
@@ -29,6 +31,27 @@ def discovers_partitions(plan: str) -> bool:
     return bool(re.search(rf"FileScan parquet \[[^\]]*{c.DAY}#.*ReadSchema: (?!.*{c.DAY})", plan))
 
 
+def tasks_of(spark, action) -> list[int]:
+    """The number of tasks that each stage of an action ran."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(tag) for stage in status.getJobInfo(job).stageIds}
+    return [stage.numCompletedTasks for stage in map(status.getStageInfo, stages) if stage]
+
+
+@pytest.fixture
+def many(spark):
+    """A number of files well above that of cores, in a session that by itself gives each file a task."""
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        yield 12 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def test_cities_and_days_come_from_the_paths_of_the_files(spark, table):
     cities = ["007", "a+b c", "%2B", "100%", "a/b=c", "no break\u0085", "é", "\U0001f327", "#?;&", None]
     rows = [reading(city) for city in cities] + [reading() | {c.DAY: None}]
@@ -103,3 +126,9 @@ def test_small_files_share_tasks_and_large_ones_keep_their_own(spark, table):
         stored = read_silver(spark, table, rows.schema)
         assert stored.rdd.getNumPartitions() == tasks + 2
         assert_rows(stored, rows)
+
+
+def test_a_load_reads_many_raw_files_per_task(spark, tmp_path, table, many):
+    raw = write_files(tmp_path / "raw", **{str(number): current_document() for number in range(many)})
+    assert max(tasks_of(spark, lambda: load_current(spark, raw, table))) < many / 2
+    assert read_silver(spark, table).count() == many
