@@ -128,7 +128,7 @@ def infer_schema(files: DataFrame) -> T.StructType:
     A field whose values are of several kinds is text. Spark's inference from the paths of multi-line
     files would copy the list of all paths once per file, which takes time quadratic in their number.
     """
-    with setting(files.sparkSession, *REPEATED_NAMES):
+    with setting(files.sparkSession, *REPEATED_NAMES), reading_in_bulk(files.sparkSession):
         documents = files.select(F.explode(json_objects(F.col("content"))).alias("document"))
         (found,) = documents.agg(F.schema_of_variant_agg("document")).first()
     if not found.startswith("OBJECT"):

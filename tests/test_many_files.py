@@ -12,13 +12,23 @@ from pyspark.sql import functions as F
 from meteolake import columns as c
 from meteolake import schemas
 from meteolake.plans.compaction import compact_partitions
-from meteolake.plans.silver import load_current
+from meteolake.plans.silver import load_current, load_history
 from meteolake.session import setting, shuffle_partitions
 from meteolake.sources.folders import scan_folders
 from meteolake.sources.lake import read_as
 from meteolake.sources.silver import append_silver, read_silver, write_silver
 from meteolake.streaming.ingest import ingest_new
-from tests.support import assert_rows, current_document, data_files, frame, plan_of, reading, write_files, written_plans
+from tests.support import (
+    assert_rows,
+    current_document,
+    data_files,
+    frame,
+    history_document,
+    plan_of,
+    reading,
+    write_files,
+    written_plans,
+)
 
 
 @pytest.fixture
@@ -132,3 +142,9 @@ def test_a_load_reads_many_raw_files_per_task(spark, tmp_path, table, many):
     raw = write_files(tmp_path / "raw", **{str(number): current_document() for number in range(many)})
     assert max(tasks_of(spark, lambda: load_current(spark, raw, table))) < many / 2
     assert read_silver(spark, table).count() == many
+
+
+def test_inferring_a_schema_reads_many_raw_files_per_task(spark, tmp_path, table, many):
+    raw = write_files(tmp_path / "raw", **{str(number): history_document() for number in range(many)})
+    assert max(tasks_of(spark, lambda: load_history(spark, raw, table))) < many / 2
+    assert read_silver(spark, table, schemas.HISTORY_SILVER).count() == many
