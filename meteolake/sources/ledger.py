@@ -4,10 +4,12 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.session import listing_in_bulk
+from meteolake.session import listing_in_bulk, reading_in_bulk
 from meteolake.sources import filesystem
 from meteolake.sources.raw import list_files
 
@@ -41,19 +43,17 @@ def pending_loads(spark: SparkSession, raw: str, progress: str, files_per_load:
             names.append(name)
 
     landed = list_files(spark, raw)
-    while True:
-        unseen = landed.join(_claimed(spark, claims, names), "path", "left_anti") if names else landed
-        paths = unseen.orderBy("path").limit(files_per_load).toArrow()
-        if not len(paths):
-            return
+    unseen = landed.join(_claimed(spark, claims, names), "path", "left_anti") if names else landed
+    # The backlog is worked out once, and fetched a partition at a time as the loads need it.
+    with reading_in_bulk(spark):
+        backlog = unseen.orderBy("path").toLocalIterator()
+    while paths := [path for (path,) in islice(backlog, files_per_load)]:
         started_at = datetime.now(timezone.utc)
-        names.append(started_at.strftime(_NAME_FORMAT))
-        spark.createDataFrame(paths).coalesce(1).write.parquet(f"{claims}/{names[-1]}")
-        filesystem.touch(spark, f"{claims}/{names[-1]}/_READY")
-        yield Load(_as_patterns(paths["path"].to_pylist()), started_at, is_resumed=False)
-        filesystem.touch(spark, f"{finished}/{names[-1]}")
-        if len(paths) < files_per_load:
-            return
+        name = started_at.strftime(_NAME_FORMAT)
+        spark.createDataFrame(pa.table({"path": paths})).coalesce(1).write.parquet(f"{claims}/{name}")
+        filesystem.touch(spark, f"{claims}/{name}/_READY")
+        yield Load(_as_patterns(paths), started_at, is_resumed=False)
+        filesystem.touch(spark, f"{finished}/{name}")
 
 
 def _resumed(spark: SparkSession, claims: str, name: str) -> Load:

@@ -16,6 +16,7 @@ from meteolake.plans.silver import load_current, load_history
 from meteolake.session import setting, shuffle_partitions
 from meteolake.sources.folders import scan_folders
 from meteolake.sources.lake import read_as
+from meteolake.sources.ledger import pending_loads
 from meteolake.sources.silver import append_silver, read_silver, write_silver
 from meteolake.streaming.ingest import ingest_new
 from tests.support import (
@@ -148,3 +149,13 @@ def test_inferring_a_schema_reads_many_raw_files_per_task(spark, tmp_path, table
     raw = write_files(tmp_path / "raw", **{str(number): history_document() for number in range(many)})
     assert max(tasks_of(spark, lambda: load_history(spark, raw, table))) < many / 2
     assert read_silver(spark, table, schemas.HISTORY_SILVER).count() == many
+
+
+def test_a_backlog_is_worked_out_once_for_all_its_loads(spark, tmp_path, many):
+    raw = write_files(tmp_path / "raw", **{str(number): {} for number in range(many)})
+    pending, loads = pending_loads(spark, raw, str(tmp_path / "progress"), many // 4), []
+    assert max(tasks_of(spark, lambda: loads.append(next(pending)))) < many / 2
+    assert tasks_of(spark, lambda: loads.extend(pending)) == [1, 1, 1]
+    assert [len(load.paths) for load in loads] == [many // 4] * 4
+    assert [path for load in loads for path in load.paths] == sorted(f"file:{raw}/{n}.json" for n in range(many))
+    assert not list(pending_loads(spark, raw, str(tmp_path / "progress")))
