@@ -17,7 +17,7 @@ from meteolake.session import setting, shuffle_partitions
 from meteolake.sources.folders import scan_folders
 from meteolake.sources.lake import read_as
 from meteolake.sources.ledger import pending_loads
-from meteolake.sources.silver import append_silver, read_silver, write_silver
+from meteolake.sources.silver import append_silver, read_silver, read_silver_days, write_silver
 from meteolake.streaming.ingest import ingest_new
 from tests.support import (
     assert_rows,
@@ -159,3 +159,12 @@ def test_a_backlog_is_worked_out_once_for_all_its_loads(spark, tmp_path, many):
     assert [len(load.paths) for load in loads] == [many // 4] * 4
     assert [path for load in loads for path in load.paths] == sorted(f"file:{raw}/{n}.json" for n in range(many))
     assert not list(pending_loads(spark, raw, str(tmp_path / "progress")))
+
+
+def test_a_range_scan_over_many_cities_takes_few_tasks(spark, table, many):
+    rows = [reading(str(number)) for number in range(many)]
+    write_silver(frame(spark, "readings", [*rows, reading(time="2024-03-06 10:00")]), table)
+    scanned = read_silver_days(spark, table, date(2024, 3, 4), date(2024, 3, 5))
+    assert not discovers_partitions(plan_of(scanned))
+    assert len(scanned.inputFiles()) == many
+    assert max(tasks_of(spark, lambda: assert_rows(scanned, rows))) < many / 2
