@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meteolake import columns as c
 from meteolake import schemas
 from meteolake.plans.compaction import compact_partitions
+from meteolake.plans.gold import COMPARISON_REPORT, run_lake
 from meteolake.plans.silver import load_current, load_history
 from meteolake.session import setting, shuffle_partitions
 from meteolake.sources.folders import scan_folders
@@ -168,3 +169,10 @@ def test_a_range_scan_over_many_cities_takes_few_tasks(spark, table, many):
     assert not discovers_partitions(plan_of(scanned))
     assert len(scanned.inputFiles()) == many
     assert max(tasks_of(spark, lambda: assert_rows(scanned, rows))) < many / 2
+
+
+def test_reports_on_many_cities_take_few_tasks(spark, tmp_path, table, many):
+    documents = frame(spark, "current_docs", [current_document(str(number)) for number in range(many)])
+    predictions, root, reports = frame(spark, "readings", []), str(tmp_path / "gold"), {}
+    assert max(tasks_of(spark, lambda: reports.update(run_lake(documents, predictions, table, root)))) < many / 2
+    assert reports[COMPARISON_REPORT].count() == many
