@@ -13,6 +13,7 @@ from meteolake import columns as c
 from meteolake import schemas
 from meteolake.plans.compaction import compact_partitions
 from meteolake.plans.gold import COMPARISON_REPORT, run_lake
+from meteolake.plans.landing import ingest_responses
 from meteolake.plans.silver import load_current, load_history
 from meteolake.session import setting, shuffle_partitions
 from meteolake.sources.folders import scan_folders
@@ -28,6 +29,7 @@ from tests.support import (
     history_document,
     plan_of,
     reading,
+    response,
     write_files,
     written_plans,
 )
@@ -176,3 +178,10 @@ def test_reports_on_many_cities_take_few_tasks(spark, tmp_path, table, many):
     predictions, root, reports = frame(spark, "readings", []), str(tmp_path / "gold"), {}
     assert max(tasks_of(spark, lambda: reports.update(run_lake(documents, predictions, table, root)))) < many / 2
     assert reports[COMPARISON_REPORT].count() == many
+
+
+def test_responses_of_many_cities_give_a_file_each_that_few_tasks_read(spark, tmp_path, table, many):
+    responses = [response(number, body=current_document(str(number))) for number in range(many)]
+    assert ingest_responses(frame(spark, "api_responses", responses), str(tmp_path / "raw"), table) == many
+    assert len(list(tmp_path.glob("table/*/*/*"))) == many
+    assert max(tasks_of(spark, read_silver(spark, table).collect)) < many / 2
