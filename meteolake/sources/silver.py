@@ -66,14 +66,14 @@ def read_as_stored(
 def read_with_metadata(
     spark: SparkSession, path: str, schema: T.StructType, folders: Sequence[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """As ``read_as_stored``, in any file format, and with the ``_metadata`` of each row's file."""
+    """As ``read_as_stored``, in any file format. The ``_metadata`` of each row's file can be selected from it."""
     reader, paths = spark.read.format(fmt), [path]
     if folders is not None:
         reader, paths = reader.option("basePath", path), [f"{path}/{folder}" for folder in folders]
     with listing_in_bulk(spark):
         if layout := _layout_by_city(spark, path):
             return scan_folders(reader.options(**_PAGE_CHECKSUMS), paths, schema, layout)
-        return reader.load(paths, schema=schema).select(*schema.names, "_metadata")
+        return reader.load(paths, schema=schema).select(*schema.names)
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str]:
