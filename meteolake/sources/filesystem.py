@@ -75,16 +75,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def without_checksum_files(spark: SparkSession) -> dict[str, str]:
-    """Writer options that keep Hadoop from putting a checksum file beside each file on a local or mounted disk.
-
-    They change nothing on other file systems, or where the session names its own for such disks.
-    """
-    if spark.conf.get("fs.file.impl", None) or spark._jsc.hadoopConfiguration().get("fs.file.impl"):
-        return {}
-    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
-
 class WorkFolder:
     """A uniquely named folder that this run makes for itself, and so the only kind that it removes."""
 

@@ -19,6 +19,7 @@ from meteolake.session import (
 )
 from meteolake.sources import filesystem
 from meteolake.sources.folders import NULL_PARTITION, scan_folders
+from meteolake.sources.local_disk import many_files_options
 from meteolake.sources.scratch import materialize
 
 # Rows may carry this column to say which of its folder's files each belongs in. It is not stored.
@@ -101,16 +102,16 @@ def read_silver_days(
     For a range of up to a year the other days' files are not even listed, which with a folder per city
     and day is most of the cost of a short scan.
     """
-    in_range, days = F.col(DAY).between(first, last), (last - first).days + 1
+    days = (last - first).days + 1
     if 0 < days <= _MOST_DAYS_IN_A_PATTERN and not is_stream_sink(spark, path):
         names = ",".join(str(first + timedelta(day)) for day in range(days))
         try:
-            return read_silver(spark, path, schema, [f"{CITY}=*/{DAY}={{{names}}}"]).where(in_range)
+            return read_silver(spark, path, schema, [f"{CITY}=*/{DAY}={{{names}}}"])
         except AnalysisException as error:
             # No folder matches if the table has no such day, or another layout.
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-    return read_silver(spark, path, schema).where(in_range)
+    return read_silver(spark, path, schema).where(F.col(DAY).between(first, last))
 
 
 def is_stream_sink(spark: SparkSession, path: str) -> bool:
@@ -212,7 +213,7 @@ def _write(
     if CITY in partition_by and FULL_NAME not in rows.columns:
         rows = _with_folder_names(rows)
     if CITY in partition_by:
-        options |= filesystem.without_checksum_files(rows.sparkSession) | _PAGE_CHECKSUMS
+        options |= many_files_options(rows.sparkSession) | _PAGE_CHECKSUMS
     arranged = by_folder(rows, partition_by)
     if sort_by:
         arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)

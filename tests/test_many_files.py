@@ -2,6 +2,7 @@
 
 import re
 import shutil
+import stat
 from datetime import date
 from uuid import uuid4
 
@@ -59,6 +60,22 @@ def tasks_of(spark, action) -> list[int]:
     return [stage.numCompletedTasks for stage in map(status.getStageInfo, stages) if stage]
 
 
+def jvm_events(spark, folder, kind: str, action) -> list:
+    """The events of one kind that the JVM's flight recorder saw during an action."""
+    jvm = spark._jvm
+    recording, file = jvm.jdk.jfr.Recording(), jvm.java.io.File(str(folder / "events.jfr")).toPath()
+    recording.enable(kind)
+    recording.start()
+    try:
+        action()
+        recording.stop()
+        recording.dump(file)
+    finally:
+        recording.close()
+    events = jvm.jdk.jfr.consumer.RecordingFile.readAllEvents(file)
+    return [events.get(number) for number in range(events.size())]
+
+
 @pytest.fixture
 def many(spark):
     """A number of files well above that of cores, in a session that by itself gives each file a task."""
@@ -185,3 +202,20 @@ def test_responses_of_many_cities_give_a_file_each_that_few_tasks_read(spark, tm
     assert ingest_responses(frame(spark, "api_responses", responses), str(tmp_path / "raw"), table) == many
     assert len(list(tmp_path.glob("table/*/*/*"))) == many
     assert max(tasks_of(spark, read_silver(spark, table).collect)) < many / 2
+
+
+def test_storing_cities_for_a_range_scan_starts_no_process_per_folder(spark, tmp_path, table):
+    rows = [reading(city, f"2024-03-0{day} 10:00") for day in (4, 5, 6, 7) for city in ("007", "a/é")]
+    readings = frame(spark, "readings", [*rows, reading() | {c.DAY: None}])
+    started = jvm_events(spark, tmp_path, "jdk.ProcessStart", lambda: write_silver(readings, table))
+    assert not [command for event in started if table in (command := event.getString("command"))]
+    assert_rows(read_silver_days(spark, table, date(2024, 3, 5), date(2024, 3, 6)), rows[2:6])
+
+
+def test_any_session_writes_with_its_umask_and_keeps_a_shared_folders_group(spark, tmp_path, table):
+    session = spark.newSession()
+    session.conf.set("fs.permissions.umask-mode", "007")
+    tmp_path.chmod(0o2770)
+    write_silver(frame(session, "readings", [reading()]), table)
+    (file,) = tmp_path.glob("table/*/*/*")
+    assert [stat.S_IMODE(path.stat().st_mode) for path in (file, file.parent)] == [0o660, 0o2770]
