@@ -29,8 +29,10 @@ def scan_folders(reader: DataFrameReader, paths: list[str], schema: T.StructType
     in_files = T.StructType([field for field in schema if field.name not in layout])
     rows = reader.load(paths, schema=in_files, recursiveFileLookup=True).select("*", "_metadata")
     rows = _small_files_together(rows.where(F.col("_metadata.file_path").contains(f"/{layout[0]}=")))
-    values = {name: _folder_value(name, layout).cast(schema[name].dataType) for name in layout if name in schema.names}
-    return rows.withColumns(values).select(*schema.names, "_metadata")
+    # In a step of its own, or Spark would search each row's path again for every use of a folder's name.
+    folders = {name: _folder_name(name, layout) for name in layout if name in schema.names}
+    values = {name: _folder_value(name, layout).cast(schema[name].dataType) for name in folders}
+    return rows.withColumns(folders).withColumns(values).select(*schema.names, "_metadata")
 
 
 def _small_files_together(rows: DataFrame) -> DataFrame:
@@ -43,12 +45,18 @@ def _small_files_together(rows: DataFrame) -> DataFrame:
     return rows.where(is_small).coalesce(tasks).unionByName(rows.where(~is_small))
 
 
+def _folder_name(column: str, layout: Sequence[str]) -> Column:
+    levels_up = len(layout) - layout.index(column) + 1
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -levels_up), "/", 1)
+
+
 def _folder_value(column: str, layout: Sequence[str]) -> Column:
-    path, levels_up = F.col("_metadata.file_path"), len(layout) - layout.index(column) + 1
-    folder = F.substring_index(F.substring_index(path, "/", -levels_up), "/", 1)
+    """The value that the folder's name in ``column`` stands for."""
+    path, folder = F.col("_metadata.file_path"), F.col(column)
     # The value was escaped to make a folder's name, and that again to make a URI.
     text = F.substr(folder, F.lit(len(column) + 2))
-    value = F.when(text != NULL_PARTITION, _unescaped(_unescaped(text)))
+    value = F.when(folder.contains("%"), _unescaped(_unescaped(text)))
+    value = value.when(folder != f"{column}={NULL_PARTITION}", text)
     complaint = F.concat(path, F.lit(f" is not in a folder per {', then '.join(layout)}."))
     return F.when(folder.startswith(f"{column}="), value).otherwise(F.raise_error(complaint))
 

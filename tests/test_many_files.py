@@ -219,3 +219,13 @@ def test_any_session_writes_with_its_umask_and_keeps_a_shared_folders_group(spar
     write_silver(frame(session, "readings", [reading()]), table)
     (file,) = tmp_path.glob("table/*/*/*")
     assert [stat.S_IMODE(path.stat().st_mode) for path in (file, file.parent)] == [0o660, 0o2770]
+
+
+def test_reports_search_each_rows_path_once_for_its_city_and_day(spark, tmp_path, table):
+    cities = ["Alba", "a+b", "100%", "a/é b", None]
+    documents = frame(spark, "current_docs", [current_document(city) for city in cities])
+    with written_plans(spark) as plans:
+        reports = run_lake(documents, frame(spark, "readings", []), table, str(tmp_path / "gold"))
+    searches = [step.count("substring_index(substring_index(") for plan in plans for step in plan.splitlines()]
+    assert max(searches) == len(c.CITY_DAY)
+    assert_rows(reports[COMPARISON_REPORT].select(*c.CITY_DAY), [(city, date(2024, 3, 5)) for city in cities])
