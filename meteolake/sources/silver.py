@@ -37,6 +37,8 @@ _RESERVED = rf"^{NULL_PARTITION}\z|\._COPYING_\z|\x00|^{_DIGEST_PREFIX}"
 
 # With a folder per city, the checksums inside the files stand in for a second file beside each.
 _PAGE_CHECKSUMS = {"parquet.page.write-checksum.enabled": "true", "parquet.page.verify-checksum.enabled": "true"}
+# By default Parquet allocates 64 KB for each page and 1 MB for each file, though most city-days take a few KB.
+_SMALL_BUFFERS = {"io.file.buffer.size": "4096", "parquet.page.size": "131072"}
 
 _OPEN_FILES_PER_TASK = 8
 _MOST_DAYS_IN_A_PATTERN = 366
@@ -213,7 +215,7 @@ def _write(
     if CITY in partition_by and FULL_NAME not in rows.columns:
         rows = _with_folder_names(rows)
     if CITY in partition_by:
-        options |= many_files_options(rows.sparkSession) | _PAGE_CHECKSUMS
+        options |= many_files_options(rows.sparkSession) | _PAGE_CHECKSUMS | _SMALL_BUFFERS
     arranged = by_folder(rows, partition_by)
     if sort_by:
         arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)

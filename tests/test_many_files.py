@@ -76,6 +76,13 @@ def jvm_events(spark, folder, kind: str, action) -> list:
     return [events.get(number) for number in range(events.size())]
 
 
+def allocated_bytes(spark) -> int:
+    """All the memory that the JVM has handed out so far, however briefly."""
+    lang = spark._jvm.java.lang
+    total = lang.Class.forName("com.sun.management.ThreadMXBean").getMethod("getTotalThreadAllocatedBytes", None)
+    return total.invoke(lang.management.ManagementFactory.getThreadMXBean(), None)
+
+
 @pytest.fixture
 def many(spark):
     """A number of files well above that of cores, in a session that by itself gives each file a task."""
@@ -229,3 +236,13 @@ def test_reports_search_each_rows_path_once_for_its_city_and_day(spark, tmp_path
     searches = [step.count("substring_index(substring_index(") for plan in plans for step in plan.splitlines()]
     assert max(searches) == len(c.CITY_DAY)
     assert_rows(reports[COMPARISON_REPORT].select(*c.CITY_DAY), [(city, date(2024, 3, 5)) for city in cities])
+
+
+def test_a_load_of_responses_allocates_little_for_each_small_file(spark, tmp_path, table):
+    cities, raw = 2000, str(tmp_path / "raw")
+    responses = frame(spark, "api_responses", [response(n, body=current_document(str(n))) for n in range(cities)])
+    ingest_responses(responses.limit(1), raw, str(tmp_path / "warm-up"))
+    allocated = allocated_bytes(spark)
+    assert ingest_responses(responses, raw, table) == cities
+    assert (allocated_bytes(spark) - allocated) / cities < 1.5 * 2**20
+    assert len(data_files(table)) == cities
