@@ -239,7 +239,8 @@ def test_reports_search_each_rows_path_once_for_its_city_and_day(spark, tmp_path
 
 
 def test_a_load_of_responses_allocates_little_for_each_small_file(spark, tmp_path, table):
-    cities, raw = 2000, str(tmp_path / "raw")
+    # So many that what Spark allocates once per task, up to a GB or two in all, counts for little.
+    cities, raw = 8000, str(tmp_path / "raw")
     responses = frame(spark, "api_responses", [response(n, body=current_document(str(n))) for n in range(cities)])
     ingest_responses(responses.limit(1), raw, str(tmp_path / "warm-up"))
     allocated = allocated_bytes(spark)
